@@ -1,0 +1,105 @@
+"""Proposed threshold settings, kept as a table: which are usable, and what would they raise?"""
+
+import math
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from feedcheck.functions.cells import first_label
+from feedcheck.operators.rules import badness, grade, per_rule
+from feedcheck.thresholds import (
+    CRITICAL,
+    DEFAULT_THRESHOLDS,
+    FAILED_JOBS,
+    GLOBAL,
+    GRADED_RULES,
+    REQUIRED_LIMITS,
+    RULES,
+    WARNING,
+    Rule,
+)
+
+_REQUIRED = [(level, rule) for level, rules in REQUIRED_LIMITS.items() for rule in rules]
+
+
+def validate_thresholds(profiles: DataFrame) -> DataFrame:
+    """One row for each problem of a profile, by the same standards as `Thresholds`."""
+    return _checked(profiles).select("profile_name", F.inline("problems"))
+
+
+def threshold_what_if(profiles: DataFrame, metrics: DataFrame) -> DataFrame:
+    """How many warnings and criticals each valid profile would have raised on each metric."""
+
+    def level_at(severity: str) -> Callable[[Rule], Column]:
+        def level(rule: Rule) -> Column:
+            if rule in GRADED_RULES:
+                return _limit(severity, rule) * rule.sign
+            if rule == FAILED_JOBS and severity == CRITICAL:
+                return _limit(GLOBAL, rule)
+            return F.lit(DEFAULT_THRESHOLDS.limit(rule, severity)).cast("double")
+
+        return level
+
+    key = ["profile_name", "metric_name"]
+    valid = _checked(profiles).where(F.size("problems") == 0)
+    levels = valid.select("profile_name", per_rule(RULES, low=level_at(WARNING), high=level_at(CRITICAL)))
+    severity = grade(F.col("badness"), F.col("low"), F.col("high"))
+    counts = (
+        metrics.select("source_id", per_rule(RULES, badness=badness))
+        .join(levels, "metric_name")
+        .where(severity.isNotNull())
+        .groupBy(*key, "source_id")
+        .agg(*(F.count_if(severity == name).alias(name) for name in (WARNING, CRITICAL)))
+        .groupBy(*key)
+        .agg(
+            F.sum(WARNING).alias("warnings"),
+            F.sum(CRITICAL).alias("criticals"),
+            F.count("*").alias("affected_sources"),
+        )
+    )
+    return levels.select(*key).join(counts, key, "left").fillna(0)
+
+
+def _slot(level: str, rule: Rule) -> str:
+    return f"{level}.{rule.key}"
+
+
+def _limit(level: str, rule: Rule) -> Column:
+    return F.col("limits")[_slot(level, rule)]
+
+
+def _checked(profiles: DataFrame) -> DataFrame:
+    """One row per profile, with a map of its required `limits` and an array of its `problems`."""
+    slot = F.concat_ws(".", "level_name", "threshold_key")
+    entry = F.when(slot.isin([_slot(level, rule) for level, rule in _REQUIRED]), F.struct(slot, "limit_value"))
+    settings = profiles.groupBy("profile_name").agg(F.map_from_entries(F.collect_set(entry)).alias("limits"))
+
+    def listed(findings: list[tuple[str, Rule, Column]]) -> Column:
+        rows = (
+            F.struct(
+                F.lit(level).alias("level_name"), F.lit(rule.key).alias("threshold_key"), found.alias("problem")
+            )
+            for level, rule, found in findings
+        )
+        return F.filter(F.array(*rows), lambda row: row["problem"].isNotNull())
+
+    of_values = listed([(level, rule, _value_problem(level, rule)) for level, rule in _REQUIRED])
+    of_order = listed([(CRITICAL, rule, _order_problem(rule)) for rule in GRADED_RULES])
+    problems = F.when(F.size("problems") > 0, F.col("problems")).otherwise(of_order)
+    return settings.withColumn("problems", of_values).withColumn("problems", problems)
+
+
+def _value_problem(level: str, rule: Rule) -> Column:
+    limit = _limit(level, rule)
+    return first_label(
+        {
+            "missing": ~F.map_contains_key("limits", _slot(level, rule)),
+            "not_finite": limit.isNull() | F.isnan(limit) | (F.abs(limit) == math.inf),
+            "out_of_range": ~limit.between(rule.lowest, rule.highest),
+        }
+    )
+
+
+def _order_problem(rule: Rule) -> Column:
+    return F.when(_limit(CRITICAL, rule) * rule.sign < _limit(WARNING, rule) * rule.sign, "wrong_order")
