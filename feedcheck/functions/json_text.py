@@ -6,8 +6,10 @@ becomes `":abc"` and the number `1.50` becomes `"1.50:"`. Spark then does the pa
 value comes back with its type and spelling. The functions below take such marked values.
 """
 
+import json
 import re
-from collections.abc import Iterable
+from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -111,7 +113,11 @@ def outline(text: Column) -> Column:
     return F.regexp_replace(text, up_to_a_value + value, r"$1$2\0$2")
 
 
-def may_have_other_keys(text: Column, keys: Iterable[str]) -> Column:
-    """A cheap screen for unparsed text: false only if it certainly has no key besides `keys`."""
-    known = "|".join(key for key in keys if re.fullmatch(r"\w+", key)) or "(?!)"
-    return ~text.rlike(rf'\A\{{(?:"(?:{known})": ?(?:"[^"\\]*+"|[\w.-]++)(?:, ?)?)*+\}}\z')
+def is_like(text: Column, example: Mapping[str, Any]) -> Column:
+    """A cheap test of unparsed text: true only for a strict object with the example's keys and value types.
+
+    It recognises just the common spelling, with plain strings and numbers in the example's order.
+    """
+    forms = {str: r'"[^"\\\x00-\x1f]*+"', int: NUMBER, float: NUMBER}
+    members = (f"{re.escape(json.dumps(key))}: ?{forms.get(type(value), '(?!)')}" for key, value in example.items())
+    return text.rlike(rf"\A\{{{', ?'.join(members)}\}}\z")

@@ -57,15 +57,15 @@ def label_linked_nodes(batches: Iterator[pa.RecordBatch], chunk_edges: int) -> I
 
     Takes (scope, left, right, left_priority, right_priority) and yields (scope, node, label, priority).
     """
-    chunk, size = [], 0
+    waiting = []
     for batch in batches:
-        chunk.append(batch)
-        size += batch.num_rows
-        if size >= chunk_edges:
-            yield from _label_chunk(pa.Table.from_batches(chunk))
-            chunk, size = [], 0
-    if size:
-        yield from _label_chunk(pa.Table.from_batches(chunk))
+        edges = pa.Table.from_batches([*waiting, batch])
+        while edges.num_rows >= chunk_edges:
+            yield from _label_chunk(edges.slice(0, chunk_edges))
+            edges = edges.slice(chunk_edges)
+        waiting = [rest for rest in edges.to_batches() if rest.num_rows]
+    if waiting:
+        yield from _label_chunk(pa.Table.from_batches(waiting))
 
 
 def _label_chunk(edges: pa.Table) -> list[pa.RecordBatch]:

@@ -44,8 +44,10 @@ def defect_shares(metrics: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLD
 def source_profiles(metrics: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:
     """Each source's `defect_shares` and its `cluster_id` under the best of several k-means starts."""
     shares = checkpoint(defect_shares(metrics))
-    sources = shares.count()
-    if not sources:
+    spreads = (F.max(name) - F.min(name) for name in DEFECTS)
+    sources, spread = shares.agg(F.count("*"), F.greatest(*spreads)).first()
+    if not spread:
+        # Spark's k-means fails unless at least two points differ.
         return shares.withColumn("cluster_id", F.lit(0))
     # k-means draws its starts by position, so the layout must depend on the data alone.
     layout = shares.repartition(math.ceil(sources / _SOURCES_PER_PARTITION), "source_id")

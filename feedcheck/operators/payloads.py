@@ -1,6 +1,8 @@
 """Schema drift as the payloads show it, whatever their producer declares."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +12,16 @@ from feedcheck.functions.cells import evaluated_once
 from feedcheck.operators.metrics import schema_drift
 from feedcheck.tables import BATCH_KEY
 
-EXPECTED_PAYLOAD_KEYS = ("source_type", "domain", "row_number")
+# The keys that a payload should have, each with a value of its usual type. Payloads like this one,
+# which are nearly all, are recognised without being parsed.
+EXPECTED_PAYLOAD = {"source_type": "", "domain": "", "row_number": 0}
 
 
-def unexpected_key_sets(records: DataFrame, expected: Sequence[str] = EXPECTED_PAYLOAD_KEYS) -> DataFrame:
+def unexpected_key_sets(records: DataFrame, expected: Mapping[str, Any] = EXPECTED_PAYLOAD) -> DataFrame:
     """Per delivery and payload outline, its non-empty array of unexpected `keys` and its `records`."""
-    suspects = records.where(json_text.may_have_other_keys(F.col("payload"), expected))
-    outlines = _parsed_outlines(suspects, "delivery_id", F.count("*").alias("records"))
+    suspects = records.where(~json_text.is_like(F.col("payload"), expected))
+    outline = json_text.outline(F.col("payload"))
+    outlines = _parsed_outlines(suspects, "delivery_id", outline, F.count("*").alias("records"))
     known = F.lit([json_text.marked_key(key) for key in expected]).cast("array<string>")
     unexpected = F.array_except(json_text.member_keys(F.col("parsed")), known)
     keys = F.transform(unexpected, json_text.string_text)
@@ -24,7 +29,7 @@ def unexpected_key_sets(records: DataFrame, expected: Sequence[str] = EXPECTED_P
 
 
 def schema_signature(
-    deliveries: DataFrame, records: DataFrame, expected: Sequence[str] = EXPECTED_PAYLOAD_KEYS
+    deliveries: DataFrame, records: DataFrame, expected: Mapping[str, Any] = EXPECTED_PAYLOAD
 ) -> DataFrame:
     """Each delivery's signature as derived from its payloads, beside the drift that its header declares.
 
@@ -49,11 +54,13 @@ def schema_signature(
     )
 
 
-def payload_key_profile(records: DataFrame) -> DataFrame:
+def payload_key_profile(records: DataFrame, expected: Mapping[str, Any] = EXPECTED_PAYLOAD) -> DataFrame:
     """How often, and from when to when, each source sent each top-level payload key with each JSON type."""
+    payload = F.col("payload")
     outlines = _parsed_outlines(
         records,
         "source_id",
+        F.when(json_text.is_like(payload, expected), json.dumps(expected)).otherwise(json_text.outline(payload)),
         F.count("*").alias("records"),
         F.min("batch_date").alias("first_batch_date"),
         F.max("batch_date").alias("last_batch_date"),
@@ -79,6 +86,6 @@ def payload_key_profile(records: DataFrame) -> DataFrame:
     )
 
 
-def _parsed_outlines(records: DataFrame, by: str, *aggregates: Column) -> DataFrame:
-    outlines = records.groupBy(by, json_text.outline(F.col("payload")).alias("outline")).agg(*aggregates)
+def _parsed_outlines(records: DataFrame, by: str, outline: Column, *aggregates: Column) -> DataFrame:
+    outlines = records.groupBy(by, outline.alias("outline")).agg(*aggregates)
     return outlines.withColumn("parsed", evaluated_once(json_text.parse(F.col("outline"))))

@@ -22,25 +22,28 @@ def status_mix_shift(records: DataFrame, days: int = WEEK_DAYS) -> DataFrame:
     """The total variation distance between a batch's statuses and those of the `days` days before it.
 
     It equals the sum of the amounts by which statuses exceed their earlier share, so only those
-    that occur in the batch have to be looked at.
+    that occur in the batch have to be looked at. Status is free text, and a batch may have as many
+    values as records. Those with equal counts are merged before a source's rows come together.
     """
-    counts = records.groupBy(*BATCH_KEY, "status").agg(F.count("*").alias("now"))
-    statuses = counts.withColumn(
-        "before", F.zeroifnull(F.sum("now").over(days_around(-days, -1, "source_id", "status")))
-    )
-    batches = (
-        counts.groupBy(*BATCH_KEY)
-        .agg(F.sum("now").alias("records"))
-        .withColumn("baseline_records", F.zeroifnull(F.sum("records").over(days_around(-days, -1, "source_id"))))
-    )
+    earlier_count = F.sum("now").over(days_around(-days, -1, "source_id", "status"))
+    row_records = F.sum(F.col("now") * F.col("statuses"))
+    sizes = {
+        "records": row_records.over(days_around(0, 0, "source_id")),
+        "baseline_records": F.zeroifnull(row_records.over(days_around(-days, -1, "source_id"))),
+    }
     size, baseline = F.col("records").cast("double"), F.col("baseline_records").cast("double")
     excess = F.greatest(F.col("now") * baseline - F.col("before") * size, F.lit(0.0))
     return (
-        statuses.join(batches, list(BATCH_KEY))
-        .groupBy(*BATCH_KEY, "records", "baseline_records")
+        records.groupBy(*BATCH_KEY, "status")
+        .agg(F.count("*").alias("now"))
+        .withColumn("before", F.zeroifnull(earlier_count))
+        .groupBy(*BATCH_KEY, "now", "before")
+        .agg(F.count("*").alias("statuses"))
+        .withColumns(sizes)
+        .groupBy(*BATCH_KEY, *sizes)
         .agg(
-            ratio(F.sum(excess), size * baseline).alias("mix_distance"),
-            F.count_if(F.col("before") == 0).alias("new_statuses"),
+            ratio(F.sum(excess * F.col("statuses")), size * baseline).alias("mix_distance"),
+            F.sum(F.when(F.col("before") == 0, F.col("statuses")).otherwise(0)).alias("new_statuses"),
         )
     )
 

@@ -12,7 +12,7 @@ LINE_KEY = ("line_id", *BATCH_KEY)
 RECORD = Table("records", RECORD_TYPES)
 
 _LOCAL_TIME = r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
-_ZONE = r"Z|[+-]\d\d:\d\d"
+_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
 _LISTED_FAILURE_KINDS = 50
 
 
@@ -96,12 +96,14 @@ def raise_on_failures(failures: DataFrame) -> None:
 
 
 def _to_time(value: Column) -> Column:
-    text = json_text.string_text(value)
-    return (
-        F.when(value.rlike(rf"\A:{_LOCAL_TIME}(?:{_ZONE})\z"), text)
-        .when(value.rlike(rf"\A:{_LOCAL_TIME}\z"), F.concat(text, F.lit("Z")))
-        .try_cast("timestamp")
-    )
+    # The offset is applied by hand: a cast would refuse large ones, and take none to mean the session's.
+    offset = F.right(value, F.lit(len("+00:00")))
+    has_offset = offset.startswith("+") | offset.startswith("-")
+    zone_length = F.when(has_offset, F.length(offset)).otherwise(value.endswith("Z").cast("int"))
+    local_time = F.substr(value, F.lit(2), F.length(value) - 1 - zone_length)
+    shift = F.when(has_offset, offset).otherwise("00:00").cast("interval hour to minute")
+    instant = F.concat(local_time, F.lit("Z")).try_cast("timestamp") - shift
+    return F.when(value.rlike(rf"\A:{_LOCAL_TIME}(?:Z|{_OFFSET})?\z"), instant)
 
 
 def _to_amount(value: Column) -> Column:
