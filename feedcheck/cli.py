@@ -119,8 +119,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a store or on a folder of tables."""
     query = QUERIES[args.name]
     dates = {name: day for name, day in (("today", args.today), ("cutoff", args.cutoff)) if day}
-    for name in dates.keys() - inspect.signature(query).parameters.keys():
-        raise ValueError(f"{args.name} takes no --{name}")
+    unusable = [f"--{name}" for name in dates if name not in inspect.signature(query).parameters]
+    if unusable:
+        raise ValueError(f"{args.name} takes no {' or '.join(unusable)}")
     _deliver(query(spark, args.store, **dates), args)
 
 
@@ -136,9 +137,10 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append stored tables to tables of the same name in a relational database."""
+    """Copy stored tables into new tables of the same name in a relational database."""
     stored, database = open_tables(spark, args.store), Database(args.url)
     for name in args.tables:
+        database.create(spark, TABLES[name])
         database.append(TABLES[name], stored.read(TABLES[name]))
 
 

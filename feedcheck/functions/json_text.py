@@ -3,7 +3,7 @@
 `from_json` alone forgets too much for validation: it ignores text after the object, does not tell
 `"7"` from `7`, and respells `1.50` as `1.5`. So each literal is first *marked*: the string `"abc"`
 becomes `":abc"` and the number `1.50` becomes `"1.50:"`. Spark then does the parsing, and every
-value comes back with its type and spelling. The functions below take such marked values.
+key and value comes back with its type and spelling.
 """
 
 import json
@@ -11,16 +11,21 @@ import re
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedcheck.functions.cells import evaluated_once
+
 NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
+_PLAIN_MEMBER = rf'"{PLAIN_TEXT}": ?(?:"{PLAIN_TEXT}"|{NUMBER}|true|false|null)'
+FLAT_OBJECT = rf"\{{(?:{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+)?\}}"
+
 _STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _VALUE_END = r"(?=[\s,\]}])"
 _LITERAL = rf'"({_STRING_BODY})"|(?=[-\d])(?<=[\s,:\[])({NUMBER}){_VALUE_END}'
 _MARKED_LITERAL = rf'("):({_STRING_BODY}")|"([^":]++):"'
 
-_PARSED = "objects array<map<string,string>>, broken string"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -28,46 +33,34 @@ _STRICT = {
 }
 
 
-def parse(text: Column) -> Column:
-    """Parse a text for `member_keys` and `member_values`.
+def with_members(rows: DataFrame, text: Column) -> DataFrame:
+    """Add the marked `keys` and `values` of a text; both are null unless it is one strict JSON object.
 
-    An end mark is parsed behind the text. It arrives in second place only if the text was exactly
-    one object, and the text cannot forge it because its own keys are all marked.
+    A repeated key's last value comes first.
     """
-    marked = F.regexp_replace(text, _LITERAL, '"$2:$1"')
-    return F.from_json(F.concat(F.lit('{"objects":['), marked, F.lit(',{"end":""}]}')), _PARSED, _STRICT)
-
-
-def member_keys(parsed: Column) -> Column:
-    """The marked keys, or null if the text was not one strict JSON object.
-
-    They come last first, so that a search finds the last value of a repeated key.
-    """
-    return F.reverse(F.map_keys(_members(parsed)))
-
+    # An end mark is parsed behind the text. It arrives in second place only if the text was exactly
+    # one object, and the text cannot forge it because its own keys are all marked.
+    with_marks = F.regexp_replace(text, _LITERAL, '"$2:$1"')
+    wrapped = F.concat(F.lit('{"objects":['), with_marks, F.lit(',{"end":""}]}'))
+    parsed = F.from_json(wrapped, "objects array<map<string,string>>, broken string", _STRICT)
+    complete = F.isnull("parsed.broken") & F.get("parsed.objects", 1)["end"].isNotNull()
+    found = F.when(complete, F.get("parsed.objects", 0))
+    members = {"keys": F.reverse(F.map_keys(found)), "values": F.reverse(F.map_values(found))}
+    return rows.withColumn("parsed", evaluated_once(parsed)).withColumns(members).drop("parsed")
 
-def member_values(parsed: Column) -> Column:
-    """The marked values, in the order of `member_keys`."""
-    return F.reverse(F.map_values(_members(parsed)))
 
+def marked(string: str) -> str:
+    """A key or a string value as `with_members` gives it."""
+    return f":{string}"
 
-def _members(parsed: Column) -> Column:
-    complete = parsed["broken"].isNull() & F.get(parsed["objects"], 1)["end"].isNotNull()
-    return F.when(complete, F.get(parsed["objects"], 0))
 
-
-def marked_key(name: str) -> str:
-    """A key as it appears in `member_keys`."""
-    return f":{name}"
-
-
-def member(keys: Column, values: Column, key: Column | str) -> Column:
-    """The value of a marked key; null if the key is absent or its value is JSON null."""
-    return F.get(values, F.array_position(keys, key).cast("int") - 1)
+def member(key: Column | str) -> Column:
+    """After `with_members`, the marked value of a marked key; null if it is absent or JSON null."""
+    return F.get("values", F.array_position("keys", key).cast("int") - 1)
 
 
 def value_type(value: Column) -> Column:
-    """'null', 'string', 'number', 'object', 'array' or 'boolean'."""
+    """A marked value's type: 'null', 'string', 'number', 'object', 'array' or 'boolean'."""
     return (
         F.when(value.isNull(), "null")
         .when(value.startswith(":"), "string")
@@ -79,12 +72,12 @@ def value_type(value: Column) -> Column:
 
 
 def string_text(value: Column) -> Column:
-    """The content of a string or key; null for other values."""
+    """The content of a marked string or key; null for other values."""
     return F.when(value.startswith(":"), F.substr(value, F.lit(2)))
 
 
 def scalar_text(value: Column) -> Column:
-    """The content of a string, or a number or boolean as it was written; null for other values."""
+    """The content of a marked string, or a number or boolean as it was written; null for other values."""
     return (
         string_text(value)
         .when(value.endswith(":"), F.substring_index(value, ":", 1))
@@ -93,7 +86,7 @@ def scalar_text(value: Column) -> Column:
 
 
 def as_json(value: Column) -> Column:
-    """Any value but null as plain JSON text, with every digit of its numbers."""
+    """A marked value as plain JSON text, with every digit of its numbers."""
     quoted = F.regexp_extract(F.to_json(F.array(string_text(value))), r"(?s)\[(.*)\]", 1)
     return (
         F.when(value.startswith(":"), quoted)
@@ -109,15 +102,17 @@ def outline(text: Column) -> Column:
     counting outlines first leaves very few texts to parse.
     """
     up_to_a_value = rf'\G((?:[^"\d-]++|"{_STRING_BODY}"\s*+:)*+)'
-    value = rf'(?:(")[^"\\\x00-\x1f]*+"|{NUMBER}){_VALUE_END}'
+    value = rf'(?:("){PLAIN_TEXT}"|{NUMBER}){_VALUE_END}'
     return F.regexp_replace(text, up_to_a_value + value, r"$1$2\0$2")
 
 
-def is_like(text: Column, example: Mapping[str, Any]) -> Column:
-    """A cheap test of unparsed text: true only for a strict object with the example's keys and value types.
+def object_pattern(value_patterns: Mapping[str, str]) -> str:
+    """A pattern for the common spelling of an object with these keys: in this order, with at most a space."""
+    members = (f"{re.escape(json.dumps(key))}: ?(?:{pattern})" for key, pattern in value_patterns.items())
+    return r"\A\{" + ", ?".join(members) + r"\}\r?\z"
 
-    It recognises just the common spelling, with plain strings and numbers in the example's order.
-    """
-    forms = {str: r'"[^"\\\x00-\x1f]*+"', int: NUMBER, float: NUMBER}
-    members = (f"{re.escape(json.dumps(key))}: ?{forms.get(type(value), '(?!)')}" for key, value in example.items())
-    return text.rlike(rf"\A\{{{', ?'.join(members)}\}}\z")
+
+def is_like(text: Column, example: Mapping[str, Any]) -> Column:
+    """A cheap test of unparsed text: true only for a strict object with the example's keys and value types."""
+    forms = {str: f'"{PLAIN_TEXT}"', int: NUMBER, float: NUMBER}
+    return text.rlike(object_pattern({key: forms.get(type(value), "(?!)") for key, value in example.items()}))

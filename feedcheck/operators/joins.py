@@ -2,21 +2,37 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# About 30 MB as a hash table, for rows of a few fixed-width columns.
+# Some tens of megabytes as a hash table, for rows of a few fixed-width columns.
 MAX_BROADCAST_ROWS = 500_000
 
 
+def may_broadcast(spark: SparkSession, row_count: int) -> bool:
+    """Whether that many narrow rows may be broadcast. A session that turns broadcasting off is respected."""
+    enabled = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return enabled and row_count <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(narrow_rows: DataFrame, row_count: int) -> DataFrame:
     """Mark counted rows for broadcast if they are few enough; otherwise leave the join to shuffle.
 
     Spark cannot tell the size of a checkpoint, and by the time adaptive execution has measured it
-    the large side has been shuffled already. A session that turns broadcasting off is respected.
+    the large side has been shuffled already.
+    """
+    return F.broadcast(narrow_rows) if may_broadcast(narrow_rows.sparkSession, row_count) else narrow_rows
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str, wanted_count: int) -> DataFrame:
+    """Drop the rows of other keys than those `wanted`, but only if that takes no shuffle.
+
+    For rows that are about to be aggregated and then joined with `wanted` anyway. Shuffling them
+    first would cost more than the aggregate, and would bring a hot key together unreduced.
     """
-    allowed = not narrow_rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return F.broadcast(narrow_rows) if allowed and row_count <= MAX_BROADCAST_ROWS else narrow_rows
+    if not may_broadcast(rows.sparkSession, wanted_count):
+        return rows
+    return rows.join(F.broadcast(wanted.select(key)), key, "left_semi")
 
 
 def join_back(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

@@ -3,10 +3,10 @@
 Incoming rows bring an unused id, which is dropped if their key turns out to be stored already.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedcheck.functions.numbers import saturating_cast
@@ -29,43 +29,34 @@ from feedcheck.thresholds import GRADED_RULES
 # A source's day closes, and its load starts, at 06:00 UTC on the day after the batch date.
 DAY_CLOSES_AT_HOUR = 24 + 6
 
-Resolver = Callable[[Column, Column], Column]
-
 
 def upsert(
     table: Table,
     stored: DataFrame,
     incoming: DataFrame,
     keep: Sequence[str] = (),
-    resolve: Mapping[str, Resolver] | None = None,
+    when_matched: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Merge by the table's key, which must be unique in `incoming`.
 
     Where both sides have a key, the incoming row wins, nulls included, except for the row id, the
-    columns to `keep`, and those that `resolve` computes from the stored and the incoming row. The
-    added column `outcome` is 'kept', 'inserted' or 'updated', unless `resolve` says otherwise.
+    columns to `keep`, and those for which `when_matched` has an SQL expression over `old` and `new`.
+    The added column `outcome` is 'kept', 'inserted' or, unless `when_matched` sets it, 'updated'.
     """
     values = [name for name in table.columns if name not in table.key]
-    old, new = F.col("old"), F.col("new")
-    matched = {name: old[name] if name in (table.id_column, *keep) else new[name] for name in values}
-    matched["outcome"] = F.lit("updated")
-    matched.update({name: resolver(old, new) for name, resolver in (resolve or {}).items()})
+    matched = {name: f"old.{name}" if name in (table.id_column, *keep) else f"new.{name}" for name in values}
+    matched |= {"outcome": "'updated'", **(when_matched or {})}
+    unmatched = {name: (f"old.{name}", f"new.{name}") for name in values} | {"outcome": ("'kept'", "'inserted'")}
+    merged = (
+        f"case when new is null then {kept} when old is null then {inserted} else {matched[name]} end as {name}"
+        for name, (kept, inserted) in unmatched.items()
+    )
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return table.project(rows).select(*table.key, F.struct(*values).alias(name))
-
-    def merged(name: str, only_stored: Column | str, only_incoming: Column | str) -> Column:
-        return F.when(new.isNull(), only_stored).when(old.isNull(), only_incoming).otherwise(matched[name])
+        return table.project(rows).selectExpr(*table.key, f"struct({', '.join(values)}) as {name}")
 
-    return (
-        side(stored, "old")
-        .join(side(incoming, "new"), list(table.key), "full")
-        .select(
-            *table.key,
-            *(merged(name, old[name], new[name]).alias(name) for name in values),
-            merged("outcome", "kept", "inserted").alias("outcome"),
-        )
-    )
+    joined = side(stored, "old").join(side(incoming, "new"), list(table.key), "full")
+    return joined.selectExpr(*table.key, *merged)
 
 
 def upsert_sources(sources: DataFrame, updates: DataFrame, last_id: int, now: datetime) -> DataFrame:
@@ -109,16 +100,12 @@ def upsert_incidents(incidents: DataFrame, breaches: DataFrame, now: datetime) -
 
     A stored incident keeps its times and its status, unless that was 'resolved'. Nothing is closed.
     """
-
-    def status(old: Column, new: Column) -> Column:
-        return F.when(old["status"] == "resolved", new["status"]).otherwise(old["status"])
-
-    def outcome(old: Column, _new: Column) -> Column:
-        return F.when(old["status"] == "resolved", "reopened").otherwise("refreshed")
-
     incoming = breaches.withColumns({"opened_at": F.lit(now), "resolved_at": F.lit(None)})
-    resolve = {"status": status, "outcome": outcome}
-    return upsert(DQ_INCIDENTS, incidents, incoming, keep=["opened_at", "resolved_at"], resolve=resolve)
+    lifecycle = {
+        "status": "if(old.status = 'resolved', new.status, old.status)",
+        "outcome": "if(old.status = 'resolved', 'reopened', 'refreshed')",
+    }
+    return upsert(DQ_INCIDENTS, incidents, incoming, keep=["opened_at", "resolved_at"], when_matched=lifecycle)
 
 
 def reuse_batch_ids(headers: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedcheck.functions import json_text
-from feedcheck.functions.cells import evaluated_once
 from feedcheck.operators.metrics import schema_drift
 from feedcheck.tables import BATCH_KEY
 
@@ -22,9 +21,8 @@ def unexpected_key_sets(records: DataFrame, expected: Mapping[str, Any] = EXPECT
     suspects = records.where(~json_text.is_like(F.col("payload"), expected))
     outline = json_text.outline(F.col("payload"))
     outlines = _parsed_outlines(suspects, "delivery_id", outline, F.count("*").alias("records"))
-    known = F.lit([json_text.marked_key(key) for key in expected]).cast("array<string>")
-    unexpected = F.array_except(json_text.member_keys(F.col("parsed")), known)
-    keys = F.transform(unexpected, json_text.string_text)
+    known = F.lit([json_text.marked(key) for key in expected]).cast("array<string>")
+    keys = F.transform(F.array_except("keys", known), json_text.string_text)
     return outlines.select("delivery_id", keys.alias("keys"), "records").where(F.size("keys") > 0)
 
 
@@ -65,18 +63,12 @@ def payload_key_profile(records: DataFrame, expected: Mapping[str, Any] = EXPECT
         F.min("batch_date").alias("first_batch_date"),
         F.max("batch_date").alias("last_batch_date"),
     )
-    members = {
-        "keys": json_text.member_keys(F.col("parsed")),
-        "values": json_text.member_values(F.col("parsed")),
-    }
-    value = json_text.member(F.col("keys"), F.col("values"), F.col("key"))
     return (
-        outlines.withColumns(members)
-        .withColumn("key", F.explode(F.array_distinct("keys")))
+        outlines.withColumn("key", F.explode(F.array_distinct("keys")))
         .groupBy(
             "source_id",
             json_text.string_text(F.col("key")).alias("payload_key"),
-            json_text.value_type(value).alias("value_type"),
+            json_text.value_type(json_text.member(F.col("key"))).alias("value_type"),
         )
         .agg(
             F.sum("records").alias("records"),
@@ -88,4 +80,4 @@ def payload_key_profile(records: DataFrame, expected: Mapping[str, Any] = EXPECT
 
 def _parsed_outlines(records: DataFrame, by: str, outline: Column, *aggregates: Column) -> DataFrame:
     outlines = records.groupBy(by, outline.alias("outline")).agg(*aggregates)
-    return outlines.withColumn("parsed", evaluated_once(json_text.parse(F.col("outline"))))
+    return json_text.with_members(outlines, F.col("outline"))

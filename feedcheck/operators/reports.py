@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedcheck.operators import marts
@@ -110,12 +110,14 @@ def open_incident_total(incidents: DataFrame) -> DataFrame:
     return incidents.where(marts.is_unresolved()).agg(F.count("*").alias("open_incidents"))
 
 
+def newest_incidents(summary: DataFrame, limit: int = NEWEST_INCIDENTS) -> DataFrame:
+    """The most recently opened incidents. Each task keeps only its own newest, so nothing large is sorted."""
+    return summary.orderBy(*_newest_first()).limit(limit)
+
+
 def recent_incidents(summary: DataFrame, limit: int | None = NEWEST_INCIDENTS) -> DataFrame:
-    """The most recently opened incidents, or all if `limit` is None, numbered from the newest."""
-    if limit is None:
-        return with_position(summary, _newest_first())
-    position = F.row_number().over(Window.orderBy(*_newest_first())).cast("bigint")
-    return summary.orderBy(*_newest_first()).limit(limit).withColumn("position", position)
+    """The `newest_incidents`, or all incidents if `limit` is None, numbered from the newest."""
+    return with_position(summary if limit is None else newest_incidents(summary, limit), _newest_first())
 
 
 def incidents_by_status(summary: DataFrame, choices: Sequence[str] = STATUS_FILTERS) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedcheck.functions.times import minutes_between
 from feedcheck.functions.windows import WEEK_DAYS, days_around
-from feedcheck.sources.scratch import materialize
+from feedcheck.operators.joins import may_broadcast
 from feedcheck.tables import BATCH_KEY
 
 # 2^15 HyperLogLog registers err by about 0.6% and take 32 KB at most; 2^13 by 1.2% and 8 KB.
@@ -29,7 +29,7 @@ _KEYS_PER_BLOCK = 32
 
 def approx_duplicate_rate(records: DataFrame) -> DataFrame:
     """Each source's estimated share of records whose id it has used before, in any delivery."""
-    estimate = F.hll_sketch_estimate(_distinct_sketch("external_record_id", ID_SKETCH_BITS))
+    estimate = _estimate(_distinct_sketch("external_record_id", ID_SKETCH_BITS))
     present = F.count("external_record_id")
     return (
         records.groupBy("source_id")
@@ -52,11 +52,11 @@ def daily_customer_sketches(records: DataFrame) -> DataFrame:
 def customer_coverage(sketches: DataFrame, days: int = WEEK_DAYS) -> DataFrame:
     """Distinct customers per day and over the trailing `days`, from `daily_customer_sketches` alone."""
     week = F.hll_union_agg("customers").over(days_around(1 - days, 0, "source_id"))
-    return sketches.select(
+    return sketches.withColumn("week", week).select(
         *BATCH_KEY,
         "records",
-        F.hll_sketch_estimate("customers").alias("day_customers"),
-        F.hll_sketch_estimate(week).alias("week_customers"),
+        _estimate(F.col("customers")).alias("day_customers"),
+        _estimate(F.col("week")).alias("week_customers"),
     )
 
 
@@ -94,32 +94,47 @@ def approx_frequent_customers(records: DataFrame, min_share: float = 0.015) -> D
 def approx_already_stored(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Per delivery, how many records probably have a stored record's source and id. None is missed.
 
-    The stored ids become a Bloom filter kept as a table of blocks. While that table is small, Spark
-    broadcasts it and the records are not shuffled at all; beyond that the same plan joins by block.
+    The stored ids become a Bloom filter kept as a table of blocks. While that table is small it is
+    broadcast and the records are not shuffled at all. Beyond that they are joined to it by block,
+    after the copies of each id have been counted, so that a stand-in id cannot crowd one block.
     """
-    has_id = F.col("external_record_id").isNotNull()
     blocks = max(math.ceil(stored.count() / _KEYS_PER_BLOCK), 1)
-    digest = F.xxhash64("source_id", "external_record_id")
-    place = {"block": F.when(has_id, F.pmod(digest, F.lit(blocks))), "bits": F.xxhash64(digest)}
+    digest = F.when(F.isnotnull("external_record_id"), F.xxhash64("source_id", "external_record_id"))
+    block = F.when(F.isnotnull("digest"), F.pmod(F.xxhash64("digest"), F.lit(blocks)))
     masks = {
-        f"word_{word}": F.expr(f"shiftleft(1L, int(shiftright(bits, {6 * word}) & 63))")
+        f"word_{word}": F.expr(f"shiftleft(1L, int(shiftright(digest, {6 * word}) & 63))")
         for word in range(_BLOCK_WORDS)
     }
-    bloom = materialize(
-        stored.where(has_id)
-        .withColumns(place)
-        .groupBy("block")
-        .agg(*(F.bit_or(mask).alias(word) for word, mask in masks.items()))
-    )
-    suspected = reduce(operator.and_, (F.col(word).bitwiseAND(mask) != 0 for word, mask in masks.items()))
+    bloom = stored.select(digest.alias("digest")).groupBy(block.alias("block"))
+    bloom = bloom.agg(*(F.bit_or(mask).alias(word) for word, mask in masks.items()))
+
+    probes = records.select("delivery_id", digest.alias("digest"), F.lit(1).alias("copies"))
+    if may_broadcast(records.sparkSession, blocks):
+        bloom = F.broadcast(bloom)
+    else:
+        probes = probes.groupBy("delivery_id", "digest").agg(F.sum("copies").alias("copies"))
+
+    def copies_if(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
+    all_bits_set = reduce(operator.and_, (F.col(word).bitwiseAND(mask) != 0 for word, mask in masks.items()))
     return (
-        records.withColumns(place)
+        probes.withColumn("block", block)
         .join(bloom, "block", "left")
         .groupBy("delivery_id")
-        .agg(F.count("block").alias("checked_records"), F.count_if(suspected).alias("suspected_records"))
+        .agg(
+            copies_if(F.isnotnull("digest")).alias("checked_records"),
+            copies_if(all_bits_set).alias("suspected_records"),
+        )
     )
 
 
 def _distinct_sketch(column: str, bits: int) -> Column:
     # Sketching a hash of the text, because the sketch would ignore the empty string itself.
     return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), bits)
+
+
+def _estimate(sketch: Column) -> Column:
+    # A sketch that was never merged estimates from the order in which it saw its values. Merging it
+    # with itself makes the estimate depend on the set alone.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from feedcheck.functions import json_text
-from feedcheck.functions.cells import evaluated_once
+from feedcheck.functions.cells import evaluated_once, first_label
+from feedcheck.functions.times import MINUTE_MICROS
 from feedcheck.tables import BATCH_KEY, FEED_LINES, RECORD_TYPES, Table
 
 LINE_KEY = ("line_id", *BATCH_KEY)
@@ -27,24 +28,19 @@ class ValidationError(ValueError):
 def check_lines(lines: DataFrame) -> DataFrame:
     """Parse each feed line once. Adds the six converted record columns and its array of `failures`.
 
-    Works on streams as well.
+    Nearly all lines are valid and spelled alike. One pattern reads those, and only the others go
+    through the JSON parser. Works on streams as well.
     """
-    carried = FEED_LINES.columns
-    keys, values = F.col("keys"), F.col("values")
+    usual = F.col("usual")
     found = {name: F.col(f"found_{name}") for name in RECORD_TYPES}
     converters = {"event_ts": _to_time, "amount": _to_amount, "payload": json_text.as_json}
-    parsed = lines.select(*carried, evaluated_once(json_text.parse(F.col("line_text"))).alias("parsed"))
-    members = {
-        "keys": json_text.member_keys(F.col("parsed")),
-        "values": json_text.member_values(F.col("parsed")),
-    }
-    looked_up = {f"found_{name}": json_text.member(keys, values, json_text.marked_key(name)) for name in found}
     converted = {name: converters.get(name, json_text.scalar_text)(value) for name, value in found.items()}
+    failures = F.when(usual.isNull(), _line_failures(found)).otherwise(F.array())
     return (
-        parsed.withColumns(members)
-        .withColumns(looked_up)
-        .withColumns(converted)
-        .select(*carried, *RECORD_TYPES, evaluated_once(_line_failures(keys, values, found)).alias("failures"))
+        json_text.with_members(_with_usual_record(lines), F.when(usual.isNull(), F.col("line_text")))
+        .withColumns({f"found_{name}": json_text.member(json_text.marked(name)) for name in found})
+        .withColumns({name: F.coalesce(usual[name], value) for name, value in converted.items()})
+        .select(*FEED_LINES.columns, *RECORD_TYPES, evaluated_once(failures).alias("failures"))
     )
 
 
@@ -95,15 +91,49 @@ def raise_on_failures(failures: DataFrame) -> None:
         raise ValidationError(f"{listed[0]['count']} validation failures: {summary}", failures)
 
 
+def _with_usual_record(lines: DataFrame) -> DataFrame:
+    """Add `usual`: the record of a line that is valid and has the common spelling, else null."""
+    text = rf'("{json_text.PLAIN_TEXT})"|({json_text.NUMBER})|null'
+    pattern = json_text.object_pattern(
+        {
+            "external_record_id": text,
+            "event_ts": rf'"({_LOCAL_TIME})(Z|{_OFFSET})?"|null',
+            "customer_id": text,
+            "amount": rf'"({json_text.NUMBER})"|({json_text.NUMBER})|null',
+            "status": text,
+            "payload": f"({json_text.FLAT_OBJECT})",
+        }
+    )
+    # Any other line matches the empty alternative, which leaves all these parts empty.
+    parts = F.regexp_replace("line_text", rf"{pattern}|\A", "$1$2\t$3\t$4\t$5$6\t$7$8\t$9$10\t$11\t")
+    record_id, local_time, zone, customer, amount, status, payload = (
+        F.nullif(F.col("parts")[place], F.lit("")) for place in range(7)
+    )
+    event_ts = F.concat(local_time, F.coalesce(zone, F.lit("Z"))).try_cast("timestamp")
+
+    def unquoted(part: Column) -> Column:
+        return F.substring_index(part, '"', -1)
+
+    values = (unquoted(record_id), event_ts, unquoted(customer), amount.cast("double"), unquoted(status), payload)
+    record = F.struct(*(value.alias(name) for name, value in zip(RECORD_TYPES, values, strict=True)))
+    is_sound = payload.isNotNull() & (local_time.isNull() | F.isnotnull("usual.event_ts"))
+    return (
+        lines.withColumn("parts", evaluated_once(F.split(parts, "\t")))
+        .withColumn("usual", evaluated_once(record))
+        .withColumn("usual", F.when(is_sound, F.col("usual")))
+    )
+
+
 def _to_time(value: Column) -> Column:
     # The offset is applied by hand: a cast would refuse large ones, and take none to mean the session's.
-    offset = F.right(value, F.lit(len("+00:00")))
-    has_offset = offset.startswith("+") | offset.startswith("-")
-    zone_length = F.when(has_offset, F.length(offset)).otherwise(value.endswith("Z").cast("int"))
-    local_time = F.substr(value, F.lit(2), F.length(value) - 1 - zone_length)
-    shift = F.when(has_offset, offset).otherwise("00:00").cast("interval hour to minute")
-    instant = F.concat(local_time, F.lit("Z")).try_cast("timestamp") - shift
-    return F.when(value.rlike(rf"\A:{_LOCAL_TIME}(?:Z|{_OFFSET})?\z"), instant)
+    sign = F.substring(value, -6, 1)
+    has_offset = sign.isin("+", "-")
+    zone_length = F.when(has_offset, len("+00:00")).when(value.endswith("Z"), 1).otherwise(0)
+    local_time = F.concat(F.substring(value, 2, F.length(value) - 1 - zone_length), F.lit("Z"))
+    hours, minutes = F.substring(value, -6, 3), F.concat(sign, F.substring(value, -2, 2))
+    offset = F.when(has_offset, hours.cast("int") * 60 + minutes.cast("int")).otherwise(0)
+    micros = F.unix_micros(local_time.try_cast("timestamp")) - offset.cast("bigint") * MINUTE_MICROS
+    return F.when(value.rlike(rf"\A:{_LOCAL_TIME}(?:Z|{_OFFSET})?\z"), F.timestamp_micros(micros))
 
 
 def _to_amount(value: Column) -> Column:
@@ -112,7 +142,7 @@ def _to_amount(value: Column) -> Column:
     return F.when(is_number | is_numeric_text, json_text.scalar_text(value).cast("double"))
 
 
-def _failure(check: str, column: Column | str, value: Column | str) -> Column:
+def _failure(check: Column | str, column: Column | str, value: Column | str) -> Column:
     return F.struct(
         F.lit(check).alias("check_name"),
         F.lit(column).alias("column_name"),
@@ -120,25 +150,26 @@ def _failure(check: str, column: Column | str, value: Column | str) -> Column:
     )
 
 
-def _line_failures(keys: Column, values: Column, found: dict[str, Column]) -> Column:
-    def of_column(name: str) -> Column:
-        absent = F.when(
-            ~F.array_contains(keys, json_text.marked_key(name)), _failure("missing_column", name, name)
-        )
-        if name == "payload":
-            return absent.when(found[name].isNull(), _failure("null_value", name, "null"))
-        # The text NaN is a missing amount, not a wrong one.
-        present = found[name] != json_text.marked_key("NaN") if name == "amount" else found[name].isNotNull()
-        shown = json_text.as_json(found[name])
-        return absent.when(present & F.isnull(name), _failure("bad_type", name, shown))
-
-    def of_extra_key(key: Column) -> Column:
-        shown = F.coalesce(json_text.as_json(json_text.member(keys, values, key)), F.lit("null"))
-        return _failure("extra_column", json_text.string_text(key), shown)
-
-    extra_keys = F.array_except(keys, F.lit([json_text.marked_key(name) for name in RECORD_TYPES]))
-    of_object = F.concat(
-        F.array_compact(F.array(*map(of_column, RECORD_TYPES))), F.transform(extra_keys, of_extra_key)
-    )
+def _is_unconverted(name: str, found: Column) -> Column:
+    # The text NaN is a missing amount, not a wrong one.
+    given = found != json_text.marked("NaN") if name == "amount" else found.isNotNull()
+    return given & F.isnull(name)
+
+
+def _line_failures(found: dict[str, Column]) -> Column:
+    contract_keys = F.lit(list(map(json_text.marked, RECORD_TYPES)))
+
+    def failure_of(key: Column, place: Column) -> Column:
+        checks = {
+            "extra_column": place >= len(RECORD_TYPES),
+            "missing_column": ~F.array_contains("keys", key),
+            "null_value": (key == json_text.marked("payload")) & F.isnull("payload"),
+            "bad_type": F.get(F.array(*(_is_unconverted(name, value) for name, value in found.items())), place),
+        }
+        shown = F.coalesce(json_text.as_json(json_text.member(key)), F.lit("null"))
+        return _failure(first_label(checks), json_text.string_text(key), shown)
+
+    per_key = F.transform(F.array_union(contract_keys, "keys"), failure_of)
+    of_object = F.filter(per_key, lambda failure: failure["check_name"].isNotNull())
     of_other_text = F.array(_failure("not_an_object", "*", F.col("line_text")))
-    return F.when(keys.isNull(), of_other_text).otherwise(of_object)
+    return F.when(F.isnull("keys"), of_other_text).otherwise(of_object)

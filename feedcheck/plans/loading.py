@@ -7,6 +7,7 @@ their `outcome`. Records are never rewritten: new ones are appended and replaced
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from feedcheck.functions.cells import all_labels
 from feedcheck.operators import merge
 from feedcheck.operators.admission import record_faults
-from feedcheck.operators.joins import broadcast_if_small
+from feedcheck.operators.joins import broadcast_if_small, prefilter
 from feedcheck.operators.metrics import with_metrics
 from feedcheck.operators.ranking import with_position
 from feedcheck.operators.rules import find_breaches, word_breaches
@@ -76,8 +77,8 @@ def plan_load(batches: DataFrame, now: datetime) -> Load:
 
 def measure(load: Load, records: DataFrame) -> Load:
     """The same load with the seven metrics of each of its deliveries."""
-    wanted = broadcast_if_small(load.batches.select("delivery_id"), load.size)
-    measured = with_metrics(load.batches, records.join(wanted, "delivery_id", "left_semi"), "delivery_id")
+    relevant = prefilter(records, load.batches, "delivery_id", load.size)
+    measured = with_metrics(load.batches, relevant, "delivery_id")
     batches = checkpoint(measured.select("serial", *BATCH_KEY, "source_name", *METRICS, "total_records"))
     return Load(batches, load.dates, load.size, load.record_count, load.now)
 
@@ -94,6 +95,8 @@ def store_raw_layer(changes: Transaction, load: Load, records: DataFrame) -> Dat
 
     Records that an earlier run stored for the very same delivery are not written again.
     """
+    run_together(changes.spark, *(partial(last_id, changes, name) for name in ("job_id", "batch_id", "record_pk")))
+    had_headers = changes.may_hold(RAW_BATCHES, load.dates)
     stored = changes.read(RAW_BATCHES, load.dates)
     deliveries = merge.reuse_batch_ids(stored, _with_new_id(changes, load, "batch_id"))
 
@@ -116,7 +119,6 @@ def store_raw_layer(changes: Transaction, load: Load, records: DataFrame) -> Dat
             retired = merge.retired_headers(stored, deliveries).withColumn("retired_at", F.lit(load.now))
             changes.append(RETIRED_BATCHES, retired, load.dates)
 
-    had_headers = changes.may_hold(RAW_BATCHES, load.dates)
     return run_together(changes.spark, write_headers, write_records, retire_records)[0]
 
 

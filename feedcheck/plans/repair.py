@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedcheck.functions.cells import first_label
 from feedcheck.functions.times import utc_clock
-from feedcheck.operators.joins import broadcast_if_small
+from feedcheck.operators.joins import prefilter
 from feedcheck.operators.metrics import with_metrics, with_record_counts
 from feedcheck.operators.ranking import top_per_group
 from feedcheck.plans import loading
@@ -37,8 +37,7 @@ def repair_missing_metrics(
     """
     with store.transaction() as changes:
         headers = checkpoint(_unmeasured_headers(changes))
-        wanted = broadcast_if_small(headers.select("batch_id"), headers.count())
-        records = changes.read(RAW_RECORDS).join(wanted, "batch_id", "left_semi")
+        records = prefilter(changes.read(RAW_RECORDS), headers, "batch_id", headers.count())
         obstacles = {
             "no_job": F.col("job_status").isNull(),
             "records_differ": F.col("row_count") != F.col("total_records"),

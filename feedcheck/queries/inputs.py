@@ -6,13 +6,13 @@ from feedcheck.plans.maintenance import adopt_tables
 from feedcheck.sources.folder import Folder, open_tables
 from feedcheck.sources.scratch import scratch_folder
 from feedcheck.sources.store import Store
-from feedcheck.tables import Table
+from feedcheck.tables import INPUT_TABLES, Table
 
 
 def read(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    """The given tables of `data_dir`, in that order."""
-    source = open_tables(spark, data_dir)
-    return [source.read(table) for table in tables]
+    """The given tables of `data_dir`, in that order. Waiting input is plain files even inside a store."""
+    waiting, stored = Folder(spark, data_dir), open_tables(spark, data_dir)
+    return [(waiting if table in INPUT_TABLES else stored).read(table) for table in tables]
 
 
 def scratch_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:

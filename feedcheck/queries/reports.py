@@ -119,7 +119,8 @@ def incidents_by_status(
     spark: SparkSession, data_dir: str, choices: Sequence[str] = reports.STATUS_FILTERS
 ) -> DataFrame:
     """The 200 newest incidents as each choice of the dashboard's status filter shows them."""
-    return reports.incidents_by_status(recent_incidents(spark, data_dir), choices)
+    newest = reports.newest_incidents(serving.incident_summary(open_tables(spark, data_dir)))
+    return reports.incidents_by_status(newest, choices)
 
 
 def open_incident_queue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,10 @@ _STATE_STORE = "spark.sql.streaming.stateStore"
 RUNTIME_DEFAULTS = {
     # Split a hot join key even when the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Records compress so well that Spark's smallest split, 4 MB, leaves most cores idle on a day's input.
+    "spark.sql.files.openCostInBytes": "512k",
+    # The JVM never compiles a longer method, and interpreting it is slower than not fusing the stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Spark's default, INT96, has no column statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The streams drop nothing for lateness, so their state has to be able to outgrow the heap.

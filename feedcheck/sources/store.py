@@ -77,11 +77,12 @@ class Snapshot:
         if days is not None:
             rows = rows.where(_on(days))
         if table.retired_by and self.may_hold(table.retired_by):
-            rows = rows.join(self.read(table.retired_by), list(table.retired_by.key), "left_anti")
+            retired = self.read(table.retired_by)
+            rows = rows.join(retired, list(table.retired_by.key), "left_anti").select(*table.columns)
         if table.versioned_by:
             newest_first = Window.partitionBy(*table.key).orderBy(F.desc(table.versioned_by))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.select(*table.columns)
+            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+        return rows
 
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
         folder = f"{self.root}/{table.name}"
@@ -94,7 +95,7 @@ class Snapshot:
             reader = self.spark.read.schema(table.ddl)
             if table.partitioned and not linked:
                 reader = reader.option("basePath", folder)
-            scan = reader.parquet(*paths).select(*table.columns)
+            scan = reader.parquet(*paths).selectExpr(*table.columns)
             scans.append(scan.where(~_on(replaced)) if replaced else scan)
         return reduce(DataFrame.union, scans) if scans else table.empty(self.spark)
 
@@ -121,7 +122,7 @@ class Transaction(Snapshot):
 
     def link(self, table: Table, path: str) -> None:
         """Let a table start as a copy of existing Parquet data, which is read in place and never changed."""
-        self.parts[table.name] = [Part(path, linked=True)]
+        self.parts[table.name] = [Part(Location(self.spark, path).absolute(), linked=True)]
 
     def clear(self, table: Table) -> None:
         """Leave the table with its schema and no rows."""
@@ -189,7 +190,8 @@ def _as_text(dates: Dates) -> list[str] | None:
 
 
 def _on(days: Collection[str]) -> Column:
-    return F.col("batch_date").isin([date.fromisoformat(day) for day in days])
+    listed = ", ".join(f"date '{date.fromisoformat(day)}'" for day in days)
+    return F.expr(f"batch_date in ({listed})" if days else "false")
 
 
 def _without(part: Part, days: Collection[str]) -> Part:

@@ -68,8 +68,8 @@ class Table:
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that lets the optimizer drop joins and unions with it."""
-        nulls = (f"cast(null as {kind}) as {name}" for name, kind in self.types.items())
-        return spark.range(0).selectExpr(*nulls).limit(0)
+        nulls = ", ".join(f"cast(null as {kind}) as {name}" for name, kind in self.types.items())
+        return spark.sql(f"select {nulls} limit 0")
 
 
 BATCH_TYPES = {"source_id": "bigint", "batch_date": "date"}

@@ -64,8 +64,18 @@ LINE_VALUES = {
     ],
     "customer_id": ['"c"', '"\\u00e9\\"\\\\"', "12345678901234567890123", "false", "null", "[]"],
     "amount": ["1.5", '"-2e3"', "7", '"NaN"', "null", '"nan"', '"01"', '" 1"', '"1d"', '"1:"', '""', "true", "NaN"],
-    "status": ['"ok"', '"NaN"', "0.10", "null", "{}"],
-    "payload": ['{"a":{"b":[1.10,1e400,"x: 1,"]}}', '"te\\"xt\\n"', "0.1234567890123456789", "[]", "false", "null"],
+    "status": ['"ok"', '"null"', '"NaN"', "0.10", "null", "{}"],
+    "payload": [
+        '{"a":":b", "1:":1.10,"c":null}',
+        '{":a":"2:"}',
+        '{"a":{"b":[1.10,1e400,"x: 1,"]}}',
+        '"te\\"xt\\n"',
+        "0.1234567890123456789",
+        "{}",
+        "[]",
+        "false",
+        "null",
+    ],
 }
 
 METRIC_VALUES = {
@@ -80,14 +90,16 @@ METRIC_VALUES = {
 
 
 def awkward_line(chance: random.Random) -> str:
+    colon = chance.choice([":", ": ", " : "])
     members = [
-        f"{json.dumps(key)}{chance.choice([':', ' : '])}{chance.choice(values[: chance.choice([2, 4, 99])])}"
+        f"{json.dumps(key)}{colon}{chance.choice(values[: chance.choice([2, 4, 99])])}"
         for key, values in LINE_VALUES.items()
         if chance.random() > 0.02
     ]
     if chance.random() < 0.2:
         members += chance.choices(['"Amount":1', '"note":null', '"amount":"x"', '"payload":null', '"":[]'], k=2)
-    chance.shuffle(members)
+    if chance.random() < 0.3:
+        chance.shuffle(members)
     return chance.choice(PAYLOADS) if chance.random() < 0.1 else "{" + ",".join(members) + "}"
 
 
@@ -190,10 +202,12 @@ def _history(chance: random.Random) -> dict:
             jobs.append({"job_id": number, **batch, **outcome, "inserted_records": size})
         for copy in range(chance.choice([0, 1, 1, 1, 1, 1, 1, 2])):
             batch_id = 2 * number + copy
-            headers.append({"batch_id": batch_id, "job_id": number, **batch, "row_count": chance.choice([size] * 9 + [-1])})
+            row_count = chance.choice([size] * 9 + [-1])
+            headers.append({"batch_id": batch_id, "job_id": number, **batch, "row_count": row_count})
             if batch_date >= day(-3):
                 owner = {"batch_id": chance.choice([batch_id] * 9 + [5000]), "source_id": source_id}
-                records += [{**owner, **_record(chance, batch_date), "amount": chance.choice([None, 1])} for _ in range(size)]
+                for _ in range(size):
+                    records.append({**owner, **_record(chance, batch_date), "amount": chance.choice([None, 1])})
         if chance.random() < 0.8:
             values = {name: chance.choice(choices) for name, choices in METRIC_VALUES.items()}
             metrics.append({**batch, **values, "total_records": size})

@@ -3,6 +3,7 @@ from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from feedcheck import tables
@@ -45,12 +46,12 @@ class TestOnAwkwardTables:
     def load(spark, awkward_dir, tmp_path_factory):
         folder = Folder(spark, awkward_dir)
 
-        def load(store=None, **options):
+        def load(store=None, disturb=lambda records: records, **options):
             if store is None:
                 store = Store(spark, str(tmp_path_factory.mktemp("store")))
             if not store.exists():
                 adopt_tables(store, folder)
-            waiting = folder.read(DELIVERIES), folder.read(DELIVERED_RECORDS)
+            waiting = folder.read(DELIVERIES), disturb(folder.read(DELIVERED_RECORDS))
             return store, backfill.run_backfill(store, *waiting, **{"start": day(2), "days": 2, "now": NOW, **options})
 
         return load
@@ -71,7 +72,7 @@ class TestOnAwkwardTables:
         store, _ = load(start=day(3), days=1)
         load(store, start=day(2), days=1)
         assert contents(store, *NEW_IDS) == contents(unbroken[2], *NEW_IDS)
-        repeated = audits.audit_unique_keys(lambda table: store.read(table))
+        repeated = audits.audit_unique_keys(store.read)
         assert repeated.where("key_name = 'primary'").isEmpty()
 
     def test_a_restart_ends_with_the_store_of_an_unbroken_run(self, load, unbroken, store):
@@ -85,6 +86,16 @@ class TestOnAwkwardTables:
         assert load(store)[1] == unbroken[1]
         assert contents(store, "record_pk") == contents(unbroken[2], "record_pk")
 
+    def test_tasks_that_die_after_emitting_their_rows_change_nothing(self, load, unbroken):
+        def die_once(batches):
+            yield from batches
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+
+        store, counts = load(disturb=lambda records: records.mapInArrow(die_once, records.schema))
+        assert counts == unbroken[1]
+        assert contents(store, "record_pk") == contents(unbroken[2], "record_pk")
+
     def test_the_loaded_batches_reconcile(self, unbroken):
         state = unbroken[2]
         problems = audits.reconcile_store(*map(state.read, (INGESTION_JOBS, RAW_BATCHES, RAW_RECORDS, DQ_METRICS)), DAY)
@@ -113,8 +124,12 @@ def test_records_that_were_corrected_under_the_same_delivery_are_replaced(store)
 
 def test_stored_incidents_are_refreshed_or_reopened(store):
     states = ["open", "acknowledged", "resolved", "muted"]
-    stored = [{"source_id": n, "status": state, "severity": "critical", "resolved_at": EARLIER} for n, state in enumerate(states, 1)]
-    fill(store, {DATA_SOURCES: [{}] * 5, DQ_INCIDENTS: [*stored, {"metric_name": "duplicate_rate", "status": "resolved"}]})
+    stored = [
+        {"source_id": source_id, "status": state, "severity": "critical", "resolved_at": EARLIER}
+        for source_id, state in enumerate(states, 1)
+    ]
+    not_breached_again = {"metric_name": "duplicate_rate", "status": "resolved"}
+    fill(store, {DATA_SOURCES: [{}] * 5, DQ_INCIDENTS: [*stored, not_breached_again]})
     records = [{"delivery_id": n, "status": status} for n in range(1, 6) for status in (None, "x")]
     run(store, [{"source_id": n} for n in range(1, 6)], records)
     assert tuples_of(store.read(DQ_INCIDENTS), "source_id", "status", "severity", "opened_at", "resolved_at") == [
@@ -142,7 +157,11 @@ def test_an_invalid_delivery_is_quarantined_whole_and_displaces_nothing(store):
 def test_a_strict_run_stops_at_the_first_invalid_batch_and_names_all_its_failures(store):
     fill(store, {DATA_SOURCES: [{}, {}]})
     deliveries = [{"source_id": source, "batch_date": day(offset)} for offset in (0, 1) for source in (1, 2)]
-    records = [{"delivery_id": 3, "payload": None}, {"delivery_id": 3, "amount": 1e10}, {"delivery_id": 4, "payload": None}]
+    records = [
+        {"delivery_id": 3, "payload": None},
+        {"delivery_id": 3, "amount": 1e10},
+        {"delivery_id": 4, "payload": None},
+    ]
     result = run(store, deliveries, records, backfill.run_strict_backfill)
     outcomes = [outcome for _, outcome in tuples_of(result.outcomes, "delivery_id", "outcome")]
     assert outcomes == ["stored", "stored", "refused", "not_reached"]

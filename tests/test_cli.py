@@ -55,7 +55,8 @@ def test_from_first_load_to_resolved_incident(spark, store, command, waiting, tm
 
 
 def test_a_strict_backfill_exits_with_the_refused_delivery(command, waiting):
-    result = json.loads(command("backfill", *waiting, "--start-date", "2025-06-01", "--strict", status=cli.REFUSED_INPUT))
+    options = ["--start-date", "2025-06-01", "--strict"]
+    result = json.loads(command("backfill", *waiting, *options, status=cli.REFUSED_INPUT))
     assert result["jobs"] == 2 and result["refused"]["reasons"] == [{"reason": "null_payload", "records": 1}]
 
 

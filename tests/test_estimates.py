@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from feedcheck.operators import sampling, sketches
+from feedcheck.operators import joins, sampling, sketches
 from feedcheck.queries import records as queries
 from tests.support import rows_of, table_rows, tuples_of
 
@@ -51,12 +51,23 @@ def test_distinct_customers(spark, data_dir, records):
         assert_near(in_week, sum((customers[source_id, date - timedelta(days=age)] for age in range(7)), []), 0.03)
 
 
+def test_large_estimates_depend_on_neither_order_nor_copies(spark):
+    def coverage(rows):
+        batch = rows.selectExpr("1 as source_id", "date '2025-06-01' as batch_date", "string(id) as customer_id")
+        return tuples_of(sketches.customer_coverage(sketches.daily_customer_sketches(batch)).drop("records"))
+
+    customers = spark.range(100_000, numPartitions=1)
+    assert coverage(customers) == coverage(customers.union(customers).repartition(5))
+    assert coverage(customers)[0][2:] == pytest.approx((100_000, 100_000), rel=0.03)
+
+
 def test_delay_quantiles(spark, data_dir, records):
     headers = {header["delivery_id"]: header for header in table_rows(data_dir, "deliveries")}
     delays = defaultdict(list)
     for record in records:
         if record["event_ts"] and (header := headers.get(record["delivery_id"])):
-            delays[header["source_id"]].append(max((header["received_at"] - record["event_ts"]).total_seconds(), 0) / 60)
+            delay = header["received_at"] - record["event_ts"]
+            delays[header["source_id"]].append(max(delay.total_seconds(), 0) / 60)
     found = tuples_of(queries.approx_delay_quantiles(spark, data_dir))
     assert [row[0] for row in found] == sorted(delays)
     for source_id, count, *estimates, worst in found:
@@ -88,7 +99,9 @@ def test_frequent_customers_stand_out_of_far_more_values_than_counters(spark):
     assert name == "often" and abs(estimate - 10_000) <= 0.005 * total
 
 
-def test_already_stored(spark, data_dir, records):
+@pytest.mark.parametrize("broadcast_rows", [0, joins.MAX_BROADCAST_ROWS])
+def test_already_stored(spark, data_dir, records, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     stored = {(row["source_id"], row["external_record_id"]) for row in table_rows(data_dir, "raw_records")}
     checked, truly = Counter(), Counter()
     for record in records:

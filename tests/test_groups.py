@@ -52,7 +52,8 @@ def test_shared_outage_groups(spark, data_dir):
     failed = [job for job in table_rows(data_dir, "ingestion_jobs") if job["status"] == "failed"]
     outages = defaultdict(set)
     for job in failed:
-        outages[(job["batch_date"], job["error_message"]) if job["error_message"] else job["job_id"]].add(job["source_id"])
+        outage = (job["batch_date"], job["error_message"]) if job["error_message"] else job["job_id"]
+        outages[outage].add(job["source_id"])
     failures = Counter(job["source_id"] for job in failed)
     expected = [
         (source, min(group), len(group), sum(failures[member] for member in group))

@@ -88,7 +88,8 @@ def test_collected_lines_keep_their_own_tabs_and_may_be_blank(spark, tmp_path):
 
 
 def test_resolving_changes_only_the_listed_incidents(spark, store):
-    stored = [{}, {"source_id": 2}, {"batch_date": day(1)}, {"source_id": 3, "status": "resolved", "resolved_at": EARLIER}]
+    resolved = {"source_id": 3, "status": "resolved", "resolved_at": EARLIER}
+    stored = [{}, {"source_id": 2}, {"batch_date": day(1)}, resolved]
     listed = frame(spark, DQ_INCIDENTS, [{"incident_id": number} for number in (1, 4, 99)])
     assert set_incident_status(fill(store, {DQ_INCIDENTS: stored}), listed, "resolved", NOW) == 1
     assert tuples_of(store.read(DQ_INCIDENTS), "incident_id", "status", "resolved_at") == [
@@ -103,7 +104,10 @@ def test_resolving_changes_only_the_listed_incidents(spark, store):
 
 def test_each_health_status_as_read_from_a_store(spark, store):
     metrics = [{"source_id": source} for source in (2, 3, 4, 5, 6)]
-    metrics += [{"source_id": source, "batch_date": day(offset), "schema_drift_flag": True} for source, offset in ((4, 1), (5, -1))]
+    metrics += [
+        {"source_id": 4, "batch_date": day(1), "schema_drift_flag": True},
+        {"source_id": 5, "batch_date": day(-1), "schema_drift_flag": True},
+    ]
     incidents = [
         {"source_id": 1, "severity": "critical"},
         {"source_id": 2, "severity": "critical", "status": "acknowledged", "batch_date": day(-300)},
@@ -158,7 +162,7 @@ def test_incidents_can_be_listed_without_a_limit(spark, awkward_dir):
 
 def test_a_database_table_survives_empty_and_repeated_appends(spark):
     database, incidents = embedded_database(spark), frame(spark, DQ_INCIDENTS, [{}, {"details": ""}])
-    database.append(DQ_INCIDENTS, incidents.limit(0))
+    database.create(spark, DQ_INCIDENTS)
     assert database.read(spark, DQ_INCIDENTS).isEmpty()
     for rows in (incidents, incidents.limit(0), incidents.limit(1)):
         database.append(DQ_INCIDENTS, rows)

@@ -54,7 +54,12 @@ def test_an_empty_batch_is_as_bad_as_can_be(spark):
 
 @pytest.mark.parametrize(
     ("event_ts", "lag"),
-    [(None, 99999), (before_receipt(hours=-1), 0), (before_receipt(seconds=90), 1.5), (before_receipt(days=100), 144000)],
+    [
+        (None, 99999),
+        (before_receipt(hours=-1), 0),
+        (before_receipt(seconds=90), 1.5),
+        (before_receipt(days=100), 144000),
+    ],
 )
 def test_freshness_lag(spark, event_ts, lag):
     assert measure(spark, [{"event_ts": event_ts}])["freshness_lag_minutes"] == lag

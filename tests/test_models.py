@@ -55,7 +55,8 @@ def segments(values: list[int], start: int = 0) -> list[tuple[int, int]]:
 
 def area_under_curve(scores: list[float], outcomes: list[bool]) -> float:
     negatives = sorted(score for score, outcome in zip(scores, outcomes) if not outcome)
-    beaten = [bisect_left(negatives, score) + bisect_right(negatives, score) for score, outcome in zip(scores, outcomes) if outcome]
+    positives = [score for score, outcome in zip(scores, outcomes) if outcome]
+    beaten = [bisect_left(negatives, score) + bisect_right(negatives, score) for score in positives]
     return statistics.mean(beaten) / 2 / len(negatives)
 
 
@@ -103,7 +104,8 @@ def test_batch_anomaly_scores(spark, data_dir):
     expected = []
     for source_id, rows in histories(data_dir).items():
         earlier = [row for row in rows if row["batch_date"] < TRAINING_CUTOFF]
-        training = np.array([vector(row) for row in earlier if succeeded(row) and row["freshness_lag_minutes"] != 99999])
+        ordinary = [row for row in earlier if succeeded(row) and row["freshness_lag_minutes"] != 99999]
+        training = np.array([vector(row) for row in ordinary])
         if len(training):
             centred = training - training.mean(axis=0)
             covariance = centred.T @ centred / len(training) + 0.01 * np.eye(5)
@@ -129,8 +131,8 @@ def test_the_forecast_follows_a_new_level_and_a_weekly_pattern(spark):
         return (100 if offset < -21 else 300) // (2 if day(offset).weekday() >= 5 else 1)
 
     rows = [{"batch_date": day(offset), "total_records": volume(offset)} for offset in range(-84, 7)]
-    rows += [{"source_id": 2, "batch_date": day(offset), "total_records": 0, "failed_jobs_count": 1} for offset in (-1, 0)]
-    rows += [{"source_id": 3}]
+    always_failing = {"source_id": 2, "total_records": 0, "failed_jobs_count": 1}
+    rows += [always_failing, {**always_failing, "batch_date": day(-1)}, {"source_id": 3}]
     forecast = tuples_of(volumes.volume_forecast(frame(spark, DQ_METRICS, rows), day(0)))
     assert [row[0] for row in forecast] == [1] * 7 + [2]
     assert [row[3] for row in forecast] == pytest.approx([row[2] for row in forecast], rel=0.1)
@@ -156,7 +158,8 @@ def test_predictions_use_nothing_from_their_own_day_or_later(spark, awkward_dir)
     (metrics,) = read(spark, awkward_dir, DQ_METRICS)
 
     def altered_from(date):
-        changed = {name: F.when(F.col("batch_date") >= date, 9).otherwise(F.col(name)) for name in ("total_records", "failed_jobs_count")}
+        extra = F.when(F.col("batch_date") >= date, 900).otherwise(0)
+        changed = {name: F.col(name) + extra for name in ("total_records", "failed_jobs_count")}
         return metrics.repartition(3).withColumns(changed)
 
     def forecast(rows):
@@ -169,7 +172,7 @@ def test_predictions_use_nothing_from_their_own_day_or_later(spark, awkward_dir)
     assert risk(altered_from(day(-5))) == risk(metrics) != []
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir", "large_dir"])
+@pytest.mark.parametrize("folder", ["awkward_dir", "small_dir", "sample_dir", "large_dir"])
 def test_clusters_are_tighter_than_any_split_by_one_defect(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     found = np.array(tuples_of(learning.source_profiles(spark, data_dir)))
@@ -177,7 +180,8 @@ def test_clusters_are_tighter_than_any_split_by_one_defect(spark, request, folde
 
     def defects(row: dict) -> list[bool]:
         limits = {"freshness_lag_minutes": 180, "duplicate_rate": 0.02, "null_rate": 0.03, "record_count_delta": 0.35}
-        return [*(abs(float(row[name])) > limit for name, limit in limits.items()), row["schema_drift_flag"], not succeeded(row)]
+        graded = [abs(float(row[name])) > limit for name, limit in limits.items()]
+        return [*graded, row["schema_drift_flag"], not succeeded(row)]
 
     def distances(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         names, own = np.unique(groups, return_inverse=True)

@@ -29,7 +29,8 @@ AS_IF_LARGE = {
 
 
 def plan_of(rows) -> str:
-    with redirect_stdout(io.StringIO()) as text, temporary_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": 2000}):
+    unabridged = temporary_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": 2000})
+    with unabridged, redirect_stdout(io.StringIO()) as text:
         rows.explain()
     return text.getvalue()
 
@@ -103,7 +104,8 @@ def test_a_sample_is_cut_down_before_its_shuffle(spark, sample_dir):
 
 
 def test_a_hot_delivery_is_split_when_its_records_are_stamped(spark, as_if_large, lopsided_records):
-    batches = spark.range(400).selectExpr("id as delivery_id", "id as batch_id", "id as source_id", f"date '{DAY}' batch_date")
+    batches = spark.range(400).selectExpr("id as delivery_id", "id as batch_id", "id as source_id")
+    batches = batches.withColumn("batch_date", F.lit(DAY))
     assert "skew=true" in executed_plan_of(merge.stamp_records(lopsided_records, batches))
 
 

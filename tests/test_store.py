@@ -13,7 +13,8 @@ from tests.support import tuples_of
 
 
 def metric_rows(spark, *ids_and_days):
-    return frame(spark, DQ_METRICS, [{"metric_id": row_id, "batch_date": day(offset)} for row_id, offset in ids_and_days])
+    rows = [{"metric_id": row_id, "batch_date": day(offset)} for row_id, offset in ids_and_days]
+    return frame(spark, DQ_METRICS, rows)
 
 
 def stored_ids(source, dates=None):
@@ -53,10 +54,11 @@ def test_reading_a_date_opens_only_the_folders_that_can_hold_it(spark, store):
 
 def test_a_failed_write_publishes_nothing(spark, store):
     fill(store, {DQ_METRICS: [{}]})
-    doomed = spark.range(4).select(F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error("disk lost")).alias("id"))
+    fails_at_the_end = F.expr("if(batch_id < 4, batch_id, raise_error('disk lost'))")
+    doomed = frame(spark, RETIRED_BATCHES, [{}] * 4).repartition(4).withColumn("batch_id", fails_at_the_end)
     with pytest.raises(PySparkException, match="disk lost"), store.transaction() as changes:
         changes.replace(DQ_METRICS, metric_rows(spark, (2, 0)))
-        changes.append(RETIRED_BATCHES, doomed.selectExpr("id as batch_id", "1 source_id", "null batch_date", "null retired_at"))
+        changes.append(RETIRED_BATCHES, doomed)
     assert stored_ids(Store(spark, store.root)) == [1]
 
 

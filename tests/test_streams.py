@@ -75,18 +75,22 @@ def run_with_crash(landing, awkward_dir, monkeypatch):
     return run
 
 
-@pytest.mark.parametrize(
-    ("track", "inputs", "output", "statement"),
-    [
-        (records.track_record_metrics, [DELIVERED_RECORDS], records.LIVE_RECORD_METRICS, streams_sql.RECORD_METRICS_SQL),
-        (records.track_event_hours, [DELIVERED_RECORDS], records.LIVE_EVENT_HOURS, streams_sql.EVENT_HOURS_SQL),
-        (records.track_freshness, [DELIVERIES, DELIVERED_RECORDS], records.LIVE_FRESHNESS, streams_sql.DELIVERY_FRESHNESS_SQL),
-    ],
-    ids=["metrics", "hours", "freshness"],
-)
-def test_live_record_tables_survive_a_crash(run_with_crash, store, awkward_dir, track, inputs, output, statement):
-    run_with_crash(lambda *arriving: track(*arriving, store), *inputs)
-    assert_matches_sql(store.read(output).drop("version"), awkward_dir, statement)
+def test_record_metrics_survive_a_crash(run_with_crash, store, awkward_dir):
+    run_with_crash(lambda arriving: records.track_record_metrics(arriving, store), DELIVERED_RECORDS)
+    live = store.read(records.LIVE_RECORD_METRICS).drop("version")
+    assert_matches_sql(live, awkward_dir, streams_sql.RECORD_METRICS_SQL)
+
+
+def test_event_hours_survive_a_crash(run_with_crash, store, awkward_dir):
+    run_with_crash(lambda arriving: records.track_event_hours(arriving, store), DELIVERED_RECORDS)
+    live = store.read(records.LIVE_EVENT_HOURS).drop("version")
+    assert_matches_sql(live, awkward_dir, streams_sql.EVENT_HOURS_SQL)
+
+
+def test_freshness_survives_a_crash(run_with_crash, store, awkward_dir):
+    run_with_crash(lambda *arriving: records.track_freshness(*arriving, store), DELIVERIES, DELIVERED_RECORDS)
+    live = store.read(records.LIVE_FRESHNESS).drop("version")
+    assert_matches_sql(live, awkward_dir, streams_sql.DELIVERY_FRESHNESS_SQL)
 
 
 def test_repeats_are_flagged_once_across_a_crash(run_with_crash, spark, store, awkward_dir):
@@ -133,7 +137,8 @@ def test_deliveries_are_loaded_once_across_a_crash(run_with_crash, store, awkwar
     fill(store, {DATA_SOURCES: table_rows(awkward_dir, "data_sources")})
     records_path = f"{awkward_dir}/delivered_records.parquet"
     run_with_crash(lambda headers: loading.load_deliveries(headers, records_path, store, now=NOW), DELIVERIES)
-    counted = store.read(tables.RAW_RECORDS).groupBy("batch_id").count().join(store.read(tables.RAW_BATCHES), "batch_id", "full")
+    counted = store.read(tables.RAW_RECORDS).groupBy("batch_id").count()
+    counted = counted.join(store.read(tables.RAW_BATCHES), "batch_id", "full")
     wanted = f"select delivery_id, nullif(total_records, 0) as count from ({streams_sql.LOADED_METRICS_SQL})"
     assert_matches_sql(counted.select("delivery_id", "count"), awkward_dir, wanted)
 

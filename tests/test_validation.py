@@ -20,7 +20,8 @@ GOOD_LINE = '{"external_record_id":"a","event_ts":null,"customer_id":7,"amount":
 def damaged(text: str, chance: random.Random) -> str:
     for _ in range(chance.randint(1, 2)):
         at = chance.randint(0, len(text))
-        text = text[:at] + chance.choice(["", *'"\\{}[],:.-+e01 \n', '"x":', ',{"end":""}]}']) + text[at + chance.randint(0, 2) :]
+        insertion = chance.choice(["", *'"\\{}[],:.-+e01 \t\n', '"x":', ',{"end":""}]}'])
+        text = text[:at] + insertion + text[at + chance.randint(0, 2) :]
     return text
 
 
@@ -133,10 +134,8 @@ def test_schema_signature_equals_one_derived_in_python(spark, data_dir):
 def test_shortcuts_before_parsing_change_nothing_for_damaged_payloads(spark):
     chance = random.Random(6)
     short = [payload for payload in PAYLOADS if len(payload) < 200]
-    rows = [
-        {"delivery_id": number, "source_id": number, "batch_date": DAY, "payload": damaged(chance.choice(short), chance)}
-        for number in range(12_000)
-    ]
+    texts = [damaged(chance.choice(short), chance) for _ in range(12_000)]
+    rows = [{"delivery_id": n, "source_id": n, "batch_date": DAY, "payload": text} for n, text in enumerate(texts)]
     records = frame(spark, DELIVERED_RECORDS, rows)
     assert tuples_of(payloads.payload_key_profile(records)) == key_profile(rows)
     found = {row["delivery_id"]: set(row["keys"]) for row in rows_of(payloads.unexpected_key_sets(records))}
