@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from feedcheck.functions.times import utc_clock
 from feedcheck.operators.marts import INCIDENT_STATUSES
-from feedcheck.plans import backfill, maintenance, serving
-from feedcheck.plans.incidents import set_incident_status
+from feedcheck.plans import backfill, incidents, maintenance, serving
 from feedcheck.plans.ingest import ingest_lines
 from feedcheck.plans.registry import update_registry
 from feedcheck.plans.repair import repair_missing_metrics
@@ -112,7 +111,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> int | None:
 def _mark(spark: SparkSession, args: argparse.Namespace) -> None:
     """Acknowledge, resolve or reopen incidents."""
     listed = spark.range(1).select(F.explode(F.lit(args.ids)).alias("incident_id"))
-    _print_json({"changed": set_incident_status(Store(spark, args.store), listed, args.status, args.now)})
+    _print_json({"changed": incidents.set_incident_status(Store(spark, args.store), listed, args.status, args.now)})
+
+
+def _resolve_recovered(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Resolve the incidents whose metric has been clean for several batches."""
+    resolved = incidents.resolve_recovered(Store(spark, args.store), args.clean_batches, _thresholds(args), args.now)
+    _print_json({"resolved": resolved})
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -144,11 +149,22 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
         database.append(TABLES[name], stored.read(TABLES[name]))
 
 
+def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take old records out of the store. Their headers, metrics and incidents stay."""
+    maintenance.expire_records(Store(spark, args.store), args.keep_from, args.now)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite tables into few files, without replaced rows."""
     maintenance.compact_tables(Store(spark, args.store), [TABLES[name] for name in args.tables])
 
 
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that the latest version of the store no longer needs."""
+    for folder in Store(spark, args.store).unused_folders():
+        print(folder)
+
+
 def _waiting(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
     folder = Folder(spark, args.input)
     return folder.read(DELIVERIES), folder.read(DELIVERED_RECORDS)
@@ -180,6 +196,8 @@ _ARGUMENTS = {
     "--date": {**_DATE, "help": "the batch date"},
     "--today": {**_DATE, "help": "the day that reports look back from"},
     "--cutoff": {**_DATE, "help": "first batch date that models are not trained on"},
+    "--keep-from": {**_DATE, "required": True, "help": "first batch date whose records stay"},
+    "--clean-batches": {"type": int, "default": incidents.CLEAN_BATCHES, "help": "default: %(default)s"},
     "--now": {"type": datetime.fromisoformat, "help": "clock for stored times; by default the present"},
     "--reset": {"action": "store_true", "help": "first empty every table but the registry"},
     "--strict": {"action": "store_true", "help": "stop at the first invalid batch"},
@@ -209,11 +227,14 @@ _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "repair": (_repair, _JUDGING),
     "ingest": (_ingest, ("--input", "--layout")),
     "mark": (_mark, ("status", "ids", "--now")),
+    "resolve-recovered": (_resolve_recovered, ("--clean-batches", *_JUDGING)),
     "query": (_query, ("name", "--today", "--cutoff", "--rows", "--save")),
     "sql": (_sql, ("statement", "--param", "--rows", "--save")),
     "dashboard": (_dashboard, ("--output", "--today")),
     "export": (_export, ("--url", "--tables")),
+    "expire": (_expire, ("--keep-from", "--now")),
     "compact": (_compact, ("--tables",)),
+    "unused": (_unused, ()),
 }
 
 

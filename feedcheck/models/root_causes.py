@@ -138,17 +138,19 @@ def _from_fields(batches: DataFrame, records: DataFrame) -> DataFrame:
 def _from_segments(batches: DataFrame, records: DataFrame) -> DataFrame:
     """Statuses and hours: the share of missing cells that would go if their records were like the rest."""
     hour = F.pmod(F.floor(F.unix_seconds("event_ts") / 3600), F.lit(24))
-    segments = F.array(F.concat(F.lit("status="), "status"), F.concat(F.lit("utc_hour="), hour))
+    segment = F.coalesce(F.concat(F.lit("status="), "by_status"), F.concat(F.lit("utc_hour="), "by_hour"))
     counts = (
-        records.withColumn("segment", F.explode(segments))
-        .where(F.col("segment").isNotNull())
-        .groupBy("delivery_id", "segment")
+        records.withColumn("hour", hour)
+        .select("*", F.expr("stack(2, status, null, null, hour) as (by_status, by_hour)"))
+        .dropna(how="all", subset=["by_status", "by_hour"])
+        .groupBy("delivery_id", "by_status", "by_hour")
         .agg(
             F.count("*").alias("size"),
             F.sum(missing_cells(records, RECORD_COLUMNS.critical)).alias("critical"),
             F.sum(missing_cells(records, RECORD_COLUMNS.measured)).alias("measured"),
         )
         .where(F.col("measured") > 1)
+        .withColumn("segment", segment)
     )
 
     def attributable(inside: str, overall: str) -> Column:

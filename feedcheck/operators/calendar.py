@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedcheck.operators.admission import valid_deliveries
 from feedcheck.tables import BATCH_KEY, SOURCE_TYPES
 
 
@@ -65,3 +66,17 @@ def backfill_grid(sources: DataFrame, deliveries: DataFrame, period: DateRange)
         )
     )
     return due.join(attempts, list(BATCH_KEY), "left").fillna(0, ["attempts"])
+
+
+def lost_batches(sources: DataFrame, deliveries: DataFrame, records: DataFrame, period: DateRange) -> DataFrame:
+    """The batches owed in `period` that a run cannot load, with their `cause` and whom to ask for them.
+
+    They get no metric row and so raise no incident. This list is the only place where they show.
+    """
+    cause = F.when(F.col("attempts") == 0, "never_delivered").otherwise("all_deliveries_invalid")
+    return (
+        backfill_grid(sources, deliveries, period)
+        .join(valid_deliveries(period.restrict(deliveries), records), list(BATCH_KEY), "left_anti")
+        .join(sources, "source_id")
+        .select(*BATCH_KEY, "source_name", "owner_team", cause.alias("cause"), "attempts", "expected_daily_records")
+    )

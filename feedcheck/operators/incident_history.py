@@ -54,14 +54,7 @@ def incident_resolution_times(summary: DataFrame) -> DataFrame:
 
 def incident_backlog(summary: DataFrame) -> DataFrame:
     """How many incidents each team opened, closed and had waiting, on every UTC date of the history."""
-    opened_on = utc_date(F.col("opened_at"))
-    closed_on = F.when(F.col("status") == "resolved", F.greatest(opened_on, utc_date(F.col("resolved_at"))))
-    moves = (
-        summary.where(F.col("status").isin(*INCIDENT_STATUSES))
-        .withColumns({"opened_on": opened_on, "closed_on": closed_on})
-        .selectExpr("owner_team", "stack(2, opened_on, 1, 0, closed_on, 0, 1) as (report_date, opened, closed)")
-        .dropna(subset=["report_date"])
-    )
+    moves = _moves(summary, "owner_team")
     all_dates = moves.agg(F.sequence(F.min("report_date"), F.max("report_date"))).scalar()
     quiet_days = moves.select("owner_team").distinct().withColumn("dates", all_dates)
     quiet_days = quiet_days.select("owner_team", F.explode("dates"), F.lit(0), F.lit(0))
@@ -74,6 +67,29 @@ def incident_backlog(summary: DataFrame) -> DataFrame:
     )
 
 
+def unhealthy_spells(incidents: DataFrame) -> DataFrame:
+    """The stretches of UTC dates at whose end a source had unresolved incidents, by their worst severity.
+
+    The status mart knows only the present. This is its past, rebuilt from when incidents opened and
+    closed. `end_date` is the spell's last day, or null while it lasts.
+    """
+    by_date = Window.partitionBy("source_id").orderBy("report_date")
+    change = F.col("opened") - F.col("closed")
+    waiting, critical = (F.sum(name).over(by_date) for name in ("change", "critical_change"))
+    status = F.when(critical > 0, "critical").when(waiting > 0, "warning").otherwise("healthy")
+    return (
+        _moves(incidents, "source_id", "severity")
+        .groupBy("source_id", "report_date")
+        .agg(F.sum(change).alias("change"), F.sum(F.when(is_critical(), change)).alias("critical_change"))
+        .withColumn("status", status)
+        .withColumn("day_before", F.lag("status", 1, "healthy").over(by_date))
+        .where(F.col("status") != F.col("day_before"))
+        .withColumn("end_date", F.date_sub(F.lead("report_date").over(by_date), 1))
+        .where(F.col("status") != "healthy")
+        .select("source_id", "status", F.col("report_date").alias("start_date"), "end_date")
+    )
+
+
 def recovered_incidents(
     incidents: DataFrame, metrics: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
@@ -133,3 +149,15 @@ def incident_cooccurrence(incidents: DataFrame) -> DataFrame:
         .select("metric_a", "metric_b", "batches_a", "batches_b", "batches_both")
         .withColumn("overlap", F.col("batches_both") / either)
     )
+
+
+def _moves(incidents: DataFrame, *carried: str) -> DataFrame:
+    """One row for each opening and closing, on its `report_date`. Nothing closes before it has opened."""
+    opened_on = utc_date(F.col("opened_at"))
+    closed_on = F.when(F.col("status") == "resolved", F.greatest(opened_on, utc_date(F.col("resolved_at"))))
+    return (
+        incidents.where(F.col("status").isin(*INCIDENT_STATUSES))
+        .withColumns({"opened_on": opened_on, "closed_on": closed_on})
+        .selectExpr(*carried, "stack(2, opened_on, 1, 0, closed_on, 0, 1) as (report_date, opened, closed)")
+        .dropna(subset=["report_date"])
+    )

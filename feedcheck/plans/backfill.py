@@ -19,7 +19,6 @@ from feedcheck.operators.calendar import DateRange
 from feedcheck.plans import loading
 from feedcheck.plans.maintenance import reset_tables
 from feedcheck.session import run_together
-from feedcheck.sources.scratch import checkpoint
 from feedcheck.sources.store import Store
 from feedcheck.tables import BATCH_KEY, DATA_SOURCES, DELIVERED_RECORDS, DELIVERIES
 from feedcheck.thresholds import DEFAULT_THRESHOLDS, Thresholds
@@ -84,10 +83,9 @@ def run_backfill(
         on_published: Called with the name of each layer once it is visible.
     """
     now = utc_clock(now)
-    screened = _screen(store, deliveries, records, _period(start, days, now))
-    load = loading.plan_load(admission.accepted_deliveries(screened), now)
-    invalid = screened.where(F.col("refusal") == "invalid")
-    return _publish(store, load, invalid, records, reset, thresholds, on_published)
+    intake = _take_in(store, deliveries, records, _period(start, days, now))
+    load = loading.plan_load(admission.accepted_deliveries(intake.screened), now)
+    return _publish(store, load, intake.invalid, intake.records, reset, thresholds, on_published)
 
 
 def run_nightly(
@@ -119,8 +117,8 @@ def run_strict_backfill(
     The batches before it are stored, and it is quarantined with all its failures.
     """
     now = utc_clock(now)
-    screened = _screen(store, deliveries, records, _period(start, days, now))
-    batches = admission.latest_deliveries(screened.where("is_active"))
+    intake = _take_in(store, deliveries, records, _period(start, days, now))
+    batches = admission.latest_deliveries(intake.screened.where("is_active"))
     invalid = batches.where("refusal = 'invalid'").select("delivery_id", *BATCH_KEY, "bad_records", "reasons")
     refused = invalid.orderBy("batch_date", "source_id").first()
 
@@ -133,7 +131,8 @@ def run_strict_backfill(
     batches = batches.withColumn("outcome", outcome)
 
     load = loading.plan_load(batches.where("outcome = 'stored'"), now)
-    counts = _publish(store, load, batches.where("outcome = 'refused'"), records, reset, thresholds, _log_layer)
+    held = batches.where("outcome = 'refused'")
+    counts = _publish(store, load, held, intake.records, reset, thresholds, _log_layer)
     return StrictResult(counts, batches.select(*BATCH_KEY, "delivery_id", "outcome"), refused)
 
 
@@ -141,7 +140,7 @@ def _period(start: date | None, days: int, now: datetime) -> DateRange:
     return DateRange(start or now.date() - timedelta(days=days), days)
 
 
-def _screen(store: Store, deliveries: DataFrame, records: DataFrame, period: DateRange) -> DataFrame:
+def _take_in(store: Store, deliveries: DataFrame, records: DataFrame, period: DateRange) -> loading.Intake:
     """Refuse a run that cannot succeed before anything is written, then inspect its deliveries."""
     DELIVERIES.require_columns(deliveries.columns)
     DELIVERED_RECORDS.require_columns(records.columns)
@@ -151,7 +150,7 @@ def _screen(store: Store, deliveries: DataFrame, records: DataFrame, period: Dat
         raise RegistryError("the registry has no active source")
     if not least.expected_daily_records or least.expected_daily_records < 0:
         raise RegistryError(f"source {least.source_id}: expected_daily_records must be above 0")
-    return checkpoint(admission.screen_deliveries(period.restrict(deliveries), records, sources))
+    return loading.take_in(period.restrict(deliveries), records, sources)
 
 
 def _publish(

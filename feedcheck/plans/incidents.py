@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedcheck.functions.times import utc_clock
+from feedcheck.operators.incident_history import recovered_incidents
 from feedcheck.operators.marts import INCIDENT_STATUSES
 from feedcheck.sources.scratch import checkpoint
 from feedcheck.sources.store import Store
-from feedcheck.tables import DQ_INCIDENTS
+from feedcheck.tables import DQ_INCIDENTS, DQ_METRICS
+from feedcheck.thresholds import DEFAULT_THRESHOLDS, Thresholds
+
+CLEAN_BATCHES = 7
 
 
 def set_incident_status(store: Store, incidents: DataFrame, status: str, now: datetime | None = None) -> int:
@@ -30,3 +34,18 @@ def set_incident_status(store: Store, incidents: DataFrame, status: str, now: da
         others = changes.read(DQ_INCIDENTS, per_date).join(changed, "incident_id", "left_anti")
         changes.replace(DQ_INCIDENTS, others.unionByName(changed), per_date)
     return sum(per_date.values())
+
+
+def resolve_recovered(
+    store: Store,
+    clean_batches: int = CLEAN_BATCHES,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    now: datetime | None = None,
+) -> int:
+    """Resolve the incidents whose metric has met its rule in the source's last `clean_batches` batches.
+
+    Without this, one forgotten incident keeps a source unhealthy for good. Returns their number.
+    """
+    state = store.snapshot()
+    recovered = recovered_incidents(state.read(DQ_INCIDENTS), state.read(DQ_METRICS), thresholds)
+    return set_incident_status(store, recovered.where(F.col("clean_batches") >= clean_batches), "resolved", now)

@@ -5,7 +5,7 @@ their `outcome`. Records are never rewritten: new ones are appended and replaced
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedcheck.functions.cells import all_labels
 from feedcheck.operators import merge
-from feedcheck.operators.admission import record_faults
+from feedcheck.operators.admission import record_faults, screen_deliveries
 from feedcheck.operators.joins import broadcast_if_small, prefilter
 from feedcheck.operators.metrics import with_metrics
 from feedcheck.operators.ranking import with_position
@@ -42,6 +42,25 @@ class InputChangedError(RuntimeError):
     """The records that were written are not those that were inspected. Nothing was published."""
 
 
+@dataclass(frozen=True)
+class Intake:
+    """Deliveries that have been inspected, and from which a load is chosen.
+
+    Attributes:
+        screened: Their checkpointed `screen_deliveries`.
+        records: All their records, and perhaps others.
+        dates: Their batch dates.
+    """
+
+    screened: DataFrame
+    records: DataFrame
+    dates: Sequence[date]
+
+    @property
+    def invalid(self) -> DataFrame:
+        return self.screened.where(F.col("refusal") == "invalid")
+
+
 @dataclass(frozen=True)
 class Load:
     """Batches on their way into a store.
@@ -62,6 +81,19 @@ class Load:
     now: datetime
 
 
+def take_in(deliveries: DataFrame, records: DataFrame, sources: DataFrame) -> Intake:
+    """Inspect deliveries whose records lie somewhere among `records`.
+
+    Only `delivery_id` ties a record to its header, so its own date cannot be used to skip it. The
+    range of the ids can: Parquet's statistics then leave out most records of other days.
+    """
+    extent = (F.count("*"), F.min("delivery_id"), F.max("delivery_id"), F.collect_set("batch_date"))
+    count, first_id, last_id, dates = deliveries.agg(*extent).first()
+    records = records.where(F.col("delivery_id").between(first_id, last_id))
+    screened = screen_deliveries(deliveries, prefilter(records, deliveries, "delivery_id", count), sources)
+    return Intake(checkpoint(screened), records, sorted(dates))
+
+
 def plan_load(batches: DataFrame, now: datetime) -> Load:
     """Fix and number the batches to store. Collects one row per batch date."""
     numbered = with_position(batches, ["batch_date", "source_id"], "serial")
@@ -80,7 +112,7 @@ def measure(load: Load, records: DataFrame) -> Load:
     relevant = prefilter(records, load.batches, "delivery_id", load.size)
     measured = with_metrics(load.batches, relevant, "delivery_id")
     batches = checkpoint(measured.select("serial", *BATCH_KEY, "source_name", *METRICS, "total_records"))
-    return Load(batches, load.dates, load.size, load.record_count, load.now)
+    return replace(load, batches=batches)
 
 
 def store_jobs(changes: Transaction, load: Load) -> DataFrame:

@@ -1,8 +1,12 @@
-"""Starting, emptying and compacting a store."""
+"""Starting, emptying, trimming and compacting a store."""
 
 from collections.abc import Sequence
+from datetime import date, datetime
 from functools import partial
 
+from pyspark.sql import functions as F
+
+from feedcheck.functions.times import utc_clock
 from feedcheck.plans.ids import LAST_IDS
 from feedcheck.session import run_together
 from feedcheck.sources.folder import Folder
@@ -11,6 +15,8 @@ from feedcheck.tables import (
     DATA_SOURCES,
     QUARANTINED_DELIVERIES,
     QUARANTINED_RECORDS,
+    RAW_BATCHES,
+    RAW_RECORDS,
     REDELIVERY_REQUESTS,
     RETIRED_BATCHES,
     STORED_TABLES,
@@ -43,10 +49,27 @@ def reset_tables(changes: Transaction) -> None:
     changes.notes.pop(LAST_IDS, None)
 
 
+def expire_records(store: Store, keep_from: date, now: datetime | None = None) -> None:
+    """Take the records of batch dates before `keep_from` out of the store, without reading any record.
+
+    Headers, metrics and incidents stay. The headers lose their digest, so that a later backfill of
+    those dates stores the records again.
+    """
+    with store.transaction() as changes:
+        expired = changes.read(RAW_BATCHES).where(F.col("batch_date") < keep_from)
+        loaded_here = expired.where(F.isnotnull("records_digest")).select("batch_date").distinct()
+        dates = [day for (day,) in loaded_here.collect()]
+        changes.clear(RAW_RECORDS, dates)
+        changes.replace(RAW_BATCHES, changes.read(RAW_BATCHES, dates).withColumn("records_digest", F.lit(None)), dates)
+        # Adopted records carry no date of their own, so they go by their header's id.
+        adopted = expired.where(F.isnull("delivery_id")).join(changes.read(RETIRED_BATCHES), "batch_id", "left_anti")
+        changes.append(RETIRED_BATCHES, adopted.withColumn("retired_at", F.lit(utc_clock(now))))
+
+
 def compact_tables(store: Store, tables: Sequence[Table] = STORED_TABLES) -> None:
     """Rewrite each table into one folder of well-sized files, without replaced or retired rows.
 
-    Earlier folders stay on disk for earlier versions. Removing them is left to the store's owner.
+    Earlier folders stay on disk for earlier versions. `Store.unused_folders` lists them.
     """
     with store.transaction() as changes:
 

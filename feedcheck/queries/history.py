@@ -39,6 +39,11 @@ def incident_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return incident_history.incident_backlog(incident_summary(open_tables(spark, data_dir)))
 
 
+def unhealthy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when to when each source was in warning or critical state."""
+    return incident_history.unhealthy_spells(*read(spark, data_dir, DQ_INCIDENTS))
+
+
 def recovered_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unresolved incidents whose metric has since recovered."""
     return incident_history.recovered_incidents(*read(spark, data_dir, DQ_INCIDENTS, DQ_METRICS))

@@ -77,12 +77,16 @@ from durations
 group by all
 """
 
-INCIDENT_BACKLOG_SQL = """
-with spans as (
-    select owner_team, timezone('UTC', opened_at)::date as opens,
+_SPANS = """
+    select source_id, severity, timezone('UTC', opened_at)::date as opens,
            if(status = 'resolved', greatest(opens, timezone('UTC', resolved_at)::date), null) as closes
-    from dq_incidents join data_sources using (source_id)
+    from dq_incidents
     where status in ('open', 'acknowledged', 'resolved')
+"""
+
+INCIDENT_BACKLOG_SQL = f"""
+with spans as (
+    from ({_SPANS}) join data_sources using (source_id)
 ), grid as (
     select owner_team,
            unnest((select generate_series(min(opens), max(ifnull(closes, opens)), interval 1 day) from spans)
@@ -96,6 +100,19 @@ from grid join spans using (owner_team)
 group by all
 """
 
+UNHEALTHY_SPELLS_SQL = f"""
+with spans as (
+    select *, max(ifnull(closes, opens)) over () as last_day from ({_SPANS})
+), days as (
+    select source_id, day, last_day, if(bool_or(severity = 'critical'), 'critical', 'warning') as status
+    from (select *, opens + unnest(range(ifnull(closes, last_day + 1) - opens))::int as day from spans)
+    group by all
+)
+select source_id, status, min(day) as start_date, nullif(max(day), last_day) as end_date
+from (select *, day - (rank() over (partition by source_id, status order by day))::int as spell from days)
+group by source_id, status, spell, last_day
+"""
+
 RECOVERED_INCIDENTS_SQL = f"""
 with since as (
     select incident_id, source_id, incident.batch_date, metric_name, later.batch_date as day,

@@ -28,6 +28,11 @@ def backfill_grid(spark: SparkSession, data_dir: str, period: DateRange = RUN_PE
     return calendar.backfill_grid(*read(spark, data_dir, DATA_SOURCES, DELIVERIES), period)
 
 
+def lost_batches(spark: SparkSession, data_dir: str, period: DateRange = RUN_PERIOD) -> DataFrame:
+    """The expected batches that never came, or came only invalid, and so raise no incident."""
+    return calendar.lost_batches(*read(spark, data_dir, DATA_SOURCES, DELIVERIES, DELIVERED_RECORDS), period)
+
+
 def admit_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a run may load each delivery, and if not, why."""
     return admission.admit_deliveries(*read(spark, data_dir, DELIVERIES, DELIVERED_RECORDS, DATA_SOURCES))

@@ -49,6 +49,13 @@ from deliveries d join ({ADMIT_DELIVERIES_SQL}) using (delivery_id)
 where verdict = 'accepted'
 """
 
+LOST_BATCHES_SQL = f"""
+select source_id, batch_date, source_name, owner_team,
+       if(attempts = 0, 'never_delivered', 'all_deliveries_invalid') as cause, attempts, expected_daily_records
+from ({BACKFILL_GRID_SQL}) join data_sources using (source_id)
+anti join ({ACCEPTED_DELIVERIES_SQL}) using (source_id, batch_date)
+"""
+
 
 def metrics_sql(headers: str, records: str, link: str) -> str:
     """The metrics of each row of `headers`, from the `records` that share its `link` column."""

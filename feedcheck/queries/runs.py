@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedcheck.operators.calendar import DateRange
-from feedcheck.plans import backfill, repair, serving
+from feedcheck.plans import backfill, incidents, maintenance, repair, serving
 from feedcheck.queries.defaults import RUN_CLOCK, RUN_PERIOD, TODAY
 from feedcheck.queries.inputs import read, scratch_store
 from feedcheck.sources.store import Snapshot, Store
@@ -112,6 +112,21 @@ def repair_missing_metrics(spark: SparkSession, data_dir: str, now: datetime = R
     return repair.repair_missing_metrics(scratch_store(spark, data_dir, *STORED_TABLES), now=now)
 
 
+def resolve_recovered_incidents(spark: SparkSession, data_dir: str, now: datetime = RUN_CLOCK) -> DataFrame:
+    """Resolve the incidents whose metric has been clean for seven batches, and list them as stored."""
+    store = scratch_store(spark, data_dir, DQ_METRICS, DQ_INCIDENTS)
+    incidents.resolve_recovered(store, now=now)
+    return store.read(DQ_INCIDENTS).where((F.col("status") == "resolved") & (F.col("resolved_at") == now))
+
+
+def expire_raw_records(spark: SparkSession, data_dir: str, keep_from: date = RUN_PERIOD.start) -> DataFrame:
+    """Expire old records and compact the rest. Shows how many records each batch id has left."""
+    store = scratch_store(spark, data_dir, RAW_BATCHES, RAW_RECORDS)
+    maintenance.expire_records(store, keep_from)
+    maintenance.compact_tables(store, [RAW_RECORDS])
+    return store.read(RAW_RECORDS).groupBy("batch_id").agg(F.count("*").alias("stored_records"))
+
+
 def _waiting(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read(spark, data_dir, DELIVERIES, DELIVERED_RECORDS)
 

@@ -1,7 +1,8 @@
 """What `runs` returns with its default arguments, in DuckDB SQL."""
 
+from feedcheck.queries.history_sql import RECOVERED_INCIDENTS_SQL
 from feedcheck.queries.measures_sql import ADMIT_DELIVERIES_SQL, incidents_sql, metrics_sql
-from feedcheck.queries.merges_sql import STORED_ACCEPTED_METRICS_SQL, merged_incidents_sql
+from feedcheck.queries.merges_sql import CLOCK, STORED_ACCEPTED_METRICS_SQL, merged_incidents_sql
 from feedcheck.queries.reports_sql import MART_SOURCE_STATUS_SQL, source_status_sql
 
 _IN_PERIOD = "batch_date between date '2025-06-01' and date '2025-06-30'"
@@ -67,3 +68,15 @@ _REPAIRABLE_HEADERS = """(
 REPAIRED_METRICS_SQL = f"""
 select * exclude (batch_id) from ({metrics_sql(_REPAIRABLE_HEADERS, "raw_records", "batch_id")})
 """
+
+NEWLY_RESOLVED_SQL = f"""
+select * replace ('resolved' as status, {CLOCK} as resolved_at)
+from dq_incidents
+where incident_id in (select incident_id from ({RECOVERED_INCIDENTS_SQL}) where clean_batches >= 7)
+"""
+
+UNEXPIRED_RECORDS_SQL = """
+select batch_id, count(*) as stored_records
+from raw_records anti join (from raw_batches where batch_date < date '2025-06-01') using (batch_id)
+group by all
+"""

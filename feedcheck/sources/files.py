@@ -26,6 +26,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def names(self) -> list[str]:
+        """The entries of this folder; none if it does not exist."""
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
+
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()

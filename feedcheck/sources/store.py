@@ -11,6 +11,7 @@ nothing is ever deleted.
 """
 
 import json
+import re
 from collections import defaultdict
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -41,7 +42,7 @@ class Part:
     Attributes:
         path: Relative to the table's folder, or a full path if the part is `linked`.
         dates: The batch dates that it may hold, or None if they are not known.
-        replaced: Batch dates whose rows now live in a later part.
+        replaced: Batch dates whose rows no longer belong to the table.
     """
 
     path: str
@@ -96,7 +97,7 @@ class Snapshot:
             if table.partitioned and not linked:
                 reader = reader.option("basePath", folder)
             scan = reader.parquet(*paths).selectExpr(*table.columns)
-            scans.append(scan.where(~_on(replaced)) if replaced else scan)
+            scans.append(scan.where(~_on(replaced) | F.isnull("batch_date")) if replaced else scan)
         return reduce(DataFrame.union, scans) if scans else table.empty(self.spark)
 
 
@@ -114,19 +115,18 @@ class Transaction(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame, dates: Dates = None) -> DataFrame:
         """Make `rows` the whole table, or all that it holds on `dates`. Returns them like `append`."""
-        part = self._write(table, rows, dates)
-        earlier = [] if dates is None else self.parts.get(table.name, [])
-        trimmed = [_without(old, part.dates) for old in earlier]
-        self.parts[table.name] = [*(old for old in trimmed if old.may_hold(None)), part]
-        return self._scan(table, [part])
+        self.clear(table, dates)
+        return self.append(table, rows, dates)
 
     def link(self, table: Table, path: str) -> None:
         """Let a table start as a copy of existing Parquet data, which is read in place and never changed."""
         self.parts[table.name] = [Part(Location(self.spark, path).absolute(), linked=True)]
 
-    def clear(self, table: Table) -> None:
-        """Leave the table with its schema and no rows."""
-        self.parts[table.name] = []
+    def clear(self, table: Table, dates: Dates = None) -> None:
+        """Take all rows, or those of some batch dates, out of the table. No file is touched."""
+        earlier = [] if dates is None else self.parts.get(table.name, [])
+        trimmed = (_without(part, _as_text(dates)) for part in earlier)
+        self.parts[table.name] = [part for part in trimmed if part.may_hold(None)]
 
     def _write(self, table: Table, rows: DataFrame, dates: Dates) -> Part:
         part = Part(f"write=v{self.version}-{uuid4().hex}", dates=_as_text(dates))
@@ -171,6 +171,20 @@ class Store:
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} changed while this job was writing to it") from error
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that only earlier versions, or failed writes, have a use for.
+
+        The store's owner can delete them once no reader is left on an earlier version. Folders of a
+        transaction that is still running are never listed.
+        """
+        state = self.snapshot()
+        return sorted(
+            f"{self.root}/{table}/{folder}"
+            for table, parts in state.parts.items()
+            for folder in set(Location(self.spark, f"{self.root}/{table}").names()) - {part.path for part in parts}
+            if (written := re.match(r"write=v(\d+)-", folder)) and int(written[1]) <= state.version
+        )
+
     def _manifest(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_versions/{version}.json")
 

@@ -11,7 +11,7 @@ from feedcheck.operators import admission
 from feedcheck.operators.ranking import top_per_group
 from feedcheck.plans import loading
 from feedcheck.session import run_together
-from feedcheck.sources.scratch import checkpoint, short_lived_tables
+from feedcheck.sources.scratch import short_lived_tables
 from feedcheck.sources.store import Store, Transaction
 from feedcheck.streaming.sinks import apply_increments
 from feedcheck.tables import BATCH_KEY, DATA_SOURCES, DELIVERED_RECORDS, DELIVERIES, RAW_BATCHES
@@ -34,22 +34,16 @@ def load_deliveries(
 
     def apply(changes: Transaction, rows: DataFrame) -> None:
         clock = utc_clock(now)
+        records = store.spark.read.schema(DELIVERED_RECORDS.ddl).parquet(records_path)
         with short_lived_tables(store.spark) as materialize:
-            arrived = materialize(rows)
-            extent = arrived.agg(F.min("delivery_id"), F.max("delivery_id"), F.collect_set("batch_date"))
-            first_id, last_id, dates = extent.first()
-            # The range of ids lets Parquet's statistics skip the records of other increments.
-            records = store.spark.read.schema(DELIVERED_RECORDS.ddl).parquet(records_path)
-            records = records.where(F.col("delivery_id").between(first_id, last_id))
-            screened = checkpoint(admission.screen_deliveries(arrived, records, changes.read(DATA_SOURCES)))
-
-        accepted = admission.accepted_deliveries(screened)
-        load = loading.plan_load(_without_overtaken(accepted, changes.read(RAW_BATCHES, dates)), clock)
+            intake = loading.take_in(materialize(rows), records, changes.read(DATA_SOURCES))
+        accepted = admission.accepted_deliveries(intake.screened)
+        load = loading.plan_load(_without_overtaken(accepted, changes.read(RAW_BATCHES, intake.dates)), clock)
         run_together(
             store.spark,
-            lambda: loading.store_raw_layer(changes, load, records),
-            lambda: loading.store_quality_layer(changes, loading.measure(load, records), thresholds),
-            lambda: loading.quarantine(changes, screened.where("refusal = 'invalid'"), records, clock),
+            lambda: loading.store_raw_layer(changes, load, intake.records),
+            lambda: loading.store_quality_layer(changes, loading.measure(load, intake.records), thresholds),
+            lambda: loading.quarantine(changes, intake.invalid, intake.records, clock),
         )
 
     return apply_increments(headers, store, DELIVERIES.name, apply)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedcheck import tables
 from feedcheck.operators import audits
 from feedcheck.plans import backfill
-from feedcheck.plans.maintenance import adopt_tables
+from feedcheck.plans.maintenance import adopt_tables, expire_records
 from feedcheck.sources.folder import Folder
 from feedcheck.sources.store import Store
 from feedcheck.tables import (
@@ -122,6 +122,20 @@ def test_records_that_were_corrected_under_the_same_delivery_are_replaced(store)
     assert tuples_of(store.read(RAW_RECORDS), "amount") == [(2,), (2,)]
 
 
+def test_expired_records_are_gone_until_their_date_is_backfilled_again(store):
+    adopted = {"delivery_id": None, "source_id": 2}
+    headers = [{**adopted, "batch_date": day(offset)} for offset in (0, 1)]
+    undated = [{"batch_id": batch_id, "batch_date": None, "status": f"adopted {batch_id}"} for batch_id in (1, 2)]
+    fill(store, {DATA_SOURCES: [{}], RAW_BATCHES: headers, RAW_RECORDS: undated})
+    waiting = [{}, {"batch_date": day(1)}], [{"status": "loaded 1"}, {"delivery_id": 2, "status": "loaded 2"}]
+    run(store, *waiting)
+    expire_records(store, day(1))
+    assert tuples_of(store.read(RAW_RECORDS), "status") == [("adopted 2",), ("loaded 2",)]
+    assert store.read(RAW_BATCHES).count() == 4
+    run(store, *waiting)
+    assert tuples_of(store.read(RAW_RECORDS), "status") == [("adopted 2",), ("loaded 1",), ("loaded 2",)]
+
+
 def test_stored_incidents_are_refreshed_or_reopened(store):
     states = ["open", "acknowledged", "resolved", "muted"]
     stored = [

@@ -41,7 +41,11 @@ def test_from_first_load_to_resolved_incident(spark, store, command, waiting, tm
 
     ((incident_id,),) = tuples_of(store.read(DQ_INCIDENTS), "incident_id")
     assert json.loads(command("mark", "resolved", incident_id)) == {"changed": 1}
+    command("mark", "open", incident_id)
+    assert json.loads(command("resolve-recovered", "--clean-batches", 1)) == {"resolved": 1}
+    command("expire", "--keep-from", "2025-06-02")
     command("compact")
+    assert command("unused").count("raw_records") == 2
     statement = "select status from mart_source_status where source_name = :name"
     assert "healthy" in command("sql", statement, "--param", "name", "orders")
     assert json.loads(command("dashboard", "--output", tmp_path / "board"))["open_incidents"] == 0

@@ -90,6 +90,15 @@ def test_compaction_keeps_the_rows_and_frees_the_store_from_adopted_files(spark,
     assert store.read(RETIRED_BATCHES).isEmpty()
 
 
+def test_only_superseded_folders_are_listed_as_unused(spark, store):
+    superseded = fill(store, {DQ_METRICS: [{}]}).read(DQ_METRICS).inputFiles()[0]
+    fill(store, {DQ_METRICS: [{}]})
+    with store.transaction() as running:
+        running.append(DQ_METRICS, metric_rows(spark, (2, 0)))
+        (unused,) = store.unused_folders()
+    assert unused in superseded
+
+
 def test_an_existing_store_cannot_adopt_tables(spark, store, sample_dir):
     fill(store, {DQ_METRICS: [{}]})
     with pytest.raises(FileExistsError):
