@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from feedcheck.plans import backfill, incidents, maintenance, serving
 from feedcheck.plans.ingest import ingest_lines
 from feedcheck.plans.registry import update_registry
 from feedcheck.plans.repair import repair_missing_metrics
-from feedcheck.queries import checks, history, learning, measures, merges, records, reports, runs, streams
+from feedcheck.queries import checks, defaults, history, learning, measures, merges, records, reports, runs, streams
 from feedcheck.session import build_session
 from feedcheck.sources import feed_files
 from feedcheck.sources.folder import Folder, open_tables
@@ -28,8 +29,8 @@ from feedcheck.streaming.loading import load_deliveries
 from feedcheck.tables import DELIVERED_RECORDS, DELIVERIES, SOURCE_UPDATES, STORED_TABLES
 from feedcheck.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
-REFUSED_INPUT = 1
 BAD_REQUEST = 2
+REFUSED_INPUT = 3
 
 QUERIES = {
     name: query
@@ -50,7 +51,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("feedcheck").setLevel(logging.INFO)
     try:
         return args.command(spark or build_session(args.master), args) or 0
-    except (ValueError, FileExistsError, FileNotFoundError) as error:
+    except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         print(f"feedcheck: {error}", file=sys.stderr)
         return BAD_REQUEST
 
@@ -69,7 +70,7 @@ def _sources(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> int | None:
     """Validate, store and measure a range of dates, and raise incidents."""
-    inputs = (Store(spark, args.store), *_waiting(spark, args))
+    inputs = (_existing_store(spark, args), *_waiting(spark, args))
     options = {"start": args.start_date, "days": args.days, "reset": args.reset, "now": args.now}
     if not args.strict:
         return _print_json(asdict(backfill.run_backfill(*inputs, thresholds=_thresholds(args), **options)))
@@ -80,13 +81,13 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> int | None:
 
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load one batch date, by default yesterday."""
-    inputs = (Store(spark, args.store), *_waiting(spark, args))
+    inputs = (_existing_store(spark, args), *_waiting(spark, args))
     _print_json(asdict(backfill.run_nightly(*inputs, args.date, thresholds=_thresholds(args), now=args.now)))
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load deliveries as files of headers appear in the folder deliveries.parquet."""
-    folder, store = Folder(spark, args.input), Store(spark, args.store)
+    folder, store = Folder(spark, args.input), _existing_store(spark, args)
     reader = spark.readStream.schema(DELIVERIES.ddl).option("maxFilesPerTrigger", args.max_files)
     headers = reader.parquet(folder.path(DELIVERIES))
     job = load_deliveries(headers, folder.path(DELIVERED_RECORDS), store, _thresholds(args), args.now)
@@ -96,7 +97,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Measure stored batches that have no metrics."""
-    repaired = repair_missing_metrics(Store(spark, args.store), _thresholds(args), args.now)
+    repaired = repair_missing_metrics(_existing_store(spark, args), _thresholds(args), args.now)
     _print_json({"repaired": repaired.count()})
 
 
@@ -111,23 +112,21 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> int | None:
 def _mark(spark: SparkSession, args: argparse.Namespace) -> None:
     """Acknowledge, resolve or reopen incidents."""
     listed = spark.range(1).select(F.explode(F.lit(args.ids)).alias("incident_id"))
-    _print_json({"changed": incidents.set_incident_status(Store(spark, args.store), listed, args.status, args.now)})
+    _print_json({"changed": incidents.set_incident_status(_existing_store(spark, args), listed, args.status, args.now)})
 
 
 def _resolve_recovered(spark: SparkSession, args: argparse.Namespace) -> None:
     """Resolve the incidents whose metric has been clean for several batches."""
-    resolved = incidents.resolve_recovered(Store(spark, args.store), args.clean_batches, _thresholds(args), args.now)
+    resolved = incidents.resolve_recovered(_existing_store(spark, args), args.clean_batches, _thresholds(args), args.now)
     _print_json({"resolved": resolved})
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a store or on a folder of tables."""
     query = QUERIES[args.name]
-    dates = {name: day for name, day in (("today", args.today), ("cutoff", args.cutoff)) if day}
-    unusable = [f"--{name}" for name in dates if name not in inspect.signature(query).parameters]
-    if unusable:
-        raise ValueError(f"{args.name} takes no {' or '.join(unusable)}")
-    _deliver(query(spark, args.store, **dates), args)
+    dates = defaults.as_of(args.today or utc_clock().date())
+    accepted = inspect.signature(query).parameters
+    _deliver(query(spark, args.store, **{name: dates[name] for name in dates if name in accepted}), args)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -151,20 +150,27 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take old records out of the store. Their headers, metrics and incidents stay."""
-    maintenance.expire_records(Store(spark, args.store), args.keep_from, args.now)
+    maintenance.expire_records(_existing_store(spark, args), args.keep_from, args.now)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite tables into few files, without replaced rows."""
-    maintenance.compact_tables(Store(spark, args.store), [TABLES[name] for name in args.tables])
+    maintenance.compact_tables(_existing_store(spark, args), [TABLES[name] for name in args.tables])
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that the latest version of the store no longer needs."""
-    for folder in Store(spark, args.store).unused_folders():
+    for folder in _existing_store(spark, args).unused_folders():
         print(folder)
 
 
+def _existing_store(spark: SparkSession, args: argparse.Namespace) -> Store:
+    store = Store(spark, args.store)
+    if not store.exists():
+        raise FileNotFoundError(f"{store.root} is not a store; start one with 'sources' or 'adopt'")
+    return store
+
+
 def _waiting(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
     folder = Folder(spark, args.input)
     return folder.read(DELIVERIES), folder.read(DELIVERED_RECORDS)
@@ -194,8 +200,7 @@ _ARGUMENTS = {
     "--start-date": {**_DATE, "help": "first batch date; by default the range ends yesterday"},
     "--days": {"type": int, "default": backfill.DEFAULT_DAYS, "help": "number of dates (default: %(default)s)"},
     "--date": {**_DATE, "help": "the batch date"},
-    "--today": {**_DATE, "help": "the day that reports look back from"},
-    "--cutoff": {**_DATE, "help": "first batch date that models are not trained on"},
+    "--today": {**_DATE, "help": "the day to look back from; by default the present"},
     "--keep-from": {**_DATE, "required": True, "help": "first batch date whose records stay"},
     "--clean-batches": {"type": int, "default": incidents.CLEAN_BATCHES, "help": "default: %(default)s"},
     "--now": {"type": datetime.fromisoformat, "help": "clock for stored times; by default the present"},
@@ -203,7 +208,7 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "stop at the first invalid batch"},
     "--thresholds": {"metavar": "FILE", "help": "YAML file of limits"},
     "--every": {"metavar": "INTERVAL", "help": "such as '5 minutes'; by default catch up once and stop"},
-    "--max-files": {"type": int, "default": 1000, "help": "files of headers per increment"},
+    "--max-files": {"type": int, "default": 1000, "help": "header files per increment (default: %(default)s)"},
     "--layout": {"choices": FEED_LAYOUTS, "default": "folders", "help": "how the files name their batches"},
     "--tables": {"nargs": "+", "choices": TABLES, "default": list(TABLES), "metavar": "TABLE"},
     "--url": {"required": True, "help": "JDBC URL of the database"},
@@ -228,7 +233,7 @@ _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "ingest": (_ingest, ("--input", "--layout")),
     "mark": (_mark, ("status", "ids", "--now")),
     "resolve-recovered": (_resolve_recovered, ("--clean-batches", *_JUDGING)),
-    "query": (_query, ("name", "--today", "--cutoff", "--rows", "--save")),
+    "query": (_query, ("name", "--today", "--rows", "--save")),
     "sql": (_sql, ("statement", "--param", "--rows", "--save")),
     "dashboard": (_dashboard, ("--output", "--today")),
     "export": (_export, ("--url", "--tables")),

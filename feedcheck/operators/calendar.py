@@ -21,6 +21,11 @@ class DateRange:
         if self.days < 1:
             raise ValueError(f"days must be at least 1, not {self.days}")
 
+    @classmethod
+    def before(cls, today: date, days: int) -> "DateRange":
+        """The `days` dates that end yesterday."""
+        return cls(today - timedelta(days=days), days)
+
     @property
     def end(self) -> date:
         """The last date of the range."""

@@ -41,6 +41,7 @@ class MeasuredColumns:
         return self.critical + self.other
 
 
+# The columns on which feed records are measured. The payload never counts.
 RECORD_COLUMNS = MeasuredColumns(
     identity=("external_record_id",),
     critical=("external_record_id", "event_ts", "customer_id"),

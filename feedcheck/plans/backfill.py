@@ -8,7 +8,7 @@ unbroken run would have left, and records that were published already are not wr
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -137,7 +137,7 @@ def run_strict_backfill(
 
 
 def _period(start: date | None, days: int, now: datetime) -> DateRange:
-    return DateRange(start or now.date() - timedelta(days=days), days)
+    return DateRange(start, days) if start else DateRange.before(now.date(), days)
 
 
 def _take_in(store: Store, deliveries: DataFrame, records: DataFrame, period: DateRange) -> loading.Intake:

@@ -1,11 +1,28 @@
 """The dates that the ready-made queries assume unless told otherwise. Fixed dates make results repeatable."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time, timedelta
+from typing import Any
 
 from feedcheck.operators.calendar import DateRange
+from feedcheck.plans.backfill import DEFAULT_DAYS
+
+RECORD_RETENTION = timedelta(days=7)
+HELD_OUT = timedelta(days=28)
 
 TODAY = date(2025, 6, 5)
-RUN_PERIOD = DateRange(date(2025, 6, 1), days=30)
+RECORDS_KEPT_FROM = TODAY - RECORD_RETENTION
+TRAINING_CUTOFF = TODAY - HELD_OUT
+RUN_PERIOD = DateRange(date(2025, 6, 1), DEFAULT_DAYS)
 RUN_CLOCK = datetime(2025, 7, 5, tzinfo=UTC)
-RECORDS_KEPT_FROM = date(2025, 5, 29)
-TRAINING_CUTOFF = date(2025, 5, 8)
+
+
+def as_of(today: date) -> dict[str, Any]:
+    """Every date argument that a query may take, by name, as it should be on another day."""
+    return {
+        "today": today,
+        "now": datetime.combine(today, time(), UTC),
+        "batch_date": today - timedelta(days=1),
+        "period": DateRange.before(today, DEFAULT_DAYS),
+        "records_kept_from": today - RECORD_RETENTION,
+        "cutoff": today - HELD_OUT,
+    }

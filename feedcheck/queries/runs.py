@@ -119,10 +119,10 @@ def resolve_recovered_incidents(spark: SparkSession, data_dir: str, now: datetim
     return store.read(DQ_INCIDENTS).where((F.col("status") == "resolved") & (F.col("resolved_at") == now))
 
 
-def expire_raw_records(spark: SparkSession, data_dir: str, keep_from: date = RUN_PERIOD.start) -> DataFrame:
+def expire_raw_records(spark: SparkSession, data_dir: str, records_kept_from: date = RUN_PERIOD.start) -> DataFrame:
     """Expire old records and compact the rest. Shows how many records each batch id has left."""
     store = scratch_store(spark, data_dir, RAW_BATCHES, RAW_RECORDS)
-    maintenance.expire_records(store, keep_from)
+    maintenance.expire_records(store, records_kept_from)
     maintenance.compact_tables(store, [RAW_RECORDS])
     return store.read(RAW_RECORDS).groupBy("batch_id").agg(F.count("*").alias("stored_records"))
 

@@ -73,10 +73,15 @@ def test_bad_requests_are_explained_and_write_nothing(store, command, waiting, t
     (tmp_path / "limits.yml").write_text("global: {}")
     assert "missing" in command("backfill", *waiting, "--thresholds", tmp_path / "limits.yml", status=cli.BAD_REQUEST)
     assert "days must be" in command("backfill", *waiting, "--days", 0, status=cli.BAD_REQUEST)
-    assert "takes no --today" in command("query", "status_board", "--today", "2025-06-01", status=cli.BAD_REQUEST)
+    assert "PATH_NOT_FOUND" in command("nightly", "--input", tmp_path / "nowhere", status=cli.BAD_REQUEST)
     assert store.snapshot().version == 1
 
 
+def test_a_mistyped_store_is_not_created(store, command):
+    assert "is not a store" in command("repair", status=cli.BAD_REQUEST)
+    assert not store.exists()
+
+
 def test_ingest_reports_refused_batches(command, tmp_path):
     (tmp_path / "feed").mkdir()
     (tmp_path / "feed" / "lines.txt").write_text("1\t1\t2025-06-01\t[]\n")
