@@ -26,7 +26,7 @@ from feedcheck.sources.folder import Folder, open_tables
 from feedcheck.sources.jdbc import Database
 from feedcheck.sources.store import Store
 from feedcheck.streaming.loading import load_deliveries
-from feedcheck.tables import DELIVERED_RECORDS, DELIVERIES, SOURCE_UPDATES, STORED_TABLES
+from feedcheck.tables import DELIVERED_RECORDS, DELIVERIES, SIDE_TABLES, SOURCE_UPDATES, STORED_TABLES
 from feedcheck.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 BAD_REQUEST = 2
@@ -38,7 +38,7 @@ QUERIES = {
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
-TABLES = {table.name: table for table in STORED_TABLES}
+TABLES = {table.name: table for table in (*STORED_TABLES, *SIDE_TABLES)}
 FEED_LAYOUTS = {"folders": feed_files.read_batch_folders, "collected": feed_files.read_collected_lines}
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
@@ -117,8 +117,8 @@ def _mark(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _resolve_recovered(spark: SparkSession, args: argparse.Namespace) -> None:
     """Resolve the incidents whose metric has been clean for several batches."""
-    resolved = incidents.resolve_recovered(_existing_store(spark, args), args.clean_batches, _thresholds(args), args.now)
-    _print_json({"resolved": resolved})
+    store = _existing_store(spark, args)
+    _print_json({"resolved": incidents.resolve_recovered(store, args.clean_batches, _thresholds(args), args.now)})
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -210,7 +210,13 @@ _ARGUMENTS = {
     "--every": {"metavar": "INTERVAL", "help": "such as '5 minutes'; by default catch up once and stop"},
     "--max-files": {"type": int, "default": 1000, "help": "header files per increment (default: %(default)s)"},
     "--layout": {"choices": FEED_LAYOUTS, "default": "folders", "help": "how the files name their batches"},
-    "--tables": {"nargs": "+", "choices": TABLES, "default": list(TABLES), "metavar": "TABLE"},
+    "--tables": {
+        "nargs": "+",
+        "choices": TABLES,
+        "default": [table.name for table in STORED_TABLES],
+        "metavar": "TABLE",
+        "help": "by default the six main tables",
+    },
     "--url": {"required": True, "help": "JDBC URL of the database"},
     "--param": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")},
     "--rows": {"type": int, "default": 50, "help": "rows to show (default: %(default)s)"},

@@ -64,8 +64,7 @@ def incident_root_causes(
     batches = materialize(with_metrics(accepted, records, "delivery_id").drop("reasons", "records_digest"))
 
     def records_breaching(*breached: Rule) -> DataFrame:
-        any_severity = F.coalesce(*(rules.severity(rule, thresholds) for rule in breached))
-        return records.join(batches.where(any_severity.isNotNull()), "delivery_id", "left_semi")
+        return records.join(batches.where(rules.breaches_any(breached, thresholds)), "delivery_id", "left_semi")
 
     incomplete = records_breaching(COMPLETENESS, NULLS)
     evidence = (

@@ -139,9 +139,8 @@ def with_metrics(counted: DataFrame, records: DataFrame, by: str) -> DataFrame:
 
 def quality_metrics(deliveries: DataFrame, records: DataFrame, sources: DataFrame) -> DataFrame:
     """The seven metrics and the record count of every delivery from a registered source."""
-    counted = with_record_counts(deliveries, records, "delivery_id")
-    known = counted.join(sources.select("source_id", "expected_daily_records"), "source_id")
-    measured = with_metrics(known, records, "delivery_id")
+    known = deliveries.join(sources.select("source_id", "expected_daily_records"), "source_id")
+    measured = with_metrics(with_record_counts(known, records, "delivery_id"), records, "delivery_id")
     return measured.select("delivery_id", *BATCH_KEY, *METRICS, "total_records")
 
 

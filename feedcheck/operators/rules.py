@@ -29,6 +29,11 @@ def severity(rule: Rule, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Column:
     return grade(badness(rule), *(F.lit(None if limit is None else limit * rule.sign) for limit in limits))
 
 
+def breaches_any(rules: Sequence[Rule] = RULES, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Column:
+    """Whether a metric row breaches at least one of the rules."""
+    return F.coalesce(*(severity(rule, thresholds) for rule in rules)).isNotNull()
+
+
 def per_rule(rules: Sequence[Rule], **columns: Callable[[Rule], Column]) -> Column:
     """For a `select`: turn each row into one row per rule, with `metric_name` and the given columns."""
     rows = (

@@ -84,7 +84,8 @@ def validation_failures(lines: DataFrame) -> DataFrame:
 
 def raise_on_failures(failures: DataFrame) -> None:
     """Raise one `ValidationError` that counts all failures and names their most frequent kinds."""
-    kinds = failures.cube(F.concat_ws(" in ", "check_name", "column_name").alias("kind")).count()
+    # The rollup adds the total as a row without a kind, which sorts first.
+    kinds = failures.rollup(F.concat_ws(" in ", "check_name", "column_name").alias("kind")).count()
     listed = kinds.orderBy(F.desc("count"), F.asc_nulls_first("kind")).take(_LISTED_FAILURE_KINDS + 1)
     if listed and listed[0]["count"]:
         summary = ", ".join(f"{count} x {kind}" for kind, count in listed[1:])
@@ -93,6 +94,7 @@ def raise_on_failures(failures: DataFrame) -> None:
 
 def _with_usual_record(lines: DataFrame) -> DataFrame:
     """Add `usual`: the record of a line that is valid and has the common spelling, else null."""
+    # A string keeps its opening quote for now, which tells the empty string from null.
     text = rf'("{json_text.PLAIN_TEXT})"|({json_text.NUMBER})|null'
     pattern = json_text.object_pattern(
         {
@@ -104,7 +106,8 @@ def _with_usual_record(lines: DataFrame) -> DataFrame:
             "payload": f"({json_text.FLAT_OBJECT})",
         }
     )
-    # Any other line matches the empty alternative, which leaves all these parts empty.
+    # The groups become seven tab-separated parts. Any other line matches the empty alternative,
+    # which leaves them all empty.
     parts = F.regexp_replace("line_text", rf"{pattern}|\A", "$1$2\t$3\t$4\t$5$6\t$7$8\t$9$10\t$11\t")
     record_id, local_time, zone, customer, amount, status, payload = (
         F.nullif(F.col("parts")[place], F.lit("")) for place in range(7)
@@ -131,7 +134,7 @@ def _to_time(value: Column) -> Column:
     zone_length = F.when(has_offset, len("+00:00")).when(value.endswith("Z"), 1).otherwise(0)
     local_time = F.concat(F.substring(value, 2, F.length(value) - 1 - zone_length), F.lit("Z"))
     hours, minutes = F.substring(value, -6, 3), F.concat(sign, F.substring(value, -2, 2))
-    offset = F.when(has_offset, hours.cast("int") * 60 + minutes.cast("int")).otherwise(0)
+    offset = F.when(has_offset, hours.try_cast("int") * 60 + minutes.try_cast("int")).otherwise(0)
     micros = F.unix_micros(local_time.try_cast("timestamp")) - offset.cast("bigint") * MINUTE_MICROS
     return F.when(value.rlike(rf"\A:{_LOCAL_TIME}(?:Z|{_OFFSET})?\z"), F.timestamp_micros(micros))
 

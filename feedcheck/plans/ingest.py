@@ -26,17 +26,17 @@ def ingest_lines(store: Store, lines: DataFrame) -> DataFrame:
     checked = materialize(validation.check_lines(lines))
     counts = (F.count("*").alias("total_lines"), F.count_if(~validation.is_valid()).alias("bad_lines"))
     batches = checkpoint(checked.groupBy(*key).agg(*counts).withColumn("accepted", F.col("bad_lines") == 0))
-    per_date = dict(batches.groupBy("batch_date").count().collect())
-    dates, listed = sorted(per_date), broadcast_if_small(batches, sum(per_date.values()))
-    accepted = listed.where("accepted")
-    good = checked.join(accepted, key, "left_semi")
-    bad = checked.join(listed.where("not accepted"), key, "left_semi")
+    extent = batches.agg(F.collect_set("batch_date"), F.count_if(~F.col("accepted")))
+    dates, refused_count = extent.first()
+    # Lines are routed by the list of refused batches, which stays small for much longer than the other.
+    refused = broadcast_if_small(batches.where("not accepted"), refused_count)
+    good, bad = checked.join(refused, key, "left_anti"), checked.join(refused, key, "left_semi")
 
     with store.transaction() as changes:
         written, _ = run_together(
             store.spark,
-            lambda: _replace_batches(changes, FEED_RECORDS, accepted, good, dates),
-            lambda: _replace_batches(changes, QUARANTINED_LINES, listed, bad, dates),
+            lambda: _replace_batches(changes, FEED_RECORDS, batches.where("accepted"), good, dates),
+            lambda: _replace_batches(changes, QUARANTINED_LINES, batches, bad, dates),
         )
 
     stored = written.groupBy(*key).agg(

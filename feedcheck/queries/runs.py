@@ -1,4 +1,4 @@
-"""Whole jobs, each rehearsed on a scratch store and answered from what it wrote."""
+"""Whole jobs, each rehearsed on a scratch store."""
 
 from contextlib import suppress
 from dataclasses import asdict

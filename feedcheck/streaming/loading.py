@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedcheck.functions.times import utc_clock
 from feedcheck.operators import admission
 from feedcheck.operators.ranking import top_per_group
+from feedcheck.operators.rules import breaches_any
 from feedcheck.plans import loading
 from feedcheck.session import run_together
 from feedcheck.sources.scratch import short_lived_tables
@@ -53,12 +54,13 @@ def raise_incidents(
     metrics: DataFrame, store: Store, thresholds: Thresholds = DEFAULT_THRESHOLDS, now: datetime | None = None
 ) -> DataStreamWriter:
     """Merge the breaches of arriving metric rows into `dq_incidents`. A repeated row changes nothing more."""
+    breaching = breaches_any(thresholds=thresholds)
 
     def apply(changes: Transaction, rows: DataFrame) -> None:
         names = changes.read(DATA_SOURCES).select("source_id", "source_name")
         with short_lived_tables(store.spark) as materialize:
             latest = top_per_group(materialize(rows), BATCH_KEY, [F.desc("calculated_at"), F.desc("metric_id")])
-            measured = loading.plan_load(latest.join(names, "source_id"), utc_clock(now))
+            measured = loading.plan_load(latest.where(breaching).join(names, "source_id"), utc_clock(now))
         loading.store_incidents(changes, measured, thresholds)
 
     return apply_increments(metrics, store, "incidents", apply)
