@@ -16,14 +16,20 @@ from pyspark.sql import functions as F
 
 from feedcheck.functions.cells import evaluated_once
 
+# Pieces of JSON's grammar as Java patterns. Their quantifiers are possessive, so that long texts
+# cost neither backtracking nor stack. "Plain" text is the inside of a string without escapes.
 NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
 _PLAIN_MEMBER = rf'"{PLAIN_TEXT}": ?(?:"{PLAIN_TEXT}"|{NUMBER}|true|false|null)'
 FLAT_OBJECT = rf"\{{(?:{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+)?\}}"
-
 _STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _VALUE_END = r"(?=[\s,\]}])"
+
+# A string (group 1), or a number (group 2) that stands where a value may. Marking a number anywhere
+# else could turn a broken text into a valid one.
 _LITERAL = rf'"({_STRING_BODY})"|(?=[-\d])(?<=[\s,:\[])({NUMBER}){_VALUE_END}'
+
+# A marked string (groups 1 and 2) or number (group 3). The groups leave out the mark.
 _MARKED_LITERAL = rf'("):({_STRING_BODY}")|"([^":]++):"'
 
 _STRICT = {
@@ -103,6 +109,7 @@ def outline(text: Column) -> Column:
     """
     up_to_a_value = rf'\G((?:[^"\d-]++|"{_STRING_BODY}"\s*+:)*+)'
     value = rf'(?:("){PLAIN_TEXT}"|{NUMBER}){_VALUE_END}'
+    # Group 2 is the quote of a string, and empty for a number.
     return F.regexp_replace(text, up_to_a_value + value, r"$1$2\0$2")
 
 

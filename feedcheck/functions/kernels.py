@@ -69,20 +69,26 @@ def label_linked_nodes(batches: Iterator[pa.RecordBatch], chunk_edges: int) -> I
 
 
 def _label_chunk(edges: pa.Table) -> list[pa.RecordBatch]:
-    names = ["scope", "node", "priority"]
-    sides = [edges.select(["scope", side, f"{side}_priority"]) for side in ("left", "right")]
-    ends = pa.concat_tables(side.rename_columns(names) for side in sides)
-    scopes, nodes = (ends[name].combine_chunks().dictionary_encode().indices.to_numpy() for name in names[:2])
-    _, first, code = np.unique(scopes.astype(np.int64) << 32 | nodes, return_index=True, return_inverse=True)
-    by_priority = np.argsort(ends["priority"].to_numpy()[first])
-    left, right = np.split(np.argsort(by_priority)[code], 2)
-    members = ends.take(first[by_priority])
-    roots = members.take(_least_reachable(left, right, len(first)))
-    columns = [members["scope"], members["node"], roots["node"], roots["priority"]]
-    return pa.table(columns, names=["scope", "node", "label", "priority"]).to_batches(max_chunksize=65_536)
+    sides = (edges.select(["scope", side, f"{side}_priority"]) for side in ("left", "right"))
+    ends = pa.concat_tables(side.rename_columns(["scope", "node", "priority"]) for side in sides)
+    nodes, numbers = _number_by_priority(ends)
+    left, right = np.split(numbers, 2)
+    roots = nodes.take(_least_reachable(left, right, nodes.num_rows))
+    labels = {"scope": nodes["scope"], "node": nodes["node"], "label": roots["node"], "priority": roots["priority"]}
+    return pa.table(labels).to_batches(max_chunksize=65_536)
+
+
+def _number_by_priority(ends: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The distinct nodes in order of priority, and the place among them of each row of `ends`."""
+    scopes, nodes = (ends[name].combine_chunks().dictionary_encode().indices.to_numpy() for name in ("scope", "node"))
+    identities = scopes.astype(np.int64) << 32 | nodes
+    _, first_rows, distinct_of_row = np.unique(identities, return_index=True, return_inverse=True)
+    order = np.argsort(ends["priority"].to_numpy()[first_rows])
+    return ends.take(first_rows[order]), np.argsort(order)[distinct_of_row]
 
 
 def _least_reachable(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:
+    """Union-find on whole arrays: hook each root to its least neighbour, flatten the trees, and repeat."""
     root = np.arange(node_count)
     while len(left):
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Some tens of megabytes as a hash table, for rows of a few fixed-width columns.
-MAX_BROADCAST_ROWS = 500_000
+# 100 to 200 MB as a hash table, for rows of a few fixed-width columns. A row stands for a delivery
+# or a block of ids, so broadcasting this many spares a shuffle of a hundred million records or so.
+MAX_BROADCAST_ROWS = 2_000_000
 
 
 def may_broadcast(spark: SparkSession, row_count: int) -> bool:

@@ -1,7 +1,7 @@
 """Proposed threshold settings, kept as a table: which are usable, and what would they raise?"""
 
 import math
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,22 +29,15 @@ def validate_thresholds(profiles: DataFrame) -> DataFrame:
 
 
 def threshold_what_if(profiles: DataFrame, metrics: DataFrame) -> DataFrame:
-    """How many warnings and criticals each valid profile would have raised on each metric."""
-
-    def level_at(severity: str) -> Callable[[Rule], Column]:
-        def level(rule: Rule) -> Column:
-            if rule in GRADED_RULES:
-                return _limit(severity, rule) * rule.sign
-            if rule == FAILED_JOBS and severity == CRITICAL:
-                return _limit(GLOBAL, rule)
-            return F.lit(DEFAULT_THRESHOLDS.limit(rule, severity)).cast("double")
-
-        return level
+    """How many warnings and criticals each valid profile would have raised on each metric.
 
+    The history is read once for all profiles, and only its breaches, counted per source, are shuffled.
+    """
     key = ["profile_name", "metric_name"]
     valid = _checked(profiles).where(F.size("problems") == 0)
-    levels = valid.select("profile_name", per_rule(RULES, low=level_at(WARNING), high=level_at(CRITICAL)))
-    severity = grade(F.col("badness"), F.col("low"), F.col("high"))
+    tolerated = {f"{name}_level": partial(_tolerated_badness, name) for name in (WARNING, CRITICAL)}
+    levels = valid.select("profile_name", per_rule(RULES, **tolerated))
+    severity = grade(F.col("badness"), F.col("warning_level"), F.col("critical_level"))
     counts = (
         metrics.select("source_id", per_rule(RULES, badness=badness))
         .join(levels, "metric_name")
@@ -69,6 +62,15 @@ def _limit(level: str, rule: Rule) -> Column:
     return F.col("limits")[_slot(level, rule)]
 
 
+def _tolerated_badness(severity: str, rule: Rule) -> Column:
+    """The `badness` beyond which a profile gives `severity`, or null if the rule never does."""
+    if rule in GRADED_RULES:
+        return _limit(severity, rule) * rule.sign
+    if rule == FAILED_JOBS and severity == CRITICAL:
+        return _limit(GLOBAL, rule)
+    return F.lit(DEFAULT_THRESHOLDS.limit(rule, severity)).cast("double")
+
+
 def _checked(profiles: DataFrame) -> DataFrame:
     """One row per profile, with a map of its required `limits` and an array of its `problems`."""
     slot = F.concat_ws(".", "level_name", "threshold_key")

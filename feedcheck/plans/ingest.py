@@ -33,20 +33,28 @@ def ingest_lines(store: Store, lines: DataFrame) -> DataFrame:
     good, bad = checked.join(refused, key, "left_anti"), checked.join(refused, key, "left_semi")
 
     with store.transaction() as changes:
-        written, _ = run_together(
+        run_together(
             store.spark,
             lambda: _replace_batches(changes, FEED_RECORDS, batches.where("accepted"), good, dates),
             lambda: _replace_batches(changes, QUARANTINED_LINES, batches, bad, dates),
         )
 
-    stored = written.groupBy(*key).agg(
-        F.count("*").alias("stored_records"), F.max("event_ts").alias("newest_event_ts")
+    stored = (
+        store.read(FEED_RECORDS, dates)
+        .groupBy(*key)
+        .agg(F.count("*").alias("stored_records"), F.max("event_ts").alias("newest_event_ts"))
     )
     return batches.join(stored, key, "left").fillna(0, ["stored_records"])
 
 
 def _replace_batches(
     changes: Transaction, table: Table, batches: DataFrame, rows: DataFrame, dates: Sequence[date]
-) -> DataFrame:
-    others = changes.read(table, dates).join(batches, list(BATCH_KEY), "left_anti")
-    return changes.replace(table, table.project(others).union(table.project(rows)), dates)
+) -> None:
+    """Append `rows`. Only the dates on which one of `batches` is stored already have to be rewritten."""
+    key, clashing = list(BATCH_KEY), []
+    if changes.may_hold(table, dates):
+        stored_before = changes.read(table, dates).select(*key).distinct().join(batches, key)
+        clashing = stored_before.agg(F.collect_set("batch_date")).first()[0]
+    others = changes.read(table, clashing).join(batches, key, "left_anti")
+    changes.clear(table, clashing)
+    changes.append(table, table.project(others).union(table.project(rows)), dates)

@@ -77,6 +77,9 @@ def test_feed_files_are_stored_once_and_a_corrected_batch_leaves_the_quarantine(
         assert ingest({1: [LINE, LINE], 2: [LINE, ""]}) == [(1, 2, 0, True, 2, LINE_TIME), (2, 2, 1, False, 0, None)]
         held = store.read(QUARANTINED_LINES).selectExpr("source_id", "failures.check_name")
         assert tuples_of(held) == [(2, ["not_an_object"]), (2, [])]
+    earlier_files = set(store.read(FEED_RECORDS).inputFiles())
+    assert ingest({2: [LINE]}) == [(2, 1, 0, True, 1, LINE_TIME)]
+    assert earlier_files < set(store.read(FEED_RECORDS).inputFiles())
     assert ingest({2: [LINE]}) == [(2, 1, 0, True, 1, LINE_TIME)]
     assert tuples_of(store.read(FEED_RECORDS), "source_id") == [(1,), (1,), (2,)]
     assert store.read(QUARANTINED_LINES).isEmpty()
