@@ -1,8 +1,9 @@
-"""Tests and digests of single cells and rows."""
+"""Tests, digests, labels and texts made from the cells of one row."""
 
 import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from string import Formatter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,19 @@ def all_labels(conditions: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(condition, label) for label, condition in conditions.items())))
 
 
+def fill_in(template: str, **values: Column) -> Column:
+    """A text in which each `{name}` is one of `values`, or else the column of that name.
+
+    Several times faster than `format_string`, which parses its pattern again for every row.
+    """
+    pieces = []
+    for literal, name, _, _ in Formatter().parse(template):
+        pieces.append(F.lit(literal))
+        if name:
+            pieces.append(values.get(name, F.col(name)).cast("string"))
+    return F.concat(*pieces)
+
+
 def evaluated_once(value: Column) -> Column:
     """`value`, for a `select`, in a form that later filters cannot be pushed into.
 

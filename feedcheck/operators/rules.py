@@ -5,12 +5,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedcheck.functions.cells import fill_in
 from feedcheck.functions.numbers import saturating_cast
 from feedcheck.tables import BATCH_KEY, DQ_INCIDENTS, INCIDENT_KEY
 from feedcheck.thresholds import CRITICAL, DEFAULT_THRESHOLDS, RULES, WARNING, Rule, Thresholds
 
 INCIDENT_COLUMNS = (*INCIDENT_KEY, "metric_value", "threshold_value", "severity", "status", "title", "details")
 
+# The wording of an incident.
+TITLE = "{severity}: {source_name} breached {metric_name}"
+DETAILS = (
+    "Source {source_name} breached {metric_name} on {batch_date}. Observed value: {observed}; threshold: {limit_text}."
+)
+
 
 def badness(rule: Rule) -> Column:
     """The rule's metric as a double, turned so that higher is always worse."""
@@ -85,22 +92,14 @@ def find_breaches(
 
 def word_breaches(breaches: DataFrame) -> DataFrame:
     """Add the remaining `INCIDENT_COLUMNS` to breaches that carry their `source_name`."""
-    title = F.format_string("%s: %s breached %s", F.upper("severity"), "source_name", "metric_name")
-    details = F.format_string(
-        "Source %s breached %s on %s. Observed value: %s; threshold: %s.",
-        "source_name",
-        "metric_name",
-        F.col("batch_date").cast("string"),
-        F.col("observed").cast("decimal(38,4)").cast("string"),
-        "limit_text",
-    )
+    words = {"severity": F.upper("severity"), "observed": F.col("observed").cast("decimal(38,4)")}
     return breaches.withColumns(
         {
             "metric_value": saturating_cast(F.col("observed"), DQ_INCIDENTS.types["metric_value"]),
             "threshold_value": saturating_cast(F.col("limit"), DQ_INCIDENTS.types["threshold_value"]),
             "status": F.lit("open"),
-            "title": title,
-            "details": details,
+            "title": fill_in(TITLE, **words),
+            "details": fill_in(DETAILS, **words),
         }
     )
 

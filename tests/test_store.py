@@ -1,10 +1,13 @@
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from feedcheck.plans.maintenance import adopt_tables, compact_tables
+from feedcheck.sources import scratch
+from feedcheck.sources.files import Location
 from feedcheck.sources.folder import Folder
 from feedcheck.sources.store import ConcurrentWriteError, Store
 from feedcheck.tables import DELIVERIES, DQ_METRICS, RAW_RECORDS, RETIRED_BATCHES, SchemaError
@@ -110,3 +113,18 @@ def test_input_with_other_columns_is_refused(spark, tmp_path):
     frame(spark, DELIVERIES, [{}]).withColumnRenamed("job_status", "state").write.parquet(folder.path(DELIVERIES))
     with pytest.raises(SchemaError, match=r"missing columns \['job_status'\] and extra columns \['state'\]"):
         folder.read(DELIVERIES)
+
+
+def test_scratch_space_lies_in_the_configured_shared_folder(spark):
+    assert scratch.scratch_folder(spark, "trial").startswith(scratch.shared_folder(spark))
+    with scratch.short_lived_tables(spark) as materialize:
+        (written,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
+        assert Location(spark, written).exists()
+    assert not Location(spark, written).exists()
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(session)
