@@ -1,10 +1,15 @@
 """The chance that a source's next load fails.
 
-Sources differ in how often they fail, and outages last for days. So each source is a two-state
-Markov chain: its risk is its own earlier failure rate after a load like its last one, failed or
-not. With little history that rate is shrunk towards the rate of all sources.
+Sources differ in how often they fail, and outages last for days. So the risk lies between the
+source's failure rate so far and the outcome of its last load:
+
+    risk = rate + persistence * (last outcome - rate)
+
+A source with little history takes its rate mostly from the training rows of all sources, and
+`persistence` is fitted to those rows by ridge regression.
 """
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,53 +18,52 @@ from pyspark.sql import functions as F
 from feedcheck.models.history import is_before
 from feedcheck.tables import BATCH_KEY
 
-# Candidates for how many of a source's own loads the rate of all sources is worth.
-PRIOR_WEIGHTS = (2, 4, 8, 16, 32, 64, 128, 256)
+# What the priors are worth: this many loads at the overall rate, and as many failures that did not last.
+PRIOR_WEIGHT = 30
+
+# Sums are taken in whole millionths, so that the order of the rows cannot change the fit.
+_UNITS = 1_000_000
+
+
+@dataclass(frozen=True)
+class RiskModel:
+    """The failure rate of all sources together, and how much of a failure carries over to the next load."""
+
+    overall_rate: float
+    persistence: float
+
+
+def fit_risk_model(history: DataFrame) -> RiskModel:
+    """Fit the model to metric rows, each predicted from its own source's earlier ones."""
+    failures, loads = history.agg(F.count_if(_failed()), F.count("*")).first()
+    overall_rate = (failures + 0.5) / (loads + 1)
+    surprise, miss = F.col("surprise"), _failed().cast("int") - F.col("rate")
+    sums = (F.zeroifnull(F.sum((surprise * other * _UNITS).cast("bigint"))) for other in (miss, surprise))
+    carried_over, variation = _with_track_record(history, overall_rate).agg(*sums).first()
+    return RiskModel(overall_rate, min(max(carried_over / (variation + PRIOR_WEIGHT * _UNITS), 0.0), 1.0))
+
+
+def predict_risks(model: RiskModel, metrics: DataFrame) -> DataFrame:
+    """For each metric row, whether its load `failed` and the `risk` as seen from the rows before it."""
+    risk = F.col("rate") + model.persistence * F.col("surprise")
+    loads = _with_track_record(metrics, model.overall_rate)
+    return loads.select(*BATCH_KEY, _failed().alias("failed"), risk.alias("risk"))
 
 
 def failure_risk(metrics: DataFrame, cutoff: date) -> DataFrame:
-    """Each batch from `cutoff` on, with whether it `failed` and the `risk` seen before it was loaded."""
-    loads = _with_track_record(metrics)
-    priors = _fit_priors(loads.where(is_before(cutoff)))
-    return (
-        loads.where(~is_before(cutoff))
-        .join(F.broadcast(priors), "after_failure", "left")
-        .fillna({"rate": 0.5, "weight": PRIOR_WEIGHTS[0]})
-        .select(*BATCH_KEY, "failed", _risk(F.col("weight")).alias("risk"))
-    )
-
-
-def _with_track_record(metrics: DataFrame) -> DataFrame:
-    """Each load's state, and the source's `tries` and `failures` in that state on earlier dates."""
-    earlier = Window.partitionBy("source_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
-    earlier_alike = earlier.partitionBy("source_id", "after_failure")
-    failed = F.col("failed_jobs_count") > 0
-    return (
-        metrics.select(*BATCH_KEY, F.unix_date("batch_date").alias("day"), failed.alias("failed"))
-        .withColumn("after_failure", F.last("failed").over(earlier).eqNullSafe(True))
-        .withColumn("tries", F.count("*").over(earlier_alike))
-        .withColumn("failures", F.count_if("failed").over(earlier_alike))
-    )
-
-
-def _risk(weight: Column) -> Column:
-    return (F.col("failures") + weight * F.col("rate")) / (F.col("tries") + weight)
-
-
-def _fit_priors(training: DataFrame) -> DataFrame:
-    """At most two rows, one per state: the overall `rate`, and the `weight` that predicted best."""
-    rates = training.groupBy("after_failure").agg(
-        ((F.count_if("failed") + 0.5) / (F.count("*") + 1)).alias("rate")
-    )
-
-    def error(weight: int) -> Column:
-        # Summed as whole millionths, so that the order of the rows cannot tip the choice.
-        miss = _risk(F.lit(weight)) - F.col("failed").cast("int")
-        return F.sum((miss * miss * 1e6).cast("bigint"))
-
-    scores = (F.struct(error(weight).alias("error"), F.lit(weight).alias("weight")) for weight in PRIOR_WEIGHTS)
-    return (
-        training.join(F.broadcast(rates), "after_failure")
-        .groupBy("after_failure", "rate")
-        .agg(F.least(*scores)["weight"].alias("weight"))
-    )
+    """Fit on the rows before `cutoff`, and set the later rows' risks beside their outcomes."""
+    return predict_risks(fit_risk_model(metrics.where(is_before(cutoff))), metrics).where(~is_before(cutoff))
+
+
+def _failed() -> Column:
+    return F.col("failed_jobs_count") > 0
+
+
+def _with_track_record(metrics: DataFrame, overall_rate: float) -> DataFrame:
+    """Add the source's failure `rate` on earlier dates, and the `surprise` of its last outcome against it."""
+    by_date = Window.partitionBy("source_id").orderBy(F.unix_date("batch_date"))
+    earlier = by_date.rangeBetween(Window.unboundedPreceding, -1)
+    failures, loads = F.count_if(_failed()).over(earlier), F.count("*").over(earlier)
+    rate = (failures + PRIOR_WEIGHT * overall_rate) / (loads + PRIOR_WEIGHT)
+    last_outcome = F.last(_failed().cast("int")).over(earlier)
+    return metrics.withColumns({"rate": rate, "surprise": F.zeroifnull(last_outcome - rate)})
