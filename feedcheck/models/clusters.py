@@ -41,21 +41,19 @@ def defect_shares(metrics: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLD
     )
 
 
-def source_profiles(metrics: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:
+def source_profiles(metrics: DataFrame, clusters: int = 4, starts: int = 5) -> DataFrame:
     """Each source's `defect_shares` and its `cluster_id` under the best of several k-means starts."""
     shares = checkpoint(defect_shares(metrics))
-    spreads = (F.max(name) - F.min(name) for name in DEFECTS)
-    sources, spread = shares.agg(F.count("*"), F.greatest(*spreads)).first()
-    if not spread:
-        # Spark's k-means fails unless at least two points differ.
+    sources, distinct_points = shares.agg(F.count("*"), F.count_distinct(*DEFECTS)).first()
+    # Spark's k-means fails if it finds fewer than k centres. Each start step adds at least one.
+    k = min(clusters, distinct_points)
+    if k < 2:
         return shares.withColumn("cluster_id", F.lit(0))
     # k-means draws its starts by position, so the layout must depend on the data alone.
     layout = shares.repartition(math.ceil(sources / _SOURCES_PER_PARTITION), "source_id")
     assembler = VectorAssembler(inputCols=list(DEFECTS), outputCol="features")
     points = checkpoint(assembler.transform(layout.sortWithinPartitions("source_id")))
-    trials = (
-        KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-4, predictionCol="cluster_id") for seed in range(starts)
-    )
+    trials = (KMeans(k=k, initSteps=k, seed=seed, maxIter=100, predictionCol="cluster_id") for seed in range(starts))
     fitted = run_together(metrics.sparkSession, *(partial(trial.fit, points) for trial in trials))
     best = min(fitted, key=lambda model: round(model.summary.trainingCost / sources, 9))
     return best.transform(points).drop("features")

@@ -202,6 +202,9 @@ def test_clusters_do_not_depend_on_the_layout_of_the_input(spark, sample_dir):
     assert tuples_of(clusters.source_profiles(shuffled)) == tuples_of(clusters.source_profiles(metrics))
 
 
-def test_fewer_kinds_of_source_than_clusters(spark):
-    profiles = clusters.source_profiles(frame(spark, DQ_METRICS, [{"source_id": 1}, {"source_id": 2}]))
-    assert len(set(tuples_of(profiles, "cluster_id"))) == 1
+@pytest.mark.parametrize("kinds", [1, 2, 3, 4])
+def test_a_few_kinds_of_source_get_one_cluster_each(spark, kinds):
+    defects = [{}, {"null_rate": 1}, {"duplicate_rate": 1}, {"failed_jobs_count": 1}][:kinds] * 2
+    metrics = frame(spark, DQ_METRICS, [{"source_id": number, **defect} for number, defect in enumerate(defects)])
+    assigned = [cluster for _, cluster in tuples_of(clusters.source_profiles(metrics), "source_id", "cluster_id")]
+    assert assigned[:kinds] == assigned[kinds:] and len(set(assigned)) == kinds
