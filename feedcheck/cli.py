@@ -62,6 +62,12 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.adopt_tables(Store(spark, args.store), Folder(spark, args.input), tables)
 
 
+def _import(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start a store from the tables of a relational database."""
+    tables = [TABLES[name] for name in args.tables]
+    maintenance.import_tables(Store(spark, args.store), Database(args.url), tables)
+
+
 def _sources(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add or update sources from source_updates.parquet. This also starts an empty store."""
     registry = update_registry(Store(spark, args.store), Folder(spark, args.input).read(SOURCE_UPDATES), args.now)
@@ -231,6 +237,7 @@ _JUDGING = ("--thresholds", "--now")
 
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "adopt": (_adopt, ("--input", "--tables")),
+    "import": (_import, ("--url", "--tables")),
     "sources": (_sources, ("--input", "--now")),
     "backfill": (_backfill, ("--input", "--start-date", "--days", "--reset", "--strict", *_JUDGING)),
     "nightly": (_nightly, ("--input", "--date", *_JUDGING)),

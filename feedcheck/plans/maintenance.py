@@ -10,6 +10,7 @@ from feedcheck.functions.times import utc_clock
 from feedcheck.plans.ids import LAST_IDS
 from feedcheck.session import run_together
 from feedcheck.sources.folder import Folder
+from feedcheck.sources.jdbc import Database
 from feedcheck.sources.store import Store, Transaction
 from feedcheck.tables import (
     DATA_SOURCES,
@@ -32,14 +33,21 @@ def adopt_tables(store: Store, folder: Folder, tables: Sequence[Table] = STORED_
     The copy is made on write: the files are read where they lie and never changed, so they must
     stay there until `compact_tables` has given the store its own.
     """
-    if store.exists():
-        raise FileExistsError(f"{store.root} is a store already")
+    _require_new(store)
     run_together(store.spark, *(partial(folder.check, table) for table in tables))
     with store.transaction() as changes:
         for table in tables:
             changes.link(table, folder.path(table))
 
 
+def import_tables(store: Store, database: Database, tables: Sequence[Table] = STORED_TABLES) -> None:
+    """Start a new store from the tables of the same names in a relational database."""
+    _require_new(store)
+    with store.transaction() as changes:
+        for table in tables:
+            changes.append(table, database.read(store.spark, table))
+
+
 def reset_tables(changes: Transaction) -> None:
     """Recreate the stored tables empty, load the registry into its new table, and restart the ids."""
     registry = changes.read(DATA_SOURCES)
@@ -80,3 +88,8 @@ def compact_tables(store: Store, tables: Sequence[Table] = STORED_TABLES) -> Non
                 changes.clear(table.retired_by)
 
         run_together(store.spark, *(partial(compact, table) for table in tables))
+
+
+def _require_new(store: Store) -> None:
+    if store.exists():
+        raise FileExistsError(f"{store.root} is a store already")

@@ -92,7 +92,7 @@ with counts as (
     window batch as (partition by source_id, batch_date)
 )
 select source_id, batch_date, size::bigint as records, baseline::bigint as baseline_records,
-       sum(abs(now / size - before / nullif(baseline, 0))) / 2 as mix_distance,
+       kahan_sum(abs(now / size - before / nullif(baseline, 0))) / 2 as mix_distance,
        count(*) filter (before = 0) as new_statuses
 from sized
 where size > 0

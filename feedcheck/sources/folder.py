@@ -29,7 +29,7 @@ class Folder:
         """
         if table in INPUT_TABLES:
             self.check(table)
-        return self.spark.read.schema(table.ddl).parquet(self.path(table))
+        return self.spark.read.schema(table.ddl).parquet(self.path(table)).selectExpr(*table.columns)
 
 
 def open_tables(spark: SparkSession, root: str) -> Snapshot | Folder:

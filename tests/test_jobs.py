@@ -10,6 +10,7 @@ from feedcheck.operators import reports as report_operators
 from feedcheck.plans import serving
 from feedcheck.plans.incidents import set_incident_status
 from feedcheck.plans.ingest import ingest_lines
+from feedcheck.plans.maintenance import import_tables
 from feedcheck.plans.registry import update_registry
 from feedcheck.plans.repair import repair_missing_metrics
 from feedcheck.queries import reports, reports_sql
@@ -170,3 +171,10 @@ def test_a_database_table_survives_empty_and_repeated_appends(spark):
     for rows in (incidents, incidents.limit(0), incidents.limit(1)):
         database.append(DQ_INCIDENTS, rows)
         assert tuples_of(database.read(spark, DQ_INCIDENTS)) == tuples_of(incidents)
+
+
+def test_a_store_can_start_from_a_database_that_lacks_the_lineage_columns(spark, store, awkward_dir):
+    database, records = embedded_database(spark), Folder(spark, awkward_dir).read(tables.RAW_RECORDS)
+    records.drop(*tables.RAW_RECORDS.lineage).write.jdbc(database.url, tables.RAW_RECORDS.name)
+    import_tables(store, database, [tables.RAW_RECORDS])
+    assert tuples_of(store.read(tables.RAW_RECORDS)) == tuples_of(records)
