@@ -17,14 +17,14 @@ from feedcheck.functions.times import hours_into, minutes_between
 from feedcheck.models.history import succeeded
 from feedcheck.operators import admission, rules
 from feedcheck.operators.failures import error_template
-from feedcheck.operators.joins import join_back
+from feedcheck.operators.joins import join_lookup
 from feedcheck.operators.merge import DAY_CLOSES_AT_HOUR
 from feedcheck.operators.metrics import RECORD_COLUMNS, with_metrics
 from feedcheck.operators.payloads import unexpected_key_sets
 from feedcheck.operators.ranking import top_per_group
 from feedcheck.operators.record_ids import duplicate_id_report
 from feedcheck.operators.record_profiles import missing_field_profile
-from feedcheck.sources.scratch import materialize
+from feedcheck.sources.scratch import checkpoint, materialize
 from feedcheck.tables import BATCH_KEY
 from feedcheck.thresholds import (
     COMPLETENESS,
@@ -64,7 +64,8 @@ def incident_root_causes(
     batches = materialize(with_metrics(accepted, records, "delivery_id").drop("reasons", "records_digest"))
 
     def records_breaching(*breached: Rule) -> DataFrame:
-        return records.join(batches.where(rules.breaches_any(breached, thresholds)), "delivery_id", "left_semi")
+        wanted = batches.where(rules.breaches_any(breached, thresholds)).select("delivery_id")
+        return join_lookup(records, wanted, ["delivery_id"], "left_semi")
 
     incomplete = records_breaching(COMPLETENESS, NULLS)
     evidence = (
@@ -212,7 +213,7 @@ def _from_outages(batches: DataFrame, deliveries: DataFrame, jobs: DataFrame) ->
     )
     first_line = F.substring_index("error_message", "\n", 1)
     return _propose(
-        join_back(batches.where(F.col("failed_jobs_count") > 0), outages, outage),
+        join_lookup(batches.where(F.col("failed_jobs_count") > 0), checkpoint(outages), outage),
         _lead([FAILED_JOBS], "shared_outage", 1 - 1 / F.col("sources"), first_line),
     )
 

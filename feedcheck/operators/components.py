@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedcheck.functions.kernels import label_linked_nodes
-from feedcheck.sources.scratch import checkpoint, materialize
+from feedcheck.operators.joins import join_lookup
+from feedcheck.sources.scratch import checkpoint
 
 CHUNK_EDGES = 1_000_000
 
@@ -24,8 +25,8 @@ def star_edges(rows: DataFrame, node: str, shared: Sequence[str], scope: Column)
     Each is tied to the least of them, so a group of n takes n - 1 edges and not all its pairs.
     """
     hubs = rows.groupBy(*shared).agg(F.min(node).alias("left"), F.max(node).alias("greatest"))
-    hubs = materialize(hubs.where(F.col("left") != F.col("greatest")).drop("greatest"))
-    spokes = rows.join(hubs, list(shared)).select(scope.alias("scope"), "left", F.col(node).alias("right"))
+    hubs = checkpoint(hubs.where(F.col("left") != F.col("greatest")).drop("greatest"))
+    spokes = join_lookup(rows, hubs, shared).select(scope.alias("scope"), "left", F.col(node).alias("right"))
     return spokes.where(F.col("left") != F.col("right")).distinct()
 
 
@@ -62,5 +63,5 @@ def _label_nodes(edges: DataFrame, step: int, chunk_edges: int) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     lookup = labels.select("scope", F.col("node").alias(column), F.col("label").alias("new_label"))
-    relabelled = rows.join(lookup, ["scope", column], "left")
+    relabelled = join_lookup(rows, lookup, ["scope", column], "left")
     return relabelled.withColumn(column, F.coalesce("new_label", column)).select(*rows.columns)

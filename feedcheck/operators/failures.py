@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedcheck.operators.components import connected_components, star_edges
-from feedcheck.operators.joins import join_back
+from feedcheck.operators.joins import join_lookup
+from feedcheck.sources.scratch import checkpoint
 
 _TOKEN_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 
@@ -39,7 +40,7 @@ def shared_outage_groups(jobs: DataFrame) -> DataFrame:
     explained = failed.where(F.col("error_message") != "")
     edges = star_edges(explained, "source_id", ["batch_date", "error_message"], scope=F.lit(0))
     labels = connected_components(edges).select(F.col("node").alias("source_id"), "label")
-    members = (
+    members = checkpoint(
         failed.groupBy("source_id")
         .agg(F.count("*").alias("failed_jobs"))
         .join(labels, "source_id", "left")
@@ -50,4 +51,4 @@ def shared_outage_groups(jobs: DataFrame) -> DataFrame:
         F.count("*").alias("group_sources"),
         F.sum("failed_jobs").alias("group_failed_jobs"),
     )
-    return join_back(members, groups, ["label"]).drop("label", "failed_jobs")
+    return join_lookup(members, checkpoint(groups), ["label"]).drop("label", "failed_jobs")

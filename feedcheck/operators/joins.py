@@ -1,46 +1,78 @@
-"""Joins of a very large side with one row per key."""
+"""Joins of a very large side, in which one key may hold a third of the rows, with a few rows per key."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
-# 100 to 200 MB as a hash table, for rows of a few fixed-width columns. A row stands for a delivery
-# or a block of ids, so broadcasting this many spares a shuffle of a hundred million records or so.
-MAX_BROADCAST_ROWS = 2_000_000
+from feedcheck.functions.cells import total
 
+# A row of a lookup stands for a delivery or a block of ids, so broadcasting this much spares the
+# shuffle of some hundred million records.
+MAX_BROADCAST_BYTES = 128 << 20
 
-def may_broadcast(spark: SparkSession, row_count: int) -> bool:
-    """Whether that many narrow rows may be broadcast. A session that turns broadcasting off is respected."""
-    enabled = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return enabled and row_count <= MAX_BROADCAST_ROWS
+# Hot keys are found in this share of the rows. It only decides how rows are spread, never which are joined.
+PROBED_SHARE = 0.001
+MAX_HOT_KEYS = 1000
 
+_LEAST_SIGHTINGS = 10
+_PIECES_PER_TASK = 4
+_ROW_BYTES, _FIELD_BYTES = 16, 8
 
-def broadcast_if_small(narrow_rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark counted rows for broadcast if they are few enough; otherwise leave the join to shuffle.
 
-    Spark cannot tell the size of a checkpoint, and by the time adaptive execution has measured it
-    the large side has been shuffled already.
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join: by broadcast if `lookup` is measured small, else by a shuffle that salts hot keys.
+
+    `lookup` is read twice, so it should be a table or a checkpoint, cut down to the columns needed.
+    Spark alone would do worse. It learns a checkpoint's size only after it has shuffled both sides,
+    and it finds skew by compressed size, which hides a key whose rows are all alike.
     """
-    return F.broadcast(narrow_rows) if may_broadcast(narrow_rows.sparkSession, row_count) else narrow_rows
+    if _may_broadcast(rows.sparkSession, _size_in_bytes(lookup)):
+        return rows.join(F.broadcast(lookup), list(key), how)
+    hot = _hot_keys(rows, key)
+    if not hot:
+        return rows.join(lookup, list(key), how)
+    listed = ", ".join(f"{key_hash}L, {count}" for key_hash, count in hot.items())
+    pieces = F.coalesce(F.expr(f"map({listed})")[F.xxhash64(*key)], F.lit(1))
+    # A row's input partition is of bounded size, and is the same when its task is retried.
+    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % pieces)
+    # Equal keys hash alike only if they have the same type.
+    lookup = lookup.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType) for name in key})
+    salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted_rows.join(salted_lookup, [*key, "_salt"], how).drop("_salt")
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, key: str, wanted_count: int) -> DataFrame:
-    """Drop the rows of other keys than those `wanted`, but only if that takes no shuffle.
+def prefilter(rows: DataFrame, wanted: DataFrame, id_column: str, wanted_count: int) -> DataFrame:
+    """Drop the rows of other ids than those `wanted`, but only if that takes no shuffle.
 
     For rows that are about to be aggregated and then joined with `wanted` anyway. Shuffling them
-    first would cost more than the aggregate, and would bring a hot key together unreduced.
+    first would cost more than the aggregate.
     """
-    if not may_broadcast(rows.sparkSession, wanted_count):
+    if not _may_broadcast(rows.sparkSession, wanted_count * (_ROW_BYTES + _FIELD_BYTES)):
         return rows
-    return rows.join(F.broadcast(wanted.select(key)), key, "left_semi")
+    return rows.join(F.broadcast(wanted.select(id_column)), id_column, "left_semi")
 
 
-def join_back(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Attach an aggregate to the rows of its key, so that a hot key is split over many tasks.
+def _may_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
+    turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return size_in_bytes <= MAX_BROADCAST_BYTES and not turned_off
 
-    A window would put the whole key in one task. So would a plain join: adaptive execution splits
-    only joins that read both sides straight from a shuffle, and an aggregate by the join key needs
-    none. The hint gives the small side a shuffle of its own.
-    """
-    return rows.join(per_key.hint("rebalance"), list(key), how)
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    fixed_width = (NumericType, BooleanType, DateType, TimestampType)
+    varying = [field.name for field in rows.schema if not isinstance(field.dataType, fixed_width)]
+    lengths = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying)
+    row_size = total([F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns)), *lengths])
+    return rows.agg(F.sum(row_size)).first()[0] or 0
+
+
+def _hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """By hash, into how many pieces a key must be cut for each to be a fraction of one task's fair share."""
+    probe = rows.select(F.xxhash64(*key).alias("key_hash")).sample(PROBED_SHARE, seed=0)
+    # The rollup adds the total, under the hash None.
+    sightings = dict(probe.rollup("key_hash").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece = max(sightings.pop(None, 0) / (tasks * _PIECES_PER_TASK), _LEAST_SIGHTINGS)
+    return {key_hash: math.ceil(count / piece) for key_hash, count in sightings.items() if count > piece}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedcheck.functions.numbers import saturating_cast
 from feedcheck.functions.times import hours_into
+from feedcheck.operators.joins import join_lookup
 from feedcheck.operators.ranking import top_per_group, with_position
 from feedcheck.tables import (
     BATCH_KEY,
@@ -146,6 +147,6 @@ def stamp_records(records: DataFrame, batches: DataFrame) -> DataFrame:
     Amounts are rounded to cents, halves away from zero, and NaN becomes null.
     """
     stamps = batches.select("delivery_id", "batch_id", *BATCH_KEY)
+    stamped = join_lookup(records.select("delivery_id", *RECORD_TYPES), stamps, ["delivery_id"])
     amount = F.when(~F.isnan("amount"), F.col("amount").cast(RAW_RECORDS.types["amount"]))
-    stamped = records.select("delivery_id", *RECORD_TYPES).join(stamps, "delivery_id")
     return stamped.select("batch_id", *BATCH_KEY, *RECORD_TYPES).withColumn("amount", amount)

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedcheck.operators.components import connected_components, star_edges
-from feedcheck.operators.joins import join_back
+from feedcheck.operators.joins import join_lookup
 from feedcheck.operators.ranking import with_position
-from feedcheck.sources.scratch import materialize
+from feedcheck.sources.scratch import checkpoint
 from feedcheck.tables import BATCH_KEY
 
 RECORD_ID = "external_record_id"
@@ -55,7 +55,7 @@ def resent_records(records: DataFrame) -> DataFrame:
 
 def redelivery_diff(deliveries: DataFrame, records: DataFrame) -> DataFrame:
     """How many ids each redelivery added, removed, changed or kept, against the delivery just before it."""
-    pairs = materialize(_successive_deliveries(deliveries))
+    pairs = checkpoint(_successive_deliveries(deliveries))
     roles = pairs.select(
         F.col("delivery_id").alias("pair"),
         F.expr(f"stack(2, previous_delivery_id, {_PREVIOUS}, delivery_id, {_CURRENT}) as (delivery_id, side)"),
@@ -67,8 +67,7 @@ def redelivery_diff(deliveries: DataFrame, records: DataFrame) -> DataFrame:
         "same_ids": F.col("same"),
     }
     counts = (
-        records.dropna(subset=[RECORD_ID])
-        .join(roles, "delivery_id")
+        join_lookup(records.dropna(subset=[RECORD_ID]), roles, ["delivery_id"])
         .groupBy("pair", RECORD_ID, *_content())
         .agg(F.bit_or("side").alias("sides"))
         .groupBy("pair", RECORD_ID)
@@ -87,7 +86,7 @@ def id_collision_groups(records: DataFrame) -> DataFrame:
     groups = members.groupBy("scope", "label").agg(
         F.min("node").alias("group_customer_id"), F.count("*").alias("group_size")
     )
-    return join_back(members, groups, ["scope", "label"]).select(
+    return join_lookup(members, checkpoint(groups), ["scope", "label"]).select(
         F.col("scope").alias("source_id"), F.col("node").alias("customer_id"), "group_customer_id", "group_size"
     )
 

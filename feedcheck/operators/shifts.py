@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from feedcheck.functions.numbers import ratio
 from feedcheck.functions.windows import WEEK_DAYS, days_around
-from feedcheck.sources.scratch import materialize
+from feedcheck.operators.joins import join_lookup
+from feedcheck.sources.scratch import checkpoint
 from feedcheck.tables import BATCH_KEY
 
 # Two batches with more amounts than this between them are compared in slices, by several tasks.
@@ -56,19 +57,20 @@ def amount_distribution_shift(records: DataFrame, large_pair_rows: int = LARGE_P
     range reports its total step and its extremes, and those few rows are then chained together.
     """
     amounts = records.where(F.abs("amount") < math.inf).select(*BATCH_KEY, "amount")
-    pairs = materialize(_successive_batches(amounts))
+    batches = checkpoint(_with_neighbours(amounts))
+    largest = batches.agg(F.max("amounts")).first()[0] or 0
     histogram = amounts.groupBy(*BATCH_KEY, "amount").agg(F.count("*").alias("copies"))
-    is_large = F.col("amounts") + F.col("previous_amounts") > large_pair_rows
+    steps = _steps(join_lookup(histogram, batches, BATCH_KEY))
 
-    steps = _steps(histogram, pairs.where(~is_large)).withColumn("slice", F.lit(0))
-    if not pairs.where(is_large).isEmpty():
-        ranges = _steps(histogram, pairs.where(is_large)).repartitionByRange(*BATCH_KEY, "amount")
-        steps = steps.union(ranges.withColumn("slice", F.spark_partition_id()))
+    sliced = steps.where(F.col("pair_rows") <= large_pair_rows).withColumn("slice", F.lit(0))
+    if 2 * largest > large_pair_rows:
+        ranges = steps.where(F.col("pair_rows") > large_pair_rows).repartitionByRange(*BATCH_KEY, "amount")
+        sliced = sliced.union(ranges.withColumn("slice", F.spark_partition_id()))
 
     in_slice = Window.partitionBy(*BATCH_KEY, "slice").orderBy("amount")
     start = F.sum("step").over(Window.partitionBy(*BATCH_KEY).orderBy("slice")) - F.col("step")
     widest = (
-        steps.withColumn("gap", F.sum("step").over(in_slice))
+        sliced.withColumn("gap", F.sum("step").over(in_slice))
         .groupBy(*BATCH_KEY, "slice")
         .agg(F.sum("step").alias("step"), F.min("gap").alias("low"), F.max("gap").alias("high"))
         .withColumn("gap", F.greatest(F.abs(start + F.col("low")), F.abs(start + F.col("high"))))
@@ -76,34 +78,27 @@ def amount_distribution_shift(records: DataFrame, large_pair_rows: int = LARGE_P
         .agg(F.max("gap").alias("gap"))
     )
     max_gap = F.col("gap") / (F.col("amounts").cast("double") * F.col("previous_amounts"))
-    return pairs.join(widest, list(BATCH_KEY)).select(*pairs.columns, max_gap.alias("max_gap"))
+    pairs = batches.join(widest, list(BATCH_KEY))
+    return pairs.select(*BATCH_KEY, "previous_date", "amounts", "previous_amounts", max_gap.alias("max_gap"))
 
 
-def _successive_batches(amounts: DataFrame) -> DataFrame:
+def _with_neighbours(amounts: DataFrame) -> DataFrame:
+    """Each batch's number of amounts, with the date and the number of its previous and next batch."""
     by_date = Window.partitionBy("source_id").orderBy("batch_date")
-    return (
-        amounts.groupBy(*BATCH_KEY)
-        .agg(F.count("*").alias("amounts"))
-        .select(
-            *BATCH_KEY,
-            F.lag("batch_date").over(by_date).alias("previous_date"),
-            "amounts",
-            F.lag("amounts").over(by_date).alias("previous_amounts"),
-        )
-        .dropna(subset=["previous_date"])
-    )
+    neighbours = {
+        "previous_date": F.lag("batch_date").over(by_date),
+        "previous_amounts": F.lag("amounts").over(by_date),
+        "next_date": F.lead("batch_date").over(by_date),
+        "next_amounts": F.lead("amounts").over(by_date),
+    }
+    return amounts.groupBy(*BATCH_KEY).agg(F.count("*").alias("amounts")).withColumns(neighbours)
 
 
-def _steps(histogram: DataFrame, pairs: DataFrame) -> DataFrame:
-    """By how much the gap of each pair, named by its later batch, moves at each amount."""
-    roles = pairs.select(
-        "source_id",
-        F.col("batch_date").alias("pair_date"),
-        F.expr("stack(2, batch_date, previous_amounts, previous_date, -amounts) as (batch_date, weight)"),
-    )
-    return histogram.join(roles, list(BATCH_KEY)).select(
-        "source_id",
-        F.col("pair_date").alias("batch_date"),
-        "amount",
-        (F.col("copies") * F.col("weight").cast("double")).alias("step"),
+def _steps(histogram: DataFrame) -> DataFrame:
+    """By how much each amount moves the gap of its batch's two pairs. A pair is named by its later batch."""
+    roles = "stack(2, batch_date, previous_amounts, next_date, -next_amounts) as (batch_date, weight)"
+    return (
+        histogram.selectExpr("source_id", "amount", "copies", "amounts", roles)
+        .dropna(subset=["weight"])
+        .selectExpr(*BATCH_KEY, "amount", "copies * double(weight) as step", "amounts + abs(weight) as pair_rows")
     )

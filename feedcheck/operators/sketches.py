@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from feedcheck.functions.times import minutes_between
 from feedcheck.functions.windows import WEEK_DAYS, days_around
-from feedcheck.operators.joins import may_broadcast
+from feedcheck.operators.joins import join_lookup
+from feedcheck.sources.scratch import checkpoint
 from feedcheck.tables import BATCH_KEY
 
 # 2^15 HyperLogLog registers err by about 0.6% and take 32 KB at most; 2^13 by 1.2% and 8 KB.
@@ -64,10 +65,9 @@ def approx_delay_quantiles(deliveries: DataFrame, records: DataFrame, rank_error
     """Per source, quantiles of the minutes from each event to its delivery's receipt, and the exact worst."""
     delay = F.greatest(minutes_between(F.col("event_ts"), F.col("received_at")), F.lit(0.0))
     quantiles = F.percentile_approx(delay, list(DELAY_QUANTILES.values()), math.ceil(1 / rank_error))
+    events = records.select("delivery_id", "event_ts").where(F.col("event_ts").isNotNull())
     return (
-        records.select("delivery_id", "event_ts")
-        .where(F.col("event_ts").isNotNull())
-        .join(deliveries, "delivery_id")
+        join_lookup(events, deliveries.select("delivery_id", "source_id", "received_at"), ["delivery_id"])
         .groupBy("source_id")
         .agg(
             F.count("*").alias("records"),
@@ -95,8 +95,7 @@ def approx_already_stored(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Per delivery, how many records probably have a stored record's source and id. None is missed.
 
     The stored ids become a Bloom filter kept as a table of blocks. While that table is small it is
-    broadcast and the records are not shuffled at all. Beyond that they are joined to it by block,
-    after the copies of each id have been counted, so that a stand-in id cannot crowd one block.
+    broadcast and the records are not shuffled at all. Beyond that they are joined to it by block.
     """
     blocks = max(math.ceil(stored.count() / _KEYS_PER_BLOCK), 1)
     digest = F.when(F.isnotnull("external_record_id"), F.xxhash64("source_id", "external_record_id"))
@@ -106,26 +105,13 @@ def approx_already_stored(records: DataFrame, stored: DataFrame) -> DataFrame:
         for word in range(_BLOCK_WORDS)
     }
     bloom = stored.select(digest.alias("digest")).groupBy(block.alias("block"))
-    bloom = bloom.agg(*(F.bit_or(mask).alias(word) for word, mask in masks.items()))
-
-    probes = records.select("delivery_id", digest.alias("digest"), F.lit(1).alias("copies"))
-    if may_broadcast(records.sparkSession, blocks):
-        bloom = F.broadcast(bloom)
-    else:
-        probes = probes.groupBy("delivery_id", "digest").agg(F.sum("copies").alias("copies"))
-
-    def copies_if(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
-
+    bloom = checkpoint(bloom.agg(*(F.bit_or(mask).alias(word) for word, mask in masks.items())))
+    probes = records.select("delivery_id", digest.alias("digest")).withColumn("block", block)
     all_bits_set = reduce(operator.and_, (F.col(word).bitwiseAND(mask) != 0 for word, mask in masks.items()))
     return (
-        probes.withColumn("block", block)
-        .join(bloom, "block", "left")
+        join_lookup(probes, bloom, ["block"], "left")
         .groupBy("delivery_id")
-        .agg(
-            copies_if(F.isnotnull("digest")).alias("checked_records"),
-            copies_if(all_bits_set).alias("suspected_records"),
-        )
+        .agg(F.count("digest").alias("checked_records"), F.count_if(all_bits_set).alias("suspected_records"))
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedcheck.operators import validation
-from feedcheck.operators.joins import broadcast_if_small
+from feedcheck.operators.joins import join_lookup
 from feedcheck.session import run_together
 from feedcheck.sources.scratch import checkpoint, materialize
 from feedcheck.sources.store import Store, Transaction
@@ -26,11 +26,10 @@ def ingest_lines(store: Store, lines: DataFrame) -> DataFrame:
     checked = materialize(validation.check_lines(lines))
     counts = (F.count("*").alias("total_lines"), F.count_if(~validation.is_valid()).alias("bad_lines"))
     batches = checkpoint(checked.groupBy(*key).agg(*counts).withColumn("accepted", F.col("bad_lines") == 0))
-    extent = batches.agg(F.collect_set("batch_date"), F.count_if(~F.col("accepted")))
-    dates, refused_count = extent.first()
+    dates = batches.agg(F.collect_set("batch_date")).first()[0]
     # Lines are routed by the list of refused batches, which stays small for much longer than the other.
-    refused = broadcast_if_small(batches.where("not accepted"), refused_count)
-    good, bad = checked.join(refused, key, "left_anti"), checked.join(refused, key, "left_semi")
+    refused = batches.where("not accepted").select(*key)
+    good, bad = (join_lookup(checked, refused, key, how) for how in ("left_anti", "left_semi"))
 
     with store.transaction() as changes:
         run_together(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from feedcheck.functions.cells import all_labels
 from feedcheck.operators import merge
 from feedcheck.operators.admission import record_faults, screen_deliveries
-from feedcheck.operators.joins import broadcast_if_small, prefilter
+from feedcheck.operators.joins import join_lookup, prefilter
 from feedcheck.operators.metrics import with_metrics
 from feedcheck.operators.ranking import with_position
 from feedcheck.operators.rules import find_breaches, word_breaches
@@ -66,8 +66,8 @@ class Load:
     """Batches on their way into a store.
 
     Attributes:
-        batches: One checkpointed row per batch. Its `serial`, from 1 by date and source, is added to
-            a reserved id, so ids come out the same whichever task is retried.
+        batches: One checkpointed row per batch. Its `serial`, counted from 1, is added to a
+            reserved id, so ids come out the same whichever task is retried.
         dates: The batch dates among them.
         size: Their number.
         record_count: The sum of their `total_records`.
@@ -94,9 +94,9 @@ def take_in(deliveries: DataFrame, records: DataFrame, sources: DataFrame) -> In
     return Intake(checkpoint(screened), records, sorted(dates))
 
 
-def plan_load(batches: DataFrame, now: datetime) -> Load:
+def plan_load(batches: DataFrame, now: datetime, order: Sequence[str] = ("batch_date", "source_id")) -> Load:
     """Fix and number the batches to store. Collects one row per batch date."""
-    numbered = with_position(batches, ["batch_date", "source_id"], "serial")
+    numbered = with_position(batches, order, "serial")
     days = numbered.groupBy("batch_date").agg(F.count("*"), F.sum("total_records")).collect()
     return Load(
         batches=numbered,
@@ -107,6 +107,12 @@ def plan_load(batches: DataFrame, now: datetime) -> Load:
     )
 
 
+def with_new_ids(changes: Transaction, load: Load, column: str) -> Load:
+    """The same load with an unused id for each batch in `column`."""
+    before = reserve_ids(changes, column, load.size)
+    return replace(load, batches=load.batches.withColumn(column, F.col("serial") + before))
+
+
 def measure(load: Load, records: DataFrame) -> Load:
     """The same load with the seven metrics of each of its deliveries."""
     relevant = prefilter(records, load.batches, "delivery_id", load.size)
@@ -117,7 +123,8 @@ def measure(load: Load, records: DataFrame) -> Load:
 
 def store_jobs(changes: Transaction, load: Load) -> DataFrame:
     """Upsert one job row per delivery."""
-    jobs = merge.upsert_jobs(changes.read(INGESTION_JOBS, load.dates), _with_new_id(changes, load, "job_id"))
+    incoming = with_new_ids(changes, load, "job_id").batches
+    jobs = merge.upsert_jobs(changes.read(INGESTION_JOBS, load.dates), incoming)
     changes.replace(INGESTION_JOBS, jobs, load.dates)
     return jobs
 
@@ -130,7 +137,7 @@ def store_raw_layer(changes: Transaction, load: Load, records: DataFrame) -> Dat
     run_together(changes.spark, *(partial(last_id, changes, name) for name in ("job_id", "batch_id", "record_pk")))
     had_headers = changes.may_hold(RAW_BATCHES, load.dates)
     stored = changes.read(RAW_BATCHES, load.dates)
-    deliveries = merge.reuse_batch_ids(stored, _with_new_id(changes, load, "batch_id"))
+    deliveries = merge.reuse_batch_ids(stored, with_new_ids(changes, load, "batch_id").batches)
 
     def write_headers() -> DataFrame:
         store_jobs(changes, load)
@@ -143,8 +150,7 @@ def store_raw_layer(changes: Transaction, load: Load, records: DataFrame) -> Dat
         new = deliveries.where(~F.col("is_stored"))
         expected = new.agg(F.sum("total_records")).first()[0] if had_headers else load.record_count
         if expected:
-            stamped = merge.stamp_records(records, broadcast_if_small(new, load.size))
-            append_records(changes, stamped, load.now, load.dates, expected)
+            append_records(changes, replace(load, batches=new, record_count=expected), records)
 
     def retire_records() -> None:
         if had_headers:
@@ -154,30 +160,25 @@ def store_raw_layer(changes: Transaction, load: Load, records: DataFrame) -> Dat
     return run_together(changes.spark, write_headers, write_records, retire_records)[0]
 
 
-def append_records(
-    changes: Transaction,
-    stamped: DataFrame,
-    now: datetime,
-    dates: Sequence[date] | None = None,
-    expected: int | None = None,
-) -> DataFrame:
-    """Append stamped records to `raw_records` and return them as written.
+def append_records(changes: Transaction, load: Load, records: DataFrame) -> DataFrame:
+    """Append the records of deliveries that carry their `batch_id`, and return them as written.
 
     Their keys are unique but have gaps, because numbering them densely would take a shuffle.
     """
+    stamped = merge.stamp_records(records, load.batches)
     before = last_id(changes, "record_pk")
-    keyed = {"record_pk": F.monotonically_increasing_id() + (before + 1), "created_at": F.lit(now)}
-    written = changes.append(RAW_RECORDS, stamped.withColumns(keyed), dates)
+    keyed = {"record_pk": F.monotonically_increasing_id() + (before + 1), "created_at": F.lit(load.now)}
+    written = changes.append(RAW_RECORDS, stamped.withColumns(keyed), load.dates)
     count, last = written.agg(F.count("*"), F.max("record_pk")).first()
-    if expected is not None and count != expected:
-        raise InputChangedError(f"inspected {expected} records but wrote {count}")
+    if count != load.record_count:
+        raise InputChangedError(f"inspected {load.record_count} records but wrote {count}")
     reserve_ids(changes, "record_pk", (last or before) - before)
     return written
 
 
 def store_metrics(changes: Transaction, measured: Load) -> DataFrame:
     """Upsert one metric row per measured batch."""
-    incoming = _with_new_id(changes, measured, "metric_id")
+    incoming = with_new_ids(changes, measured, "metric_id").batches
     metrics = merge.upsert_metrics(changes.read(DQ_METRICS, measured.dates), incoming, measured.now)
     changes.replace(DQ_METRICS, metrics, measured.dates)
     return metrics
@@ -207,16 +208,11 @@ def quarantine(changes: Transaction, invalid: DataFrame, records: DataFrame, now
     """Set invalid deliveries aside whole, once: the header with its reasons, each record with its own."""
     known = changes.read(QUARANTINED_DELIVERIES)
     headers = invalid.join(known, list(QUARANTINED_DELIVERIES.key), "left_anti")
-    count = headers.count()
-    if count:
-        wanted = broadcast_if_small(headers.select("delivery_id", "records_digest"), count)
-        held = records.join(wanted, "delivery_id").withColumn("reasons", all_labels(record_faults()))
+    if not headers.isEmpty():
+        held = join_lookup(records, headers.select("delivery_id", "records_digest"), ["delivery_id"])
+        held = held.withColumn("reasons", all_labels(record_faults()))
         run_together(
             changes.spark,
             lambda: changes.append(QUARANTINED_DELIVERIES, headers.withColumn("quarantined_at", F.lit(now))),
             lambda: changes.append(QUARANTINED_RECORDS, held),
         )
-
-
-def _with_new_id(changes: Transaction, load: Load, column: str) -> DataFrame:
-    return load.batches.withColumn(column, F.col("serial") + reserve_ids(changes, column, load.size))

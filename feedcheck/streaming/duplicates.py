@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedcheck.operators.joins import join_lookup
 from feedcheck.operators.metrics import duplicate_rate
 from feedcheck.session import run_together
 from feedcheck.sources.scratch import short_lived_tables
@@ -50,7 +51,7 @@ def duplicate_rates(store: Snapshot) -> DataFrame:
 
 
 def _repeats(arrived: DataFrame, repeated_ids: DataFrame) -> DataFrame:
-    copies = arrived.join(repeated_ids, _ID_KEY)
+    copies = join_lookup(arrived, repeated_ids, _ID_KEY)
     # If all copies seen so far came in this increment, one of them is the original.
     originals = (
         copies.groupBy(*_ID_KEY, "seen")

@@ -99,9 +99,9 @@ def test_frequent_customers_stand_out_of_far_more_values_than_counters(spark):
     assert name == "often" and abs(estimate - 10_000) <= 0.005 * total
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, joins.MAX_BROADCAST_ROWS])
-def test_already_stored(spark, data_dir, records, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES])
+def test_already_stored(spark, data_dir, records, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     stored = {(row["source_id"], row["external_record_id"]) for row in table_rows(data_dir, "raw_records")}
     checked, truly = Counter(), Counter()
     for record in records:

@@ -9,9 +9,9 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from feedcheck.operators import joins, merge, shifts
+from feedcheck.operators import joins, shifts
 from feedcheck.operators.ranking import exact_quantiles, with_position
-from feedcheck.queries import checks, history, measures, records, records_sql, reports, runs, runs_sql
+from feedcheck.queries import checks, history, learning, measures, merges, records, records_sql, reports, runs, streams
 from feedcheck.queries.inputs import read
 from feedcheck.session import temporary_settings
 from feedcheck.tables import DELIVERED_RECORDS
@@ -22,9 +22,6 @@ from tests.support import assert_matches_sql, tuples_of
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
 
 
@@ -41,7 +38,8 @@ def executed_plan_of(rows) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark):
+def as_if_large(spark, monkeypatch):
+    monkeypatch.setattr(joins, "PROBED_SHARE", 1.0)
     with temporary_settings(spark, AS_IF_LARGE):
         yield
 
@@ -103,10 +101,28 @@ def test_a_sample_is_cut_down_before_its_shuffle(spark, sample_dir):
     assert re.search("WindowGroupLimit .*Partial", plan_of(records.review_sample(spark, sample_dir)))
 
 
-def test_a_hot_delivery_is_split_when_its_records_are_stamped(spark, as_if_large, lopsided_records):
-    batches = spark.range(400).selectExpr("id as delivery_id", "id as batch_id", "id as source_id")
-    batches = batches.withColumn("batch_date", F.lit(DAY))
-    assert "skew=true" in executed_plan_of(merge.stamp_records(lopsided_records, batches))
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, as_if_large, lopsided_records, how):
+    rows = lopsided_records.selectExpr("nullif(delivery_id, 3) as delivery_id", "amount")
+    lookup = spark.range(300).selectExpr("int(id % 200) as delivery_id", "id as note")
+    assert tuples_of(joins.join_lookup(rows, lookup, ["delivery_id"], how)) == tuples_of(
+        rows.join(lookup, "delivery_id", how)
+    )
+
+
+@pytest.mark.parametrize("first_key", [0, 1], ids=["matched", "unmatched"])
+def test_a_hot_key_of_identical_rows_is_spread_without_adaptive_help(spark, as_if_large, lopsided_records, first_key):
+    lookup = spark.range(first_key, 400).toDF("delivery_id")
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.join_lookup(lopsided_records.select("delivery_id"), lookup, ["delivery_id"], "left")
+        per_task = [size for _, size in tuples_of(joined.groupBy(F.spark_partition_id().alias("task")).count())]
+    assert sum(per_task) == 60_000 and max(per_task) < 20_000
+
+
+def test_a_salted_join_still_reads_only_the_columns_in_use(spark, as_if_large, sample_dir):
+    (delivered,) = read(spark, sample_dir, DELIVERED_RECORDS)
+    plan = plan_of(joins.join_lookup(delivered, spark.range(9).toDF("source_id"), ["source_id"]).select("amount"))
+    assert "_salt" in plan and "payload" not in plan
 
 
 def test_a_batch_with_as_many_statuses_as_records_meets_no_join(lopsided_records):
@@ -115,15 +131,15 @@ def test_a_batch_with_as_many_statuses_as_records_meets_no_join(lopsided_records
     assert tuples_of(shift.where("source_id = 0"), "records", "new_statuses") == [(30_000, 30_000)]
 
 
-def test_a_hot_key_is_split_when_its_own_aggregate_is_joined_back(as_if_large, lopsided_records):
-    counts = lopsided_records.groupBy("delivery_id").count()
-    assert "skew=true" in executed_plan_of(joins.join_back(lopsided_records, counts, ["delivery_id"]))
+def test_a_lookup_is_broadcast_only_while_its_measured_size_allows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100_000)
 
+    def plan(text_length: int) -> str:
+        lookup = spark.range(1000).withColumn("text", F.repeat(F.lit("x"), text_length))
+        with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+            return plan_of(joins.join_lookup(spark.range(10_000), lookup, ["id"]))
 
-def test_only_a_side_that_was_counted_small_is_broadcast(spark):
-    large, side = spark.range(10**9), spark.range(10**9)
-    assert "Broadcast" in plan_of(large.join(joins.broadcast_if_small(side, joins.MAX_BROADCAST_ROWS), "id"))
-    assert "Broadcast" not in plan_of(large.join(joins.broadcast_if_small(side, joins.MAX_BROADCAST_ROWS + 1), "id"))
+    assert "Broadcast" in plan(10) and "Broadcast" not in plan(100)
 
 
 def test_positions_run_through_many_partitions(spark, as_if_large):
@@ -150,5 +166,19 @@ def test_amounts_compared_in_slices_give_the_same_gaps(spark, as_if_large, data_
     assert_matches_sql(sliced, data_dir, records_sql.AMOUNT_DISTRIBUTION_SHIFT_SQL)
 
 
-def test_a_run_gives_the_same_store_when_nothing_can_be_broadcast(spark, as_if_large, awkward_dir):
-    assert_matches_sql(runs.resume_stopped_run(spark, awkward_dir), awkward_dir, runs_sql.ROWS_AFTER_RESUME_SQL)
+@pytest.mark.parametrize(
+    "query",
+    [
+        runs.resume_stopped_run,
+        merges.append_records,
+        records.redelivery_diff,
+        records.id_collision_groups,
+        history.shared_outage_groups,
+        learning.incident_root_causes,
+        streams.stream_duplicate_ids,
+    ],
+)
+def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward_dir, request, query):
+    usual = tuples_of(query(spark, awkward_dir))
+    request.getfixturevalue("as_if_large")
+    assert tuples_of(query(spark, awkward_dir)) == usual != []
