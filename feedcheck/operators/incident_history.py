@@ -12,6 +12,7 @@ from feedcheck.functions.times import minutes_between, utc_date
 from feedcheck.operators.marts import INCIDENT_STATUSES, is_critical, is_unresolved
 from feedcheck.operators.ranking import exact_quantiles
 from feedcheck.operators.rules import per_rule, severity
+from feedcheck.sources.scratch import checkpoint
 from feedcheck.tables import BATCH_KEY, INCIDENT_KEY
 from feedcheck.thresholds import DEFAULT_THRESHOLDS, RULES, Thresholds
 
@@ -54,15 +55,16 @@ def incident_resolution_times(summary: DataFrame) -> DataFrame:
 
 def incident_backlog(summary: DataFrame) -> DataFrame:
     """How many incidents each team opened, closed and had waiting, on every UTC date of the history."""
-    moves = _moves(summary, "owner_team")
-    all_dates = moves.agg(F.sequence(F.min("report_date"), F.max("report_date"))).scalar()
-    quiet_days = moves.select("owner_team").distinct().withColumn("dates", all_dates)
-    quiet_days = quiet_days.select("owner_team", F.explode("dates"), F.lit(0), F.lit(0))
+    key = ["owner_team", "report_date"]
+    counts = (F.sum(name).alias(name) for name in ("opened", "closed"))
+    busy_days = checkpoint(_moves(summary, "owner_team").groupBy(*key).agg(*counts))
+    all_dates = busy_days.agg(F.sequence(F.min("report_date"), F.max("report_date"))).scalar()
+    teams = busy_days.select("owner_team").distinct().withColumn("dates", all_dates)
     so_far = Window.partitionBy("owner_team").orderBy("report_date")
     return (
-        moves.union(quiet_days)
-        .groupBy("owner_team", "report_date")
-        .agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+        teams.select("owner_team", F.explode("dates").alias("report_date"))
+        .join(busy_days, key, "left")
+        .fillna(0)
         .withColumn("backlog", F.sum(F.col("opened") - F.col("closed")).over(so_far))
     )
 

@@ -17,7 +17,7 @@ _PLACE_BITS = 33
 
 
 def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
-    """Sort the rows and number them from 1 without gaps.
+    """Sort the rows by an `order` that has few ties, and number them from 1 without gaps.
 
     A window without partitions would do this in a single task. Here each range of the sort numbers
     its own rows, and only one count per range is collected to offset them. The sort is checkpointed
@@ -54,7 +54,9 @@ def exact_quantiles(
     One sort over all groups spreads a large group over many tasks. Its quantiles are then looked up
     by their position in that sort.
     """
-    ranked = with_position(rows.where(F.col(value).isNotNull()).select(*group, value), [*group, value])
+    present = rows.where(F.col(value).isNotNull()).select(*group, value, F.spark_partition_id().alias("origin"))
+    # Equal rows cannot be split between ranges, so a very common value needs something to tell them apart.
+    ranked = with_position(present, [*group, value, "origin"])
     spans = ranked.groupBy(*group).agg((F.min("position") - 1).alias("before"), F.count("*").alias("size"))
     places = [
         F.struct(

@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedcheck import tables
 from feedcheck.operators import audits
-from feedcheck.plans import backfill
+from feedcheck.plans import backfill, loading
 from feedcheck.plans.maintenance import adopt_tables, expire_records
 from feedcheck.sources.folder import Folder
 from feedcheck.sources.store import Store
@@ -185,6 +186,19 @@ def test_a_strict_run_stops_at_the_first_invalid_batch_and_names_all_its_failure
         assert set(tuples_of(store.read(table), "batch_date")) == {(DAY,)}
 
 
+def test_records_that_change_under_a_run_are_not_published(spark, store, monkeypatch):
+    take_in = loading.take_in
+
+    def take_in_then_lose_a_record(*inputs):
+        intake = take_in(*inputs)
+        return replace(intake, records=intake.records.limit(1))
+
+    monkeypatch.setattr(loading, "take_in", take_in_then_lose_a_record)
+    with pytest.raises(loading.InputChangedError, match="inspected 2 records but wrote 1"):
+        run(fill(store, {DATA_SOURCES: [{}]}), [{}], [{}, {}])
+    assert store.snapshot().version == 1
+
+
 def test_a_reset_keeps_only_the_registry(store):
     fill(store, {table: [{}] for table in RUN_TABLES})
     run(store, [{"batch_date": day(1)}], [{}, {}], reset=True)

@@ -169,12 +169,15 @@ def test_late_headers_split_and_then_remove_a_gap(spark, landing, store, monkeyp
     assert len(store.snapshot().parts[boards.LIVE_DELIVERY_GAPS.name]) < 3
 
 
-def test_a_replay_shows_every_row_once_over_several_increments(spark, store, sample_dir):
-    replay, increments = Replay(Folder(spark, sample_dir)), []
-    headers = replay.stream(DELIVERIES, ["delivery_id"])
-    replay.run(sinks.apply_increments(headers, store, "watch", lambda _, rows: increments.append(tuples_of(rows))))
+@pytest.mark.parametrize("files", [1, 8])
+def test_a_replay_shows_every_row_once_over_several_increments(spark, store, tmp_path, files):
+    folder, headers = Folder(spark, str(tmp_path)), frame(spark, DELIVERIES, [{}] * 100)
+    headers.repartition(files).write.parquet(folder.path(DELIVERIES))
+    replay, increments = Replay(folder), []
+    stream = replay.stream(DELIVERIES, ["delivery_id"])
+    replay.run(sinks.apply_increments(stream, store, "watch", lambda _, rows: increments.append(tuples_of(rows))))
     assert len(increments) == replay.increments
-    assert sorted(sum(increments, [])) == sorted((row["delivery_id"],) for row in table_rows(sample_dir, "deliveries"))
+    assert sorted(sum(increments, [])) == tuples_of(headers, "delivery_id")
 
 
 def test_feed_validation_counts_each_batch(spark, data_dir):
