@@ -21,6 +21,12 @@ NO_EVENT_TIME = 99999
 RATE_PLACES = 4
 LAG_PLACES = 2
 
+_NO_VOLUME = "source %d: expected_daily_records must be above 0"
+
+
+class RegistryError(ValueError):
+    """The registry of sources does not allow batches to be measured."""
+
 
 @dataclass(frozen=True)
 class MeasuredColumns:
@@ -96,11 +102,18 @@ def freshness_lag() -> Column:
 def record_count_delta() -> Column:
     """The signed share by which `total_records` exceeds `expected_daily_records`, which must be positive."""
     expected = F.col("expected_daily_records")
-    complaint = F.format_string("source %d: expected_daily_records must be above 0", "source_id")
+    complaint = F.format_string(_NO_VOLUME, "source_id")
     delta = (F.col("total_records") - expected) / expected
     return F.when(expected > 0, delta).otherwise(F.raise_error(complaint))
 
 
+def require_expected_volumes(sources: DataFrame) -> None:
+    """Raise `RegistryError` at once for a source on which `record_count_delta` would fail much later."""
+    unusable = sources.where(F.zeroifnull("expected_daily_records") <= 0).select("source_id").first()
+    if unusable:
+        raise RegistryError(_NO_VOLUME % unusable.source_id)
+
+
 def schema_drift() -> Column:
     """Whether a header declares another schema signature than the expected one."""
     return ~F.col("schema_hash").eqNullSafe(F.col("expected_schema_hash"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from feedcheck.functions.times import utc_clock
 from feedcheck.operators import admission
 from feedcheck.operators.calendar import DateRange
+from feedcheck.operators.metrics import RegistryError, require_expected_volumes
 from feedcheck.plans import loading
 from feedcheck.plans.maintenance import reset_tables
 from feedcheck.session import run_together
@@ -30,10 +31,6 @@ QUALITY_LAYER = "quality"
 logger = logging.getLogger(__name__)
 
 
-class RegistryError(ValueError):
-    """The store's registry does not allow a run."""
-
-
 @dataclass(frozen=True)
 class RunCounts:
     """What a run loaded. `incidents` counts its breaches, also those that were stored before."""
@@ -145,11 +142,9 @@ def _take_in(store: Store, deliveries: DataFrame, records: DataFrame, period: Da
     DELIVERIES.require_columns(deliveries.columns)
     DELIVERED_RECORDS.require_columns(records.columns)
     sources = store.read(DATA_SOURCES)
-    least = sources.where("is_active").orderBy("expected_daily_records").first()
-    if least is None:
+    if sources.where("is_active").isEmpty():
         raise RegistryError("the registry has no active source")
-    if not least.expected_daily_records or least.expected_daily_records < 0:
-        raise RegistryError(f"source {least.source_id}: expected_daily_records must be above 0")
+    require_expected_volumes(sources.where("is_active"))
     return loading.take_in(period.restrict(deliveries), records, sources)
 
 

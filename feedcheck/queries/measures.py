@@ -40,7 +40,9 @@ def admit_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven metrics of every delivery from a registered source."""
-    return metrics.quality_metrics(*read(spark, data_dir, DELIVERIES, DELIVERED_RECORDS, DATA_SOURCES))
+    deliveries, records, sources = read(spark, data_dir, DELIVERIES, DELIVERED_RECORDS, DATA_SOURCES)
+    metrics.require_expected_volumes(sources)
+    return metrics.quality_metrics(deliveries, records, sources)
 
 
 def _one_measure(spark: SparkSession, data_dir: str, column: str) -> DataFrame:

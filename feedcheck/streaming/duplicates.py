@@ -36,7 +36,7 @@ def flag_repeated_ids(records: DataFrame, store: Store) -> DataStreamWriter:
             run_together(
                 store.spark,
                 lambda: changes.append(ARRIVED_RECORDS, counts),
-                lambda: changes.append(REPEATED_RECORDS, _repeats(arrived, materialize(repeated_ids))),
+                lambda: changes.append(REPEATED_RECORDS, _repeats(arrived, repeated_ids)),
             )
 
     return apply_increments(arrivals, store, REPEATED_RECORDS.name, apply)
