@@ -58,7 +58,7 @@ def reset_tables(changes: Transaction) -> None:
 
 
 def expire_records(store: Store, keep_from: date, now: datetime | None = None) -> None:
-    """Take the records of batch dates before `keep_from` out of the store, without reading any record.
+    """Take the records of batch dates before `keep_from` out of the store, without rewriting any.
 
     Headers, metrics and incidents stay. The headers lose their digest, so that a later backfill of
     those dates stores the records again.
@@ -70,7 +70,8 @@ def expire_records(store: Store, keep_from: date, now: datetime | None = None) -
         changes.clear(RAW_RECORDS, dates)
         changes.replace(RAW_BATCHES, changes.read(RAW_BATCHES, dates).withColumn("records_digest", F.lit(None)), dates)
         # Adopted records carry no date of their own, so they go by their header's id.
-        adopted = expired.where(F.isnull("delivery_id")).join(changes.read(RETIRED_BATCHES), "batch_id", "left_anti")
+        undated = changes.read(RAW_RECORDS).where(F.isnull("batch_date")).select("batch_id").distinct()
+        adopted = expired.join(undated, "batch_id")
         changes.append(RETIRED_BATCHES, adopted.withColumn("retired_at", F.lit(utc_clock(now))))
 
 
@@ -80,15 +81,15 @@ def compact_tables(store: Store, tables: Sequence[Table] = STORED_TABLES) -> Non
     Earlier folders stay on disk for earlier versions. `Store.unused_folders` lists them.
     """
     with store.transaction() as changes:
-
-        def compact(table: Table) -> None:
+        rewrites = []
+        for table in tables:
             clustering = ["batch_date"] if "batch_date" in table.types else []
-            changes.replace(table, changes.read(table).hint("rebalance", *clustering))
+            rewrites.append(partial(changes.replace, table, changes.read(table).hint("rebalance", *clustering)))
+        run_together(store.spark, *rewrites)
+        for table in tables:
             if table.retired_by:
                 changes.clear(table.retired_by)
 
-        run_together(store.spark, *(partial(compact, table) for table in tables))
-
 
 def _require_new(store: Store) -> None:
     if store.exists():

@@ -104,7 +104,7 @@ class Snapshot:
 class Transaction(Snapshot):
     """The next version of a store while it is being written. It reads its own changes.
 
-    Different tables may be written from different threads.
+    Threads may work on it side by side, as long as none reads a table that another is writing.
     """
 
     def append(self, table: Table, rows: DataFrame, dates: Dates = None) -> DataFrame:

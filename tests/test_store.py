@@ -86,7 +86,7 @@ def test_compaction_keeps_the_rows_and_frees_the_store_from_adopted_files(spark,
         changes.append(RAW_RECORDS, frame(spark, RAW_RECORDS, [{"record_pk": 3, "batch_id": 3}]))
         changes.append(RETIRED_BATCHES, frame(spark, RETIRED_BATCHES, [{"batch_id": 2}]))
     before = tuples_of(store.read(RAW_RECORDS))
-    compact_tables(store, [RAW_RECORDS])
+    compact_tables(store, [RETIRED_BATCHES, RAW_RECORDS])
     assert tuples_of(store.read(RAW_RECORDS)) == before
     assert tuples_of(store.read(RAW_RECORDS), "batch_id", "batch_date") == [(1, None), (3, day(0))]
     assert all(store.root in path for path in store.read(RAW_RECORDS).inputFiles())
