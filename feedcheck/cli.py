@@ -24,13 +24,14 @@ from feedcheck.session import build_session
 from feedcheck.sources import feed_files
 from feedcheck.sources.folder import Folder, open_tables
 from feedcheck.sources.jdbc import Database
-from feedcheck.sources.store import Store
+from feedcheck.sources.store import ConcurrentWriteError, Store
 from feedcheck.streaming.loading import load_deliveries
 from feedcheck.tables import DELIVERED_RECORDS, DELIVERIES, SIDE_TABLES, SOURCE_UPDATES, STORED_TABLES
 from feedcheck.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 BAD_REQUEST = 2
 REFUSED_INPUT = 3
+TRY_AGAIN = 4
 
 QUERIES = {
     name: query
@@ -54,6 +55,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         print(f"feedcheck: {error}", file=sys.stderr)
         return BAD_REQUEST
+    except ConcurrentWriteError as error:
+        print(f"feedcheck: {error}; run the command again", file=sys.stderr)
+        return TRY_AGAIN
 
 
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:

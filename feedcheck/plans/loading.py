@@ -206,8 +206,8 @@ def store_quality_layer(changes: Transaction, measured: Load, thresholds: Thresh
 
 def quarantine(changes: Transaction, invalid: DataFrame, records: DataFrame, now: datetime) -> None:
     """Set invalid deliveries aside whole, once: the header with its reasons, each record with its own."""
-    known = changes.read(QUARANTINED_DELIVERIES)
-    headers = invalid.join(known, list(QUARANTINED_DELIVERIES.key), "left_anti")
+    key = list(QUARANTINED_DELIVERIES.key)
+    headers = checkpoint(invalid.dropDuplicates(key).join(changes.read(QUARANTINED_DELIVERIES), key, "left_anti"))
     if not headers.isEmpty():
         held = join_lookup(records, headers.select("delivery_id", "records_digest"), ["delivery_id"])
         held = held.withColumn("reasons", all_labels(record_faults()))

@@ -31,6 +31,7 @@ from feedcheck.thresholds import GRADED_RULES
 def stream_delivery_run(spark: SparkSession, data_dir: str, now: datetime = RUN_CLOCK) -> DataFrame:
     """Load deliveries as their headers arrive. Returns the metric table with each batch's delivery."""
     replay, store = Replay(Folder(spark, data_dir)), scratch_store(spark, data_dir, DATA_SOURCES)
+    replay.folder.check(DELIVERED_RECORDS)
     records_path = replay.folder.path(DELIVERED_RECORDS)
     replay.run(loading.load_deliveries(replay.stream(DELIVERIES), records_path, store, now=now))
     return (

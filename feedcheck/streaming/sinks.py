@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedcheck.sources.store import Store, Transaction
+from feedcheck.sources.store import ConcurrentWriteError, Store, Transaction
 from feedcheck.tables import Table
 
 # A live table is folded into one folder when it has this many, which bounds the cost of reading it.
 MAX_LIVE_PARTS = 24
 
+MAX_ATTEMPTS = 5
+
 _APPLIED = "applied_increments"
 
 
@@ -30,7 +32,8 @@ def apply_increments(
 ) -> DataStreamWriter:
     """A writer that calls `apply` in one transaction per increment. Give it a trigger and start it.
 
-    Of a streaming aggregate, `apply` receives the groups that the increment changed.
+    Of a streaming aggregate, `apply` receives the groups that the increment changed. If someone else
+    changes the store meanwhile, say by resolving an incident, the increment is applied again on top.
     """
 
     def commit(rows: DataFrame, increment: int) -> None:
@@ -38,9 +41,15 @@ def apply_increments(
             # Spark's own state still has to see the repeated increment.
             rows.write.format("noop").mode("append").save()
             return
-        with store.transaction() as changes:
-            apply(changes, rows)
-            changes.notes.setdefault(_APPLIED, {})[name] = increment
+        for attempt in range(1, MAX_ATTEMPTS + 1):
+            try:
+                with store.transaction() as changes:
+                    apply(changes, rows)
+                    changes.notes.setdefault(_APPLIED, {})[name] = increment
+                return
+            except ConcurrentWriteError:
+                if attempt == MAX_ATTEMPTS:
+                    raise
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)
     return writer.option("checkpointLocation", f"{store.root}/_streams/{name}")

@@ -148,12 +148,26 @@ def test_neither_an_older_nor_an_invalid_delivery_displaces_a_stored_one(landing
     arrivals = [(5, {}, 1), (1, {}, 1), (9, {"payload": None}, 1), (5, {}, 4)]
     for delivery_id, (hours, record, current) in enumerate(arrivals, 1):
         landing.drop(DELIVERED_RECORDS, [{"delivery_id": delivery_id, "status": str(delivery_id), **record}])
-        landing.drop(DELIVERIES, [{"delivery_id": delivery_id, "received_at": RECEIVED + timedelta(hours=hours)}])
+        landing.drop(DELIVERIES, [{"delivery_id": delivery_id, "received_at": RECEIVED + timedelta(hours=hours)}] * 2)
         drain(loading.load_deliveries(landing.stream(DELIVERIES), str(landing.path(DELIVERED_RECORDS)), store))
         assert tuples_of(store.read(tables.RAW_RECORDS), "status") == [(str(current),)]
     assert tuples_of(store.read(tables.QUARANTINED_RECORDS), "delivery_id") == [(3,)]
 
 
+def test_an_increment_is_applied_on_top_of_a_concurrent_change(landing, store):
+    def apply(changes, counts):
+        changes.append(duplicates.ARRIVED_RECORDS, counts)
+        if not store.exists():
+            fill(store, {DATA_SOURCES: [{}]})
+
+    for _ in range(2):
+        landing.drop(DELIVERED_RECORDS, [{}])
+        counts = landing.stream(DELIVERED_RECORDS).groupBy("delivery_id").count().toDF("delivery_id", "total_records")
+        drain(sinks.apply_increments(counts, store, "counts", apply))
+    assert tuples_of(store.read(duplicates.ARRIVED_RECORDS)) == [(1, 1), (1, 2)]
+    assert store.read(DATA_SOURCES).count() == 1
+
+
 def test_late_headers_split_and_then_remove_a_gap(spark, landing, store, monkeypatch):
     monkeypatch.setattr(sinks, "MAX_LIVE_PARTS", 3)
 
