@@ -22,7 +22,7 @@ from feedcheck.operators.merge import DAY_CLOSES_AT_HOUR
 from feedcheck.operators.metrics import RECORD_COLUMNS, with_metrics
 from feedcheck.operators.payloads import unexpected_key_sets
 from feedcheck.operators.ranking import top_per_group
-from feedcheck.operators.record_ids import duplicate_id_report
+from feedcheck.operators.record_ids import compare_copies
 from feedcheck.operators.record_profiles import missing_field_profile
 from feedcheck.sources.scratch import checkpoint, materialize
 from feedcheck.tables import BATCH_KEY
@@ -169,7 +169,7 @@ def _from_repeated_ids(records: DataFrame) -> DataFrame:
     repeats, plain = F.col("copies") - 1, F.col("variants") == 1
     stand_in = F.when(F.col("variants") > 2, F.struct(repeats.alias("repeats"), "external_record_id"))
     summary = (
-        duplicate_id_report(records)
+        compare_copies(records)
         .groupBy("delivery_id")
         .agg(
             F.sum(repeats).alias("all"),

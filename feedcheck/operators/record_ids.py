@@ -1,7 +1,7 @@
 """Following record ids within a delivery, from one delivery to the next, and across days.
 
-Everything here is a chain of aggregates from fine keys to coarse ones, so a stand-in id on millions
-of records is reduced in each task before it is shuffled.
+Aggregates run from fine keys to coarse ones and joins are salted, so a stand-in id on millions of
+records never comes together in one task.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,18 @@ _PREVIOUS, _CURRENT, _BOTH = 1, 2, 3
 
 
 def duplicate_id_report(records: DataFrame) -> DataFrame:
-    """The ids that a delivery repeats. One `variant` means plain copies, more mean conflicting records."""
+    """The ids that a delivery repeats. One `variant` means plain copies, more mean conflicting records.
+
+    The ids alone are counted first, so that only the few repeated ones have their contents compared.
+    """
+    key = ["delivery_id", RECORD_ID]
+    with_id = records.dropna(subset=[RECORD_ID])
+    repeated = checkpoint(with_id.groupBy(*key).count().where(F.col("count") > 1).drop("count"))
+    return compare_copies(join_lookup(with_id, repeated, key, "left_semi"))
+
+
+def compare_copies(records: DataFrame) -> DataFrame:
+    """The `duplicate_id_report` in a single pass, for records among which repeats are common."""
     return (
         records.dropna(subset=[RECORD_ID])
         .groupBy("delivery_id", RECORD_ID, *_content())

@@ -171,6 +171,7 @@ def test_amounts_compared_in_slices_give_the_same_gaps(spark, as_if_large, data_
     [
         runs.resume_stopped_run,
         merges.append_records,
+        records.duplicate_id_report,
         records.redelivery_diff,
         records.id_collision_groups,
         history.shared_outage_groups,
