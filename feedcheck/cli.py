@@ -83,7 +83,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> int | None:
     inputs = (_existing_store(spark, args), *_waiting(spark, args))
     options = {"start": args.start_date, "days": args.days, "reset": args.reset, "now": args.now}
     if not args.strict:
-        return _print_json(asdict(backfill.run_backfill(*inputs, thresholds=_thresholds(args), **options)))
+        _print_json(asdict(backfill.run_backfill(*inputs, thresholds=_thresholds(args), **options)))
+        return None
     result = backfill.run_strict_backfill(*inputs, thresholds=_thresholds(args), **options)
     _print_json({**asdict(result.counts), "refused": result.refused and result.refused.asDict(recursive=True)})
     return REFUSED_INPUT if result.refused else None

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedcheck.operators import audits, payloads, profiles, validation
+from feedcheck.operators import audits, payloads, threshold_profiles, validation
 from feedcheck.queries.defaults import RECORDS_KEPT_FROM
 from feedcheck.queries.inputs import read
 from feedcheck.sources.folder import open_tables
@@ -45,12 +45,12 @@ def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """All problems of the proposed threshold settings."""
-    return profiles.validate_thresholds(*read(spark, data_dir, THRESHOLD_PROFILES))
+    return threshold_profiles.validate_thresholds(*read(spark, data_dir, THRESHOLD_PROFILES))
 
 
 def threshold_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents that each valid proposed setting would have raised over the metric history."""
-    return profiles.threshold_what_if(*read(spark, data_dir, THRESHOLD_PROFILES, DQ_METRICS))
+    return threshold_profiles.threshold_what_if(*read(spark, data_dir, THRESHOLD_PROFILES, DQ_METRICS))
 
 
 def audit_row_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
