@@ -183,3 +183,14 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward_dir,
     usual = tuples_of(query(spark, awkward_dir))
     request.getfixturevalue("as_if_large")
     assert tuples_of(query(spark, awkward_dir)) == usual != []
+
+
+@pytest.mark.parametrize("query", [merges.upsert_incidents, reports.open_incident_queue, records.id_collision_groups])
+def test_results_survive_the_loss_of_all_shuffle_files_and_cached_blocks(spark, as_if_large, awkward_dir, query):
+    result = query(spark, awkward_dir)
+    before = tuples_of(result)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    assert tuples_of(result) == before
