@@ -1,7 +1,7 @@
 """The few loops that Spark's expressions cannot state. Each works inside a task on bounded input."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -12,42 +12,42 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def peel_outliers(values: list[int], deviations: int) -> tuple[list[int], int]:
+def peel_outliers(histogram: Iterable[tuple[int, int]], deviations: int) -> tuple[int, int, int]:
     """Repeatedly drop values more than `deviations` standard deviations from the mean, in integers.
 
-    Returns the values left and the number of passes that dropped any.
+    Takes (value, copies). Returns the count and the sum of what is left, and the passes that dropped any.
     """
-    passes = 0
+    present, passes = list(histogram), 0
     while True:
-        count, total = len(values), sum(values)
-        reach = deviations**2 * (count * sum(value * value for value in values) - total * total)
-        kept = [value for value in values if (count * value - total) ** 2 <= reach]
-        if len(kept) == count:
-            return kept, passes
-        values, passes = kept, passes + 1
+        count, total, squares = (sum(value**power * copies for value, copies in present) for power in range(3))
+        reach = deviations**2 * (count * squares - total * total)
+        kept = [(value, copies) for value, copies in present if (count * value - total) ** 2 <= reach]
+        if len(kept) == len(present):
+            return count, total, passes
+        present, passes = kept, passes + 1
 
 
-def level_segments(values: list[int], shortest: int) -> Iterator[tuple[int, int, int]]:
-    """Binary segmentation in integers. Yields each final segment's start, end (exclusive) and sum.
+def level_segments(days: Sequence[Sequence[int]], shortest: int) -> Iterator[tuple[int, int, int, int]]:
+    """Binary segmentation in integers, of days given as the (count, sum, sum of squares) of their values.
 
     A segment is cut where the two sides have the least squared error around their means, provided
     that both keep `shortest` values and that the cut removes more than a quarter of the error.
+    Yields the first day, last day, count and sum of each final segment.
     """
-    sums = [0, *accumulate(values)]
-    squares = [0, *accumulate(value * value for value in values)]
-    pending = [(0, len(values))]
+    counts, sums, squares = ([0, *accumulate(map(int, column))] for column in zip(*days))
+    pending = [(0, len(days))]
     while pending:
         start, end = pending.pop()
-        count, total = end - start, sums[end] - sums[start]
+        count, total = counts[end] - counts[start], sums[end] - sums[start]
         # A cut removes the error gain / weight, in units of 1 / count. The first to beat is a quarter.
         best_cut, best_gain, best_weight = None, count * (squares[end] - squares[start]) - total * total, 4
-        for cut in range(start + shortest, end - shortest + 1):
-            gain = (count * (sums[cut] - sums[start]) - (cut - start) * total) ** 2
-            weight = (cut - start) * (end - cut)
-            if gain * best_weight > best_gain * weight:
+        for cut in range(start + 1, end):
+            left, right = counts[cut] - counts[start], counts[end] - counts[cut]
+            gain, weight = (count * (sums[cut] - sums[start]) - left * total) ** 2, left * right
+            if min(left, right) >= shortest and gain * best_weight > best_gain * weight:
                 best_cut, best_gain, best_weight = cut, gain, weight
         if best_cut is None:
-            yield start, end, total
+            yield start, end - 1, count, total
         else:
             pending += [(start, best_cut), (best_cut, end)]
 

@@ -18,18 +18,25 @@ LEVEL_BATCHES = 14
 
 
 def recalibrate_expected_volume(metrics: DataFrame, sources: DataFrame, deviations: int = 3) -> DataFrame:
-    """Propose each source's daily volume: the mean that is left after peeling away spikes and drops."""
+    """Propose each source's daily volume: the mean that is left after peeling away spikes and drops.
+
+    Only a source's distinct volumes, each with its count, come together for the peeling.
+    """
 
     @F.arrow_udf("array<bigint>")
-    def peel(histories: pa.Array) -> pa.Array:
-        peeled = (peel_outliers(history, deviations) for history in histories.to_pylist())
-        return pa.array([[len(kept), sum(kept), passes] for kept, passes in peeled], pa.list_(pa.int64()))
+    def peel(histograms: pa.Array) -> pa.Array:
+        peeled = [peel_outliers(histogram, deviations) for histogram in histograms.to_pylist()]
+        return pa.array(peeled, pa.list_(pa.int64()))
 
-    histories = metrics.where(succeeded()).groupBy("source_id").agg(F.collect_list("total_records").alias("all"))
     kept, records, passes = (F.col("peeled")[place] for place in range(3))
     rounded_mean = F.call_function("div", 2 * records + kept, 2 * kept)
     return (
-        histories.select("source_id", F.size("all").cast("bigint").alias("batches"), peel("all").alias("peeled"))
+        metrics.where(succeeded())
+        .groupBy("source_id", "total_records")
+        .agg(F.count("*").alias("batches"))
+        .groupBy("source_id")
+        .agg(F.sum("batches").alias("batches"), F.collect_list(F.array("total_records", "batches")).alias("histogram"))
+        .withColumn("peeled", peel("histogram"))
         .join(sources, "source_id")
         .select(
             "source_id",
@@ -44,26 +51,31 @@ def recalibrate_expected_volume(metrics: DataFrame, sources: DataFrame, deviatio
 
 
 def volume_change_points(metrics: DataFrame, shortest: int = WEEK_DAYS) -> DataFrame:
-    """Cut each source's volume history at its changes of level that last `shortest` batches or more."""
+    """Cut each source's volume history at its changes of level that last `shortest` batches or more.
+
+    Rows are summed per date first, so what comes together for the search is bounded by the calendar.
+    """
 
     @F.arrow_udf("array<array<bigint>>")
     def cut(histories: pa.Array) -> pa.Array:
         segments = [list(level_segments(history, shortest)) for history in histories.to_pylist()]
         return pa.array(segments, pa.list_(pa.list_(pa.int64())))
 
-    days = F.sort_array(F.collect_list(F.struct("batch_date", "total_records")))
-    start, end, records = (F.col("segment")[place] for place in range(3))
+    volume = F.col("total_records").cast("decimal(18,0)")
+    first, last, batches, records = (F.col("segment")[place] for place in range(4))
     return (
         metrics.where(succeeded())
+        .groupBy(*BATCH_KEY)
+        .agg(F.array(F.count("*"), F.sum(volume), F.sum(volume * volume)).alias("moments"))
         .groupBy("source_id")
-        .agg(days.alias("days"))
-        .withColumn("segment", F.explode_outer(cut("days.total_records")))
+        .agg(F.sort_array(F.collect_list(F.struct("batch_date", "moments"))).alias("days"))
+        .withColumn("segment", F.explode_outer(cut("days.moments")))
         .select(
             "source_id",
-            F.col("days")[start]["batch_date"].alias("start_date"),
-            F.col("days")[end - 1]["batch_date"].alias("end_date"),
-            (end - start).alias("batches"),
-            (records / (end - start)).alias("mean_records"),
+            F.col("days")[first]["batch_date"].alias("start_date"),
+            F.col("days")[last]["batch_date"].alias("end_date"),
+            batches.alias("batches"),
+            (records / batches).alias("mean_records"),
         )
     )
 

@@ -1,6 +1,6 @@
 """The metric history summed up by owner, by month and by trailing week."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedcheck.functions.numbers import P95, quantile_place, ratio
@@ -47,21 +47,22 @@ def owner_scorecard(sources: DataFrame, metrics: DataFrame, incidents: DataFrame
 
 def freshness_sla_report(metrics: DataFrame, sources: DataFrame) -> DataFrame:
     """Per source and month, how often the lag kept within the source's own limit, and how bad it got."""
-    # A month has at most 31 metric rows, so its lags fit in one sorted array.
-    months = metrics.groupBy("source_id", F.trunc("batch_date", "month").alias("month_start")).agg(
-        F.count("*").alias("batches"), F.sort_array(F.collect_list(timed_lag())).alias("lags")
-    )
-    timed = F.size("lags")
-    within = F.size(F.filter("lags", lambda lag: lag <= F.col("freshness_sla_minutes"))).cast("bigint")
-    return months.join(sources, "source_id").select(
-        "source_id",
-        "month_start",
-        "batches",
-        (F.col("batches") - timed).alias("untimed"),
-        within.alias("within_sla"),
-        (within / F.col("batches")).alias("sla_share"),
-        F.get("lags", quantile_place(timed, P95).cast("int") - 1).alias("p95_lag"),
-        F.array_max("lags").alias("worst_lag"),
+    month = Window.partitionBy("source_id", "month_start").orderBy(F.asc_nulls_last("lag"))
+    timed = F.count("lag").over(month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    batches, within = F.count("*"), F.count_if(F.col("lag") <= F.col("freshness_sla_minutes"))
+    return (
+        metrics.join(sources, "source_id")
+        .withColumns({"month_start": F.trunc("batch_date", "month"), "lag": timed_lag()})
+        .withColumn("is_p95", F.row_number().over(month) == quantile_place(timed, P95))
+        .groupBy("source_id", "month_start")
+        .agg(
+            batches.alias("batches"),
+            (batches - F.count("lag")).alias("untimed"),
+            within.alias("within_sla"),
+            (within / batches).alias("sla_share"),
+            F.max(F.when(F.col("is_p95"), F.col("lag"))).alias("p95_lag"),
+            F.max("lag").alias("worst_lag"),
+        )
     )
 
 

@@ -3,7 +3,7 @@
 import random
 import statistics
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
@@ -61,8 +61,8 @@ def area_under_curve(scores: list[float], outcomes: list[bool]) -> float:
 
 
 def test_a_value_exactly_three_deviations_away_stays():
-    assert peel_outliers([10**15] * 9 + [10**15 + 1], 3)[1] == 0
-    assert peel_outliers([10**15] * 10 + [10**15 + 1], 3) == ([10**15] * 10, 1)
+    assert peel_outliers([(10**15, 9), (10**15 + 1, 1)], 3) == (10, 10**16 + 1, 0)
+    assert peel_outliers([(10**15, 10), (10**15 + 1, 1)], 3) == (10, 10**16, 1)
 
 
 def test_kernels_equal_brute_force_on_series_full_of_ties():
@@ -70,8 +70,10 @@ def test_kernels_equal_brute_force_on_series_full_of_ties():
     for _ in range(300):
         levels = [chance.choice([0, 1, 2, 40]) for _ in range(chance.randint(1, 5))]
         values = [level + (chance.random() < 0.1) for level in levels for _ in range(chance.choice([1, 6, 7, 7, 14]))]
-        assert sorted(segment[:2] for segment in level_segments(values, 7)) == segments(values)
-        assert peel_outliers(values, 3) == peeled(values)
+        found = level_segments([(1, value, value * value) for value in values], 7)
+        assert sorted((first, last + 1) for first, last, _, _ in found) == segments(values)
+        kept, passes = peeled(values)
+        assert peel_outliers(Counter(values).items(), 3) == (len(kept), sum(kept), passes)
 
 
 def test_recalibrate_expected_volume(spark, data_dir):
