@@ -12,6 +12,8 @@ from feedcheck.functions.cells import total
 # A row of a lookup stands for a delivery or a block of ids, so broadcasting this much spares the
 # shuffle of some hundred million records.
 MAX_BROADCAST_BYTES = 128 << 20
+# While it is built, a broadcast takes several times its size in the application's heap.
+MAX_BROADCAST_HEAP_SHARE = 1 / 64
 
 # Hot keys are found in this share of the rows. It only decides how rows are spread, never which are joined.
 PROBED_SHARE = 0.001
@@ -57,7 +59,8 @@ def prefilter(rows: DataFrame, wanted: DataFrame, id_column: str, wanted_count:
 
 def _may_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
     turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return size_in_bytes <= MAX_BROADCAST_BYTES and not turned_off
+    heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    return size_in_bytes <= min(MAX_BROADCAST_BYTES, heap * MAX_BROADCAST_HEAP_SHARE) and not turned_off
 
 
 def _size_in_bytes(rows: DataFrame) -> int:

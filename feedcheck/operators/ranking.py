@@ -25,9 +25,8 @@ def with_position(rows: DataFrame, order: Order, name: str = "position") -> Data
     """
     ranges = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
-    count = ranges.rdd.getNumPartitions()
-    sizes = dict(ranges.groupBy(partition).count().collect()) if count > 1 else {}
-    starts = accumulate((sizes.get(index, 0) for index in range(count - 1)), initial=1)
+    sizes = dict(ranges.groupBy(partition).count().collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})")[partition]
     return ranges.withColumn(name, start + F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1))
 

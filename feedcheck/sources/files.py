@@ -42,11 +42,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Make the file appear whole or not at all. Raises `FileExistsError` rather than replace one."""
         draft = Location(self.spark, f"{self.path}.{uuid4().hex}.draft")
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft._path, self._path):
