@@ -1,5 +1,8 @@
 """Small NumPy idioms for hashes and ragged arrays."""
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -22,13 +25,27 @@ def hash_pairs(first: np.ndarray, second: np.ndarray, seed: int = 0) -> np.ndarr
 
 
 def window_hashes(hashes: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
-    """A hash of each run of `length` consecutive hashes, in a logarithmic number of passes."""
+    """A hash of each run of `length` consecutive hashes."""
+    return _name_windows(hashes, length, partial(hash_pairs, seed=seed))
+
+
+def window_numbers(numbers: np.ndarray, length: int) -> np.ndarray:
+    """A number for each run of `length` consecutive 31-bit numbers. Only equal runs get the same one."""
+
+    def number_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return np.unique(first << 32 | second, return_inverse=True)[1]
+
+    return _name_windows(numbers.astype(np.int64), length, number_pairs)
+
+
+def _name_windows(names: np.ndarray, length: int, name_pairs: Callable[..., np.ndarray]) -> np.ndarray:
+    """Name each window after its two halves, which may overlap, in a logarithmic number of passes."""
     covered = 1
     while covered < length:
         step = min(covered, length - covered)
-        hashes = hash_pairs(hashes[:-step], hashes[step:], seed)
+        names = name_pairs(names[:-step], names[step:])
         covered += step
-    return hashes
+    return names
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

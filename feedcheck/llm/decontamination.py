@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedcheck.llm.arrays import distinct_pairs, owners_of, ranges, run_heads
+from feedcheck.llm.expressions import hash_below
 from feedcheck.llm.fm_index import NO_SYMBOL, FMIndex
 from feedcheck.llm.spans import SPANS_TYPE, covered_words, cut_spans, lists_by_owner, merge_spans
 from feedcheck.llm.tasks import document_key, settle, text_function, with_findings, without_documents
@@ -100,7 +101,7 @@ def _benchmark_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> It
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     count = math.ceil((size or 1) / block_bytes)
     for block in range(count):
-        yield _Phrases.of(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).toArrow(), window)
+        yield _Phrases.of(items.where(hash_below(count, "item_id", "text") == block).toArrow(), window)
 
 
 def _search_corpus(documents: DataFrame, phrases: _Phrases, shard_bytes: int) -> DataFrame:

@@ -26,3 +26,8 @@ def single_spaced(text: Column | str) -> Column:
 def each_below(count: Column) -> Column:
     """One row for each number from 0 to `count - 1`. The count must be positive."""
     return F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1))
+
+
+def hash_below(count: Column | int, *columns: Column | str) -> Column:
+    """A number from 0 to `count - 1` that the columns fix."""
+    return F.pmod(F.xxhash64(*columns), F.lit(count))

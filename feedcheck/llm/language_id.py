@@ -20,12 +20,14 @@ from feedcheck.llm.tasks import settle, text_function
 from feedcheck.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
-MIN_MARGIN = 0.02
+MIN_MARGIN = 0.03
 MAX_MODEL_BYTES = 64 << 20
 
 # A long text would soon be its own best dictionary, so all of it is compressed in pieces of this size.
 PIECE_BYTES = 2048
-COMPRESSION_LEVEL = 3
+# Lower levels take the first match they find, and so often miss the longer one in the right dictionary.
+COMPRESSION_LEVEL = 6
+_USUAL_DICTIONARY_BYTES = 256 << 10
 
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "margin": pa.float64()})
 _NON_LETTERS_TO_SPACE = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256))
@@ -58,10 +60,10 @@ def identify_languages(
 ) -> DataFrame:
     """For every row, repeated or without an id too: doc_id, lang_pred, score, margin and rejected.
 
-    `margin` is the share of the runner-up's size that the best dictionary saves; compressing without a
-    dictionary competes for second place. A text is rejected below `min_margin`, which is where `score`
-    (0 to 1) passes one half. Ties go to the first language by name and are rejected. A null text, one
-    without a letter, and any text if there are no dictionaries, is `und` with score 0 and rejected.
+    `margin` is the share of the runner-up's size that the best dictionary saves. A text is rejected
+    below `min_margin`, which is where `score` (0 to 1) passes one half. Ties go to the first language by
+    name and are rejected. A null text, one without a letter, and any text if there are no dictionaries,
+    is `und` with score 0 and rejected.
     """
     predicted = documents.select("doc_id", _prediction(documents.sparkSession, dictionaries).alias("found"))
     margin = F.col("found.margin")
@@ -101,8 +103,19 @@ class _Classifier:
 
     @cached_property
     def compressors(self) -> list[zstandard.ZstdCompressor]:
-        raw = [zstandard.ZstdCompressionDict(text, zstandard.DICT_TYPE_RAWCONTENT) for text in self.contents]
-        return [zstandard.ZstdCompressor(COMPRESSION_LEVEL, each, write_content_size=False) for each in [*raw, None]]
+        """One per language, all with the same settings. A lone language competes with having no dictionary."""
+        settings = zstandard.ZstdCompressionParameters.from_level(
+            COMPRESSION_LEVEL,
+            source_size=PIECE_BYTES,
+            dict_size=_USUAL_DICTIONARY_BYTES,
+            format=zstandard.FORMAT_ZSTD1_MAGICLESS,
+            write_content_size=False,
+        )
+        dictionaries = [zstandard.ZstdCompressionDict(text, zstandard.DICT_TYPE_RAWCONTENT) for text in self.contents]
+        for dictionary in dictionaries:
+            dictionary.precompute_compress(compression_params=settings)
+        rivals = dictionaries if len(dictionaries) > 1 else [*dictionaries, None]
+        return [zstandard.ZstdCompressor(dict_data=rival, compression_params=settings) for rival in rivals]
 
     def predict(self, texts: pa.Array) -> pa.Array:
         readable = pc.match_substring_regex(texts, r"\p{L}").to_pylist()
@@ -115,6 +128,6 @@ class _Classifier:
     def _choose(self, text: bytes) -> tuple[str, float]:
         pieces = [text[start : start + PIECE_BYTES] for start in range(0, len(text), PIECE_BYTES)]
         sizes = [sum(map(len, map(compressor.compress, pieces))) for compressor in self.compressors]
-        best = int(np.argmin(sizes[:-1]))
+        best = int(np.argmin(sizes[: len(self.languages)]))
         smallest = sizes.pop(best)
         return self.languages[best], max(0.0, 1 - smallest / min(sizes))

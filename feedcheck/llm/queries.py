@@ -11,9 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedcheck.llm.decontamination import find_contamination
+from feedcheck.llm.expressions import single_spaced
 from feedcheck.llm.language_id import fit_dictionaries, identify_languages
+from feedcheck.llm.line_dedup import remove_repeated_lines
 from feedcheck.llm.mixing import count_copies, cyclic_weights, measure_documents, plan_mix
-from feedcheck.llm.token_records import read_token_records, write_token_records
+from feedcheck.llm.near_duplicates import Similarity, near_duplicate_groups
+from feedcheck.llm.neighbours import build_index, nearest_neighbours
+from feedcheck.llm.substring_dedup import remove_repeated_passages
+from feedcheck.llm.token_counts import count_tokens
+from feedcheck.llm.token_records import verify_token_records, write_token_records
+from feedcheck.llm.toxicity import fit_toxicity, score_toxicity
 from feedcheck.session import apply_defaults
 from feedcheck.sources.scratch import scratch_folder
 
@@ -23,6 +30,8 @@ MIX_MAX_EPOCHS = 2
 BENCHMARK_WINDOW = 10
 RECORD_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
+COUNTED_TOKENIZER = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,6 +62,47 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin", "rejected")
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every vector whose id is a multiple of 20."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by shingles of four words, and whether it is the one to keep."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4)).drop("key")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from four fifths of the labels. The others are `held_out`."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(0, folds=5)
+    return score_toxicity(documents, fit_toxicity(documents, labels.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"),
+    )
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each document repeat an earlier line, exactly or within two edits, and what is left."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_lines",
+        F.size("exact_lines").cast("bigint").alias("n_exact"),
+        F.size("near_lines").cast("bigint").alias("n_near"),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"),
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in 13 words that an earlier document has too, and what is left."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=13)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced("text"), 256).alias("kept_sha256"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document are benchmark text, and from which items."""
     documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -66,12 +116,18 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it is too long for one context."""
+    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(COUNTED_TOKENIZER, tokenizer_dir))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
 def token_records(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as token records in the shared scratch folder, and report what the files hold."""
     folder = scratch_folder(spark, "tokens")
     tokenizer = tokenizer_path(RECORD_TOKENIZER, tokenizer_dir)
     index = write_token_records(read_table(spark, data_dir, "documents"), folder, tokenizer, END_ID)
-    return read_token_records(index, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return verify_token_records(index, folder)
 
 
 def _in_fold(fold: int, folds: int) -> Column:

@@ -70,6 +70,10 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def document_key() -> Column:
     """The column `key`, which tells documents apart even where their id is null or used for several texts."""
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("key")

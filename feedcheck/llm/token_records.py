@@ -90,6 +90,11 @@ def read_token_records(index: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def verify_token_records(index: DataFrame, folder: str) -> DataFrame:
+    """Read the records back and return (doc_id, start, n_tokens, ids_crc32), the last a plain CRC-32 of `ids`."""
+    return read_token_records(index, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def _records_folder(root: str) -> tuple[FileSystem, str]:
     if root.startswith("file:"):
         return LocalFileSystem(), f"{root.removeprefix('file:')}/records"
