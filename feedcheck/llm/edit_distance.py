@@ -92,7 +92,8 @@ def _banded_distance(rows: Column, columns: Column, max_edits: int) -> Column:
 
         return F.when(before["distance"] > max_edits, before).otherwise(let(following, let(level_cells, matches)))
 
-    start = state(F.lit(0), _long((1 << width) - (1 << max_edits)), _long(0), F.abs(surplus))
+    # The band starts partly above the table, in imagined rows that all equal the first.
+    start = state(F.lit(0), _long((1 << width) - (1 << max_edits)), _long(0), F.greatest(surplus, F.lit(0)))
     return F.aggregate(columns, start, advance)["distance"]
 
 
