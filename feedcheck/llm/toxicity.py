@@ -1,7 +1,7 @@
 """Toxic passages as maximal scoring segments of word log-odds.
 
 1. A word scores the log-odds of toxic against clean documents holding it, under a Dirichlet prior
-   (Monroe, Colaresi and Quinn, 2008). A word too rare to judge takes the score of its first letters.
+   (Monroe, Colaresi and Quinn, 2008). A word too rare to judge takes the score of its longest known stem.
    Every word also pays a small penalty, so that the total falls over ordinary text.
 2. One scan finds all maximal segments, so a short outburst in a long text is not diluted.
 3. In clean text of n words, segments of score S or more arise about K * n * exp(-lambda * S) times
@@ -27,15 +27,18 @@ from feedcheck.llm.segments import maximal_segments
 from feedcheck.llm.tasks import settle, ship_library, text_function, text_slices
 from feedcheck.llm.words import PUNCTUATION, Words
 from feedcheck.operators.joins import join_lookup
+from feedcheck.operators.ranking import with_position
 
 # The prior gives each term this many documents, split between the labels as all terms are.
 PRIOR_DOCUMENTS = 1.0
 MIN_LOG_ODDS = 1.0
 MIN_Z_SCORE = 3.0
 WORD_PENALTY = 0.1
-STEM_CHARS = 4
-# A word of this many clean documents is judged by itself, whatever its stem.
+STEM_LENGTHS = (7, 6, 5, 4)
+# A term of this many clean documents is judged by itself, whatever its shorter stems say.
 FAMILIAR_DOCUMENTS = 3
+# A segment is evidence only if clean text of the same length is expected to have fewer as good than this.
+MAX_EXPECTED_SEGMENTS = 0.1
 
 _COUNTED_BYTES = 4 << 20
 # The lexicon's score columns, by what they leave out of each term's counts of toxic and clean documents.
@@ -54,8 +57,13 @@ class ToxicityModel:
     slope: float
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, max_terms: int = 200_000) -> ToxicityModel:
-    """Learn from all documents that `labels` (doc_id, toxic 0 or 1) covers. The `max_terms` best attested terms stay.
+def fit_toxicity(
+    documents: DataFrame, labels: DataFrame, max_documents: int = 250_000, max_terms: int = 200_000
+) -> ToxicityModel:
+    """Learn from the documents that `labels` (doc_id, toxic 0 or 1) covers, keeping the `max_terms` best attested terms.
+
+    Of more than `max_documents` labels, that many are chosen by hash. This bound is what allows them to be
+    broadcast, so that the corpus is never shuffled.
 
     Null ids and labels teach nothing, a document with conflicting labels is toxic, and repeated documents
     all count. Without examples of both labels, every text gets the same score.
@@ -63,8 +71,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_terms: int = 200_0
     spark = documents.sparkSession
     ship_library(spark)
     verdicts = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label")).dropna()
-    verdicts = settle(verdicts.groupBy("doc_id").agg(F.max("label").alias("label")))
-    labelled = settle(join_lookup(documents.select("doc_id", "text"), verdicts, ["doc_id"]).select("text", "label"))
+    verdicts = verdicts.groupBy("doc_id").agg(F.max("label").alias("label"))
+    drawn = with_position(verdicts, [F.xxhash64("doc_id"), "doc_id"]).where(F.col("position") <= max_documents)
+    labelled = settle(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label"))
     lexicon = _fit_lexicon(labelled, max_terms)
     found = _find_segments(spark, lexicon, F.col("label"))
     scanned = settle(labelled.select("label", found.alias("found")).select("label", "found.*"))
@@ -91,10 +100,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, significance: flo
     return scanned.select("doc_id", (1 / (1 + F.exp(-odds))).alias("score"), passages.alias("passages"))
 
 
-def _terms(vocabulary: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """Each word in lower case, and its stem."""
+def _terms(vocabulary: pa.Array) -> Iterator[pa.Array]:
+    """Each word in lower case, and then its stems from long to short. They are null where the word is shorter."""
     words = pc.utf8_lower(vocabulary.cast(pa.string()))
-    return words, pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, STEM_CHARS), "*", "")
+    yield words
+    for length in STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
+        yield pc.if_else(pc.greater_equal(pc.utf8_length(words), length), stems, None)
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,9 +114,11 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"], _COUNTED_BYTES)):
         words = Words.split(part["text"], PUNCTUATION, lower=True)
         numbers, vocabulary = words.encode()
+        owners, numbers = distinct_pairs(words.owners(), numbers)
         for terms in map(pc.dictionary_encode, _terms(vocabulary)):
-            owners, held = distinct_pairs(words.owners(), terms.indices.to_numpy()[numbers])
-            counts = np.bincount(2 * held + part["label"].to_numpy()[owners], minlength=2 * len(terms.dictionary))
+            held = terms.indices.fill_null(-1).to_numpy()[numbers]
+            holders, held = distinct_pairs(owners[held >= 0], held[held >= 0])
+            counts = np.bincount(2 * held + part["label"].to_numpy()[holders], minlength=2 * len(terms.dictionary))
             yield pa.record_batch({"term": terms.dictionary, "toxic": counts[1::2], "clean": counts[::2]})
 
 
@@ -125,11 +139,10 @@ def _fit_lexicon(labelled: DataFrame, max_terms: int) -> pa.Table:
 
     scored = counts.withColumns({name: log_odds(left_out) for name, left_out in _LEFT_OUT.items()})
     telling = F.greatest(*_LEFT_OUT) > 0
-    stems = scored.where(telling & F.col("term").endswith("*")).select(F.col("term").alias("stem"), F.lit(True))
-    stemmed = scored.where(F.greatest(*_LEFT_OUT).isNotNull()).withColumn(
-        "stem", F.concat(F.left("term", F.lit(STEM_CHARS)), F.lit("*"))
-    )
-    needed = join_lookup(stemmed, stems.toDF("stem", "suspect"), ["stem"], "left").where(telling | F.col("suspect"))
+    # Besides the telling terms, the lexicon needs the familiar ones that a telling stem would wrongly condemn.
+    judged = scored.where(F.greatest(*_LEFT_OUT).isNotNull()).withColumn("root", F.left("term", F.lit(STEM_LENGTHS[-1])))
+    roots = judged.where(telling & F.col("term").endswith("*")).select("root", F.lit(True).alias("suspect")).distinct()
+    needed = join_lookup(judged, roots, ["root"], "left").where(telling | F.col("suspect"))
     best = needed.orderBy(F.desc(F.col("toxic") + F.col("clean")), "term").limit(max_terms)
     return best.select("term", *_LEFT_OUT).toArrow().combine_chunks()
 
@@ -141,8 +154,9 @@ def _find_segments(spark: SparkSession, lexicon: pa.Table, counted_as: Column) -
     def scan(texts: pa.Array, labels: pa.Array) -> pa.Array:
         words = Words.split(texts, PUNCTUATION, lower=True)
         numbers, vocabulary = words.encode()
-        own, stem = (shared.value.take(pc.index_in(terms, shared.value["term"])) for terms in _terms(vocabulary))
-        tables = np.stack([pc.coalesce(own[name], stem[name], 0.0).to_numpy() for name in _LEFT_OUT])
+        known = shared.value
+        entries = [known.take(pc.index_in(terms, known["term"])) for terms in _terms(vocabulary)]
+        tables = np.stack([pc.coalesce(*(entry[name] for entry in entries), 0.0).to_numpy() for name in _LEFT_OUT])
         scores = tables[np.repeat(labels.fill_null(-1).to_numpy(), words.counts), numbers] - WORD_PENALTY
         segments = pa.array(map(maximal_segments, np.split(scores, words.firsts[1:])), _SEGMENTS)
         return pa.StructArray.from_arrays([words.counts, segments], ["n_words", "segments"])
@@ -170,8 +184,10 @@ def _surprise(segment: Column, decay: float, rate: float) -> Column:
 
 
 def _sum_statistic(decay: float, rate: float) -> Column:
-    zero = F.lit(0.0)
-    return F.aggregate("segments", zero, lambda total, each: total + F.greatest(_surprise(each, decay, rate), zero))
+    def add(total: Column, segment: Column) -> Column:
+        return total + F.greatest(_surprise(segment, decay, rate) + math.log(MAX_EXPECTED_SEGMENTS), F.lit(0.0))
+
+    return F.aggregate("segments", F.lit(0.0), add)
 
 
 def _fit_curve(histogram: list[tuple[float, int, int]]) -> tuple[float, float]:
