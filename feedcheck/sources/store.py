@@ -15,7 +15,7 @@ import re
 from collections import defaultdict
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import reduce
 from typing import Any
@@ -43,12 +43,16 @@ class Part:
         path: Relative to the table's folder, or a full path if the part is `linked`.
         dates: The batch dates that it may hold, or None if they are not known.
         replaced: Batch dates whose rows no longer belong to the table.
+        is_patch: Whether its rows take the place of earlier rows with the same key.
+        folds: How often its rows have been merged into a larger part.
     """
 
     path: str
     linked: bool = False
     dates: list[str] | None = None
     replaced: list[str] = field(default_factory=list)
+    is_patch: bool = False
+    folds: int = 0
 
     def may_hold(self, days: Collection[str] | None) -> bool:
         """Whether it can have current rows of any of `days`, or of any day at all if that is None."""
@@ -74,44 +78,57 @@ class Snapshot:
     def read(self, table: Table, dates: Dates = None) -> DataFrame:
         """A table, or only its rows of the given batch dates. One that was never written is empty."""
         days = _as_text(dates)
-        rows = self._scan(table, [part for part in self.parts.get(table.name, []) if part.may_hold(days)])
+        rows = self._current(table, [part for part in self.parts.get(table.name, []) if part.may_hold(days)])
         if days is not None:
             rows = rows.where(_on(days))
         if table.retired_by and self.may_hold(table.retired_by):
             retired = self.read(table.retired_by)
             rows = rows.join(retired, list(table.retired_by.key), "left_anti").select(*table.columns)
-        if table.versioned_by:
-            newest_first = Window.partitionBy(*table.key).orderBy(F.desc(table.versioned_by))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
         return rows
 
+    def _current(self, table: Table, parts: list[Part]) -> DataFrame:
+        """The rows of `parts` that no patch or later version among them supersedes."""
+        rows = self._scan(table, [part for part in parts if not part.is_patch])
+        patches = [self._scan(table, [part]) for part in parts if part.is_patch]
+        if patches:
+            ordered = (patch.withColumn("_patch", F.lit(place)) for place, patch in enumerate(patches))
+            patched = _latest(reduce(DataFrame.union, ordered), table, "_patch") if patches[1:] else patches[0]
+            rows = rows.join(patched, list(table.key), "left_anti").select(*table.columns).union(patched)
+        return _latest(rows, table, table.versioned_by) if table.versioned_by else rows
+
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
         folder = f"{self.root}/{table.name}"
         alike = defaultdict(list)
         for part in parts:
             path = part.path if part.linked else f"{folder}/{part.path}"
-            alike[part.linked, tuple(part.replaced)].append(path)
+            base = path.rpartition("/write=")[0] if table.partitioned else ""
+            alike[base, tuple(part.replaced)].append(path)
         scans = []
-        for (linked, replaced), paths in alike.items():
+        for (base, replaced), paths in alike.items():
             reader = self.spark.read.schema(table.ddl)
-            if table.partitioned and not linked:
-                reader = reader.option("basePath", folder)
+            if base:
+                reader = reader.option("basePath", base)
             scan = reader.parquet(*paths).selectExpr(*table.columns)
             scans.append(scan.where(~_on(replaced) | F.isnull("batch_date")) if replaced else scan)
         return reduce(DataFrame.union, scans) if scans else table.empty(self.spark)
 
 
+@dataclass
 class Transaction(Snapshot):
     """The next version of a store while it is being written. It reads its own changes.
 
     Threads may work on it side by side, as long as none reads a table that another is writing.
     """
 
+    _written: dict[str, Table] = field(default_factory=dict)
+
     def append(self, table: Table, rows: DataFrame, dates: Dates = None) -> DataFrame:
         """Add rows, all of them on `dates` if that is given, and return them as read from their files."""
-        part = self._write(table, rows, dates)
-        self.parts[table.name] = [*self.parts.get(table.name, []), part]
-        return self._scan(table, [part])
+        return self._add(table, self._write(table, rows, dates))
+
+    def patch(self, table: Table, rows: DataFrame, dates: Dates = None) -> DataFrame:
+        """Like `append`, but each row supersedes those of its key. For a few rows, this spares rewriting their dates."""
+        return self._add(table, replace(self._write(table, rows, dates), is_patch=True))
 
     def replace(self, table: Table, rows: DataFrame, dates: Dates = None) -> DataFrame:
         """Make `rows` the whole table, or all that it holds on `dates`. Returns them like `append`."""
@@ -122,12 +139,46 @@ class Transaction(Snapshot):
         """Let a table start as a copy of existing Parquet data, which is read in place and never changed."""
         self.parts[table.name] = [Part(Location(self.spark, path).absolute(), linked=True)]
 
+    def borrow(self, table: Table, other: Snapshot) -> None:
+        """Like `link`, for the table of another store."""
+        folder = Location(self.spark, f"{other.root}/{table.name}").absolute()
+        self.parts[table.name] = [
+            part if part.linked else replace(part, path=f"{folder}/{part.path}", linked=True)
+            for part in other.parts.get(table.name, [])
+        ]
+        if table.retired_by:
+            self.borrow(table.retired_by, other)
+
+    def fold(self, width: int) -> None:
+        """In each table just written to, merge any `width` parts that have been folded equally often.
+
+        Done after every small write, this keeps the number of parts, and of times that a row is
+        rewritten, logarithmic in the number of writes.
+        """
+        for table in list(self._written.values()):
+            while True:
+                parts = self.parts[table.name]
+                kind = [(part.linked, part.is_patch, part.folds) for part in parts]
+                alike = [part for part, own in zip(parts, kind) if own == kind[-1]]
+                if len(alike) < width:
+                    break
+                known = all(part.dates is not None for part in alike)
+                dates = {date.fromisoformat(day) for part in alike for day in part.dates} if known else None
+                merged = self._write(table, self._current(table, alike), dates)
+                merged = replace(merged, is_patch=alike[0].is_patch, folds=alike[0].folds + 1)
+                self.parts[table.name] = [*(part for part in parts if part not in alike), merged]
+
     def clear(self, table: Table, dates: Dates = None) -> None:
         """Take all rows, or those of some batch dates, out of the table. No file is touched."""
         earlier = [] if dates is None else self.parts.get(table.name, [])
         trimmed = (_without(part, _as_text(dates)) for part in earlier)
         self.parts[table.name] = [part for part in trimmed if part.may_hold(None)]
 
+    def _add(self, table: Table, part: Part) -> DataFrame:
+        self._written[table.name] = table
+        self.parts[table.name] = [*self.parts.get(table.name, []), part]
+        return self._scan(table, [part])
+
     def _write(self, table: Table, rows: DataFrame, dates: Dates) -> Part:
         part = Part(f"write=v{self.version}-{uuid4().hex}", dates=_as_text(dates))
         writer = table.project(rows).write
@@ -199,6 +250,11 @@ class Store:
         return version
 
 
+def _latest(rows: DataFrame, table: Table, order: str) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc(order)))
+    return rows.withColumn("_age", age).where("_age = 1").select(*table.columns)
+
+
 def _as_text(dates: Dates) -> list[str] | None:
     return None if dates is None else sorted(day.isoformat() for day in dates)
 
@@ -210,4 +266,4 @@ def _on(days: Collection[str]) -> Column:
 
 def _without(part: Part, days: Collection[str]) -> Part:
     overlap = set(days) if part.dates is None else set(days).intersection(part.dates)
-    return Part(part.path, part.linked, part.dates, sorted(overlap.union(part.replaced)))
+    return replace(part, replaced=sorted(overlap.union(part.replaced)))

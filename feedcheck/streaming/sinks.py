@@ -14,8 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedcheck.sources.store import ConcurrentWriteError, Store, Transaction
 from feedcheck.tables import Table
 
-# A live table is folded into one folder when it has this many, which bounds the cost of reading it.
-MAX_LIVE_PARTS = 24
+# This many folders of like size are folded into one, which bounds the cost of reading what a stream writes.
+MAX_LIVE_PARTS = 8
 
 MAX_ATTEMPTS = 5
 
@@ -45,6 +45,7 @@ def apply_increments(
             try:
                 with store.transaction() as changes:
                     apply(changes, rows)
+                    changes.fold(MAX_LIVE_PARTS)
                     changes.notes.setdefault(_APPLIED, {})[name] = increment
                 return
             except ConcurrentWriteError:
@@ -60,8 +61,6 @@ def keep_current(updates: DataFrame, store: Store, table: Table) -> DataStreamWr
 
     def apply(changes: Transaction, rows: DataFrame) -> None:
         changes.append(table, rows.withColumn("version", F.lit(changes.version)))
-        if len(changes.parts[table.name]) >= MAX_LIVE_PARTS:
-            changes.replace(table, changes.read(table))
 
     return apply_increments(updates, store, table.name, apply)
 

@@ -128,3 +128,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session)
+
+
+def test_patches_supersede_by_key_and_folding_keeps_the_parts_few(spark, store):
+    fill(store, {DQ_METRICS: [{"source_id": source, "total_records": 0} for source in range(4)]})
+    expected = dict.fromkeys(range(4), 0)
+    for step in range(1, 8):
+        expected[step % 3] = step
+        with store.transaction() as changes:
+            changes.patch(DQ_METRICS, frame(spark, DQ_METRICS, [{"source_id": step % 3, "total_records": step}]), [day(0)])
+            changes.fold(2)
+        assert len(changes.parts[DQ_METRICS.name]) == 1 + step.bit_count()
+        assert tuples_of(store.read(DQ_METRICS, [day(0)]), "source_id", "total_records") == list(expected.items())
+    with store.transaction() as changes:
+        changes.replace(DQ_METRICS, frame(spark, DQ_METRICS, [{"total_records": 99}]), [day(0)])
+    assert tuples_of(store.read(DQ_METRICS), "total_records") == [(99,)]
