@@ -8,7 +8,7 @@ the breach that it accounts for. Causes may overlap, so the scores of a breach n
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedcheck.functions.cells import missing_cells
@@ -21,7 +21,7 @@ from feedcheck.operators.joins import join_lookup
 from feedcheck.operators.merge import DAY_CLOSES_AT_HOUR
 from feedcheck.operators.metrics import RECORD_COLUMNS, with_metrics
 from feedcheck.operators.payloads import unexpected_key_sets
-from feedcheck.operators.ranking import top_per_group
+from feedcheck.operators.ranking import with_position
 from feedcheck.operators.record_ids import compare_copies
 from feedcheck.operators.record_profiles import missing_field_profile
 from feedcheck.sources.scratch import checkpoint, materialize
@@ -40,8 +40,8 @@ from feedcheck.thresholds import (
     Thresholds,
 )
 
-CAUSES_PER_BREACH = 3
-HISTORY_BATCHES = 14
+# All of a source's history counts, but a batch this far back only half as much as the latest.
+HALF_WEIGHT_BATCHES = 7
 
 # Weight of evidence that only coincides with a breach and does not account for any part of it.
 _CIRCUMSTANTIAL = 0.4
@@ -54,26 +54,26 @@ def incident_root_causes(
     metrics: DataFrame,
     jobs: DataFrame,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
-    causes: int = CAUSES_PER_BREACH,
 ) -> DataFrame:
-    """The best `causes` of every breach in the accepted deliveries, ranked from 1.
+    """All leads on every breach in the accepted deliveries, ranked from 1.
 
     `metrics` and `jobs` are the stored history. A breach without any lead gets the cause 'unexplained'.
     """
     accepted = admission.accepted_deliveries(admission.screen_deliveries(deliveries, records, sources))
     batches = materialize(with_metrics(accepted, records, "delivery_id").drop("reasons", "records_digest"))
 
-    def records_breaching(*breached: Rule) -> DataFrame:
-        wanted = batches.where(rules.breaches_any(breached, thresholds)).select("delivery_id")
-        return join_lookup(records, wanted, ["delivery_id"], "left_semi")
+    topics = {"incomplete": (COMPLETENESS, NULLS), "repeating": (DUPLICATES,), "drifted": (DRIFT,)}
+    flags = (rules.breaches_any(breached, thresholds).alias(topic) for topic, breached in topics.items())
+    wanted = batches.select("delivery_id", *flags).where(" or ".join(topics))
+    examined = materialize(join_lookup(records, wanted, ["delivery_id"]))
 
-    incomplete = records_breaching(COMPLETENESS, NULLS)
+    incomplete = examined.where("incomplete")
     evidence = (
         _from_headers(batches),
         _from_fields(batches, incomplete),
         _from_segments(batches, incomplete),
-        _from_repeated_ids(records_breaching(DUPLICATES)),
-        _from_payloads(batches, records_breaching(DRIFT, COMPLETENESS, NULLS)),
+        _from_repeated_ids(examined.where("repeating")),
+        _from_payloads(batches, examined.where("drifted or incomplete")),
         _from_outages(batches, deliveries, jobs),
         _from_history(batches, metrics, thresholds),
     )
@@ -87,7 +87,11 @@ def incident_root_causes(
         .fillna({"cause": "unexplained", "score": 0.0})
         .select("delivery_id", *BATCH_KEY, "metric_name", "severity", "observed", "cause", "subject", "score")
     )
-    return top_per_group(explained, breach, [F.desc("score"), "cause", "subject"], causes, "cause_rank")
+    # A huge delivery can have a lead for each of its statuses, which is too many to rank in one task.
+    ordered = with_position(checkpoint(explained), [*breach, F.desc("score"), "cause", "subject"])
+    firsts = checkpoint(ordered.groupBy(*breach).agg(F.min("position").alias("first")))
+    rank = (F.col("position") - F.col("first") + 1).alias("cause_rank")
+    return join_lookup(ordered, firsts, breach).select(*explained.columns, rank)
 
 
 def _lead(explains: Sequence[Rule], cause: str, score: Column, subject: Column | None = None) -> Column:
@@ -149,7 +153,7 @@ def _from_segments(batches: DataFrame, records: DataFrame) -> DataFrame:
             F.sum(missing_cells(records, RECORD_COLUMNS.critical)).alias("critical"),
             F.sum(missing_cells(records, RECORD_COLUMNS.measured)).alias("measured"),
         )
-        .where(F.col("measured") > 1)
+        .where(F.col("measured") > 0)
         .withColumn("segment", segment)
     )
 
@@ -219,13 +223,16 @@ def _from_outages(batches: DataFrame, deliveries: DataFrame, jobs: DataFrame) ->
 
 
 def _from_history(batches: DataFrame, metrics: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """What the source's latest stored batches already showed: the same breach, or another usual volume."""
+    """What the source's stored batches already showed: the same breach, or another usual volume."""
+    age = F.row_number().over(Window.partitionBy("source_id").orderBy(F.desc("batch_date"), F.desc("metric_id"))) - 1
+    weight = F.col("weight")
+    shares = (F.sum(F.when(rules.breaches_any([rule], thresholds), weight)) / F.sum(weight) for rule in RULES)
     habits = (
-        top_per_group(metrics, ["source_id"], [F.desc("batch_date")], HISTORY_BATCHES)
+        metrics.withColumn("weight", F.ceil(1000 / (1 + age / HALF_WEIGHT_BATCHES)))
         .groupBy("source_id")
         .agg(
-            F.median(F.when(succeeded(), F.col("total_records"))).alias("usual_records"),
-            F.array(*(F.count(rules.severity(rule, thresholds)) / F.count("*") for rule in RULES)).alias("shares"),
+            F.percentile(F.when(succeeded(), F.col("total_records")), 0.5, weight).alias("usual_records"),
+            F.array(*shares).alias("shares"),
         )
     )
     usual, expected = F.col("usual_records"), F.col("expected_daily_records")

@@ -46,6 +46,6 @@ def source_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three likeliest causes of each breach in the waiting deliveries."""
+    """The likely causes of each breach in the waiting deliveries, the likeliest first."""
     tables = read(spark, data_dir, DELIVERIES, DELIVERED_RECORDS, DATA_SOURCES, DQ_METRICS, INGESTION_JOBS)
     return root_causes.incident_root_causes(*tables)

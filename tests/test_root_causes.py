@@ -40,20 +40,41 @@ PLANTED = {
     12: ({}, [], "null_rate", "empty_delivery", None),
     13: ({}, [{}] * 41, "record_count_delta", "outdated_expectation", "usually 40 records"),
     14: ({}, [{}] * 41, "record_count_delta", "unexplained", None),
+    15: ({}, [{}] * 41, "record_count_delta", "recurring_defect", None),
 }
 
+# Source 13 usually sends 40 records. Source 15 breached its volume once, thirty batches ago.
+HISTORY = [{"source_id": 13, "batch_date": day(-age), "total_records": 40} for age in (1, 2)]
+HISTORY += [
+    {"source_id": 15, "batch_date": day(-age), "total_records": 20, "record_count_delta": age // 30}
+    for age in range(1, 31)
+]
 
-@pytest.fixture(scope="module")
-def likeliest(spark) -> dict:
-    causes = incident_root_causes(
-        frame(spark, DELIVERIES, [{"source_id": n, **case[0]} for n, case in PLANTED.items()]),
-        frame(spark, DELIVERED_RECORDS, [{"delivery_id": n, **row} for n, case in PLANTED.items() for row in case[1]]),
-        frame(spark, DATA_SOURCES, [{"expected_daily_records": 20}] * len(PLANTED)),
-        frame(spark, DQ_METRICS, [{"source_id": 13, "batch_date": day(-age), "total_records": 40} for age in (1, 2)]),
+
+def causes_of(spark, deliveries: dict):
+    headers = [{"source_id": n, **case[0]} for n, case in deliveries.items()]
+    records = [{"delivery_id": n, **row} for n, case in deliveries.items() for row in case[1]]
+    return incident_root_causes(
+        frame(spark, DELIVERIES, headers),
+        frame(spark, DELIVERED_RECORDS, records),
+        frame(spark, DATA_SOURCES, [{"expected_daily_records": 20}] * len(deliveries)),
+        frame(spark, DQ_METRICS, HISTORY),
         frame(spark, INGESTION_JOBS, [{"source_id": 99, "status": "failed", "error_message": OUTAGE["error_message"]}]),
     )
-    best = tuples_of(causes.where("cause_rank = 1"), "delivery_id", "metric_name", "cause", "subject")
-    return {row[:2]: row[2:] for row in best}
+
+
+@pytest.fixture(scope="module")
+def likeliest(spark) -> dict:
+    best = causes_of(spark, PLANTED).where("cause_rank = 1")
+    return {row[:2]: row[2:] for row in tuples_of(best, "delivery_id", "metric_name", "cause", "subject")}
+
+
+def test_every_lead_is_ranked_however_small(spark):
+    records = [{name: None, "status": name} for name in ("external_record_id", "customer_id", "amount")] + [{}]
+    causes = causes_of(spark, {1: ({}, records)}).where("metric_name = 'null_rate'")
+    names = ["amount", "customer_id", "external_record_id"]
+    segments = [f"status={name}" for name in names]
+    assert tuples_of(causes, "cause_rank", "subject") == list(enumerate([*names, *segments], 1))
 
 
 @pytest.mark.parametrize("delivery_id", PLANTED, ids=[case[3] for case in PLANTED.values()])
