@@ -7,6 +7,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 from feedcheck.functions import json_text
 from feedcheck.functions.cells import evaluated_once, first_label
 from feedcheck.functions.times import MINUTE_MICROS
+from feedcheck.operators.admission import record_faults
 from feedcheck.tables import BATCH_KEY, FEED_LINES, RECORD_TYPES, Table
 
 LINE_KEY = ("line_id", *BATCH_KEY)
@@ -14,7 +15,6 @@ RECORD = Table("records", RECORD_TYPES)
 
 _LOCAL_TIME = r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
-_LISTED_FAILURE_KINDS = 50
 
 
 class ValidationError(ValueError):
@@ -66,6 +66,13 @@ def check_frame(records: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def with_range_failures(checked: DataFrame) -> DataFrame:
+    """Add to the `failures` of checked rows an amount that converts but is too large to be stored."""
+    failure = _failure("out_of_range", "amount", F.col("amount").cast("string"))
+    extended = F.when(record_faults()["amount_out_of_range"], F.array_append("failures", failure))
+    return checked.withColumn("failures", F.coalesce(extended, "failures"))
+
+
 def is_valid() -> Column:
     """Whether a checked row has no failure."""
     return F.size("failures") == 0
@@ -83,13 +90,15 @@ def validation_failures(lines: DataFrame) -> DataFrame:
 
 
 def raise_on_failures(failures: DataFrame) -> None:
-    """Raise one `ValidationError` that counts all failures and names their most frequent kinds."""
-    # The rollup adds the total as a row without a kind, which sorts first.
-    kinds = failures.rollup(F.concat_ws(" in ", "check_name", "column_name").alias("kind")).count()
-    listed = kinds.orderBy(F.desc("count"), F.asc_nulls_first("kind")).take(_LISTED_FAILURE_KINDS + 1)
-    if listed and listed[0]["count"]:
-        summary = ", ".join(f"{count} x {kind}" for kind, count in listed[1:])
-        raise ValidationError(f"{listed[0]['count']} validation failures: {summary}", failures)
+    """Raise one `ValidationError` that counts every failure by its check and its column of the contract.
+
+    Extra columns can have any number of names, so they are counted together. The error's table names them.
+    """
+    column = F.when(F.col("column_name").isin(*RECORD_TYPES), F.col("column_name"))
+    kinds = failures.groupBy(F.concat_ws(" in ", "check_name", column)).count().collect()
+    if kinds:
+        summary = ", ".join(f"{count} x {kind}" for kind, count in sorted(kinds, key=lambda row: (-row[1], row[0])))
+        raise ValidationError(f"{sum(count for _, count in kinds)} validation failures: {summary}", failures)
 
 
 def _with_usual_record(lines: DataFrame) -> DataFrame:

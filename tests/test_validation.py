@@ -1,5 +1,6 @@
 """The record contract and the payload profiles. The broken JSON here is made up for the tests."""
 
+import json
 import random
 from collections import Counter, defaultdict
 
@@ -77,13 +78,20 @@ def test_all_failures_are_raised_as_one_error(spark):
     lines = frame(spark, FEED_LINES, [{"line_text": text} for text in (GOOD_LINE, bad, bad, "")])
     with pytest.raises(validation.ValidationError) as raised:
         validation.raise_on_failures(validation.validation_failures(lines))
-    assert str(raised.value) == (
-        "5 validation failures: 2 x extra_column in Amount, 2 x missing_column in amount, 1 x not_an_object in *"
-    )
+    assert str(raised.value) == "5 validation failures: 2 x extra_column, 2 x missing_column in amount, 1 x not_an_object"
     assert raised.value.failures.count() == 5
     validation.raise_on_failures(validation.validation_failures(lines.where("line_id = 1")))
 
 
+def test_no_kind_of_failure_is_crowded_out_by_extra_keys(spark):
+    record = json.loads(GOOD_LINE)
+    texts = [json.dumps(record | {f"extra{number}": 1 for number in range(60)})] * 2
+    texts.append(json.dumps(record | {"payload": None}))
+    failures = validation.validation_failures(frame(spark, FEED_LINES, [{"line_text": text} for text in texts]))
+    with pytest.raises(validation.ValidationError, match="120 x extra_column, 1 x null_value in payload"):
+        validation.raise_on_failures(failures)
+
+
 def test_the_query_raises_only_on_request(spark, awkward_dir):
     with pytest.raises(validation.ValidationError, match="bad_type in event_ts"):
         checks.validation_failures(spark, awkward_dir, raise_error=True)
