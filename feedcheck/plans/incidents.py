@@ -9,7 +9,7 @@ from feedcheck.functions.times import utc_clock
 from feedcheck.operators.incident_history import recovered_incidents
 from feedcheck.operators.marts import INCIDENT_STATUSES
 from feedcheck.sources.scratch import checkpoint
-from feedcheck.sources.store import Store
+from feedcheck.sources.store import Store, Transaction
 from feedcheck.tables import DQ_INCIDENTS, DQ_METRICS
 from feedcheck.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
@@ -23,17 +23,8 @@ def set_incident_status(store: Store, incidents: DataFrame, status: str, now: da
     """
     if status not in INCIDENT_STATUSES:
         raise ValueError(f"status must be one of {INCIDENT_STATUSES}, not {status!r}")
-    new_values = {"status": F.lit(status)}
-    if status == "resolved":
-        new_values["resolved_at"] = F.lit(utc_clock(now))
-
     with store.transaction() as changes:
-        pending = changes.read(DQ_INCIDENTS).where(F.col("status") != status)
-        changed = checkpoint(pending.join(incidents, "incident_id", "left_semi").withColumns(new_values))
-        per_date = dict(changed.groupBy("batch_date").count().collect())
-        others = changes.read(DQ_INCIDENTS, per_date).join(changed, "incident_id", "left_anti")
-        changes.replace(DQ_INCIDENTS, others.unionByName(changed), per_date)
-    return sum(per_date.values())
+        return _set_status(changes, incidents, status, now)
 
 
 def resolve_recovered(
@@ -46,6 +37,18 @@ def resolve_recovered(
 
     Without this, one forgotten incident keeps a source unhealthy for good. Returns their number.
     """
-    state = store.snapshot()
-    recovered = recovered_incidents(state.read(DQ_INCIDENTS), state.read(DQ_METRICS), thresholds)
-    return set_incident_status(store, recovered.where(F.col("clean_batches") >= clean_batches), "resolved", now)
+    with store.transaction() as changes:
+        recovered = recovered_incidents(changes.read(DQ_INCIDENTS), changes.read(DQ_METRICS), thresholds)
+        return _set_status(changes, recovered.where(F.col("clean_batches") >= clean_batches), "resolved", now)
+
+
+def _set_status(changes: Transaction, incidents: DataFrame, status: str, now: datetime | None) -> int:
+    new_values = {"status": F.lit(status)}
+    if status == "resolved":
+        new_values["resolved_at"] = F.lit(utc_clock(now))
+    pending = changes.read(DQ_INCIDENTS).where(F.col("status") != status)
+    changed = checkpoint(pending.join(incidents, "incident_id", "left_semi").withColumns(new_values))
+    per_date = dict(changed.groupBy("batch_date").count().collect())
+    others = changes.read(DQ_INCIDENTS, per_date).join(changed, "incident_id", "left_anti")
+    changes.replace(DQ_INCIDENTS, others.unionByName(changed), per_date)
+    return sum(per_date.values())
