@@ -30,11 +30,9 @@ def round_exactly(value: Column, places: int) -> Column:
     return F.rint(scaled + F.when(looks_tied, F.signum(lost) / 2).otherwise(0.0)) / scale
 
 
-def saturating_cast(value: Column, decimal_type: str) -> Column:
-    """Cast to a type such as `decimal(9,4)`, holding values that do not fit at its nearest end."""
-    precision, scale = map(int, decimal_type.removeprefix("decimal(").removesuffix(")").split(","))
-    largest = (10**precision - 1) / 10**scale
-    return F.when(F.abs(value) > largest, F.signum(value) * largest).otherwise(value).cast(decimal_type)
+def overflows(value: Column, decimal_type: str) -> Column:
+    """Whether a type such as `decimal(9,4)` has too few digits for the value."""
+    return value.isNotNull() & value.try_cast(decimal_type).isNull()
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

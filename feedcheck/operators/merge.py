@@ -9,7 +9,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedcheck.functions.numbers import saturating_cast
 from feedcheck.functions.times import hours_into
 from feedcheck.operators.joins import join_lookup
 from feedcheck.operators.ranking import top_per_group, with_position
@@ -19,13 +18,11 @@ from feedcheck.tables import (
     DQ_INCIDENTS,
     DQ_METRICS,
     INGESTION_JOBS,
-    METRIC_TYPES,
     RAW_BATCHES,
     RAW_RECORDS,
     RECORD_TYPES,
     Table,
 )
-from feedcheck.thresholds import GRADED_RULES
 
 # A source's day closes, and its load starts, at 06:00 UTC on the day after the batch date.
 DAY_CLOSES_AT_HOUR = 24 + 6
@@ -85,15 +82,8 @@ def upsert_jobs(jobs: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def upsert_metrics(metrics: DataFrame, measured: DataFrame, now: datetime) -> DataFrame:
-    """Store each measured batch, which carries an unused `metric_id`.
-
-    A value too large for its column is stored as the column's greatest, so that one flooding source
-    cannot fail the run that should report it.
-    """
-    stored_values = {
-        rule.metric: saturating_cast(F.col(rule.metric), METRIC_TYPES[rule.metric]) for rule in GRADED_RULES
-    }
-    return upsert(DQ_METRICS, metrics, measured.withColumns({**stored_values, "calculated_at": F.lit(now)}))
+    """Store each measured batch, which carries an unused `metric_id`. Its values must fit their columns."""
+    return upsert(DQ_METRICS, metrics, measured.withColumn("calculated_at", F.lit(now)))
 
 
 def upsert_incidents(incidents: DataFrame, breaches: DataFrame, now: datetime) -> DataFrame:

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedcheck.functions.cells import fill_in
-from feedcheck.functions.numbers import saturating_cast
 from feedcheck.tables import BATCH_KEY, DQ_INCIDENTS, INCIDENT_KEY
 from feedcheck.thresholds import CRITICAL, DEFAULT_THRESHOLDS, RULES, WARNING, Rule, Thresholds
 
 INCIDENT_COLUMNS = (*INCIDENT_KEY, "metric_value", "threshold_value", "severity", "status", "title", "details")
 
+# A reported value is wider than a stored incident's, so that any stored metric fits.
+_REPORTED_TYPES = {"metric_value": "decimal(14,4)", "threshold_value": DQ_INCIDENTS.types["threshold_value"]}
+
 # The wording of an incident.
 TITLE = "{severity}: {source_name} breached {metric_name}"
 DETAILS = (
@@ -91,12 +93,13 @@ def find_breaches(
 
 
 def word_breaches(breaches: DataFrame) -> DataFrame:
-    """Add the remaining `INCIDENT_COLUMNS` to breaches that carry their `source_name`."""
-    words = {"severity": F.upper("severity"), "observed": F.col("observed").cast("decimal(38,4)")}
+    """Add the remaining `INCIDENT_COLUMNS` to breaches that carry their `source_name`. Numbers keep all their digits."""
+    observed, limit = (F.col(name).cast("decimal(38,4)") for name in ("observed", "limit"))
+    words = {"severity": F.upper("severity"), "observed": observed}
     return breaches.withColumns(
         {
-            "metric_value": saturating_cast(F.col("observed"), DQ_INCIDENTS.types["metric_value"]),
-            "threshold_value": saturating_cast(F.col("limit"), DQ_INCIDENTS.types["threshold_value"]),
+            "metric_value": observed,
+            "threshold_value": limit,
             "status": F.lit("open"),
             "title": fill_in(TITLE, **words),
             "details": fill_in(DETAILS, **words),
@@ -113,4 +116,5 @@ def build_incidents(
     """One open incident for every rule that a metric row of a registered source breaches."""
     breaches = find_breaches(metrics.select(*BATCH_KEY, *(rule.metric for rule in rules)), thresholds, rules)
     named = breaches.join(sources.select("source_id", "source_name"), "source_id")
-    return word_breaches(named).select(*INCIDENT_COLUMNS)
+    numbers = {name: F.col(name).cast(kind) for name, kind in _REPORTED_TYPES.items()}
+    return word_breaches(named).withColumns(numbers).select(*INCIDENT_COLUMNS)

@@ -9,19 +9,30 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from feedcheck.functions.cells import first_label
 from feedcheck.functions.times import utc_clock
 from feedcheck.operators import admission
 from feedcheck.operators.calendar import DateRange
+from feedcheck.operators.constraints import CONSTRAINT_VERDICTS
 from feedcheck.operators.metrics import RegistryError, require_expected_volumes
 from feedcheck.plans import loading
 from feedcheck.plans.maintenance import reset_tables
 from feedcheck.session import run_together
-from feedcheck.sources.store import Store
-from feedcheck.tables import BATCH_KEY, DATA_SOURCES, DELIVERED_RECORDS, DELIVERIES
+from feedcheck.sources.store import Snapshot, Store
+from feedcheck.tables import (
+    BATCH_KEY,
+    CONSTRAINT_VIOLATIONS,
+    DATA_SOURCES,
+    DELIVERED_RECORDS,
+    DELIVERIES,
+    QUARANTINED_DELIVERIES,
+    RAW_BATCHES,
+)
 from feedcheck.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 DEFAULT_DAYS = 30
@@ -67,20 +78,27 @@ def run_backfill(
     start: date | None = None,
     days: int = DEFAULT_DAYS,
     reset: bool = False,
+    enforce_constraints: bool = False,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     now: datetime | None = None,
     on_published: Callable[[str], None] = _log_layer,
 ) -> RunCounts:
     """Load the last valid delivery of each batch of an active source, and quarantine invalid ones.
 
+    A metric too large for its stored column raises `ValueOverflowError` before anything is published.
+
     Args:
         start: The first batch date. By default the range ends yesterday.
         reset: Empty every table but the registry first.
+        enforce_constraints: Also quarantine the deliveries that would store such a metric, an unknown job
+            status or a missing header value, and list why in `constraint_violations`.
         now: The clock for stored times; by default the present.
         on_published: Called with the name of each layer once it is visible.
     """
     now = utc_clock(now)
     intake = _take_in(store, deliveries, records, _period(start, days, now))
+    if enforce_constraints:
+        intake = loading.constrain(intake)
     load = loading.plan_load(admission.accepted_deliveries(intake.screened), now)
     return _publish(store, load, intake.invalid, intake.records, reset, thresholds, on_published)
 
@@ -90,12 +108,10 @@ def run_nightly(
     deliveries: DataFrame,
     records: DataFrame,
     batch_date: date | None = None,
-    *,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
-    now: datetime | None = None,
+    **options: Any,
 ) -> RunCounts:
-    """Load one batch date, by default yesterday. No row of another date is rewritten."""
-    return run_backfill(store, deliveries, records, start=batch_date, days=1, thresholds=thresholds, now=now)
+    """Load one batch date, by default yesterday, with the options of `run_backfill`. No other date is rewritten."""
+    return run_backfill(store, deliveries, records, start=batch_date, days=1, **options)
 
 
 def run_strict_backfill(
@@ -133,6 +149,25 @@ def run_strict_backfill(
     return StrictResult(counts, batches.select(*BATCH_KEY, "delivery_id", "outcome"), refused)
 
 
+def stored_verdicts(store: Snapshot, deliveries: DataFrame) -> DataFrame:
+    """What became of deliveries that a run has seen, as the store tells it: 'loaded', 'superseded' or a refusal."""
+    loaded = store.read(RAW_BATCHES).select("delivery_id", F.lit("loaded").alias("trace"))
+    invalid = store.read(QUARANTINED_DELIVERIES).where("bad_records > 0").select("delivery_id", F.lit("invalid"))
+    violations = store.read(CONSTRAINT_VIOLATIONS).select("delivery_id", "verdict")
+    traces = loaded.union(invalid).union(violations).dropna().groupBy("delivery_id").agg(F.collect_set("trace"))
+    verdicts = {
+        "unknown_source": F.isnull("is_active"),
+        "inactive_source": ~F.col("is_active"),
+        **{trace: F.array_contains("traces", trace) for trace in ("loaded", "invalid", *CONSTRAINT_VERDICTS)},
+        "superseded": F.lit(True),
+    }
+    return (
+        deliveries.join(store.read(DATA_SOURCES), "source_id", "left")
+        .join(traces.toDF("delivery_id", "traces"), "delivery_id", "left")
+        .select("delivery_id", *BATCH_KEY, first_label(verdicts).alias("verdict"))
+    )
+
+
 def _period(start: date | None, days: int, now: datetime) -> DateRange:
     return DateRange(start, days) if start else DateRange.before(now.date(), days)
 
@@ -162,10 +197,12 @@ def _publish(
             reset_tables(changes)
         measured, *_ = run_together(
             store.spark,
-            lambda: loading.measure(load, records),
+            lambda: loading.measure_storable(load, records),
             lambda: loading.store_raw_layer(changes, load, records),
             lambda: loading.quarantine(changes, invalid, records, load.now),
         )
+        if "violations" in invalid.columns:
+            loading.report_violations(changes, invalid)
     on_published(RAW_LAYER)
     with store.transaction() as changes:
         breaches = loading.store_quality_layer(changes, measured, thresholds)

@@ -1,7 +1,8 @@
 """The steps that put accepted deliveries into a store. Backfills and the delivery stream share them.
 
-Each step rewrites only the batch dates that the load touches, and returns those dates' rows with
-their `outcome`. Records are never rewritten: new ones are appended and replaced ones retired.
+Each step rewrites only the batch dates that the load touches, or only its own batches if the load is
+a patch, and returns the rows as written, with their `outcome`. Records are never rewritten: new ones
+are appended and replaced ones retired.
 """
 
 from collections.abc import Sequence
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from feedcheck.functions.cells import all_labels
 from feedcheck.operators import merge
 from feedcheck.operators.admission import record_faults, screen_deliveries
+from feedcheck.operators.constraints import QUALITY_TABLES, enforce_constraints, oversized_values, require_storable
 from feedcheck.operators.joins import join_lookup, prefilter
 from feedcheck.operators.metrics import with_metrics
 from feedcheck.operators.ranking import with_position
@@ -22,20 +24,26 @@ from feedcheck.operators.rules import find_breaches, word_breaches
 from feedcheck.plans.ids import last_id, reserve_ids
 from feedcheck.session import run_together
 from feedcheck.sources.scratch import checkpoint
-from feedcheck.sources.store import Transaction
+from feedcheck.sources.store import Snapshot, Transaction
 from feedcheck.tables import (
     BATCH_KEY,
+    CONSTRAINT_VIOLATIONS,
     DQ_INCIDENTS,
     DQ_METRICS,
     INGESTION_JOBS,
     METRICS,
+    OVERSIZED_VALUES,
     QUARANTINED_DELIVERIES,
     QUARANTINED_RECORDS,
     RAW_BATCHES,
     RAW_RECORDS,
     RETIRED_BATCHES,
+    Table,
 )
-from feedcheck.thresholds import RULES, Thresholds
+from feedcheck.thresholds import GRADED_RULES, RULES, Thresholds
+
+# Up to this many delivery ids are written into a scan's filter, so that Parquet can skip the records of all others.
+MAX_LISTED_IDS = 10_000
 
 
 class InputChangedError(RuntimeError):
@@ -58,7 +66,8 @@ class Intake:
 
     @property
     def invalid(self) -> DataFrame:
-        return self.screened.where(F.col("refusal") == "invalid")
+        """The deliveries of active sources that were refused."""
+        return self.screened.where(F.col("is_active") & F.isnotnull("refusal"))
 
 
 @dataclass(frozen=True)
@@ -72,6 +81,7 @@ class Load:
         size: Their number.
         record_count: The sum of their `total_records`.
         now: The time at which they count as stored.
+        is_patch: Whether only their own rows are written, as suits a load that is small beside its dates.
     """
 
     batches: DataFrame
@@ -79,6 +89,7 @@ class Load:
     size: int
     record_count: int
     now: datetime
+    is_patch: bool = False
 
 
 def take_in(deliveries: DataFrame, records: DataFrame, sources: DataFrame) -> Intake:
@@ -94,6 +105,22 @@ def take_in(deliveries: DataFrame, records: DataFrame, sources: DataFrame) -> In
     return Intake(checkpoint(screened), records, sorted(dates))
 
 
+def records_of(deliveries: DataFrame, records: DataFrame) -> DataFrame:
+    """The records of some deliveries, which should be a table or a checkpoint. A few are picked by the scan itself."""
+    wanted = deliveries.select("delivery_id").dropna()
+    ids = [str(delivery_id) for (delivery_id,) in wanted.take(MAX_LISTED_IDS + 1)]
+    if len(ids) > MAX_LISTED_IDS:
+        first_id, last_id = wanted.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+        in_range = records.where(F.col("delivery_id").between(first_id, last_id))
+        return join_lookup(in_range, wanted, ["delivery_id"], "left_semi")
+    return records.where(f"delivery_id in ({', '.join(ids)})" if ids else "false")
+
+
+def constrain(intake: Intake) -> Intake:
+    """The same intake, measured, and with a refusal for each delivery that breaks a constraint of the store."""
+    return replace(intake, screened=checkpoint(enforce_constraints(intake.screened, intake.records)))
+
+
 def plan_load(batches: DataFrame, now: datetime, order: Sequence[str] = ("batch_date", "source_id")) -> Load:
     """Fix and number the batches to store. Collects one row per batch date."""
     numbered = with_position(batches, order, "serial")
@@ -114,19 +141,42 @@ def with_new_ids(changes: Transaction, load: Load, column: str) -> Load:
 
 
 def measure(load: Load, records: DataFrame) -> Load:
-    """The same load with the seven metrics of each of its deliveries."""
+    """The same load with the seven metrics of each of its deliveries, unless it has them already."""
+    if set(METRICS) <= set(load.batches.columns):
+        return load
     relevant = prefilter(records, load.batches, "delivery_id", load.size)
     measured = with_metrics(load.batches, relevant, "delivery_id")
     batches = checkpoint(measured.select("serial", *BATCH_KEY, "source_name", *METRICS, "total_records"))
     return replace(load, batches=batches)
 
 
+def measure_storable(load: Load, records: DataFrame, tables: Sequence[Table] = QUALITY_TABLES) -> Load:
+    """Like `measure`, but raises `ValueOverflowError` if one of `tables` could not hold a value."""
+    measured = measure(load, records)
+    require_storable(measured.batches, tables)
+    return measured
+
+
+def set_aside_oversized(changes: Transaction, measured: Load) -> None:
+    """Keep in `oversized_values` what metrics and incidents cannot hold, for a job that must not stop over it."""
+    oversized = oversized_values(measured.batches)
+    if not oversized.isEmpty():
+        changes.append(OVERSIZED_VALUES, oversized.withColumn("version", F.lit(changes.version)), measured.dates)
+
+
+def true_metrics(store: Snapshot) -> DataFrame:
+    """The stored metrics with their numbers as doubles, those that were set aside included."""
+    metrics, names = store.read(DQ_METRICS), [rule.metric for rule in GRADED_RULES]
+    values = F.map_from_entries(F.collect_list(F.struct("metric_name", "true_value"))).alias("oversized")
+    aside = store.read(OVERSIZED_VALUES).groupBy(*BATCH_KEY).agg(values)
+    true = {name: F.coalesce(F.col(name).cast("double"), F.col("oversized")[name]) for name in names}
+    return metrics.join(aside, list(BATCH_KEY), "left").withColumns(true).select(*metrics.columns)
+
+
 def store_jobs(changes: Transaction, load: Load) -> DataFrame:
     """Upsert one job row per delivery."""
     incoming = with_new_ids(changes, load, "job_id").batches
-    jobs = merge.upsert_jobs(changes.read(INGESTION_JOBS, load.dates), incoming)
-    changes.replace(INGESTION_JOBS, jobs, load.dates)
-    return jobs
+    return _write(changes, load, INGESTION_JOBS, merge.upsert_jobs(_stored(changes, load, INGESTION_JOBS), incoming))
 
 
 def store_raw_layer(changes: Transaction, load: Load, records: DataFrame) -> DataFrame:
@@ -136,15 +186,13 @@ def store_raw_layer(changes: Transaction, load: Load, records: DataFrame) -> Dat
     """
     run_together(changes.spark, *(partial(last_id, changes, name) for name in ("job_id", "batch_id", "record_pk")))
     had_headers = changes.may_hold(RAW_BATCHES, load.dates)
-    stored = changes.read(RAW_BATCHES, load.dates)
+    stored = _stored(changes, load, RAW_BATCHES)
     deliveries = merge.reuse_batch_ids(stored, with_new_ids(changes, load, "batch_id").batches)
 
     def write_headers() -> DataFrame:
-        store_jobs(changes, load)
-        job_ids = changes.read(INGESTION_JOBS, load.dates).groupBy(*BATCH_KEY).agg(F.max("job_id").alias("job_id"))
+        job_ids = store_jobs(changes, load).groupBy(*BATCH_KEY).agg(F.max("job_id").alias("job_id"))
         headers = merge.replace_headers(stored, deliveries.join(job_ids, list(BATCH_KEY)), load.now)
-        changes.replace(RAW_BATCHES, headers, load.dates)
-        return headers
+        return _write(changes, load, RAW_BATCHES, headers)
 
     def write_records() -> None:
         new = deliveries.where(~F.col("is_stored"))
@@ -177,21 +225,20 @@ def append_records(changes: Transaction, load: Load, records: DataFrame) -> Data
 
 
 def store_metrics(changes: Transaction, measured: Load) -> DataFrame:
-    """Upsert one metric row per measured batch."""
-    incoming = with_new_ids(changes, measured, "metric_id").batches
-    metrics = merge.upsert_metrics(changes.read(DQ_METRICS, measured.dates), incoming, measured.now)
-    changes.replace(DQ_METRICS, metrics, measured.dates)
-    return metrics
+    """Upsert one metric row per measured batch. Oversized values must have been refused or set aside."""
+    incoming = _without_oversized(with_new_ids(changes, measured, "metric_id").batches, DQ_METRICS)
+    metrics = merge.upsert_metrics(_stored(changes, measured, DQ_METRICS), incoming, measured.now)
+    return _write(changes, measured, DQ_METRICS, metrics)
 
 
 def store_incidents(changes: Transaction, measured: Load, thresholds: Thresholds) -> DataFrame:
-    """Upsert one incident per breach of a measured batch."""
+    """Upsert one incident per breach of a measured batch. Oversized values are as in `store_metrics`."""
     before = reserve_ids(changes, "incident_id", measured.size * len(RULES))
     incident_id = (F.col("serial") - 1) * len(RULES) + F.col("rule_number") + before
     breaches = word_breaches(find_breaches(measured.batches, thresholds)).withColumn("incident_id", incident_id)
-    incidents = merge.upsert_incidents(changes.read(DQ_INCIDENTS, measured.dates), breaches, measured.now)
-    changes.replace(DQ_INCIDENTS, incidents, measured.dates)
-    return incidents
+    stored = _stored(changes, measured, DQ_INCIDENTS)
+    incidents = merge.upsert_incidents(stored, _without_oversized(breaches, DQ_INCIDENTS), measured.now)
+    return _write(changes, measured, DQ_INCIDENTS, incidents)
 
 
 def store_quality_layer(changes: Transaction, measured: Load, thresholds: Thresholds) -> int:
@@ -204,15 +251,51 @@ def store_quality_layer(changes: Transaction, measured: Load, thresholds: Thresh
     )[0]
 
 
+def measure_and_judge(changes: Transaction, load: Load, records: DataFrame, thresholds: Thresholds) -> None:
+    """Measure a load and upsert its metrics and incidents, setting aside the values that they cannot hold."""
+    measured = measure(load, records)
+    run_together(
+        changes.spark,
+        lambda: set_aside_oversized(changes, measured),
+        lambda: store_metrics(changes, measured),
+        lambda: store_incidents(changes, measured, thresholds),
+    )
+
+
 def quarantine(changes: Transaction, invalid: DataFrame, records: DataFrame, now: datetime) -> None:
     """Set invalid deliveries aside whole, once: the header with its reasons, each record with its own."""
     key = list(QUARANTINED_DELIVERIES.key)
     headers = checkpoint(invalid.dropDuplicates(key).join(changes.read(QUARANTINED_DELIVERIES), key, "left_anti"))
     if not headers.isEmpty():
-        held = join_lookup(records, headers.select("delivery_id", "records_digest"), ["delivery_id"])
+        held = join_lookup(records_of(headers, records), headers.select(*key), ["delivery_id"])
         held = held.withColumn("reasons", all_labels(record_faults()))
         run_together(
             changes.spark,
             lambda: changes.append(QUARANTINED_DELIVERIES, headers.withColumn("quarantined_at", F.lit(now))),
             lambda: changes.append(QUARANTINED_RECORDS, held),
         )
+
+
+def report_violations(changes: Transaction, refused: DataFrame) -> None:
+    """Note, once, each constraint that the deliveries of a constrained intake break."""
+    found = CONSTRAINT_VIOLATIONS.project(refused.select("delivery_id", *BATCH_KEY, F.inline("violations")))
+    changes.append(CONSTRAINT_VIOLATIONS, found.subtract(changes.read(CONSTRAINT_VIOLATIONS)))
+
+
+def _stored(changes: Transaction, load: Load, table: Table) -> DataFrame:
+    """The stored rows that the load is merged with."""
+    rows = changes.read(table, load.dates)
+    return prefilter(rows, load.batches, "source_id", load.size).select(*table.columns) if load.is_patch else rows
+
+
+def _write(changes: Transaction, load: Load, table: Table, merged: DataFrame) -> DataFrame:
+    """Write a merge with its `outcome`, which the table's readers ignore, so that it is computed only once."""
+    noted = replace(table, types={**table.types, "outcome": "string"})
+    if load.is_patch:
+        return changes.patch(noted, merged.where(F.col("outcome") != "kept"), load.dates).select(*merged.columns)
+    return changes.replace(noted, merged, load.dates).select(*merged.columns)
+
+
+def _without_oversized(rows: DataFrame, table: Table) -> DataFrame:
+    decimals = {name: kind for name, kind in table.types.items() if kind.startswith("decimal")}
+    return rows.withColumns({name: F.col(name).try_cast(kind) for name, kind in decimals.items()})

@@ -1,7 +1,7 @@
 """Starting, emptying, trimming and compacting a store."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime, time
 from functools import partial
 
 from pyspark.sql import functions as F
@@ -11,9 +11,11 @@ from feedcheck.plans.ids import LAST_IDS
 from feedcheck.session import run_together
 from feedcheck.sources.folder import Folder
 from feedcheck.sources.jdbc import Database
-from feedcheck.sources.store import Store, Transaction
+from feedcheck.sources.store import Snapshot, Store, Transaction
 from feedcheck.tables import (
+    CONSTRAINT_VIOLATIONS,
     DATA_SOURCES,
+    OVERSIZED_VALUES,
     QUARANTINED_DELIVERIES,
     QUARANTINED_RECORDS,
     RAW_BATCHES,
@@ -24,20 +26,31 @@ from feedcheck.tables import (
     Table,
 )
 
-_RUN_LEFTOVERS = (RETIRED_BATCHES, QUARANTINED_DELIVERIES, QUARANTINED_RECORDS, REDELIVERY_REQUESTS)
+_RUN_LEFTOVERS = (
+    RETIRED_BATCHES,
+    QUARANTINED_DELIVERIES,
+    QUARANTINED_RECORDS,
+    CONSTRAINT_VIOLATIONS,
+    OVERSIZED_VALUES,
+    REDELIVERY_REQUESTS,
+)
 
 
-def adopt_tables(store: Store, folder: Folder, tables: Sequence[Table] = STORED_TABLES) -> None:
-    """Start a new store as a copy of exported tables.
+def adopt_tables(store: Store, origin: Folder | Snapshot, tables: Sequence[Table] = STORED_TABLES) -> None:
+    """Start a new store as a copy of exported tables, or of another store's.
 
     The copy is made on write: the files are read where they lie and never changed, so they must
     stay there until `compact_tables` has given the store its own.
     """
     _require_new(store)
-    run_together(store.spark, *(partial(folder.check, table) for table in tables))
+    if isinstance(origin, Folder):
+        run_together(store.spark, *(partial(origin.check, table) for table in tables))
     with store.transaction() as changes:
         for table in tables:
-            changes.link(table, folder.path(table))
+            if isinstance(origin, Folder):
+                changes.link(table, origin.path(table))
+            else:
+                changes.borrow(table, origin)
 
 
 def import_tables(store: Store, database: Database, tables: Sequence[Table] = STORED_TABLES) -> None:
@@ -61,18 +74,19 @@ def expire_records(store: Store, keep_from: date, now: datetime | None = None) -
     """Take the records of batch dates before `keep_from` out of the store, without rewriting any.
 
     Headers, metrics and incidents stay. The headers lose their digest, so that a later backfill of
-    those dates stores the records again.
+    those dates stores the records again. A batch that has lost its header and its date goes by the
+    time at which the last of its records was stored.
     """
     with store.transaction() as changes:
-        expired = changes.read(RAW_BATCHES).where(F.col("batch_date") < keep_from)
-        loaded_here = expired.where(F.isnotnull("records_digest")).select("batch_date").distinct()
-        dates = [day for (day,) in loaded_here.collect()]
+        records, is_old = changes.read(RAW_RECORDS), F.col("batch_date") < keep_from
+        dates = [day for (day,) in records.where(is_old).select("batch_date").distinct().collect()]
         changes.clear(RAW_RECORDS, dates)
         changes.replace(RAW_BATCHES, changes.read(RAW_BATCHES, dates).withColumn("records_digest", F.lit(None)), dates)
         # Adopted records carry no date of their own, so they go by their header's id.
-        undated = changes.read(RAW_RECORDS).where(F.isnull("batch_date")).select("batch_id").distinct()
-        adopted = expired.join(undated, "batch_id")
-        changes.append(RETIRED_BATCHES, adopted.withColumn("retired_at", F.lit(utc_clock(now))))
+        undated = records.where(F.isnull("batch_date")).groupBy("batch_id").agg(F.max("created_at").alias("stored_at"))
+        stored_early = F.col("stored_at") < datetime.combine(keep_from, time(), UTC)
+        expired = undated.join(changes.read(RAW_BATCHES), "batch_id", "left").where(F.coalesce(is_old, stored_early))
+        changes.append(RETIRED_BATCHES, expired.withColumn("retired_at", F.lit(utc_clock(now))))
 
 
 def compact_tables(store: Store, tables: Sequence[Table] = STORED_TABLES) -> None:

@@ -10,6 +10,7 @@ from feedcheck.operators import merge
 from feedcheck.operators.audits import ROW_CHECKS, broken_checks
 from feedcheck.plans.ids import highest_stored
 from feedcheck.session import run_together
+from feedcheck.sources.scratch import checkpoint
 from feedcheck.sources.store import Store
 from feedcheck.tables import DATA_SOURCES, REJECTED_SOURCE_UPDATES, SOURCE_UPDATES
 
@@ -26,7 +27,7 @@ def update_registry(store: Store, updates: DataFrame, now: datetime | None = Non
 
         def write_registry() -> DataFrame:
             last_id = highest_stored(changes, "source_id")
-            sources = merge.upsert_sources(changes.read(DATA_SOURCES), usable, last_id, utc_clock(now))
+            sources = checkpoint(merge.upsert_sources(changes.read(DATA_SOURCES), usable, last_id, utc_clock(now)))
             changes.replace(DATA_SOURCES, sources)
             return sources
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedcheck.functions.cells import first_label
 from feedcheck.functions.times import utc_clock
+from feedcheck.operators.constraints import require_storable
 from feedcheck.operators.joins import prefilter
 from feedcheck.operators.metrics import with_metrics, with_record_counts
 from feedcheck.operators.ranking import top_per_group
@@ -45,6 +46,7 @@ def repair_missing_metrics(
         batches = with_metrics(with_record_counts(headers, records, "batch_id"), records, "batch_id")
         batches = checkpoint(batches.withColumn("reason", first_label(obstacles)))
         repaired = loading.plan_load(batches.where(F.col("reason").isNull()), utc_clock(now))
+        require_storable(repaired.batches)
         run_together(
             store.spark,
             lambda: loading.store_quality_layer(changes, repaired, thresholds),

@@ -18,5 +18,5 @@ def read(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
 def scratch_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     """A store in the shared scratch folder that starts as a copy of the given tables of `data_dir`."""
     store = Store(spark, scratch_folder(spark, "store"))
-    adopt_tables(store, Folder(spark, data_dir), tables)
+    adopt_tables(store, open_tables(spark, data_dir), tables)
     return store

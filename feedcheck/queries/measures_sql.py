@@ -145,7 +145,7 @@ def incidents_sql(metrics: str) -> str:
     """The worded breaches of `metrics`, each with its `rule_number`."""
     return f"""
 select source_id, batch_date, metric_name, rule_number,
-       least(observed, 99999999.9999)::decimal(12,4) as metric_value,
+       observed::decimal(14,4) as metric_value,
        crossed::decimal(12,4) as threshold_value, severity, 'open' as status,
        printf('%s: %s breached %s', upper(severity), source_name, metric_name) as title,
        printf('Source %s breached %s on %s. Observed value: %.4f; threshold: %s.',

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedcheck.operators.calendar import DateRange
 from feedcheck.plans import backfill, incidents, maintenance, repair, serving
-from feedcheck.queries.defaults import RUN_CLOCK, RUN_PERIOD, TODAY
+from feedcheck.queries.defaults import RECORDS_KEPT_FROM, RUN_CLOCK, RUN_PERIOD, TODAY
 from feedcheck.queries.inputs import read, scratch_store
 from feedcheck.sources.store import Snapshot, Store
 from feedcheck.tables import (
@@ -41,6 +41,25 @@ def backfill_run(
     return spark.range(1).select(*(F.lit(count).cast("bigint").alias(name) for name, count in asdict(counts).items()))
 
 
+def constrained_backfill(
+    spark: SparkSession, data_dir: str, period: DateRange = RUN_PERIOD, now: datetime = RUN_CLOCK
+) -> DataFrame:
+    """Backfill with the store's constraints enforced. Shows each delivery's verdict and what its batch has stored."""
+    store, key = scratch_store(spark, data_dir, *STORED_TABLES), list(BATCH_KEY)
+    deliveries, records = _waiting(spark, data_dir)
+    backfill.run_backfill(store, deliveries, records, **asdict(period), enforce_constraints=True, now=now)
+    state = store.snapshot()
+    jobs = period.restrict(state.read(INGESTION_JOBS)).groupBy(*key).agg(F.max_by("status", "job_id"))
+    counts = state.read(RAW_RECORDS).groupBy("batch_id").count()
+    held = period.restrict(state.read(RAW_BATCHES)).join(counts, "batch_id").groupBy(*key).sum("count")
+    return (
+        backfill.stored_verdicts(state, period.restrict(deliveries))
+        .join(jobs.toDF(*key, "stored_status"), key, "left")
+        .join(held.toDF(*key, "stored_records"), key, "left")
+        .select("delivery_id", *key, "verdict", "stored_status", F.zeroifnull("stored_records").alias("stored_records"))
+    )
+
+
 def strict_backfill(
     spark: SparkSession, data_dir: str, period: DateRange = RUN_PERIOD, now: datetime = RUN_CLOCK
 ) -> DataFrame:
@@ -119,7 +138,7 @@ def resolve_recovered_incidents(spark: SparkSession, data_dir: str, now: datetim
     return store.read(DQ_INCIDENTS).where((F.col("status") == "resolved") & (F.col("resolved_at") == now))
 
 
-def expire_raw_records(spark: SparkSession, data_dir: str, records_kept_from: date = RUN_PERIOD.start) -> DataFrame:
+def expire_raw_records(spark: SparkSession, data_dir: str, records_kept_from: date = RECORDS_KEPT_FROM) -> DataFrame:
     """Expire old records and compact the rest. Shows how many records each batch id has left."""
     store = scratch_store(spark, data_dir, RAW_BATCHES, RAW_RECORDS)
     maintenance.expire_records(store, records_kept_from)

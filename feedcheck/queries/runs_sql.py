@@ -1,7 +1,7 @@
 """What `runs` returns with its default arguments, in DuckDB SQL."""
 
 from feedcheck.queries.history_sql import RECOVERED_INCIDENTS_SQL
-from feedcheck.queries.measures_sql import ADMIT_DELIVERIES_SQL, incidents_sql, metrics_sql
+from feedcheck.queries.measures_sql import ADMIT_DELIVERIES_SQL, QUALITY_METRICS_SQL, incidents_sql, metrics_sql
 from feedcheck.queries.merges_sql import CLOCK, STORED_ACCEPTED_METRICS_SQL, merged_incidents_sql
 from feedcheck.queries.reports_sql import MART_SOURCE_STATUS_SQL, source_status_sql
 
@@ -21,6 +21,32 @@ select count(*) as jobs, ifnull(sum(total_records), 0)::bigint as records, count
 from loaded
 """
 
+CONSTRAINED_VERDICTS_SQL = f"""
+with refusals as (
+    select delivery_id, source_id, batch_date, received_at, job_status, total_records,
+           case when verdict not in ('accepted', 'superseded') then verdict
+                when job_status not in ('success', 'failed') then 'bad_status'
+                when record_count_delta >= 1e5 or freshness_lag_minutes >= 1e8 then 'overflow' end as refusal
+    from deliveries natural join ({ADMIT_DELIVERIES_SQL}) natural left join ({QUALITY_METRICS_SQL})
+    where {_IN_PERIOD}
+), judged as (
+    select *, coalesce(refusal, if(row_number() over (
+        partition by source_id, batch_date, refusal order by received_at desc, delivery_id desc
+    ) = 1, 'loaded', 'superseded')) as verdict
+    from refusals
+), loaded as (
+    select source_id, batch_date, job_status as new_status, total_records as new_records
+    from judged where verdict = 'loaded'
+), earlier as (
+    select h.source_id, h.batch_date, count(*) as old_records from raw_batches h join raw_records using (batch_id)
+    group by all
+)
+select delivery_id, source_id, batch_date, verdict, coalesce(new_status, status) as stored_status,
+       coalesce(new_records, old_records, 0) as stored_records
+from judged left join loaded using (source_id, batch_date) left join earlier using (source_id, batch_date)
+left join ingestion_jobs using (source_id, batch_date)
+"""
+
 STRICT_BACKFILL_SQL = f"""
 with batches as (
     select source_id, batch_date, delivery_id, total_records, (bad_records > 0)::int as invalid
@@ -77,6 +103,7 @@ where incident_id in (select incident_id from ({RECOVERED_INCIDENTS_SQL}) where
 
 UNEXPIRED_RECORDS_SQL = """
 select batch_id, count(*) as stored_records
-from raw_records anti join (from raw_batches where batch_date < date '2025-06-01') using (batch_id)
+from raw_records r left join raw_batches h using (batch_id)
 group by all
+having coalesce(max(h.batch_date), max(r.created_at)::date) >= date '2025-05-29'
 """

@@ -29,6 +29,7 @@ class Table:
         partitioned: Whether its files are split into one folder per `batch_date`.
         retired_by: A table that lists, by its own key, rows that no longer belong to this one.
         versioned_by: A column whose greatest value marks the current row of each key.
+        has_copies: Whether two rows may rightly be equal in every column.
     """
 
     name: str
@@ -38,6 +39,7 @@ class Table:
     partitioned: bool = False
     retired_by: Table | None = None
     versioned_by: str | None = None
+    has_copies: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -124,7 +126,7 @@ DELIVERIES = Table(
     key=BATCH_KEY,
 )
 
-DELIVERED_RECORDS = Table("delivered_records", {"delivery_id": "bigint", **BATCH_TYPES, **RECORD_TYPES})
+DELIVERED_RECORDS = Table("delivered_records", {"delivery_id": "bigint", **BATCH_TYPES, **RECORD_TYPES}, has_copies=True)
 
 FEED_LINES = Table("feed_lines", {"line_id": "bigint", **BATCH_TYPES, "line_text": "string"})
 
@@ -246,7 +248,30 @@ QUARANTINED_DELIVERIES = Table(
 )
 
 QUARANTINED_RECORDS = Table(
-    "quarantined_records", {**DELIVERED_RECORDS.types, "reasons": "array<string>", "records_digest": "bigint"}
+    "quarantined_records",
+    {**DELIVERED_RECORDS.types, "reasons": "array<string>", "records_digest": "bigint"},
+    has_copies=True,
+)
+
+# Why a run that enforces the store's constraints refused a delivery.
+CONSTRAINT_VIOLATIONS = Table(
+    "constraint_violations",
+    {
+        "delivery_id": "bigint",
+        **BATCH_TYPES,
+        "verdict": "string",
+        "table_name": "string",
+        "column_name": "string",
+        "found_value": "string",
+    },
+)
+
+# The true values of metrics that a stored metric or incident shows as null, having too few digits for them.
+OVERSIZED_VALUES = Table(
+    "oversized_values",
+    {**BATCH_TYPES, "metric_name": "string", "true_value": "double", "version": "bigint"},
+    key=INCIDENT_KEY,
+    versioned_by="version",
 )
 
 REJECTED_SOURCE_UPDATES = Table(
@@ -281,6 +306,8 @@ SIDE_TABLES = (
     RETIRED_BATCHES,
     QUARANTINED_DELIVERIES,
     QUARANTINED_RECORDS,
+    CONSTRAINT_VIOLATIONS,
+    OVERSIZED_VALUES,
     REJECTED_SOURCE_UPDATES,
     REDELIVERY_REQUESTS,
     FEED_RECORDS,

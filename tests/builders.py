@@ -70,6 +70,12 @@ def frame(spark: SparkSession, table: Table, rows: Iterable[Mapping]) -> DataFra
     return spark.createDataFrame(arrow_table(table, rows))
 
 
+def flood(spark: SparkSession, count: int, delivery_id: int = 1) -> DataFrame:
+    """That many copies of one delivered record."""
+    record = frame(spark, DELIVERED_RECORDS, [{"delivery_id": delivery_id}])
+    return record.selectExpr("*", f"explode(sequence(1, {count})) as copy").drop("copy")
+
+
 def write_table(folder: Path, table: Table, rows: Iterable[Mapping]) -> None:
     pq.write_table(arrow_table(table, rows).drop_columns(table.lineage), folder / f"{table.name}.parquet")
 

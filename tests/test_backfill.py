@@ -1,7 +1,6 @@
 import math
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
-from decimal import Decimal
 
 import pytest
 from pyspark import TaskContext
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedcheck import tables
 from feedcheck.operators import audits
+from feedcheck.operators.constraints import ValueOverflowError
 from feedcheck.plans import backfill, loading
 from feedcheck.plans.maintenance import adopt_tables, expire_records
 from feedcheck.sources.folder import Folder
@@ -25,7 +25,7 @@ from feedcheck.tables import (
     RAW_BATCHES,
     RAW_RECORDS,
 )
-from tests.builders import DAY, EARLIER, NOW, RECEIVED, day, fill, frame
+from tests.builders import DAY, EARLIER, NOW, RECEIVED, day, fill, flood, frame
 from tests.support import tuples_of
 
 RUN_TABLES = (*tables.STORED_TABLES, QUARANTINED_DELIVERIES, QUARANTINED_RECORDS)
@@ -213,12 +213,51 @@ def test_the_default_range_is_the_thirty_days_that_end_yesterday(store):
     assert tuples_of(store.read(DQ_METRICS), "batch_date") == [(dates[1],), (dates[2],)]
 
 
-def test_a_flood_beyond_the_stored_range_is_reported_and_does_not_fail_the_run(spark, store):
+def test_a_value_too_large_to_store_fails_the_run_by_name_and_publishes_nothing(spark, store):
     fill(store, {DATA_SOURCES: [{"expected_daily_records": 1}]})
-    flood = frame(spark, DELIVERED_RECORDS, [{}]).withColumn("copy", F.explode(F.expr("sequence(0, 150000)")))
-    backfill.run_nightly(store, frame(spark, DELIVERIES, [{}]), flood.drop("copy"), DAY, now=NOW)
-    assert tuples_of(store.read(DQ_METRICS), "record_count_delta") == [(Decimal("99999.9999"),)]
-    assert ("record_count_delta", 150_000) in tuples_of(store.read(DQ_INCIDENTS), "metric_name", "metric_value")
+    with pytest.raises(ValueOverflowError, match="record_count_delta of source 1 on 2025-06-01 is 120000.0"):
+        backfill.run_nightly(store, frame(spark, DELIVERIES, [{}]), flood(spark, 120_001), DAY, now=NOW)
+    with pytest.raises(ValueOverflowError, match="freshness_lag_minutes .* 100000000.0, which dq_incidents"):
+        run(store, [{}], [{"event_ts": RECEIVED - timedelta(minutes=10**8)}])
+    assert store.snapshot().version == 1
+
+
+def test_enforced_constraints_quarantine_offenders_once_with_their_true_values(spark, store):
+    fill(store, {DATA_SOURCES: [{"expected_daily_records": 1}]})
+    shared_id = [{"delivery_id": 6, "batch_date": day(offset)} for offset in (1, 2)]
+    deliveries = frame(spark, DELIVERIES, [{}, {}, {"job_status": "FAILED"}, {}, {"schema_hash": None}, *shared_id])
+    ancient = {"delivery_id": 4, "event_ts": RECEIVED - timedelta(minutes=10**8)}
+    records = frame(spark, DELIVERED_RECORDS, [{}, {"delivery_id": 3}, ancient]).union(flood(spark, 100_001, 2))
+    for _ in range(2):
+        counts = backfill.run_backfill(store, deliveries, records, start=DAY, enforce_constraints=True, now=NOW)
+        assert counts == backfill.RunCounts(jobs=1, records=1, metrics=1, incidents=0)
+        assert tuples_of(store.read(tables.CONSTRAINT_VIOLATIONS), "delivery_id", "column_name", "found_value") == [
+            (2, "record_count_delta", "100000.0"),
+            (3, "job_status", "FAILED"),
+            (4, "freshness_lag_minutes", "1.0E8"),
+            (5, "schema_hash", None),
+            *[(6, "delivery_id", "6")] * 2,
+        ]
+        assert store.read(QUARANTINED_RECORDS).count() == 100_003
+    verdicts = tuples_of(backfill.stored_verdicts(store.snapshot(), deliveries), "delivery_id", "verdict")
+    assert list(dict(verdicts).values()) == ["loaded", "overflow", "bad_status", "overflow", "missing_value", "repeated_key"]
+
+
+def test_records_without_a_header_expire_by_the_time_they_were_stored(store):
+    orphans = [{"batch_id": 8, "batch_date": None}, {"batch_id": 9, "batch_date": None, "created_at": NOW}]
+    fill(store, {RAW_RECORDS: [*orphans, {"batch_id": 10, "created_at": NOW}]})
+    expire_records(store, day(1))
+    assert tuples_of(store.read(RAW_RECORDS), "batch_id") == [(9,)]
+    expire_records(store, day(2000))
+    assert store.read(RAW_RECORDS).isEmpty()
+
+
+@pytest.mark.parametrize("listed", [1, 100])
+def test_the_records_of_few_or_many_deliveries_are_the_same(spark, monkeypatch, listed):
+    monkeypatch.setattr(loading, "MAX_LISTED_IDS", listed)
+    records = frame(spark, DELIVERED_RECORDS, [{"delivery_id": number} for number in (-5, 1, 2, 2, 3, 4, None)])
+    deliveries = frame(spark, DELIVERIES, [{"delivery_id": number} for number in (-5, 2, 4, 4, None)])
+    assert tuples_of(loading.records_of(deliveries, records), "delivery_id") == [(-5,), (2,), (2,), (4,)]
 
 
 @pytest.mark.parametrize(
