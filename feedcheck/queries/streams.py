@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedcheck.operators.calendar import DateRange
 from feedcheck.operators.metrics import RECORD_COLUMNS
+from feedcheck.plans.loading import true_metrics
 from feedcheck.queries.defaults import RUN_CLOCK, RUN_PERIOD
 from feedcheck.queries.inputs import read, scratch_store
 from feedcheck.sources.folder import Folder
@@ -25,7 +26,6 @@ from feedcheck.tables import (
     QUARANTINED_LINES,
     RAW_BATCHES,
 )
-from feedcheck.thresholds import GRADED_RULES
 
 
 def stream_delivery_run(spark: SparkSession, data_dir: str, now: datetime = RUN_CLOCK) -> DataFrame:
@@ -34,12 +34,9 @@ def stream_delivery_run(spark: SparkSession, data_dir: str, now: datetime = RUN_
     replay.folder.check(DELIVERED_RECORDS)
     records_path = replay.folder.path(DELIVERED_RECORDS)
     replay.run(loading.load_deliveries(replay.stream(DELIVERIES), records_path, store, now=now))
-    return (
-        store.read(DQ_METRICS)
-        .join(store.read(RAW_BATCHES), list(BATCH_KEY))
-        .withColumns({rule.metric: F.col(rule.metric).cast("double") for rule in GRADED_RULES})
-        .select(*BATCH_KEY, "delivery_id", *METRICS, "total_records")
-    )
+    state = store.snapshot()
+    measured = true_metrics(state).join(state.read(RAW_BATCHES), list(BATCH_KEY))
+    return measured.select(*BATCH_KEY, "delivery_id", *METRICS, "total_records")
 
 
 def stream_incidents(spark: SparkSession, data_dir: str, now: datetime = RUN_CLOCK) -> DataFrame:

@@ -1,5 +1,8 @@
 """Flagging records whose id their delivery has used before, as they arrive."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,8 +15,8 @@ from feedcheck.sources.store import Snapshot, Store, Transaction
 from feedcheck.streaming.sinks import apply_increments
 from feedcheck.tables import DELIVERED_RECORDS, Table
 
-REPEATED_RECORDS = Table("repeated_records", DELIVERED_RECORDS.types)
-ARRIVED_RECORDS = Table("arrived_records", {"delivery_id": "bigint", "total_records": "bigint"})
+REPEATED_RECORDS = Table("repeated_records", DELIVERED_RECORDS.types, has_copies=True)
+ARRIVED_RECORDS = Table("arrived_records", {"delivery_id": "bigint", "total_records": "bigint"}, has_copies=True)
 
 _ID_KEY = ["delivery_id", "external_record_id"]
 
@@ -23,21 +26,28 @@ def flag_repeated_ids(records: DataFrame, store: Store) -> DataStreamWriter:
 
     The state is one counter per id. `dropDuplicates` would send every copy of a stand-in id to one
     task, and would give the first copies instead of the others.
+
+    `records` must be a stream of Parquet files. The stream itself reads only the ids. Whole records are
+    fetched from the increment's files afterwards, and only for the ids that were seen more than once.
     """
     counters = records.dropna(subset=_ID_KEY).groupBy(*_ID_KEY).agg(F.count("*").alias("seen"))
-    arrivals = records.unionByName(counters.where(F.col("seen") > 1), allowMissingColumns=True)
+    origins = records.select("delivery_id", F.col("_metadata.file_path").alias("file"))
+    arrivals = origins.unionByName(counters.where(F.col("seen") > 1), allowMissingColumns=True)
 
     def apply(changes: Transaction, rows: DataFrame) -> None:
         with short_lived_tables(store.spark) as materialize:
-            increment = materialize(rows.withColumn("row_tag", F.monotonically_increasing_id()))
-            arrived = increment.where(F.col("seen").isNull()).drop("seen")
-            counts = arrived.groupBy("delivery_id").agg(F.count("*").alias("total_records"))
-            repeated_ids = increment.where(F.col("seen").isNotNull()).select(*_ID_KEY, "seen")
-            run_together(
-                store.spark,
-                lambda: changes.append(ARRIVED_RECORDS, counts),
-                lambda: changes.append(REPEATED_RECORDS, _repeats(arrived, repeated_ids)),
-            )
+            summary = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("total_records")))
+            counts, repeated_ids = summary.where(F.isnotnull("file")), summary.where(F.isnotnull("seen"))
+            files = [_literal_path(uri) for uri in counts.agg(F.collect_set("file")).first()[0]]
+
+            def flag() -> None:
+                arrived = store.spark.read.schema(DELIVERED_RECORDS.ddl).parquet(*files)
+                copies = join_lookup(arrived, repeated_ids.select(*_ID_KEY, "seen"), _ID_KEY)
+                tagged = materialize(copies.withColumn("row_tag", F.monotonically_increasing_id()))
+                changes.append(REPEATED_RECORDS, _without_originals(tagged))
+
+            if files:
+                run_together(store.spark, flag, lambda: changes.append(ARRIVED_RECORDS, counts))
 
     return apply_increments(arrivals, store, REPEATED_RECORDS.name, apply)
 
@@ -50,8 +60,12 @@ def duplicate_rates(store: Snapshot) -> DataFrame:
     return counted.withColumn("duplicate_rate", duplicate_rate())
 
 
-def _repeats(arrived: DataFrame, repeated_ids: DataFrame) -> DataFrame:
-    copies = join_lookup(arrived, repeated_ids, _ID_KEY)
+def _literal_path(uri: str) -> str:
+    """The path of a file's URI, in a form that Spark does not take for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+
+
+def _without_originals(copies: DataFrame) -> DataFrame:
     # If all copies seen so far came in this increment, one of them is the original.
     originals = (
         copies.groupBy(*_ID_KEY, "seen")

@@ -1,5 +1,10 @@
-"""The steps of a backfill, run continuously."""
+"""The steps of a backfill, run continuously.
 
+A stream that refused an increment would meet it again at every restart. So a value too large for its
+column does not stop it: the column stays null, and the value is kept in `oversized_values`.
+"""
+
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,7 +18,7 @@ from feedcheck.operators.rules import breaches_any
 from feedcheck.plans import loading
 from feedcheck.session import run_together
 from feedcheck.sources.scratch import short_lived_tables
-from feedcheck.sources.store import Store, Transaction
+from feedcheck.sources.store import Dates, Store, Transaction
 from feedcheck.streaming.sinks import apply_increments
 from feedcheck.tables import BATCH_KEY, DATA_SOURCES, DELIVERED_RECORDS, DELIVERIES, RAW_BATCHES
 from feedcheck.thresholds import DEFAULT_THRESHOLDS, Thresholds
@@ -29,23 +34,26 @@ def load_deliveries(
     """Store, measure and judge each delivery when its header arrives, and quarantine invalid ones.
 
     A header announces that its records are complete in the Parquet data at `records_path`, which is
-    listed anew for each increment. A delivery never displaces one that was received after it.
+    listed anew for each increment. A delivery never displaces one that was received after it. An increment
+    takes its records out of that data once, and writes the rows of its own batches only.
     """
     DELIVERIES.require_columns(headers.columns)
 
     def apply(changes: Transaction, rows: DataFrame) -> None:
         clock = utc_clock(now)
-        records = store.spark.read.schema(DELIVERED_RECORDS.ddl).parquet(records_path)
+        at_rest = store.spark.read.schema(DELIVERED_RECORDS.ddl).parquet(records_path)
         with short_lived_tables(store.spark) as materialize:
-            intake = loading.take_in(materialize(rows), records, changes.read(DATA_SOURCES))
-        accepted = admission.accepted_deliveries(intake.screened)
-        load = loading.plan_load(_without_overtaken(accepted, changes.read(RAW_BATCHES, intake.dates)), clock)
-        run_together(
-            store.spark,
-            lambda: loading.store_raw_layer(changes, load, intake.records),
-            lambda: loading.store_quality_layer(changes, loading.measure(load, intake.records), thresholds),
-            lambda: loading.quarantine(changes, intake.invalid, intake.records, clock),
-        )
+            arrived = materialize(rows)
+            records = materialize(loading.records_of(arrived, at_rest))
+            intake = loading.take_in(arrived, records, changes.read(DATA_SOURCES))
+            newer = _without_overtaken(admission.accepted_deliveries(intake.screened), changes, intake.dates)
+            load = replace(loading.plan_load(newer, clock), is_patch=True)
+            run_together(
+                store.spark,
+                lambda: loading.store_raw_layer(changes, load, records),
+                lambda: loading.measure_and_judge(changes, load, records, thresholds),
+                lambda: loading.quarantine(changes, intake.invalid, records, clock),
+            )
 
     return apply_increments(headers, store, DELIVERIES.name, apply)
 
@@ -61,13 +69,17 @@ def raise_incidents(
         with short_lived_tables(store.spark) as materialize:
             latest = top_per_group(materialize(rows), BATCH_KEY, [F.desc("calculated_at"), F.desc("metric_id")])
             measured = loading.plan_load(latest.where(breaching).join(names, "source_id"), utc_clock(now))
-        loading.store_incidents(changes, measured, thresholds)
+        run_together(
+            store.spark,
+            lambda: loading.set_aside_oversized(changes, measured),
+            lambda: loading.store_incidents(changes, replace(measured, is_patch=True), thresholds),
+        )
 
     return apply_increments(metrics, store, "incidents", apply)
 
 
-def _without_overtaken(accepted: DataFrame, stored_headers: DataFrame) -> DataFrame:
+def _without_overtaken(accepted: DataFrame, changes: Transaction, dates: Dates) -> DataFrame:
     receipt = F.struct("received_at", "delivery_id")
-    stored = stored_headers.groupBy(*BATCH_KEY).agg(F.max(receipt).alias("stored"))
+    stored = changes.read(RAW_BATCHES, dates).groupBy(*BATCH_KEY).agg(F.max(receipt).alias("stored"))
     compared = accepted.join(stored, list(BATCH_KEY), "left")
     return compared.where(F.col("stored").isNull() | (receipt > F.col("stored"))).drop("stored")

@@ -8,18 +8,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from feedcheck.session import temporary_settings
 from feedcheck.sources.files import Location
-from feedcheck.sources.folder import Folder
+from feedcheck.sources.folder import Folder, open_tables
 from feedcheck.sources.scratch import scratch_folder
-from feedcheck.tables import Table
+from feedcheck.tables import INPUT_TABLES, Table
 
 INCREMENTS = 3
+MAX_INCREMENT_BYTES = 16 << 30
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _LEAST_PARTITION_BYTES = 1 << 20
-_MOST_PARTITION_BYTES = 1 << 30
+_MOST_PARTITION_BYTES = 128 << 20
 
 
 class Replay:
-    """Presents the tables of a folder as streams, and runs a job over them until it has seen every row."""
+    """Presents the tables of a folder or a store as streams, and runs a job over them until it has seen every row."""
 
     def __init__(self, folder: Folder, increments: int = INCREMENTS):
         self.folder = folder
@@ -27,30 +29,33 @@ class Replay:
         self._input_bytes = 0
 
     def stream(self, table: Table, columns: Sequence[str] | None = None) -> DataFrame:
-        """All rows of a table, or of some of its columns, as a stream of about `increments` steps.
+        """All rows of a table, or of some of its columns, in about `increments` steps, or more if those were too large.
 
-        A file is the smallest step, so a table of few files is first split into a scratch folder.
+        A file is the smallest step, so a table of few files is first split into a scratch folder. So is
+        a store's table, whose files also hold rows that are no longer part of it.
         """
         spark, path = self.folder.spark, self.folder.path(table)
-        rows = self.folder.read(table).select(*(columns or table.columns))
-        self._input_bytes += Location(spark, path).size()
+        tables = self.folder if table in INPUT_TABLES else open_tables(spark, self.folder.root)
+        rows = tables.read(table).select(*(columns or table.columns))
         enough_files = 2 * self.increments
-        if len(rows.inputFiles()) < enough_files:
+        if not isinstance(tables, Folder) or len(rows.inputFiles()) < enough_files:
             path = f"{scratch_folder(spark, 'replay')}/{table.name}"
             rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / enough_files)).parquet(path)
             rows = spark.read.schema(rows.schema).parquet(path)
-        files_per_step = math.ceil(len(rows.inputFiles()) / self.increments)
+        size = Location(spark, path).size()
+        self._input_bytes += size
+        files_per_step = math.ceil(len(rows.inputFiles()) / max(self.increments, size / MAX_INCREMENT_BYTES))
         return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_step).parquet(path)
 
     def run(self, job: DataStreamWriter) -> None:
         """Run a job on these streams to their end.
 
-        The number of state partitions is fixed at a stream's first start and nothing adapts it
-        later, so it is chosen here from the size of the input.
+        The number of state partitions is fixed at a stream's first start and nothing adapts it later.
+        Unless the session's owner has set it, it is chosen here from the size of the input.
         """
         spark = self.folder.spark
         worthwhile = min(spark.sparkContext.defaultParallelism, self._input_bytes // _LEAST_PARTITION_BYTES)
-        partitions = max(worthwhile, self._input_bytes // _MOST_PARTITION_BYTES, 1)
-        with temporary_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        partitions = spark.conf.get(_PARTITIONS, None) or max(worthwhile, self._input_bytes // _MOST_PARTITION_BYTES, 1)
+        with temporary_settings(spark, {_PARTITIONS: partitions}):
             query = job.trigger(availableNow=True).start()
         query.awaitTermination()

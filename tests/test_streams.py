@@ -12,15 +12,16 @@ from pyspark.errors import StreamingQueryException
 
 from feedcheck import tables
 from feedcheck.operators.calendar import DateRange
-from feedcheck.queries import streams, streams_sql
+from feedcheck.queries import measures, streams, streams_sql
 from feedcheck.queries.defaults import RUN_PERIOD
+from feedcheck.session import temporary_settings
 from feedcheck.sources.files import Location
 from feedcheck.sources.folder import Folder
 from feedcheck.streaming import boards, duplicates, feeds, loading, records, sinks
 from feedcheck.streaming.replay import Replay
 from feedcheck.tables import DATA_SOURCES, DELIVERED_RECORDS, DELIVERIES, DQ_INCIDENTS, DQ_METRICS, FEED_LINES
 from tests import plain_json
-from tests.builders import DAY, NOW, RECEIVED, arrow_table, day, fill, frame
+from tests.builders import DAY, NOW, RECEIVED, arrow_table, day, fill, flood, frame, write_table
 from tests.support import assert_matches_sql, table_rows, tuples_of
 
 
@@ -154,6 +155,41 @@ def test_neither_an_older_nor_an_invalid_delivery_displaces_a_stored_one(landing
     assert tuples_of(store.read(tables.QUARANTINED_RECORDS), "delivery_id") == [(3,)]
 
 
+def test_a_late_header_writes_only_its_own_rows(spark, landing, store):
+    fill(store, {DATA_SOURCES: [{}] * 30})
+    landing.drop(DELIVERED_RECORDS, [{"delivery_id": 99}] * 2)
+    for headers in ([{"source_id": number} for number in range(1, 31)], [{"delivery_id": 99, "job_status": "failed"}]):
+        landing.drop(DELIVERIES, headers)
+        drain(loading.load_deliveries(landing.stream(DELIVERIES), str(landing.path(DELIVERED_RECORDS)), store))
+    state = store.snapshot()
+    for table, rows in {tables.INGESTION_JOBS: 30, tables.RAW_BATCHES: 30, DQ_METRICS: 30, DQ_INCIDENTS: 121}.items():
+        written = spark.read.parquet(f"{store.root}/{table.name}/{state.parts[table.name][-1].path}")
+        assert (written.count(), state.read(table).count()) == (1, rows)
+    assert tuples_of(state.read(DQ_METRICS).where("source_id = 1"), "metric_id", "total_records") == [(1, 2)]
+
+
+def test_values_too_large_for_their_columns_are_kept_and_stop_no_stream(spark, tmp_path):
+    inputs = {
+        DATA_SOURCES: [{"expected_daily_records": 1}],
+        DELIVERIES: [{}],
+        DQ_METRICS: [{"freshness_lag_minutes": 1_064_000_000}],
+        DQ_INCIDENTS: [],
+    }
+    for table, rows in inputs.items():
+        write_table(tmp_path, table, rows)
+    flood(spark, 120_001).write.parquet(str(tmp_path / "delivered_records.parquet"))
+    assert tuples_of(streams.stream_delivery_run(spark, str(tmp_path)), "record_count_delta") == [(120_000.0,)]
+    assert tuples_of(streams.stream_incidents(spark, str(tmp_path)), "metric_value", "severity") == [(None, "critical")]
+    assert tuples_of(measures.build_incidents(spark, str(tmp_path)), "metric_value") == [(1_064_000_000,)]
+
+
+def test_repeats_are_fetched_from_files_with_awkward_names(landing, store):
+    records = arrow_table(DELIVERED_RECORDS, [{"external_record_id": "k"}] * 3 + [{}])
+    pq.write_table(records, landing.path(DELIVERED_RECORDS) / "day [1] {a,b} 5%.parquet")
+    drain(duplicates.flag_repeated_ids(landing.stream(DELIVERED_RECORDS), store))
+    assert tuples_of(duplicates.duplicate_rates(store.snapshot())) == [(1, 4, 2, 0.5)]
+
+
 def test_an_increment_is_applied_on_top_of_a_concurrent_change(landing, store):
     def apply(changes, counts):
         changes.append(duplicates.ARRIVED_RECORDS, counts)
@@ -194,6 +230,13 @@ def test_a_replay_shows_every_row_once_over_several_increments(spark, store, tmp
     assert sorted(sum(increments, [])) == tuples_of(headers, "delivery_id")
 
 
+def test_a_replay_keeps_the_number_of_partitions_that_was_set(spark, store, awkward_dir):
+    replay = Replay(Folder(spark, awkward_dir), increments=1)
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": 3}):
+        replay.run(records.track_record_metrics(replay.stream(DELIVERED_RECORDS), store))
+    assert len(list(Path(store.root).glob("_streams/*/state/0/[0-9]*"))) == 3
+
+
 def test_feed_validation_counts_each_batch(spark, data_dir):
     batches = defaultdict(list)
     for line in table_rows(data_dir, "feed_lines"):
