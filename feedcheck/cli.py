@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from feedcheck.functions.times import utc_clock
 from feedcheck.operators.marts import INCIDENT_STATUSES
 from feedcheck.plans import backfill, incidents, maintenance, serving
-from feedcheck.plans.ingest import ingest_lines
+from feedcheck.plans.ingest import ingest_lines, load_lines
+from feedcheck.plans.publishing import publish_tables
 from feedcheck.plans.registry import update_registry
 from feedcheck.plans.repair import repair_missing_metrics
 from feedcheck.queries import checks, defaults, history, learning, measures, merges, records, reports, runs, streams
@@ -25,6 +26,7 @@ from feedcheck.sources import feed_files
 from feedcheck.sources.folder import Folder, open_tables
 from feedcheck.sources.jdbc import Database
 from feedcheck.sources.store import ConcurrentWriteError, Store
+from feedcheck.streaming.duplicates import ARRIVED_RECORDS, REPEATED_RECORDS
 from feedcheck.streaming.loading import load_deliveries
 from feedcheck.tables import DELIVERED_RECORDS, DELIVERIES, SIDE_TABLES, SOURCE_UPDATES, STORED_TABLES
 from feedcheck.thresholds import DEFAULT_THRESHOLDS, Thresholds
@@ -39,7 +41,7 @@ QUERIES = {
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
-TABLES = {table.name: table for table in (*STORED_TABLES, *SIDE_TABLES)}
+TABLES = {table.name: table for table in (*STORED_TABLES, *SIDE_TABLES, REPEATED_RECORDS, ARRIVED_RECORDS)}
 FEED_LAYOUTS = {"folders": feed_files.read_batch_folders, "collected": feed_files.read_collected_lines}
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
@@ -82,7 +84,10 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> int | None:
     """Validate, store and measure a range of dates, and raise incidents."""
     inputs = (_existing_store(spark, args), *_waiting(spark, args))
     options = {"start": args.start_date, "days": args.days, "reset": args.reset, "now": args.now}
+    if args.strict and args.enforce_constraints:
+        raise ValueError("--strict and --enforce-constraints cannot be combined")
     if not args.strict:
+        options["enforce_constraints"] = args.enforce_constraints
         _print_json(asdict(backfill.run_backfill(*inputs, thresholds=_thresholds(args), **options)))
         return None
     result = backfill.run_strict_backfill(*inputs, thresholds=_thresholds(args), **options)
@@ -93,7 +98,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> int | None:
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load one batch date, by default yesterday."""
     inputs = (_existing_store(spark, args), *_waiting(spark, args))
-    _print_json(asdict(backfill.run_nightly(*inputs, args.date, thresholds=_thresholds(args), now=args.now)))
+    options = {"enforce_constraints": args.enforce_constraints, "thresholds": _thresholds(args), "now": args.now}
+    _print_json(asdict(backfill.run_nightly(*inputs, args.date, **options)))
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,6 +126,15 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> int | None:
     return REFUSED_INPUT if refused else None
 
 
+def _load_files(spark: SparkSession, args: argparse.Namespace) -> int | None:
+    """Validate, store and measure raw feed files, and raise incidents."""
+    lines = FEED_LAYOUTS[args.layout](spark, args.input)
+    batches = load_lines(_existing_store(spark, args), lines, _thresholds(args), args.now)
+    outcomes = dict(batches.groupBy("outcome").count().collect())
+    _print_json(outcomes)
+    return REFUSED_INPUT if "invalid" in outcomes else None
+
+
 def _mark(spark: SparkSession, args: argparse.Namespace) -> None:
     """Acknowledge, resolve or reopen incidents."""
     listed = spark.range(1).select(F.explode(F.lit(args.ids)).alias("incident_id"))
@@ -159,6 +174,11 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
         database.append(TABLES[name], stored.read(TABLES[name]))
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a dashboard's relational database up to date: sources, metrics, incidents and the three marts."""
+    _print_json(publish_tables(open_tables(spark, args.store), Database(args.url)))
+
+
 def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take old records out of the store. Their headers, metrics and incidents stay."""
     maintenance.expire_records(_existing_store(spark, args), args.keep_from, args.now)
@@ -217,6 +237,7 @@ _ARGUMENTS = {
     "--now": {"type": datetime.fromisoformat, "help": "clock for stored times; by default the present"},
     "--reset": {"action": "store_true", "help": "first empty every table but the registry"},
     "--strict": {"action": "store_true", "help": "stop at the first invalid batch"},
+    "--enforce-constraints": {"action": "store_true", "help": "quarantine deliveries that the store must not hold"},
     "--thresholds": {"metavar": "FILE", "help": "YAML file of limits"},
     "--every": {"metavar": "INTERVAL", "help": "such as '5 minutes'; by default catch up once and stop"},
     "--max-files": {"type": int, "default": 1000, "help": "header files per increment (default: %(default)s)"},
@@ -239,22 +260,25 @@ _ARGUMENTS = {
 }
 
 _JUDGING = ("--thresholds", "--now")
+_LOADING = ("--enforce-constraints", *_JUDGING)
 
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "adopt": (_adopt, ("--input", "--tables")),
     "import": (_import, ("--url", "--tables")),
     "sources": (_sources, ("--input", "--now")),
-    "backfill": (_backfill, ("--input", "--start-date", "--days", "--reset", "--strict", *_JUDGING)),
-    "nightly": (_nightly, ("--input", "--date", *_JUDGING)),
+    "backfill": (_backfill, ("--input", "--start-date", "--days", "--reset", "--strict", *_LOADING)),
+    "nightly": (_nightly, ("--input", "--date", *_LOADING)),
     "watch": (_watch, ("--input", "--every", "--max-files", *_JUDGING)),
     "repair": (_repair, _JUDGING),
     "ingest": (_ingest, ("--input", "--layout")),
+    "load-files": (_load_files, ("--input", "--layout", *_JUDGING)),
     "mark": (_mark, ("status", "ids", "--now")),
     "resolve-recovered": (_resolve_recovered, ("--clean-batches", *_JUDGING)),
     "query": (_query, ("name", "--today", "--rows", "--save")),
     "sql": (_sql, ("statement", "--param", "--rows", "--save")),
     "dashboard": (_dashboard, ("--output", "--today")),
     "export": (_export, ("--url", "--tables")),
+    "publish": (_publish, ("--url",)),
     "expire": (_expire, ("--keep-from", "--now")),
     "compact": (_compact, ("--tables",)),
     "unused": (_unused, ()),

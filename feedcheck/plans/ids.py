@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedcheck.sources.store import Snapshot, Transaction
-from feedcheck.tables import STORED_TABLES
+from feedcheck.tables import FEED_RECORDS, QUARANTINED_LINES, STORED_TABLES
 
 LAST_IDS = "last_ids"
 
@@ -16,7 +16,8 @@ def highest_stored(store: Snapshot, column: str) -> int:
 
     Child tables count too, or a new row could inherit the orphans of a deleted one.
     """
-    tables = [table for table in STORED_TABLES if column in table.types and store.may_hold(table)]
+    holders = (FEED_RECORDS, QUARANTINED_LINES) if column == FEED_RECORDS.id_column else STORED_TABLES
+    tables = [table for table in holders if column in table.types and store.may_hold(table)]
     if not tables:
         return 0
     ids = reduce(DataFrame.union, (store.read(table).select(column) for table in tables))

@@ -1,37 +1,54 @@
-"""Turning raw feed lines into typed records, batch by batch."""
+"""Raw feed lines, batch by batch: into typed records, or through the whole check like any delivery."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedcheck.operators import validation
+from feedcheck.functions.times import hours_into, utc_clock
+from feedcheck.operators import admission, validation
 from feedcheck.operators.joins import join_lookup
+from feedcheck.operators.merge import DAY_CLOSES_AT_HOUR
+from feedcheck.operators.payloads import unexpected_key_sets
+from feedcheck.plans import loading
+from feedcheck.plans.ids import last_id, reserve_ids
 from feedcheck.session import run_together
 from feedcheck.sources.scratch import checkpoint, materialize
 from feedcheck.sources.store import Store, Transaction
-from feedcheck.tables import BATCH_KEY, FEED_RECORDS, QUARANTINED_LINES, Table
+from feedcheck.tables import (
+    BATCH_KEY,
+    DATA_SOURCES,
+    DQ_INCIDENTS,
+    FEED_RECORDS,
+    METRICS,
+    QUARANTINED_LINES,
+    RAW_RECORDS,
+    Table,
+)
+from feedcheck.thresholds import CRITICAL, DEFAULT_THRESHOLDS, Thresholds
+
+# The schema version and signature in the header of a batch that came as files.
+FILE_SCHEMA = "feed_file"
 
 
 def ingest_lines(store: Store, lines: DataFrame) -> DataFrame:
     """Store each batch whose lines are all valid in `feed_records`; quarantine the others whole.
 
     A batch takes the place of what was ingested for it before, so the same files can be ingested
-    again. A refused batch leaves earlier good records alone.
+    again. A refused batch leaves earlier good records alone. Line ids that an earlier ingest may
+    have used are moved up, keeping their order.
 
-    Returns one row per batch with its line counts and verdict, and with what is now stored for it.
+    Returns one row per batch with its line counts and verdict, and with what this ingest stored of it.
     """
     key = list(BATCH_KEY)
     checked = materialize(validation.check_lines(lines))
-    counts = (F.count("*").alias("total_lines"), F.count_if(~validation.is_valid()).alias("bad_lines"))
-    batches = checkpoint(checked.groupBy(*key).agg(*counts).withColumn("accepted", F.col("bad_lines") == 0))
-    dates = batches.agg(F.collect_set("batch_date")).first()[0]
-    # Lines are routed by the list of refused batches, which stays small for much longer than the other.
-    refused = batches.where("not accepted").select(*key)
-    good, bad = (join_lookup(checked, refused, key, how) for how in ("left_anti", "left_semi"))
-
+    batches = _count_lines(checked).withColumn("accepted", F.col("bad_lines") == 0)
     with store.transaction() as changes:
+        checked, dates = _with_unused_ids(changes, checked, batches)
+        # Lines are routed by the list of refused batches, which stays small for much longer than the other.
+        refused = batches.where("not accepted").select(*key)
+        good, bad = (join_lookup(checked, refused, key, how) for how in ("left_anti", "left_semi"))
         run_together(
             store.spark,
             lambda: _replace_batches(changes, FEED_RECORDS, batches.where("accepted"), good, dates),
@@ -40,10 +57,86 @@ def ingest_lines(store: Store, lines: DataFrame) -> DataFrame:
 
     stored = (
         store.read(FEED_RECORDS, dates)
-        .groupBy(*key)
+        .groupBy(*key, F.lit(True).alias("accepted"))
         .agg(F.count("*").alias("stored_records"), F.max("event_ts").alias("newest_event_ts"))
     )
-    return batches.join(stored, key, "left").fillna(0, ["stored_records"])
+    report = batches.join(stored, [*key, "accepted"], "left").fillna(0, ["stored_records"])
+    return report.select(*key, "total_lines", "bad_lines", "accepted", "stored_records", "newest_event_ts")
+
+
+def load_lines(
+    store: Store, lines: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, now: datetime | None = None
+) -> DataFrame:
+    """Validate, store and measure raw lines and raise their incidents, in the tables that a backfill writes.
+
+    Files have no header, so a batch counts as a successful job that was received when its source's day
+    closed, and as drifted if a payload has an unexpected key. A batch with any bad line goes whole to
+    `quarantined_lines`. Loading the same lines again, in any order, stores nothing twice.
+
+    Returns one row per batch with its `outcome`, and for a loaded one what the store now holds of it.
+    """
+    key, now = list(BATCH_KEY), utc_clock(now)
+    checked = materialize(validation.with_range_failures(validation.check_lines(lines)).withColumn("delivery_id", _id()))
+    batches = _count_lines(checked)
+    # Screening refuses a delivery that lacks a payload, so that is how a bad line is shown to it.
+    records = checked.withColumn("payload", F.when(validation.is_valid(), F.col("payload")))
+    with store.transaction() as changes:
+        screened = checkpoint(admission.screen_deliveries(_headers(batches, records), records, changes.read(DATA_SOURCES)))
+        load = loading.plan_load(screened.where(F.isnull("refusal")), now)
+        numbered, dates = _with_unused_ids(changes, checked, batches)
+        bad = join_lookup(numbered, screened.where("refusal = 'invalid'").select(*key), key, "left_semi")
+        run_together(
+            store.spark,
+            lambda: loading.measure_and_judge(changes, load, records, thresholds),
+            lambda: loading.store_raw_layer(changes, load, records),
+            lambda: _replace_batches(changes, QUARANTINED_LINES, screened.where("is_active"), bad, dates),
+        )
+
+    critical = F.count_if(F.col("severity") == CRITICAL).alias("critical_incidents")
+    incidents = changes.read(DQ_INCIDENTS, dates).groupBy(*key).agg(F.count("*").alias("incidents"), critical)
+    held = changes.read(RAW_RECORDS, dates).groupBy(*key).agg(F.count("*").alias("stored_records"))
+    stored = held.join(loading.true_metrics(changes), key).join(incidents, key, "left")
+    return (
+        screened.select(*key, F.coalesce("refusal", F.lit("loaded")).alias("outcome"), "total_lines")
+        .join(stored.withColumn("outcome", F.lit("loaded")), [*key, "outcome"], "left")
+        .select(*key, "outcome", "total_lines", "stored_records", *METRICS, "incidents", "critical_incidents")
+        .fillna(0, ["stored_records", "incidents", "critical_incidents"])
+    )
+
+
+def _count_lines(checked: DataFrame) -> DataFrame:
+    counts = F.count("*").alias("total_lines"), F.count_if(~validation.is_valid()).alias("bad_lines")
+    extent = F.min("line_id").alias("first_line"), F.max("line_id").alias("last_line")
+    return checkpoint(checked.groupBy(*BATCH_KEY).agg(*counts, *extent))
+
+
+def _with_unused_ids(changes: Transaction, lines: DataFrame, batches: DataFrame) -> tuple[DataFrame, list[date]]:
+    """The lines with ids above all that the store has seen, and their batch dates."""
+    first, last, dates = batches.agg(F.min("first_line"), F.max("last_line"), F.collect_set("batch_date")).first()
+    if first is None:
+        return lines, dates
+    used = last_id(changes, "line_id")
+    shift = max(used + 1 - first, 0)
+    reserve_ids(changes, "line_id", last + shift - used)
+    return lines.withColumn("line_id", F.col("line_id") + shift), dates
+
+
+def _id() -> Column:
+    """A batch's delivery id. It is the same in every run, and negative so that no real delivery has it."""
+    return F.xxhash64(*BATCH_KEY).bitwiseOR(-(1 << 63))
+
+
+def _headers(batches: DataFrame, records: DataFrame) -> DataFrame:
+    drifted = unexpected_key_sets(records).select("delivery_id", F.lit("unexpected_keys").alias("drift")).distinct()
+    assumed = {
+        "received_at": hours_into(F.col("batch_date"), DAY_CLOSES_AT_HOUR),
+        "schema_version": F.lit(FILE_SCHEMA),
+        "schema_hash": F.concat_ws("|", F.lit(FILE_SCHEMA), "drift"),
+        "expected_schema_hash": F.lit(FILE_SCHEMA),
+        "job_status": F.lit("success"),
+        "error_message": F.lit(None).cast("string"),
+    }
+    return batches.withColumn("delivery_id", _id()).join(drifted, "delivery_id", "left").withColumns(assumed)
 
 
 def _replace_batches(

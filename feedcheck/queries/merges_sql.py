@@ -7,6 +7,7 @@ from feedcheck.queries.measures_sql import (
     SEVEN_METRICS,
     incidents_sql,
 )
+from feedcheck.queries.reports_sql import source_status_sql
 
 CLOCK = "timestamptz '2025-07-05 00:00:00+00'"
 _SERIAL = "row_number() over (order by batch_date, source_id)"
@@ -17,7 +18,7 @@ select * replace (
     freshness_lag_minutes::decimal(12,2) as freshness_lag_minutes,
     duplicate_rate::decimal(7,4) as duplicate_rate,
     null_rate::decimal(7,4) as null_rate,
-    least(record_count_delta, 99999.9999)::decimal(9,4) as record_count_delta
+    record_count_delta::decimal(9,4) as record_count_delta
 ), {_SERIAL} as serial
 from ({ACCEPTED_METRICS_SQL})
 """
@@ -115,3 +116,13 @@ STAMP_RECORDS_SQL = _stamped_sql("delivery_id")
 APPEND_RECORDS_SQL = _stamped_sql(f"{_highest('batch_id', 'raw_records')} + rank() over (order by delivery_id)")
 
 ALL_INCIDENTS_SQL = "select * from dq_incidents"
+
+PUBLISHED_MARTS_SQL = f"""
+with metrics as ({UPSERT_METRICS_SQL}), incidents as ({UPSERT_INCIDENTS_SQL})
+select s.*,
+       (select count(*) from metrics where source_id = s.source_id) as daily_rows,
+       (select ifnull(sum(total_records), 0)::bigint from metrics where source_id = s.source_id) as daily_records,
+       (select count(*) from incidents where source_id = s.source_id) as incident_rows,
+       (select count(*) from incidents where source_id = s.source_id and severity = 'critical') as critical_rows
+from ({source_status_sql("metrics", "incidents")}) s
+"""

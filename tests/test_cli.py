@@ -6,7 +6,7 @@ import pytest
 
 from feedcheck import cli
 from feedcheck.sources.jdbc import embedded_database
-from feedcheck.tables import DELIVERED_RECORDS, DELIVERIES, DQ_INCIDENTS, DQ_METRICS, SOURCE_UPDATES
+from feedcheck.tables import DELIVERED_RECORDS, DELIVERIES, DQ_INCIDENTS, DQ_METRICS, RECORD_TYPES, SOURCE_UPDATES
 from tests.builders import day, frame
 from tests.support import tuples_of
 
@@ -69,6 +69,26 @@ def test_watch_catches_up_and_stops(store, command, waiting):
     assert tuples_of(store.read(DQ_METRICS), "batch_date") == [(day(0),), (day(1),)]
 
 
+def test_jobs_are_rehearsed_on_a_store_without_changing_it(spark, store, command, waiting, tmp_path):
+    command("nightly", *waiting, "--date", "2025-06-01", "--enforce-constraints")
+    command("watch", *waiting)
+    version = store.snapshot().version
+    rows = {"repair_missing_metrics": 0, "resolve_recovered_incidents": 0, "expire_raw_records": 1, "stream_incidents": 1}
+    for name, count in rows.items():
+        command("query", name, "--today", "2025-06-09", "--save", tmp_path / name)
+        assert spark.read.parquet(str(tmp_path / name)).count() == count
+    assert store.snapshot().version == version
+
+
+def test_raw_files_reach_a_dashboard_database(spark, command, waiting, tmp_path):
+    (tmp_path / "feed").mkdir()
+    record = json.dumps(dict.fromkeys(RECORD_TYPES) | {"payload": {}})
+    (tmp_path / "feed" / "lines.txt").write_text(f"1\t1\t2025-06-01\t{record}\n")
+    assert json.loads(command("load-files", "--input", tmp_path / "feed", "--layout", "collected")) == {"loaded": 1}
+    published = command("publish", "--url", embedded_database(spark).url)
+    assert json.loads(published) == {"data_sources": 1, "dq_metrics": 1, "dq_incidents": 4}
+
+
 def test_bad_requests_are_explained_and_write_nothing(store, command, waiting, tmp_path):
     (tmp_path / "limits.yml").write_text("global: {}")
     assert "missing" in command("backfill", *waiting, "--thresholds", tmp_path / "limits.yml", status=cli.BAD_REQUEST)

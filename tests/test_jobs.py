@@ -1,5 +1,6 @@
 """The smaller batch jobs: registry, repair, file ingestion, incident statuses, serving and databases."""
 
+import json
 from datetime import UTC, datetime
 from uuid import uuid4
 
@@ -7,17 +8,20 @@ import pytest
 
 from feedcheck import tables
 from feedcheck.operators import reports as report_operators
+from feedcheck.plans import incidents as incident_plans
 from feedcheck.plans import serving
 from feedcheck.plans.incidents import set_incident_status
-from feedcheck.plans.ingest import ingest_lines
+from feedcheck.plans.ingest import ingest_lines, load_lines
 from feedcheck.plans.maintenance import import_tables
+from feedcheck.plans.publishing import PUBLISHED_TABLES, publish_tables
 from feedcheck.plans.registry import update_registry
 from feedcheck.plans.repair import repair_missing_metrics
 from feedcheck.queries import reports, reports_sql
 from feedcheck.queries.defaults import TODAY
 from feedcheck.sources.feed_files import read_batch_folders, read_collected_lines
 from feedcheck.sources.folder import Folder
-from feedcheck.sources.jdbc import embedded_database
+from feedcheck.sources.jdbc import Database, embedded_database, without_retried_rows
+from feedcheck.sources.store import ConcurrentWriteError
 from feedcheck.tables import DATA_SOURCES, DQ_INCIDENTS, DQ_METRICS, FEED_RECORDS, QUARANTINED_LINES
 from tests.builders import DAY, EARLIER, NOW, day, fill, frame
 from tests.support import assert_matches_sql, tuples_of
@@ -84,6 +88,38 @@ def test_feed_files_are_stored_once_and_a_corrected_batch_leaves_the_quarantine(
     assert ingest({2: [LINE]}) == [(2, 1, 0, True, 1, LINE_TIME)]
     assert tuples_of(store.read(FEED_RECORDS), "source_id") == [(1,), (1,), (2,)]
     assert store.read(QUARANTINED_LINES).isEmpty()
+    assert ingest({1: [LINE, "broken resend"]}) == [(1, 2, 1, False, 0, None)]
+    ids = [tuples_of(store.read(table), "line_id") for table in (FEED_RECORDS, QUARANTINED_LINES)]
+    assert list(map(len, ids)) == [3, 2] and len(set(sum(ids, []))) == 5
+
+
+def test_raw_lines_are_measured_and_judged_like_deliveries(spark, store):
+    def line(**changes) -> str:
+        return json.dumps(json.loads(LINE) | changes)
+
+    batches = {
+        1: [LINE, line(event_ts="2025-06-02T04:30:00+02:00"), line(external_record_id=7, customer_id=None)],
+        2: [LINE, line(amount=1e10), "cut off"],
+        3: [LINE],
+        4: [LINE],
+    }
+    batches[1].append(line(external_record_id="c", amount="NaN", payload={"promo": 1}))
+    lines = [{"source_id": source, "line_text": text} for source, texts in batches.items() for text in texts]
+    resolved = {"metric_name": "duplicate_rate", "status": "resolved"}
+    fill(store, {DATA_SOURCES: [{"expected_daily_records": 5}, {}, {"is_active": False}], DQ_INCIDENTS: [resolved]})
+    unloaded = (0, *[None] * 7, 0, 0)
+    for order in (lines, lines[::-1]):
+        assert tuples_of(load_lines(store, frame(spark, tables.FEED_LINES, order), now=NOW)) == [
+            (1, DAY, "loaded", 4, 4, 0.9167, 210.0, 0.25, 0.1, -0.2, True, 0, 5, 1),
+            (2, DAY, "invalid", 3, *unloaded),
+            (3, DAY, "inactive_source", 1, *unloaded),
+            (4, DAY, "unknown_source", 1, *unloaded),
+        ]
+        held = store.read(QUARANTINED_LINES).selectExpr("source_id", "failures.check_name")
+        assert tuples_of(held) == [(2, ["not_an_object"]), (2, ["out_of_range"]), (2, [])]
+    assert len(store.snapshot().parts[tables.RAW_RECORDS.name]) == 1
+    assert tuples_of(store.read(DQ_INCIDENTS), "status") == [("open",)] * 5
+    assert tuples_of(store.read(tables.INGESTION_JOBS), "status", "inserted_records") == [("success", 4)]
 
 
 def test_collected_lines_keep_their_own_tabs_and_may_be_blank(spark, tmp_path):
@@ -106,6 +142,20 @@ def test_resolving_changes_only_the_listed_incidents(spark, store):
         set_incident_status(store, listed, "muted")
 
 
+def test_an_incident_that_is_breached_again_meanwhile_is_not_resolved(store, monkeypatch):
+    fill(store, {DQ_INCIDENTS: [{}], DQ_METRICS: [{"batch_date": day(1)}]})
+    find = incident_plans.recovered_incidents
+
+    def find_while_a_run_commits(*inputs):
+        fill(store, {DQ_METRICS: [{"batch_date": day(1), "null_rate": 1}]})
+        return find(*inputs)
+
+    monkeypatch.setattr(incident_plans, "recovered_incidents", find_while_a_run_commits)
+    with pytest.raises(ConcurrentWriteError):
+        incident_plans.resolve_recovered(store, clean_batches=1)
+    assert tuples_of(store.read(DQ_INCIDENTS), "status") == [("open",)]
+
+
 def test_each_health_status_as_read_from_a_store(spark, store):
     metrics = [{"source_id": source} for source in (2, 3, 4, 5, 6)]
     metrics += [
@@ -178,3 +228,27 @@ def test_a_store_can_start_from_a_database_that_lacks_the_lineage_columns(spark,
     records.drop(*tables.RAW_RECORDS.lineage).write.jdbc(database.url, tables.RAW_RECORDS.name)
     import_tables(store, database, [tables.RAW_RECORDS])
     assert tuples_of(store.read(tables.RAW_RECORDS)) == tuples_of(records)
+
+
+def test_only_whole_copies_count_as_retried_and_only_where_copies_are_impossible(spark):
+    lines = frame(spark, FEED_RECORDS, [{"line_id": 1, "external_record_id": name} for name in "aab"])
+    assert tuples_of(without_retried_rows(FEED_RECORDS, lines), "external_record_id") == [("a",), ("b",)]
+    copies = frame(spark, tables.QUARANTINED_RECORDS, [{"delivery_id": 1, "external_record_id": "a"}] * 2)
+    assert without_retried_rows(tables.QUARANTINED_RECORDS, copies).count() == 2
+
+
+def test_publishing_sends_only_changes_and_survives_a_task_that_ran_twice(spark, store, monkeypatch):
+    append, database = Database.append, embedded_database(spark)
+    monkeypatch.setattr(Database, "append", lambda self, table, rows: append(self, table, rows.union(rows)))
+    incidents = [{"details": "é中 " * 20_000}, {"metric_name": "null_rate ", "status": "open ", "severity": "critical"}]
+    fill(store, {DATA_SOURCES: [{"source_name": "a"}, {"source_name": "a "}], DQ_METRICS: [{}], DQ_INCIDENTS: incidents})
+    assert list(publish_tables(store.snapshot(), database).values()) == [2, 1, 2]
+    incidents[0] |= {"status": "acknowledged", "metric_value": "99999999.9999", "resolved_at": NOW}
+    fill(store, {DQ_METRICS: [{}, {"batch_date": day(1)}], DQ_INCIDENTS: incidents})
+    assert list(publish_tables(store.snapshot(), database).values()) == [0, 1, 1]
+    assert list(publish_tables(store.snapshot(), database).values()) == [0, 0, 0]
+    for table in PUBLISHED_TABLES:
+        assert tuples_of(database.read(spark, table)) == tuples_of(store.read(table))
+    for name, mart in serving.MARTS.items():
+        served, expected = database.read_view(spark, name), mart(store.snapshot())
+        assert (served.dtypes, tuples_of(served)) == (expected.dtypes, tuples_of(expected))
