@@ -1,4 +1,4 @@
-"""The results of the corpus queries that SQL can state, for DuckDB. They compare by brute force, so keep inputs small."""
+"""What `queries` returns, in DuckDB SQL where SQL can state it. These compare by brute force, on small inputs."""
 
 _WORDS = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
 _FOLDED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"

@@ -25,7 +25,8 @@ SCANNED_CHUNKS = 1 << 15
 _LOOKBACK_SYMBOLS = 16
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _UNUSED = -1
-_PROBES = ("", " ", "  two  spaces ", "Tabs\tand\nlines\r\n", "ﬁ①Å\N{NO-BREAK SPACE}\U0010ffff", "<s></s><unk> 12345")
+# Texts on which a model shows whether it normalizes, falls back to bytes and takes special strings literally.
+_PROBES = ("", " ", "  two  spaces ", "Tabs\tand\nlines\r\n", "ﬁ①Å\xa0\U0010ffff", "<s></s><unk> 12345")
 
 
 def count_tokens(documents: DataFrame, model_file: str) -> DataFrame:
@@ -119,7 +120,7 @@ def scan_state_maps(exits: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray,
 
 
 def _chunks(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The normalized texts as rows of code points, each text filled up with ends, and the offsets between their rows."""
+    """The normalized texts as rows of code points, each filled up with ends, and the offsets between their rows."""
     bounds = offsets_of([(len(text) + 1) // CHUNK_SYMBOLS + 1 if text else 0 for text in texts])
     symbols = np.full(bounds[-1] * CHUNK_SYMBOLS, END_OF_TEXT, np.int32)
     for text, start in zip(texts, (bounds * CHUNK_SYMBOLS).tolist()):

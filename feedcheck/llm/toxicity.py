@@ -60,7 +60,7 @@ class ToxicityModel:
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, max_documents: int = 250_000, max_terms: int = 200_000
 ) -> ToxicityModel:
-    """Learn from the documents that `labels` (doc_id, toxic 0 or 1) covers, keeping the `max_terms` best attested terms.
+    """Learn from the documents that `labels` (doc_id, toxic 0 or 1) covers. The `max_terms` commonest terms stay.
 
     Of more than `max_documents` labels, that many are chosen by hash. This bound is what allows them to be
     broadcast, so that the corpus is never shuffled.
@@ -140,7 +140,8 @@ def _fit_lexicon(labelled: DataFrame, max_terms: int) -> pa.Table:
     scored = counts.withColumns({name: log_odds(left_out) for name, left_out in _LEFT_OUT.items()})
     telling = F.greatest(*_LEFT_OUT) > 0
     # Besides the telling terms, the lexicon needs the familiar ones that a telling stem would wrongly condemn.
-    judged = scored.where(F.greatest(*_LEFT_OUT).isNotNull()).withColumn("root", F.left("term", F.lit(STEM_LENGTHS[-1])))
+    root = F.left("term", F.lit(min(STEM_LENGTHS)))
+    judged = scored.where(F.greatest(*_LEFT_OUT).isNotNull()).withColumn("root", root)
     roots = judged.where(telling & F.col("term").endswith("*")).select("root", F.lit(True).alias("suspect")).distinct()
     needed = join_lookup(judged, roots, ["root"], "left").where(telling | F.col("suspect"))
     best = needed.orderBy(F.desc(F.col("toxic") + F.col("clean")), "term").limit(max_terms)
@@ -168,7 +169,7 @@ def _find_segments(spark: SparkSession, lexicon: pa.Table, counted_as: Column) -
 def _fit_tail(clean: DataFrame) -> tuple[float, float]:
     """Lambda and K, from the excesses of clean segments over `MIN_LOG_ODDS`.
 
-    One more segment of excess 1 is assumed, which is what true log-odds would give and settles the fit if there is none.
+    One more segment is assumed, with the excess of 1 that true log-odds would give. It settles a fit without any.
     """
     peaks = F.filter("segments.score", lambda score: score > MIN_LOG_ODDS)
     excess = F.aggregate(peaks, F.lit(0.0), lambda total, score: total + score - MIN_LOG_ODDS)

@@ -29,7 +29,7 @@ _FREE = -1
 
 
 class CountingTransducer:
-    """Merges neighbours into the piece with the highest score, leftmost first. An unknown character counts its bytes."""
+    """Merges neighbours into the best-scoring piece, leftmost first. An unknown character counts its bytes."""
 
     def __init__(self, scores: Mapping[str, float]):
         self._scores = scores

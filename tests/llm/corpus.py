@@ -16,7 +16,7 @@ CLASHING = (
     "n_words n_tokens origin label unwanted a.b"
 ).split()
 
-ODD_TEXTS = [None, "", " \t\n", "x", "\x00 \x1f", "!?", "É\N{NO-BREAK SPACE}é 中文 \U0001f600", "w" * 5000, "a\r\nb\vc\fd"]
+ODD_TEXTS = [None, "", " \t\n", "x", "\x00 \x1f", "!?", "É\xa0é 中文 \U0001f600", "w" * 5000, "a\r\nb\vc\fd"]
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

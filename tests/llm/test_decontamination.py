@@ -62,7 +62,8 @@ def test_the_index_locates_every_occurrence(text, patterns):
 def test_hits_equal_brute_force(spark, sizes):
     chance, source = random.Random(8), prose("source", 120)
     items = [(number, " ".join(source[number * 8 : number * 8 + 14])) for number in range(12)]
-    items += [(20, "Short, item!"), (21, "中文"), (22, None), (23, "?!"), (None, "no id"), items[0], (100, items[0][1])]
+    items += [(20, "Short, item!"), (21, "中文"), (22, None), (23, "?!"), (None, "no id")]
+    items += [items[0], (100, items[0][1])]
 
     def piece() -> list[str]:
         start = chance.randrange(len(source))
@@ -82,7 +83,8 @@ def test_contaminated_documents_are_dropped_or_cut(spark):
     dropped, cut = drop_contaminated(docs, findings), cut_contamination(docs, findings)
     assert dropped.columns == cut.columns == docs.columns
     assert tuples_of(dropped, "doc_id", "text") == [rows[1], rows[1], (4, None)]
-    assert tuples_of(cut, "doc_id", "text") == [(1, f"{long} () ends"), (2, ""), rows[1], rows[1], (4, None), (None, ".")]
+    remains = [(1, f"{long} () ends"), (2, ""), rows[1], rows[1], (4, None), (None, ".")]
+    assert tuples_of(cut, "doc_id", "text") == remains
 
 
 def test_either_table_may_be_empty(spark):

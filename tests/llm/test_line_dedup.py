@@ -81,7 +81,8 @@ def test_removed_lines_equal_brute_force_without_python(spark, written_plans, ru
 
 
 def test_long_lines_many_lines_repeated_rows_and_null_ids(spark):
-    long, short = "".join(random.Random(6).choices(LETTERS, k=200_000)), "a line that is long enough to be compared at all"
+    long = "".join(random.Random(6).choices(LETTERS, k=200_000))
+    short = "a line that is long enough to be compared at all"
     rows = [(1, long), (1, long), (2, f"x{long}x\nend"), (None, long), (3, "\n".join([short] * 20_000))]
     found = remove_repeated_lines(documents(spark, rows)).withColumn("exact_lines", F.size("exact_lines"))
     assert tuples_of(found) == [

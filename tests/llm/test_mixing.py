@@ -41,7 +41,7 @@ def assert_meets_targets(rows: list[dict], budget: float) -> None:
 def skewed(spark):
     """Half the rows are of one source. The names sort differently by code point than as UTF-16."""
     chance = random.Random(1)
-    sources = ["hot"] * 6 + ["", "Z", "é", "￿", "\U0001f600", None]
+    sources = ["hot"] * 6 + ["", "Z", "é", "\uffff", "\U0001f600", None]
     rows = [(number, "word " * chance.randint(0, 40), None, chance.choice(sources)) for number in range(8000)]
     rows += [(-1 - number, text, None, "odd") for number, text in enumerate(ODD_TEXTS)]
     return documents(spark, [*rows, (9000, None, None, "silent"), (9001, "long " * 30_000, None, "lone")])

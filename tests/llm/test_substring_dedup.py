@@ -41,7 +41,8 @@ def patchwork() -> dict:
         return chance.choice(choices)
 
     texts = [[word for _ in range(chance.randint(1, 5)) for word in piece()] for _ in range(150)]
-    spaced = ["".join(word + chance.choice([" ", " ", "\n", " \t"]) for word in words) for words in texts + texts[:1] * 60]
+    texts += texts[:1] * 60
+    spaced = ["".join(word + chance.choice([" ", " ", "\n", " \t"]) for word in words) for words in texts]
     chance.shuffle(spaced)
     return dict(enumerate([*spaced, *ODD_TEXTS, *ODD_TEXTS, " ".join(prose("own", 20) * 3)], -30))
 

@@ -57,7 +57,8 @@ def test_texts_on_which_the_transducer_never_forgets_its_start(counter, library)
     chance = random.Random(10)
     units = ["a", " ", "=", "-", "ab", "ha", "the", "* ", "0", "...", "ss"]
     texts = [lead + unit * count for unit in units for lead in ("", "x", "xyz ") for count in (126, 127, 1000, 20_001)]
-    assert_counts(counter, library, [*texts, "".join(chance.choice(units) * chance.randint(1, 300) for _ in range(200))])
+    mixed = "".join(chance.choice(units) * chance.randint(1, 300) for _ in range(200))
+    assert_counts(counter, library, [*texts, mixed])
 
 
 def test_counts_do_not_depend_on_how_much_is_scanned_or_remembered(model_file, library, monkeypatch):

@@ -28,9 +28,10 @@ def label_table(spark, rows):
 def best_segments(scores: list[int], start: int, end: int) -> list[tuple]:
     spans = [(first, last) for first in range(start, end) for last in range(first + 1, end + 1)]
     first, last = max(spans, key=lambda span: (sum(scores[slice(*span)]), span[0] - span[1]), default=(0, 0))
-    if sum(scores[first:last]) <= 0:
+    score = sum(scores[first:last])
+    if score <= 0:
         return []
-    return [*best_segments(scores, start, first), (first, last, sum(scores[first:last])), *best_segments(scores, last, end)]
+    return [*best_segments(scores, start, first), (first, last, score), *best_segments(scores, last, end)]
 
 
 @pytest.fixture(scope="module")
