@@ -93,7 +93,7 @@ def find_breaches(
 
 
 def word_breaches(breaches: DataFrame) -> DataFrame:
-    """Add the remaining `INCIDENT_COLUMNS` to breaches that carry their `source_name`. Numbers keep all their digits."""
+    """Add the remaining `INCIDENT_COLUMNS` to breaches that carry their `source_name`. No digit is lost."""
     observed, limit = (F.col(name).cast("decimal(38,4)") for name in ("observed", "limit"))
     words = {"severity": F.upper("severity"), "observed": observed}
     return breaches.withColumns(

@@ -76,12 +76,14 @@ def load_lines(
     Returns one row per batch with its `outcome`, and for a loaded one what the store now holds of it.
     """
     key, now = list(BATCH_KEY), utc_clock(now)
-    checked = materialize(validation.with_range_failures(validation.check_lines(lines)).withColumn("delivery_id", _id()))
+    checked = validation.with_range_failures(validation.check_lines(lines))
+    checked = materialize(checked.withColumn("delivery_id", _delivery_id()))
     batches = _count_lines(checked)
     # Screening refuses a delivery that lacks a payload, so that is how a bad line is shown to it.
     records = checked.withColumn("payload", F.when(validation.is_valid(), F.col("payload")))
     with store.transaction() as changes:
-        screened = checkpoint(admission.screen_deliveries(_headers(batches, records), records, changes.read(DATA_SOURCES)))
+        sources = changes.read(DATA_SOURCES)
+        screened = checkpoint(admission.screen_deliveries(_headers(batches, records), records, sources))
         load = loading.plan_load(screened.where(F.isnull("refusal")), now)
         numbered, dates = _with_unused_ids(changes, checked, batches)
         bad = join_lookup(numbered, screened.where("refusal = 'invalid'").select(*key), key, "left_semi")
@@ -121,7 +123,7 @@ def _with_unused_ids(changes: Transaction, lines: DataFrame, batches: DataFrame)
     return lines.withColumn("line_id", F.col("line_id") + shift), dates
 
 
-def _id() -> Column:
+def _delivery_id() -> Column:
     """A batch's delivery id. It is the same in every run, and negative so that no real delivery has it."""
     return F.xxhash64(*BATCH_KEY).bitwiseOR(-(1 << 63))
 
@@ -136,7 +138,7 @@ def _headers(batches: DataFrame, records: DataFrame) -> DataFrame:
         "job_status": F.lit("success"),
         "error_message": F.lit(None).cast("string"),
     }
-    return batches.withColumn("delivery_id", _id()).join(drifted, "delivery_id", "left").withColumns(assumed)
+    return batches.withColumn("delivery_id", _delivery_id()).join(drifted, "delivery_id", "left").withColumns(assumed)
 
 
 def _replace_batches(

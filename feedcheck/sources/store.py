@@ -127,7 +127,7 @@ class Transaction(Snapshot):
         return self._add(table, self._write(table, rows, dates))
 
     def patch(self, table: Table, rows: DataFrame, dates: Dates = None) -> DataFrame:
-        """Like `append`, but each row supersedes those of its key. For a few rows, this spares rewriting their dates."""
+        """Like `append`, but each row supersedes those of its key. That spares rewriting whole dates."""
         return self._add(table, replace(self._write(table, rows, dates), is_patch=True))
 
     def replace(self, table: Table, rows: DataFrame, dates: Dates = None) -> DataFrame:

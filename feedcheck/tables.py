@@ -126,7 +126,9 @@ DELIVERIES = Table(
     key=BATCH_KEY,
 )
 
-DELIVERED_RECORDS = Table("delivered_records", {"delivery_id": "bigint", **BATCH_TYPES, **RECORD_TYPES}, has_copies=True)
+DELIVERED_RECORDS = Table(
+    "delivered_records", {"delivery_id": "bigint", **BATCH_TYPES, **RECORD_TYPES}, has_copies=True
+)
 
 FEED_LINES = Table("feed_lines", {"line_id": "bigint", **BATCH_TYPES, "line_text": "string"})
 

@@ -240,7 +240,8 @@ def test_enforced_constraints_quarantine_offenders_once_with_their_true_values(s
         ]
         assert store.read(QUARANTINED_RECORDS).count() == 100_003
     verdicts = tuples_of(backfill.stored_verdicts(store.snapshot(), deliveries), "delivery_id", "verdict")
-    assert list(dict(verdicts).values()) == ["loaded", "overflow", "bad_status", "overflow", "missing_value", "repeated_key"]
+    expected = ["loaded", "overflow", "bad_status", "overflow", "missing_value", "repeated_key"]
+    assert dict(verdicts) == dict(enumerate(expected, 1))
 
 
 def test_records_without_a_header_expire_by_the_time_they_were_stored(store):

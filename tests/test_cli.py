@@ -73,8 +73,12 @@ def test_jobs_are_rehearsed_on_a_store_without_changing_it(spark, store, command
     command("nightly", *waiting, "--date", "2025-06-01", "--enforce-constraints")
     command("watch", *waiting)
     version = store.snapshot().version
-    rows = {"repair_missing_metrics": 0, "resolve_recovered_incidents": 0, "expire_raw_records": 1, "stream_incidents": 1}
-    for name, count in rows.items():
+    for name, count in {
+        "repair_missing_metrics": 0,
+        "resolve_recovered_incidents": 0,
+        "expire_raw_records": 1,
+        "stream_incidents": 1,
+    }.items():
         command("query", name, "--today", "2025-06-09", "--save", tmp_path / name)
         assert spark.read.parquet(str(tmp_path / name)).count() == count
     assert store.snapshot().version == version

@@ -240,8 +240,9 @@ def test_only_whole_copies_count_as_retried_and_only_where_copies_are_impossible
 def test_publishing_sends_only_changes_and_survives_a_task_that_ran_twice(spark, store, monkeypatch):
     append, database = Database.append, embedded_database(spark)
     monkeypatch.setattr(Database, "append", lambda self, table, rows: append(self, table, rows.union(rows)))
-    incidents = [{"details": "é中 " * 20_000}, {"metric_name": "null_rate ", "status": "open ", "severity": "critical"}]
-    fill(store, {DATA_SOURCES: [{"source_name": "a"}, {"source_name": "a "}], DQ_METRICS: [{}], DQ_INCIDENTS: incidents})
+    padded = {"metric_name": "null_rate ", "status": "open ", "severity": "critical"}
+    sources, incidents = [{"source_name": "a"}, {"source_name": "a "}], [{"details": "é中 " * 20_000}, padded]
+    fill(store, {DATA_SOURCES: sources, DQ_METRICS: [{}], DQ_INCIDENTS: incidents})
     assert list(publish_tables(store.snapshot(), database).values()) == [2, 1, 2]
     incidents[0] |= {"status": "acknowledged", "metric_value": "99999999.9999", "resolved_at": NOW}
     fill(store, {DQ_METRICS: [{}, {"batch_date": day(1)}], DQ_INCIDENTS: incidents})

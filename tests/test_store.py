@@ -135,8 +135,9 @@ def test_patches_supersede_by_key_and_folding_keeps_the_parts_few(spark, store):
     expected = dict.fromkeys(range(4), 0)
     for step in range(1, 8):
         expected[step % 3] = step
+        row = frame(spark, DQ_METRICS, [{"source_id": step % 3, "total_records": step}])
         with store.transaction() as changes:
-            changes.patch(DQ_METRICS, frame(spark, DQ_METRICS, [{"source_id": step % 3, "total_records": step}]), [day(0)])
+            changes.patch(DQ_METRICS, row, [day(0)])
             changes.fold(2)
         assert len(changes.parts[DQ_METRICS.name]) == 1 + step.bit_count()
         assert tuples_of(store.read(DQ_METRICS, [day(0)]), "source_id", "total_records") == list(expected.items())

@@ -78,7 +78,9 @@ def test_all_failures_are_raised_as_one_error(spark):
     lines = frame(spark, FEED_LINES, [{"line_text": text} for text in (GOOD_LINE, bad, bad, "")])
     with pytest.raises(validation.ValidationError) as raised:
         validation.raise_on_failures(validation.validation_failures(lines))
-    assert str(raised.value) == "5 validation failures: 2 x extra_column, 2 x missing_column in amount, 1 x not_an_object"
+    assert str(raised.value) == (
+        "5 validation failures: 2 x extra_column, 2 x missing_column in amount, 1 x not_an_object"
+    )
     assert raised.value.failures.count() == 5
     validation.raise_on_failures(validation.validation_failures(lines.where("line_id = 1")))
 
