@@ -1,119 +1,119 @@
-import random
-import struct
-import zlib
-from itertools import accumulate
-from pathlib import Path
-
-import numpy as np
-import pyarrow as pa
-import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
-from pyspark.errors import PythonException
-from tokenizers import Tokenizer
-
-from feedcheck.llm import queries, token_ids
-from feedcheck.llm.framing import CorruptRecordError, crc32c, frame, unframe
-from feedcheck.llm.token_ids import Encoder
-from feedcheck.llm.token_records import read_index, read_token_records, shuffled, write_token_records
-from feedcheck.session import temporary_settings
-from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import table_rows, tuples_of
+import\u0020random
+import\u0020struct
+import\u0020zlib
+from\u0020itertools\u0020import\u0020accumulate
+from\u0020pathlib\u0020import\u0020Path
+
+import\u0020numpy\u0020as\u0020np
+import\u0020pyarrow\u0020as\u0020pa
+import\u0020pytest
+from\u0020hypothesis\u0020import\u0020given,\u0020settings
+from\u0020hypothesis\u0020import\u0020strategies\u0020as\u0020st
+from\u0020pyspark.errors\u0020import\u0020PythonException
+from\u0020tokenizers\u0020import\u0020Tokenizer
+
+from\u0020feedcheck.llm\u0020import\u0020queries,\u0020token_ids
+from\u0020feedcheck.llm.framing\u0020import\u0020CorruptRecordError,\u0020crc32c,\u0020frame,\u0020unframe
+from\u0020feedcheck.llm.token_ids\u0020import\u0020Encoder
+from\u0020feedcheck.llm.token_records\u0020import\u0020read_index,\u0020read_token_records,\u0020shuffled,\u0020write_token_records
+from\u0020feedcheck.session\u0020import\u0020temporary_settings
+from\u0020tests.llm.corpus\u0020import\u0020ODD_TEXTS,\u0020documents,\u0020prose
+from\u0020tests.support\u0020import\u0020table_rows,\u0020tuples_of
 
 
 @pytest.fixture(scope="module")
-def tokenizer_file() -> str:
-    return queries.tokenizer_path(queries.RECORD_TOKENIZER)
-
-
-def library_ids(file: str, texts: list) -> list[list[int]]:
-    encodings = Tokenizer.from_file(file).encode_batch([text or "" for text in texts], add_special_tokens=False)
-    return [encoding.ids for encoding in encodings]
-
-
-def bitwise_crc32c(message: bytes) -> int:
-    register = 0xFFFFFFFF
-    for byte in message:
-        register ^= byte
-        for _ in range(8):
-            register = register >> 1 ^ (register & 1) * 0x82F63B78
-    return register ^ 0xFFFFFFFF
-
-
-@given(st.lists(st.binary(max_size=5) | st.binary(min_size=120, max_size=700), max_size=5))
-@settings(deadline=None, max_examples=40)
-def test_checksums_are_crc32c(messages):
-    assert crc32c([b"123456789", *messages]).tolist() == [0xE3069283, *map(bitwise_crc32c, messages)]
-
-
-def test_a_record_has_the_standard_layout_and_any_damage_shows():
-    def masked(message: bytes) -> bytes:
-        value = bitwise_crc32c(message)
-        return struct.pack("<I", ((value >> 15 | value << 17) + 0xA282EAD8) % (1 << 32))
-
-    length = struct.pack("<Q", 3)
-    (record,) = frame([b"abc"])
-    assert record == length + masked(length) + b"abc" + masked(b"abc")
-    assert unframe([record], ["here"]) == [b"abc"]
-    for place in range(len(record)):
-        for damaged in (record[:place], record[:place] + bytes([record[place] ^ 1]) + record[place + 1 :]):
-            with pytest.raises(CorruptRecordError, match="here"):
-                unframe([damaged], ["here"])
-
-
-@pytest.mark.parametrize("name", [queries.RECORD_TOKENIZER, "word_bpe_49k.json"])
-def test_remembering_fragments_changes_no_id(name, monkeypatch):
-    monkeypatch.setattr(token_ids, "REMEMBERED_FRAGMENTS", 500)
-    file, chance = queries.tokenizer_path(name), random.Random(11)
-    parts = [*"   \n\t\r\x1c\x85\xa0 　aB's.,!1é中", "'ll", "<|endoftext|>"]
-    encoder = Encoder(Path(file).read_text("utf-8"))
-    for _ in range(4):
-        texts = ["".join(chance.choices(parts, k=chance.randint(0, 12))) for _ in range(3000)]
-        ids, bounds = encoder.encode(pa.array(texts))
-        assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == library_ids(file, texts)
-
-
-@pytest.mark.parametrize("end_id", [2, 70_000])
-def test_records_come_back_in_file_order_and_shuffled(spark, tmp_path, tokenizer_file, end_id):
-    rows = [*enumerate([*ODD_TEXTS, *(" ".join(prose(seed, 30)) for seed in range(80)), "long text " * 100_000], -9)]
-    rows += [*[(500, "repeated")] * 40, (None, "no id")]
-    folder = str(tmp_path / "token set")
-    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        index = write_token_records(documents(spark, rows), folder, tokenizer_file, end_id)
-    sequences = [[*ids, end_id] for ids in library_ids(tokenizer_file, [text for _, text in rows])]
-    starts = accumulate(map(len, sequences), initial=0)
-    expected = [(row[0], start, len(ids), ids) for row, start, ids in zip(rows, starts, sequences)]
-
-    def read(entries) -> list[tuple]:
-        records = read_token_records(entries, folder).collect()
-        return [(*record[:3], np.frombuffer(record.ids, "<u4").tolist()) for record in records]
-
-    assert read(index.orderBy("file", "offset")) == expected
-    mixed = read(shuffled(read_index(spark, folder), seed=1))
-    assert mixed != expected and sorted(mixed, key=lambda record: record[1]) == expected
-    files = {file.name: file.stat().st_size for file in Path(folder, "records").iterdir()}
-    assert len(files) > 1 and files == dict(index.groupBy("file").sum("length").collect())
-
-
-def test_a_damaged_file_fails_the_read_and_a_used_folder_is_refused(spark, tmp_path, tokenizer_file):
-    docs, folder = documents(spark, [(1, "some text")]), str(tmp_path)
-    index = write_token_records(docs, folder, tokenizer_file, 2)
-    (file,) = (tmp_path / "records").iterdir()
-    file.write_bytes(file.read_bytes()[:-1])
-    with pytest.raises(PythonException, match="damaged"):
-        read_token_records(index, folder).collect()
-    with pytest.raises(FileExistsError):
-        write_token_records(docs, folder, tokenizer_file, 2)
-
-
-def test_no_documents_give_an_empty_dataset(spark, tmp_path, tokenizer_file):
-    index = write_token_records(documents(spark, []), str(tmp_path), tokenizer_file, 2)
-    assert read_token_records(index, str(tmp_path)).collect() == []
-
-
-def test_the_report_equals_the_library(spark, sample_dir, tokenizer_file):
-    doc_ids, texts = zip(*sorted((row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")))
-    sequences = [np.array([*ids, 2], "<u4") for ids in library_ids(tokenizer_file, texts)]
-    lengths = list(map(len, sequences))
-    expected = zip(doc_ids, accumulate(lengths, initial=0), lengths, map(zlib.crc32, sequences))
-    assert tuples_of(queries.token_records(spark, sample_dir)) == list(expected)
+def\u0020tokenizer_file()\u0020->\u0020str:
+\u0020\u0020\u0020\u0020return\u0020queries.tokenizer_path(queries.RECORD_TOKENIZER)
+
+
+def\u0020library_ids(file:\u0020str,\u0020texts:\u0020list)\u0020->\u0020list[list[int]]:
+\u0020\u0020\u0020\u0020encodings\u0020=\u0020Tokenizer.from_file(file).encode_batch([text\u0020or\u0020""\u0020for\u0020text\u0020in\u0020texts],\u0020add_special_tokens=False)
+\u0020\u0020\u0020\u0020return\u0020[encoding.ids\u0020for\u0020encoding\u0020in\u0020encodings]
+
+
+def\u0020bitwise_crc32c(message:\u0020bytes)\u0020->\u0020int:
+\u0020\u0020\u0020\u0020register\u0020=\u00200xFFFFFFFF
+\u0020\u0020\u0020\u0020for\u0020byte\u0020in\u0020message:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020register\u0020^=\u0020byte
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020_\u0020in\u0020range(8):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020register\u0020=\u0020register\u0020>>\u00201\u0020^\u0020(register\u0020&\u00201)\u0020*\u00200x82F63B78
+\u0020\u0020\u0020\u0020return\u0020register\u0020^\u00200xFFFFFFFF
+
+
+@given(st.lists(st.binary(max_size=5)\u0020|\u0020st.binary(min_size=120,\u0020max_size=700),\u0020max_size=5))
+@settings(deadline=None,\u0020max_examples=40)
+def\u0020test_checksums_are_crc32c(messages):
+\u0020\u0020\u0020\u0020assert\u0020crc32c([b"123456789",\u0020*messages]).tolist()\u0020==\u0020[0xE3069283,\u0020*map(bitwise_crc32c,\u0020messages)]
+
+
+def\u0020test_a_record_has_the_standard_layout_and_any_damage_shows():
+\u0020\u0020\u0020\u0020def\u0020masked(message:\u0020bytes)\u0020->\u0020bytes:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020value\u0020=\u0020bitwise_crc32c(message)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020struct.pack("<I",\u0020((value\u0020>>\u002015\u0020|\u0020value\u0020<<\u002017)\u0020+\u00200xA282EAD8)\u0020%\u0020(1\u0020<<\u002032))
+
+\u0020\u0020\u0020\u0020length\u0020=\u0020struct.pack("<Q",\u00203)
+\u0020\u0020\u0020\u0020(record,)\u0020=\u0020frame([b"abc"])
+\u0020\u0020\u0020\u0020assert\u0020record\u0020==\u0020length\u0020+\u0020masked(length)\u0020+\u0020b"abc"\u0020+\u0020masked(b"abc")
+\u0020\u0020\u0020\u0020assert\u0020unframe([record],\u0020["here"])\u0020==\u0020[b"abc"]
+\u0020\u0020\u0020\u0020for\u0020place\u0020in\u0020range(len(record)):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020damaged\u0020in\u0020(record[:place],\u0020record[:place]\u0020+\u0020bytes([record[place]\u0020^\u00201])\u0020+\u0020record[place\u0020+\u00201\u0020:]):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with\u0020pytest.raises(CorruptRecordError,\u0020match="here"):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020unframe([damaged],\u0020["here"])
+
+
+@pytest.mark.parametrize("name",\u0020[queries.RECORD_TOKENIZER,\u0020"word_bpe_49k.json"])
+def\u0020test_remembering_fragments_changes_no_id(name,\u0020monkeypatch):
+\u0020\u0020\u0020\u0020monkeypatch.setattr(token_ids,\u0020"REMEMBERED_FRAGMENTS",\u0020500)
+\u0020\u0020\u0020\u0020file,\u0020chance\u0020=\u0020queries.tokenizer_path(name),\u0020random.Random(11)
+\u0020\u0020\u0020\u0020parts\u0020=\u0020[*"\u0020\u0020\u0020\n\t\r\x1c\x85\xa0 \u3000aB's.,!1é中",\u0020"'ll",\u0020"<|endoftext|>"]
+\u0020\u0020\u0020\u0020encoder\u0020=\u0020Encoder(Path(file).read_text("utf-8"))
+\u0020\u0020\u0020\u0020for\u0020_\u0020in\u0020range(4):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020texts\u0020=\u0020["".join(chance.choices(parts,\u0020k=chance.randint(0,\u002012)))\u0020for\u0020_\u0020in\u0020range(3000)]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020ids,\u0020bounds\u0020=\u0020encoder.encode(pa.array(texts))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020[own.tolist()\u0020for\u0020own\u0020in\u0020np.split(ids,\u0020bounds[1:-1])]\u0020==\u0020library_ids(file,\u0020texts)
+
+
+@pytest.mark.parametrize("end_id",\u0020[2,\u002070_000])
+def\u0020test_records_come_back_in_file_order_and_shuffled(spark,\u0020tmp_path,\u0020tokenizer_file,\u0020end_id):
+\u0020\u0020\u0020\u0020rows\u0020=\u0020[*enumerate([*ODD_TEXTS,\u0020*("\u0020".join(prose(seed,\u002030))\u0020for\u0020seed\u0020in\u0020range(80)),\u0020"long\u0020text\u0020"\u0020*\u0020100_000],\u0020-9)]
+\u0020\u0020\u0020\u0020rows\u0020+=\u0020[*[(500,\u0020"repeated")]\u0020*\u002040,\u0020(None,\u0020"no\u0020id")]
+\u0020\u0020\u0020\u0020folder\u0020=\u0020str(tmp_path\u0020/\u0020"token\u0020set")
+\u0020\u0020\u0020\u0020with\u0020temporary_settings(spark,\u0020{"spark.sql.adaptive.coalescePartitions.enabled":\u0020"false"}):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020index\u0020=\u0020write_token_records(documents(spark,\u0020rows),\u0020folder,\u0020tokenizer_file,\u0020end_id)
+\u0020\u0020\u0020\u0020sequences\u0020=\u0020[[*ids,\u0020end_id]\u0020for\u0020ids\u0020in\u0020library_ids(tokenizer_file,\u0020[text\u0020for\u0020_,\u0020text\u0020in\u0020rows])]
+\u0020\u0020\u0020\u0020starts\u0020=\u0020accumulate(map(len,\u0020sequences),\u0020initial=0)
+\u0020\u0020\u0020\u0020expected\u0020=\u0020[(row[0],\u0020start,\u0020len(ids),\u0020ids)\u0020for\u0020row,\u0020start,\u0020ids\u0020in\u0020zip(rows,\u0020starts,\u0020sequences)]
+
+\u0020\u0020\u0020\u0020def\u0020read(entries)\u0020->\u0020list[tuple]:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020records\u0020=\u0020read_token_records(entries,\u0020folder).collect()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020[(*record[:3],\u0020np.frombuffer(record.ids,\u0020"<u4").tolist())\u0020for\u0020record\u0020in\u0020records]
+
+\u0020\u0020\u0020\u0020assert\u0020read(index.orderBy("file",\u0020"offset"))\u0020==\u0020expected
+\u0020\u0020\u0020\u0020mixed\u0020=\u0020read(shuffled(read_index(spark,\u0020folder),\u0020seed=1))
+\u0020\u0020\u0020\u0020assert\u0020mixed\u0020!=\u0020expected\u0020and\u0020sorted(mixed,\u0020key=lambda\u0020record:\u0020record[1])\u0020==\u0020expected
+\u0020\u0020\u0020\u0020files\u0020=\u0020{file.name:\u0020file.stat().st_size\u0020for\u0020file\u0020in\u0020Path(folder,\u0020"records").iterdir()}
+\u0020\u0020\u0020\u0020assert\u0020len(files)\u0020>\u00201\u0020and\u0020files\u0020==\u0020dict(index.groupBy("file").sum("length").collect())
+
+
+def\u0020test_a_damaged_file_fails_the_read_and_a_used_folder_is_refused(spark,\u0020tmp_path,\u0020tokenizer_file):
+\u0020\u0020\u0020\u0020docs,\u0020folder\u0020=\u0020documents(spark,\u0020[(1,\u0020"some\u0020text")]),\u0020str(tmp_path)
+\u0020\u0020\u0020\u0020index\u0020=\u0020write_token_records(docs,\u0020folder,\u0020tokenizer_file,\u00202)
+\u0020\u0020\u0020\u0020(file,)\u0020=\u0020(tmp_path\u0020/\u0020"records").iterdir()
+\u0020\u0020\u0020\u0020file.write_bytes(file.read_bytes()[:-1])
+\u0020\u0020\u0020\u0020with\u0020pytest.raises(PythonException,\u0020match="damaged"):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020read_token_records(index,\u0020folder).collect()
+\u0020\u0020\u0020\u0020with\u0020pytest.raises(FileExistsError):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020write_token_records(docs,\u0020folder,\u0020tokenizer_file,\u00202)
+
+
+def\u0020test_no_documents_give_an_empty_dataset(spark,\u0020tmp_path,\u0020tokenizer_file):
+\u0020\u0020\u0020\u0020index\u0020=\u0020write_token_records(documents(spark,\u0020[]),\u0020str(tmp_path),\u0020tokenizer_file,\u00202)
+\u0020\u0020\u0020\u0020assert\u0020read_token_records(index,\u0020str(tmp_path)).collect()\u0020==\u0020[]
+
+
+def\u0020test_the_report_equals_the_library(spark,\u0020sample_dir,\u0020tokenizer_file):
+\u0020\u0020\u0020\u0020doc_ids,\u0020texts\u0020=\u0020zip(*sorted((row["doc_id"],\u0020row["text"])\u0020for\u0020row\u0020in\u0020table_rows(sample_dir,\u0020"documents")))
+\u0020\u0020\u0020\u0020sequences\u0020=\u0020[np.array([*ids,\u00202],\u0020"<u4")\u0020for\u0020ids\u0020in\u0020library_ids(tokenizer_file,\u0020texts)]
+\u0020\u0020\u0020\u0020lengths\u0020=\u0020list(map(len,\u0020sequences))
+\u0020\u0020\u0020\u0020expected\u0020=\u0020zip(doc_ids,\u0020accumulate(lengths,\u0020initial=0),\u0020lengths,\u0020map(zlib.crc32,\u0020sequences))
+\u0020\u0020\u0020\u0020assert\u0020tuples_of(queries.token_records(spark,\u0020sample_dir))\u0020==\u0020list(expected)
