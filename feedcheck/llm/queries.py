@@ -22,6 +22,7 @@ from feedcheck.llm.token_counts import count_tokens
 from feedcheck.llm.token_records import verify_token_records, write_token_records
 from feedcheck.llm.toxicity import fit_toxicity, score_toxicity
 from feedcheck.session import apply_defaults
+from feedcheck.sources.files import Location
 from feedcheck.sources.scratch import scratch_folder
 
 MIX_WEIGHTS = (3, 1, 2)
@@ -33,11 +34,21 @@ END_ID = 2
 COUNTED_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return apply_defaults(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A corpus of one small file would be read, and then worked on, by a single task. It is spread over the cores."""
+    documents = read_table(spark, data_dir, "documents")
+    if len(documents.inputFiles()) > 1 or Location(spark, f"{data_dir}/documents.parquet").size() > _ROW_GROUP_BYTES:
+        return documents
+    return documents.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer's file in `folder`, by default the one that the environment variable TOKENIZER_DIR names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
@@ -48,7 +59,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of one and a half times the corpus takes, repeats counted."""
-    sizes = measure_documents(read_table(spark, data_dir, "documents"))
+    sizes = measure_documents(read_documents(spark, data_dir))
     plan = plan_mix(sizes, cyclic_weights(sizes, MIX_WEIGHTS), [MIX_BUDGET], MIX_MAX_EPOCHS)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return count_copies(sizes, plan).select("doc_id", "size", "source_size", "target", taken, "source", "copies")
@@ -56,7 +67,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learned from two thirds of them. The others are `held_out`."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     held_out = _in_fold(1, folds=3)
     found = identify_languages(documents, fit_dictionaries(documents.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin", "rejected")
@@ -70,12 +81,12 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by shingles of four words, and whether it is the one to keep."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4)).drop("key")
+    return near_duplicate_groups(read_documents(spark, data_dir), Similarity(shingle_words=4)).drop("key")
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, learned from four fifths of the labels. The others are `held_out`."""
-    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    documents, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
     held_out = _in_fold(0, folds=5)
     return score_toxicity(documents, fit_toxicity(documents, labels.where(~held_out))).select(
         "doc_id",
@@ -88,7 +99,7 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each document repeat an earlier line, exactly or within two edits, and what is left."""
-    return remove_repeated_lines(read_table(spark, data_dir, "documents")).select(
+    return remove_repeated_lines(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_lines",
         F.size("exact_lines").cast("bigint").alias("n_exact"),
@@ -99,13 +110,13 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 13 words that an earlier document has too, and what is left."""
-    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=13)
+    cleaned = remove_repeated_passages(read_documents(spark, data_dir), window=13)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced("text"), 256).alias("kept_sha256"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document are benchmark text, and from which items."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    documents, benchmark = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     return find_contamination(documents, benchmark, BENCHMARK_WINDOW).select(
         "doc_id",
         "n_words",
@@ -118,7 +129,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it is too long for one context."""
-    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(COUNTED_TOKENIZER, tokenizer_dir))
+    counts = count_tokens(read_documents(spark, data_dir), tokenizer_path(COUNTED_TOKENIZER, tokenizer_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
@@ -126,7 +137,7 @@ def token_records(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Write all documents as token records in the shared scratch folder, and report what the files hold."""
     folder = scratch_folder(spark, "tokens")
     tokenizer = tokenizer_path(RECORD_TOKENIZER, tokenizer_dir)
-    index = write_token_records(read_table(spark, data_dir, "documents"), folder, tokenizer, END_ID)
+    index = write_token_records(read_documents(spark, data_dir), folder, tokenizer, END_ID)
     return verify_token_records(index, folder)
 
 
