@@ -62,7 +62,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     a null source is a source of its own, further columns are carried along, and no documents give no records.
     """
     *selections, (_, write) = STAGES
-    docs = queries.read_table(spark, sf_dir, "documents")
+    docs = queries.read_documents(spark, sf_dir)
     for _, stage in selections:
         docs = settle(stage(spark, docs, sf_dir))
     return settle(write(spark, docs, sf_dir, output))
