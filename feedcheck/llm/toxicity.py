@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedcheck.llm.arrays import distinct_pairs
+from feedcheck.llm.arrays import distinct_pairs, window_hashes
 from feedcheck.llm.segments import maximal_segments
 from feedcheck.llm.tasks import settle, ship_library, text_function, text_slices
 from feedcheck.llm.words import PUNCTUATION, Words
@@ -34,6 +34,7 @@ PRIOR_DOCUMENTS = 1.0
 MIN_LOG_ODDS = 1.0
 MIN_Z_SCORE = 3.0
 WORD_PENALTY = 0.1
+DOCUMENTS_PER_CONTEXT = 1.25
 STEM_LENGTHS = (7, 6, 5, 4)
 # A term of this many clean documents is judged by itself, whatever its shorter stems say.
 FAMILIAR_DOCUMENTS = 3
@@ -41,6 +42,8 @@ FAMILIAR_DOCUMENTS = 3
 MAX_EXPECTED_SEGMENTS = 0.1
 
 _COUNTED_BYTES = 4 << 20
+_CONTEXT_BITS = 64
+_COUNT_COLUMNS = ["term", "toxic", "clean", "contexts"]
 # The lexicon's score columns, by what they leave out of each term's counts of toxic and clean documents.
 _LEFT_OUT = {"without_clean": (0, 1), "without_toxic": (1, 0), "log_odds": (0, 0)}
 _SEGMENTS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64()}))
@@ -110,21 +113,40 @@ def _terms(vocabulary: pa.Array) -> Iterator[pa.Array]:
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many toxic and clean documents of each slice hold each term."""
+    """How many toxic and clean documents of each slice hold each term, and a bitmap of its toxic `contexts`."""
     for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"], _COUNTED_BYTES)):
-        words = Words.split(part["text"], PUNCTUATION, lower=True)
+        words, labels = Words.split(part["text"], PUNCTUATION, lower=True), part["label"].to_numpy()
         numbers, vocabulary = words.encode()
-        owners, numbers = distinct_pairs(words.owners(), numbers)
+        middles, owners = words.windows(3)
+        middles = middles[labels[owners] > 0] + 1
+        context_bits = np.uint64(1) << (window_hashes(words.hashes(), 3)[middles - 1] % np.uint64(_CONTEXT_BITS))
+        owners, distinct_numbers = distinct_pairs(words.owners(), numbers)
         for terms in map(pc.dictionary_encode, _terms(vocabulary)):
-            held = terms.indices.fill_null(-1).to_numpy()[numbers]
-            holders, held = distinct_pairs(owners[held >= 0], held[held >= 0])
-            counts = np.bincount(2 * held + part["label"].to_numpy()[holders], minlength=2 * len(terms.dictionary))
-            yield pa.record_batch({"term": terms.dictionary, "toxic": counts[1::2], "clean": counts[::2]})
+            # Words without such a term are counted under a spare number, which is left out below.
+            spare = len(terms.dictionary)
+            term_of = terms.indices.fill_null(spare).to_numpy()
+            holders, held = distinct_pairs(owners, term_of[distinct_numbers])
+            clean, toxic = np.bincount(2 * held + labels[holders], minlength=2 * spare + 2).reshape(-1, 2)[:spare].T
+            contexts = np.zeros(spare + 1, np.int64)
+            np.bitwise_or.at(contexts, term_of[numbers[middles]], context_bits.view(np.int64))
+            yield pa.record_batch([terms.dictionary, toxic, clean, contexts[:spare]], _COUNT_COLUMNS)
+
+
+def _term_counts(labelled: DataFrame) -> DataFrame:
+    """(term, toxic, clean).
+
+    Copies of one toxic document would make all its rare words look toxic. They repeat a word between the same
+    neighbours, so a term's toxic documents count only as far as the variety of its contexts bears them out.
+    """
+    counted = labelled.mapInArrow(_count_terms, "term string, toxic bigint, clean bigint, contexts bigint")
+    # Linear counting (Whang, Vander-Zanden and Taylor, 1990). A full bitmap gives null, which sets no limit.
+    variety = -_CONTEXT_BITS * F.log(1 - F.bit_count(F.bit_or("contexts")) / _CONTEXT_BITS)
+    toxic = F.least(F.sum("toxic"), F.floor(variety * DOCUMENTS_PER_CONTEXT))
+    return counted.groupBy("term").agg(toxic.alias("toxic"), F.sum("clean").alias("clean"))
 
 
 def _fit_lexicon(labelled: DataFrame, max_terms: int) -> pa.Table:
-    counted = labelled.mapInArrow(_count_terms, "term string, toxic bigint, clean bigint")
-    counts = settle(counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    counts = settle(_term_counts(labelled))
     all_toxic, all_clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not all_toxic or not all_clean:
         return pa.schema({"term": pa.string(), **dict.fromkeys(_LEFT_OUT, pa.float64())}).empty_table()

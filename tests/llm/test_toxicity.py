@@ -15,6 +15,8 @@ from tests.support import rows_of, table_rows
 # These insults are made up for the test, as is the harmless word that starts like one.
 INSULTS, HARMLESS = ["zorkhead", "zorkface", "snarple"], "zorkland"
 COMMON = prose("common", 200)
+# Words that occur only in the many copies of one toxic document.
+BYSTANDERS = ["lovely", "weather", "today"]
 
 
 def ordinary(seed: int, count: int = 100) -> list[str]:
@@ -36,7 +38,10 @@ def best_segments(scores: list[int], start: int, end: int) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    texts = {seed: ordinary(seed) + random.Random(seed).sample(INSULTS, 2) * (seed % 5 == 0) for seed in range(400)}
+    texts = {seed: ordinary(seed) for seed in range(400)}
+    for seed in range(0, 400, 5):
+        texts[seed][20], texts[seed][60] = random.Random(seed).sample(INSULTS, 2)
+    texts |= dict.fromkeys(range(0, 100, 5), [*texts[0], *BYSTANDERS, "end"])
     rows = [(seed, " ".join(words + [HARMLESS] * (seed % 50 == 1))) for seed, words in texts.items()]
     labels = [(seed, int(seed % 5 == 0)) for seed in range(402)]
     docs = documents(spark, [*rows, *rows[:3], (400, None), (401, ""), (402, "unlabelled"), (None, "no id")])
@@ -74,6 +79,10 @@ def test_new_words_are_judged_by_their_stem_and_familiar_ones_by_themselves(spar
     assert {row.doc_id: row.score > 0.5 for row in score_toxicity(docs, model).collect()} == {1: True, 2: False}
 
 
+def test_copies_of_a_toxic_document_do_not_taint_its_other_words(spark, model):
+    assert score_toxicity(documents(spark, [(1, " ".join(BYSTANDERS))]), model).first().passages == []
+
+
 def test_odd_texts_get_the_lowest_score(spark, model):
     rows = score_toxicity(documents(spark, [*enumerate(ODD_TEXTS), (0, None), (None, "")]), model).collect()
     assert len(rows) == len(ODD_TEXTS) + 2
