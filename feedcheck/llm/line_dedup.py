@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedcheck.functions.cells import evaluated_once
 from feedcheck.llm.edit_distance import bigram_parity, parities_allow, within_edits
 from feedcheck.llm.expressions import each_below, hash_below
 from feedcheck.llm.tasks import document_key, settle, with_findings
@@ -71,7 +72,7 @@ def remove_repeated_lines(documents: DataFrame, rule: LineRule = LineRule(), til
 
 
 def _probes(lines: DataFrame, rule: LineRule) -> DataFrame:
-    """A row for each substring with which a `line` probes: its `segment` hash, and whether it is `indexed` under it."""
+    """Replace each `line` by the substrings it probes with: their `segment` hash, and whether it is `indexed` so."""
     edits, length, width = rule.max_edits, F.col("length"), F.col("width")
 
     def width_at(size: Column) -> Column:
@@ -89,7 +90,7 @@ def _probes(lines: DataFrame, rule: LineRule) -> DataFrame:
         lines.withColumn("length", F.length("line"))
         .where(length >= rule.min_length)
         .withColumn("width", F.explode(F.sequence(width_at(shortest), width_at(length + edits), F.lit(_WIDTH_STEP))))
-        .select(*lines.columns, "length", F.inline(F.array(*probes)))
+        .select(*lines.drop("line").columns, F.inline(F.array(*probes)))
     )
 
 
@@ -101,26 +102,35 @@ def _shared_segments(probes: DataFrame) -> DataFrame:
 
 def _suspect_lines(texts: DataFrame, rule: LineRule) -> DataFrame:
     """(place, line) of the lines that meet any other in the index. Places sort in the order of the corpus."""
+
+    def pick(number: Column) -> Column:
+        return F.struct(number.alias("number"), F.get("lines", number).alias("line"))
+
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    probes = _probes(lines, rule)
-    shared = settle(_shared_segments(probes).select("segment"))
-    met = join_lookup(probes.select("segment", "doc_id", "number"), shared, ["segment"])
+    probes = settle(_probes(lines, rule))
+    met = join_lookup(probes.drop("indexed"), settle(_shared_segments(probes).select("segment")), ["segment"])
     wanted = settle(met.groupBy("doc_id").agg(F.collect_set("number").alias("numbers")))
-    picked = F.transform("numbers", lambda number: F.struct(number.alias("number"), F.get("lines", number).alias("line")))
     return (
-        join_lookup(texts, wanted, ["doc_id"])
-        .select(document_key(), "numbers", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
-        .select("key", F.inline(picked))
+        texts.join(wanted.hint("shuffle_hash"), "doc_id")
+        .select(document_key(), "numbers", evaluated_once(F.split("text", "\n")).alias("lines"))
+        .select("key", F.inline(F.transform("numbers", pick)))
         .select(F.struct("key", "number").alias("place"), "line")
+        .where(F.length("line") >= rule.min_length)
     )
 
 
+def _entries(lines: DataFrame, rule: LineRule) -> DataFrame:
+    """Each probe of a shared segment, with the number of lines `holding` that segment and its own line as `later`."""
+    probes = settle(_probes(lines, rule))
+    met = join_lookup(probes, settle(_shared_segments(probes).select("segment", "holding")), ["segment"])
+    by_line = met.groupBy("place").agg(F.collect_list(F.struct("segment", "holding", "indexed")).alias("probes"))
+    later = F.struct("place", F.length("line").alias("length"), bigram_parity(F.col("line")).alias("parity"), "line")
+    return lines.join(by_line, "place").withColumn("later", later).select(F.inline("probes"), "later")
+
+
 def _near_an_earlier_line(lines: DataFrame, rule: LineRule, tile_lines: int) -> DataFrame:
     """The `place` of each of the distinct lines that is near an earlier one."""
-    probes = _probes(lines, rule)
-    shared = settle(_shared_segments(probes).select("segment", "holding"))
-    entry = F.struct("place", "length", bigram_parity(F.col("line")).alias("parity"), "line")
-    entries = settle(join_lookup(probes, shared, ["segment"]).select("segment", "holding", "indexed", entry.alias("later")))
+    entries = settle(_entries(lines, rule))
     index = entries.where("indexed").select("segment", "holding", F.col("later").alias("earlier"))
     later, earlier = F.col("later"), F.col("earlier")
     plausible = (
@@ -133,8 +143,7 @@ def _near_an_earlier_line(lines: DataFrame, rule: LineRule, tile_lines: int) ->
     earliest = settle(index.groupBy("segment").agg(F.min("earlier").alias("earlier")))
     settled = settle(join_lookup(entries, earliest, ["segment"]).where(repeats).select("later.place").distinct())
 
-    unsettled = entries.where(F.col("holding") > 1).join(settled, later["place"] == F.col("place"), "left_anti")
-    unsettled = settle(unsettled)
+    unsettled = settle(entries.where(F.col("holding") > 1).join(settled, later["place"] == F.col("place"), "left_anti"))
     asking = settle(unsettled.groupBy("segment").agg(F.count("*").alias("asking")))
     rows, columns = (F.ceil(F.col(count) / tile_lines) for count in ("asking", "holding"))
     left = join_lookup(unsettled, asking, ["segment"]).select(
