@@ -17,6 +17,8 @@ from feedcheck.operators.joins import join_lookup
 from feedcheck.sources.scratch import checkpoint
 
 CHUNK_EDGES = 1_000_000
+# Spread over a cluster, this few edges would leave each task too little to contract. They form one last chunk.
+LAST_STEP_EDGES = 100_000
 
 
 def star_edges(rows: DataFrame, node: str, shared: Sequence[str], scope: Column) -> DataFrame:
@@ -37,27 +39,24 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     """
     steps = []
     edges = checkpoint(edges)
-    while not steps or not edges.isEmpty():
-        labels = checkpoint(_label_nodes(edges, len(steps), chunk_edges))
+    while edges.count() > min(chunk_edges, LAST_STEP_EDGES):
+        # Ranges keep a small scope in one task and still split a large scope, or one node's many edges.
+        proposed = _label_chunks(edges.repartitionByRange("scope", "left", "right"), len(steps), chunk_edges)
+        labels = checkpoint(proposed.groupBy("scope", "node").agg(F.min_by("label", "priority").alias("label")))
         steps.append(labels)
         edges = _relabel(_relabel(edges, "left", labels), "right", labels)
         edges = checkpoint(edges.where(F.col("left") != F.col("right")).distinct())
-    return reduce(lambda later, earlier: _relabel(earlier, "label", later), reversed(steps))
+    last = checkpoint(_label_chunks(edges.coalesce(1), len(steps), chunk_edges).drop("priority"))
+    return reduce(lambda later, earlier: checkpoint(_relabel(earlier, "label", later)), reversed(steps), last)
 
 
-def _label_nodes(edges: DataFrame, step: int, chunk_edges: int) -> DataFrame:
+def _label_chunks(edges: DataFrame, step: int, chunk_edges: int) -> DataFrame:
     node_type = edges.schema["left"].dataType.simpleString()
     scope_type = edges.schema["scope"].dataType.simpleString()
-    # Ranges keep a small scope in one task and still split a large scope, or one node's many edges.
-    return (
-        edges.repartitionByRange("scope", "left", "right")
-        .withColumns({f"{side}_priority": F.xxhash64(F.lit(step), side) for side in ("left", "right")})
-        .mapInArrow(
-            partial(label_linked_nodes, chunk_edges=chunk_edges),
-            f"scope {scope_type}, node {node_type}, label {node_type}, priority bigint",
-        )
-        .groupBy("scope", "node")
-        .agg(F.min_by("label", "priority").alias("label"))
+    priorities = {f"{side}_priority": F.xxhash64(F.lit(step), side) for side in ("left", "right")}
+    return edges.withColumns(priorities).mapInArrow(
+        partial(label_linked_nodes, chunk_edges=chunk_edges),
+        f"scope {scope_type}, node {node_type}, label {node_type}, priority bigint",
     )
 
 
