@@ -58,9 +58,11 @@ def prefilter(rows: DataFrame, wanted: DataFrame, id_column: str, wanted_count:
 
 
 def _may_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
-    turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    """A threshold that the session's owner has set holds here too."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is not None:
+        return size_in_bytes <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
-    return size_in_bytes <= min(MAX_BROADCAST_BYTES, heap * MAX_BROADCAST_HEAP_SHARE) and not turned_off
+    return size_in_bytes <= min(MAX_BROADCAST_BYTES, heap * MAX_BROADCAST_HEAP_SHARE)
 
 
 def _size_in_bytes(rows: DataFrame) -> int:

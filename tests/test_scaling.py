@@ -134,12 +134,15 @@ def test_a_batch_with_as_many_statuses_as_records_meets_no_join(lopsided_records
 def test_a_lookup_is_broadcast_only_while_its_measured_size_allows(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100_000)
 
-    def plan(text_length: int) -> str:
+    def is_broadcast(text_length: int) -> bool:
         lookup = spark.range(1000).withColumn("text", F.repeat(F.lit("x"), text_length))
-        with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
-            return plan_of(joins.join_lookup(spark.range(10_000), lookup, ["id"]))
+        joined = joins.join_lookup(spark.range(10_000), lookup, ["id"])
+        return "broadcast" in joined._jdf.queryExecution().analyzed().toString()
 
-    assert "Broadcast" in plan(10) and "Broadcast" not in plan(100)
+    assert is_broadcast(10) and not is_broadcast(100)
+    for threshold, allowed in {"1m": True, "1k": False, "-1": False}.items():
+        with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            assert is_broadcast(10) == is_broadcast(100) == allowed
 
 
 def test_positions_run_through_many_partitions(spark, as_if_large):
