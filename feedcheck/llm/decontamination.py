@@ -13,14 +13,14 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedcheck.llm.arrays import distinct_pairs, owners_of, ranges, run_heads
 from feedcheck.llm.expressions import hash_below
 from feedcheck.llm.fm_index import NO_SYMBOL, FMIndex
 from feedcheck.llm.spans import SPANS_TYPE, covered_words, cut_spans, lists_by_owner, merge_spans
-from feedcheck.llm.tasks import document_key, settle, text_function, with_findings, without_documents
+from feedcheck.llm.tasks import document_key, settle, text_function, with_findings
 from feedcheck.llm.words import PUNCTUATION, Words
 
 SHARD_BYTES = 2 << 20
@@ -45,10 +45,13 @@ def find_contamination(
     A null or empty text has no words, in either table. Repeated documents give one row and repeated items
     count once. A null doc_id is searched like any other; an item with a null id hits but is not listed.
     """
-    blocks = _benchmark_blocks(benchmark, window, block_bytes)
-    passes = reduce(DataFrame.union, (_search_corpus(documents, phrases, shard_bytes) for phrases in blocks))
+    passes = (
+        settle(documents.select(document_key(), _found(documents.sparkSession, phrases, shard_bytes)))
+        for phrases in _benchmark_blocks(benchmark, window, block_bytes)
+    )
     merged = (
-        passes.groupBy("key")
+        reduce(DataFrame.union, passes)
+        .groupBy("key")
         .agg(F.collect_set("found").alias("found"))
         .select(
             "key",
@@ -60,9 +63,18 @@ def find_contamination(
     return merged.select("key", "key.doc_id", "n_words", covered_words("spans").alias("n_hit"), "spans", "item_ids")
 
 
-def drop_contaminated(documents: DataFrame, findings: DataFrame) -> DataFrame:
-    """The documents in which `find_contamination` found nothing."""
-    return without_documents(documents, findings.where(F.size("spans") > 0))
+def drop_contaminated(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    shard_bytes: int = SHARD_BYTES,
+    block_bytes: int = BENCHMARK_BLOCK_BYTES,
+) -> DataFrame:
+    """The rows in which `find_contamination` would find nothing. Each task filters its own, so there is no join."""
+    for number, phrases in enumerate(_benchmark_blocks(benchmark, window, block_bytes)):
+        documents = settle(documents) if number else documents
+        documents = documents.where(F.size(_found(documents.sparkSession, phrases, shard_bytes)["spans"]) == 0)
+    return documents
 
 
 def cut_contamination(documents: DataFrame, findings: DataFrame) -> DataFrame:
@@ -104,15 +116,11 @@ def _benchmark_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> It
         yield _Phrases.of(items.where(hash_below(count, "item_id", "text") == block).toArrow(), window)
 
 
-def _search_corpus(documents: DataFrame, phrases: _Phrases, shard_bytes: int) -> DataFrame:
-    spark = documents.sparkSession
+def _found(spark: SparkSession, phrases: _Phrases, shard_bytes: int) -> Column:
     shared = spark.sparkContext.broadcast(phrases)
     found_type = f"n_words bigint, spans {SPANS_TYPE}, item_ids array<string>"
     search = text_function(spark, lambda texts: _search_shard(texts, shared.value), found_type, shard_bytes)
-    try:
-        return settle(documents.select(document_key(), search("text").alias("found")))
-    finally:
-        shared.destroy()
+    return search("text").alias("found")
 
 
 def _search_shard(texts: pa.Array, phrases: _Phrases) -> pa.Array:

@@ -79,8 +79,9 @@ def test_contaminated_documents_are_dropped_or_cut(spark):
     long = " ".join(prose("long", 400_000))
     rows = [(1, f"{long} (Quiz: TIME) ends"), (2, "quiz and time"), (2, "quiz time"), (None, "quiz time."), (4, None)]
     docs = documents(spark, [*rows, rows[1]])
-    findings = find_contamination(docs, item_table(spark, [(1, "quiz time")]))
-    dropped, cut = drop_contaminated(docs, findings), cut_contamination(docs, findings)
+    items = item_table(spark, [(1, "quiz time"), (2, "a second block")])
+    dropped = drop_contaminated(docs, items, block_bytes=15)
+    cut = cut_contamination(docs, find_contamination(docs, items))
     assert dropped.columns == cut.columns == docs.columns
     assert tuples_of(dropped, "doc_id", "text") == [rows[1], rows[1], (4, None)]
     remains = [(1, f"{long} () ends"), (2, ""), rows[1], rows[1], (4, None), (None, ".")]
