@@ -7,7 +7,7 @@ read again, so a lost executor never sends the run back further than the stage i
 from pyspark.sql import DataFrame, SparkSession
 
 from feedcheck.llm import queries
-from feedcheck.llm.decontamination import drop_contaminated, find_contamination
+from feedcheck.llm.decontamination import drop_contaminated
 from feedcheck.llm.language_id import fit_dictionaries, keep_identified
 from feedcheck.llm.mixing import cyclic_weights, measure_documents, plan_mix, take_mix
 from feedcheck.llm.near_duplicates import drop_near_duplicates
@@ -29,7 +29,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
     benchmark = queries.read_table(spark, sf_dir, "benchmark")
-    return drop_contaminated(docs, find_contamination(docs, benchmark, queries.BENCHMARK_WINDOW))
+    return drop_contaminated(docs, benchmark, queries.BENCHMARK_WINDOW)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
