@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 
 from feedcheck.llm.expressions import each_below, hash_below
 from feedcheck.llm.shingles import band_keys, exact_overlaps, hashed_sets, similarity_sketches
-from feedcheck.llm.tasks import document_key, settle, text_function, with_findings, without_documents
+from feedcheck.llm.tasks import document_key, settle, shuffle_partitions, text_function, with_findings
 from feedcheck.operators.components import connected_components, star_edges
 from feedcheck.operators.joins import join_lookup
+from feedcheck.sources.scratch import checkpoint
 
 BLOCK_BYTES = 2 << 20
 BLOCK_DOCUMENTS = 768
 
+_LEAST_BLOCK_DOCUMENTS = 64
 _SKETCHED_BYTES = 512 << 10
 
 
@@ -64,10 +66,10 @@ def near_duplicate_groups(
     ).where(F.col("left") != F.col("right"))
 
     linked = _components(_verified_links(documents, texts, similarity, block_bytes).unionByName(copies.drop("digest")))
-    least = settle(linked.groupBy("component").agg(F.min("doc_id").alias("component_id")))
-    members = settle(join_lookup(linked, least, ["component"]).drop("component"))
+    least = checkpoint(linked.groupBy("component").agg(F.min("doc_id").alias("component_id")))
+    members = join_lookup(linked, least, ["component"])
     component_id = F.coalesce("component_id", "doc_id")
-    return join_lookup(sketched.select(_key(), "doc_id", "n_shingles"), members, ["doc_id"], "left").select(
+    return sketched.withColumn("key", _key()).join(members, "doc_id", "left").select(
         "key",
         "doc_id",
         "n_shingles",
@@ -78,7 +80,8 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The documents that `near_duplicate_groups` keeps: of each group, the rows with the least doc_id."""
-    return without_documents(documents, near_duplicate_groups(documents, similarity).where(~F.col("kept")))
+    dropped = settle(near_duplicate_groups(documents, similarity).where(~F.col("kept")).select("key"))
+    return with_findings(documents, dropped, "left_anti").select("row.*")
 
 
 def _key() -> Column:
@@ -105,7 +108,7 @@ def _sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
 def _components(edges: DataFrame) -> DataFrame:
     """(doc_id, component) for both ends of the edges (left, right)."""
     labels = connected_components(edges.select(F.lit(0).alias("scope"), "left", "right"))
-    return settle(labels.select(F.col("node").alias("doc_id"), F.col("label").alias("component")))
+    return labels.select(F.col("node").alias("doc_id"), F.col("label").alias("component"))
 
 
 def _verified_links(documents: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
@@ -114,17 +117,22 @@ def _verified_links(documents: DataFrame, texts: DataFrame, similarity: Similari
     clusters = _components(star_edges(buckets, "doc_id", ["bucket"], F.lit(0))).toDF("doc_id", "cluster")
     load = F.greatest(F.col("size") / block_bytes, F.lit(1 / BLOCK_DOCUMENTS)).alias("load")
     members = settle(texts.join(clusters, "doc_id").select(_key(), "doc_id", "cluster", "buckets", load))
-    large = settle(members.groupBy("cluster").agg(F.ceil(F.sum("load")).alias("blocks")).where(F.col("blocks") > 1))
+    # Where there are few candidates for many tasks, no block is larger than a task's fair share either.
+    fair_share = max(members.count() / shuffle_partitions(members), _LEAST_BLOCK_DOCUMENTS)
+    blocks = F.ceil(F.greatest(F.sum("load"), F.count("*") / fair_share)).alias("blocks")
+    large = settle(members.groupBy("cluster").agg(blocks).where(F.col("blocks") > 1))
 
     cuts = F.array(*(F.struct(F.lit(cut), hash_below(F.col("blocks"), F.lit(cut), "key")) for cut in range(2)))
     places = F.when(F.col("blocks").isNull(), F.slice(cuts, 1, 1)).otherwise(cuts)
     placed = join_lookup(members, large, ["cluster"], "left").select("key", "cluster", F.explode(places).alias("block"))
-    links = _compare(documents, placed.select("key", F.xxhash64("cluster", "block").alias("tile")), similarity)
+    fetched = with_findings(documents.select("doc_id", "text"), members.select("key"), "left_semi")
+    candidates = settle(fetched.select("key", "row.text").distinct())
+    links = _compare(candidates, placed.select("key", F.xxhash64("cluster", "block").alias("tile")), similarity)
     if large.isEmpty():
         return links
     labelled = join_lookup(members, large.select("cluster"), ["cluster"]).join(_components(links), "doc_id", "left")
     unsettled = settle(labelled.withColumn("component", F.coalesce("component", "doc_id")))
-    return links.union(_compare(documents, _remaining_tiles(unsettled, similarity.bands), similarity))
+    return links.union(_compare(candidates, _remaining_tiles(unsettled, similarity.bands), similarity))
 
 
 def _remaining_tiles(members: DataFrame, bands: int) -> DataFrame:
@@ -170,7 +178,7 @@ def _tiles(members: DataFrame) -> DataFrame:
     return members.withColumn("partner", each_below(partners)).select("key", tile.alias("tile"))
 
 
-def _compare(documents: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
+def _compare(texts: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """A spanning forest (left, right) of the links among the texts of each tile."""
 
     def link(tile: pa.Table) -> pa.Table:
@@ -182,8 +190,8 @@ def _compare(documents: DataFrame, tiles: DataFrame, similarity: Similarity) ->
         joined = np.flatnonzero(ids[roots] != ids)
         return pa.table({"left": ids[roots[joined]], "right": ids[joined]})
 
-    placed = with_findings(documents.select("doc_id", "text"), settle(tiles), "inner")
-    return settle(placed.select("tile", "key.doc_id", "row.text").groupBy("tile").applyInArrow(link, "left long, right long"))
+    by_tile = texts.join(tiles.hint("shuffle_hash"), "key").select("tile", "key.doc_id", "text").groupBy("tile")
+    return settle(by_tile.applyInArrow(link, "left bigint, right bigint"))
 
 
 def _roots(linked: np.ndarray) -> np.ndarray:

@@ -12,7 +12,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedcheck.operators.joins import join_lookup
 from feedcheck.session import temporary_settings
 from feedcheck.sources.files import Location
 from feedcheck.sources.scratch import materialize, scratch_folder
@@ -80,11 +79,10 @@ def document_key() -> Column:
 
 
 def with_findings(documents: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Each document as the struct `row`, where its names cannot clash, beside the `findings` with its `key`."""
-    return join_lookup(documents.select(F.struct("*").alias("row"), document_key()), findings, ["key"], how)
+    """Each document as the struct `row`, where its names cannot clash, beside the `findings` with its `key`.
 
-
-def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose `key` is not in `unwanted`."""
-    marks = settle(unwanted.select("key", F.lit(True).alias("unwanted")))
-    return with_findings(documents, marks).where(F.col("unwanted").isNull()).select("row.*")
+    Findings grow with the corpus, so they are never broadcast. They are far smaller than the texts, which a hash
+    join spares from being sorted. Copies of a text have keys of their own, so no key is hot.
+    """
+    keyed = documents.select(F.struct("*").alias("row"), document_key())
+    return keyed.join(findings.hint("shuffle_hash"), "key", how)
