@@ -43,7 +43,7 @@ from feedcheck.tables import (
 from feedcheck.thresholds import GRADED_RULES, RULES, Thresholds
 
 # Up to this many delivery ids are written into a scan's filter, so that Parquet can skip the records of all others.
-MAX_LISTED_IDS = 10_000
+MAX_LISTED_IDS = 1000
 
 
 class InputChangedError(RuntimeError):

@@ -44,7 +44,7 @@ class Part:
         dates: The batch dates that it may hold, or None if they are not known.
         replaced: Batch dates whose rows no longer belong to the table.
         is_patch: Whether its rows take the place of earlier rows with the same key.
-        folds: How often its rows have been merged into a larger part.
+        tier: 1 for a small write that `fold` may merge, one more for each merge, and 0 if it is left alone.
     """
 
     path: str
@@ -52,7 +52,7 @@ class Part:
     dates: list[str] | None = None
     replaced: list[str] = field(default_factory=list)
     is_patch: bool = False
-    folds: int = 0
+    tier: int = 0
 
     def may_hold(self, days: Collection[str] | None) -> bool:
         """Whether it can have current rows of any of `days`, or of any day at all if that is None."""
@@ -150,23 +150,26 @@ class Transaction(Snapshot):
             self.borrow(table.retired_by, other)
 
     def fold(self, width: int) -> None:
-        """In each table just written to, merge any `width` parts that have been folded equally often.
+        """Count this transaction's writes as small ones, and merge any `width` parts of one tier into one of the next.
 
         Done after every small write, this keeps the number of parts, and of times that a row is
         rewritten, logarithmic in the number of writes.
         """
-        for table in list(self._written.values()):
-            while True:
-                parts = self.parts[table.name]
-                kind = [(part.linked, part.is_patch, part.folds) for part in parts]
-                alike = [part for part, own in zip(parts, kind) if own == kind[-1]]
+        for table in self._written.values():
+            parts = [
+                replace(part, tier=1) if part.path.startswith(f"write=v{self.version}-") else part
+                for part in self.parts[table.name]
+            ]
+            while parts and parts[-1].tier:
+                alike = [part for part in parts if (part.is_patch, part.tier) == (parts[-1].is_patch, parts[-1].tier)]
                 if len(alike) < width:
                     break
                 known = all(part.dates is not None for part in alike)
                 dates = {date.fromisoformat(day) for part in alike for day in part.dates} if known else None
                 merged = self._write(table, self._current(table, alike), dates)
-                merged = replace(merged, is_patch=alike[0].is_patch, folds=alike[0].folds + 1)
-                self.parts[table.name] = [*(part for part in parts if part not in alike), merged]
+                merged = replace(merged, is_patch=alike[0].is_patch, tier=alike[0].tier + 1)
+                parts = [*(part for part in parts if part not in alike), merged]
+            self.parts[table.name] = parts
 
     def clear(self, table: Table, dates: Dates = None) -> None:
         """Take all rows, or those of some batch dates, out of the table. No file is touched."""

@@ -1,4 +1,7 @@
-"""The smaller batch jobs: registry, repair, file ingestion, incident statuses, serving and databases."""
+"""The smaller batch jobs: registry, repair, file ingestion, incident statuses, serving and databases.
+
+The broken feed lines here are made up for the tests.
+"""
 
 import json
 from datetime import UTC, datetime
