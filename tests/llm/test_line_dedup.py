@@ -1,3 +1,5 @@
+"""The lines here, and the typos in them, are made up for the tests."""
+
 import hashlib
 import random
 

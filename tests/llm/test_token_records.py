@@ -1,3 +1,5 @@
+"""Framing, token ids and datasets. The damage done to records here is made up for the tests."""
+
 import random
 import struct
 import zlib
