@@ -16,8 +16,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedcheck.llm.expressions import hash_below
 from feedcheck.llm.tasks import settle, text_function
-from feedcheck.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.03
@@ -40,15 +40,18 @@ def fit_dictionaries(labelled: DataFrame, sample_documents: int = 512, excerpt_c
     hash. Rows with a null lang or without a letter teach nothing, and equal excerpts count once.
     Raises `ValueError` if there are so many languages that the model would exceed `MAX_MODEL_BYTES`.
     """
-    draw = F.xxhash64("doc_id", "text")
+    draw = F.xxhash64("text")
     start = F.pmod(draw, F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int") + 1
-    excerpts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        "lang", draw.alias("draw"), F.substring("text", start, excerpt_chars).alias("excerpt")
+    # Each place in a language's sample has its own lottery, so a dominant language is spread over all tasks.
+    sample = settle(
+        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        .select("lang", draw.alias("draw"), F.substring("text", start, excerpt_chars).alias("excerpt"))
+        .groupBy("lang", hash_below(sample_documents, "draw").alias("place"))
+        .agg(F.min_by("excerpt", "draw").alias("excerpt"))
     )
-    sample = settle(top_per_group(excerpts, ["lang"], ["draw"], sample_documents))
     if (sample.agg(F.sum(F.octet_length("excerpt"))).first()[0] or 0) > MAX_MODEL_BYTES:
         raise ValueError("too many languages for samples of this size: lower sample_documents or excerpt_chars")
-    chosen = sample.toArrow().sort_by("draw")
+    chosen = sample.toArrow().sort_by("place")
     samples = defaultdict(list)
     for lang, excerpt in zip(chosen["lang"].to_pylist(), _letters(chosen["excerpt"])):
         samples[lang].append(excerpt)
