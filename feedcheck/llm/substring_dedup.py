@@ -17,7 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from feedcheck.llm.arrays import offsets_of, ranges, run_heads, window_hashes
@@ -30,6 +30,8 @@ FIRST_LENGTH = 4
 SHARD_BYTES = 4 << 20
 
 _PASSAGES = "doc_id bigint, text_hash bigint, start bigint, end bigint, text string"
+_ANSWERS = "asker int, bucket int, shared binary, earlier binary"
+_ROUGH_SHARDS_PER_BUCKET = 3
 _ROUGH_ENTRY = np.dtype([("low", "<u4")])
 _EXACT_ENTRY = np.dtype([("low", "<u8"), ("high", "<u8"), ("doc_id", "<i8")])
 
@@ -103,18 +105,19 @@ class _Level:
         if not size:
             return passages.withColumn("end", F.col("start")).where(F.lit(False))
         ship_library(passages.sparkSession)
-        shards = max(math.ceil(size / shard_bytes), shuffle_partitions(passages))
-        buckets = shards if self.exact else max(shards // 3, shuffle_partitions(passages))
+        tasks = shuffle_partitions(passages)
+        shards = tasks * math.ceil(size / shard_bytes / tasks)
+        buckets = shards if self.exact else tasks * math.ceil(shards / tasks / _ROUGH_SHARDS_PER_BUCKET)
+
+        def dealt(rows: DataFrame, number: str) -> GroupedData:
+            """Groups are dealt to the tasks in turn. Hashing them would give some task several times its share."""
+            return rows.repartitionById(tasks, number).groupBy(number)
+
         # Both steps read one and the same shuffle of the texts.
-        sharded = passages.withColumn("shard", hash_below(shards, "doc_id", "text_hash")).groupBy("shard")
-        answers = (
-            sharded.applyInArrow(lambda shard: self._ask(shard, buckets), "asker bigint, bucket bigint, entries binary")
-            .groupBy("bucket")
-            .applyInArrow(
-                lambda bucket: self._answer(bucket), "asker bigint, bucket bigint, shared binary, earlier binary"
-            )
-        )
-        judged = sharded.cogroup(answers.groupBy("asker"))
+        sharded = dealt(passages.withColumn("shard", hash_below(shards, "doc_id", "text_hash").cast("int")), "shard")
+        asked = sharded.applyInArrow(lambda shard: self._ask(shard, buckets), "asker int, bucket int, entries binary")
+        answers = dealt(asked, "bucket").applyInArrow(lambda bucket: self._answer(bucket), _ANSWERS)
+        judged = sharded.cogroup(dealt(answers, "asker"))
         return settle(judged.applyInArrow(lambda shard, told: self._cut(shard, told, buckets), _PASSAGES))
 
     def _ask(self, shard: pa.Table, buckets: int) -> pa.Table:
@@ -179,7 +182,7 @@ class _EqualValues:
 
 
 class _Windows:
-    """The windows of a shard, and one entry for each distinct one. The order of the rows does not affect the entries."""
+    """The windows of a shard, and one entry for each distinct one, whatever the order of the shard's rows."""
 
     def __init__(self, shard: pa.Table, level: _Level, buckets: int):
         self.words = Words.split(shard["text"])
@@ -197,7 +200,7 @@ class _Windows:
         # The upper half of the hash picks the bucket, so a rough entry need only carry the lower half.
         targets = ((distinct[0] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
         bounds = np.flatnonzero(run_heads(targets))
-        self.buckets, self.bucket_sizes = targets[bounds], np.diff(bounds, append=len(targets))
+        self.buckets, self.bucket_sizes = targets[bounds].astype(np.int32), np.diff(bounds, append=len(targets))
 
     def repeated_here(self, later_only: bool) -> np.ndarray:
         """Whether the shard has each window under a smaller doc_id, or else under any other."""
