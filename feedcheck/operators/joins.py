@@ -18,6 +18,8 @@ MAX_BROADCAST_HEAP_SHARE = 1 / 64
 # Hot keys are found in this share of the rows. It only decides how rows are spread, never which are joined.
 PROBED_SHARE = 0.001
 MAX_HOT_KEYS = 1000
+# Where hot keys are not looked for, every key is cut into pieces, and the lookup is copied as many times.
+MAX_UNIFORM_PIECES = 256
 
 _LEAST_SIGHTINGS = 10
 _PIECES_PER_TASK = 4
@@ -46,6 +48,20 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     return salted_rows.join(salted_lookup, [*key, "_salt"], how).drop("_salt")
 
 
+def exclude_keys(rows: DataFrame, excluded: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
+    """An anti join that runs no job beforehand, and through which later filters still reach the scan of `rows`.
+
+    If the files of `excluded` are too large for Spark to broadcast, the rows of each key are spread by `row_id`.
+    """
+    spark, keys = rows.sparkSession, excluded.select(*key)
+    if keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_threshold(spark):
+        return rows.join(keys, list(key), "left_anti").select(*rows.columns)
+    pieces = min(int(spark.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_TASK, MAX_UNIFORM_PIECES)
+    salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(pieces)).cast("int"))
+    salted_keys = keys.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))))
+    return salted_rows.join(salted_keys, [*key, "_salt"], "left_anti").select(*rows.columns)
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, id_column: str, wanted_count: int) -> DataFrame:
     """Drop the rows of other ids than those `wanted`, but only if that takes no shuffle.
 
@@ -60,11 +76,15 @@ def prefilter(rows: DataFrame, wanted: DataFrame, id_column: str, wanted_count:
 def _may_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
     """A threshold that the session's owner has set holds here too."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is not None:
-        return size_in_bytes <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        return size_in_bytes <= _broadcast_threshold(spark)
     heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
     return size_in_bytes <= min(MAX_BROADCAST_BYTES, heap * MAX_BROADCAST_HEAP_SHARE)
 
 
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _size_in_bytes(rows: DataFrame) -> int:
     fixed_width = (NumericType, BooleanType, DateType, TimestampType)
     varying = [field.name for field in rows.schema if not isinstance(field.dataType, fixed_width)]

@@ -24,6 +24,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedcheck.operators.joins import exclude_keys
 from feedcheck.session import apply_defaults
 from feedcheck.sources.files import Location
 from feedcheck.tables import Table
@@ -82,8 +83,7 @@ class Snapshot:
         if days is not None:
             rows = rows.where(_on(days))
         if table.retired_by and self.may_hold(table.retired_by):
-            retired = self.read(table.retired_by)
-            rows = rows.join(retired, list(table.retired_by.key), "left_anti").select(*table.columns)
+            rows = exclude_keys(rows, self.read(table.retired_by), table.retired_by.key, table.id_column)
         return rows
 
     def _current(self, table: Table, parts: list[Part]) -> DataFrame:

@@ -14,8 +14,8 @@ from feedcheck.operators.ranking import exact_quantiles, with_position
 from feedcheck.queries import checks, history, learning, measures, merges, records, records_sql, reports, runs, streams
 from feedcheck.queries.inputs import read
 from feedcheck.session import temporary_settings
-from feedcheck.tables import DELIVERED_RECORDS
-from tests.builders import DAY
+from feedcheck.tables import DELIVERED_RECORDS, RAW_RECORDS, RETIRED_BATCHES
+from tests.builders import DAY, frame
 from tests.support import assert_matches_sql, tuples_of
 
 # Under these settings a few thousand rows are treated as a cluster treats terabytes.
@@ -197,3 +197,28 @@ def test_results_survive_the_loss_of_all_shuffle_files_and_cached_blocks(spark,
     for rdd_id in spark._jsc.getPersistentRDDs():
         environment.blockManager().master().removeRdd(rdd_id, True)
     assert tuples_of(result) == before
+
+
+@pytest.fixture
+def store_with_retired_batches(spark, store, lopsided_records):
+    """Batches 1 and 3, of 150 records each, are retired. So is a batch without an id, which hides nothing."""
+    stored = {"record_pk": F.monotonically_increasing_id(), "batch_id": "delivery_id", "created_at": "event_ts"}
+    with store.transaction() as changes:
+        changes.append(RAW_RECORDS, lopsided_records.withColumns(stored))
+        changes.append(RETIRED_BATCHES, frame(spark, RETIRED_BATCHES, [{"batch_id": n} for n in (1, 3, 3, None)]))
+    return store
+
+
+def test_a_few_retired_batches_are_hidden_without_a_shuffle(store_with_retired_batches):
+    records = store_with_retired_batches.read(RAW_RECORDS)
+    assert "hashpartitioning" not in plan_of(records)
+    assert records.count() == 59_700
+
+
+def test_a_hot_batch_is_spread_once_the_retired_ones_cannot_be_broadcast(as_if_large, store_with_retired_batches):
+    records = store_with_retired_batches.read(RAW_RECORDS)
+    sizes = [size for _, size in records.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
+    assert sum(sizes) == 59_700 and max(sizes) < 15_000
+    assert records.where("batch_id in (1, 3)").isEmpty()
+    assert records.columns == RAW_RECORDS.columns
+    assert "EqualTo(source_id,7)" in plan_of(records.where("source_id = 7"))
