@@ -188,6 +188,9 @@ def store_raw_layer(changes: Transaction, load: Load, records: DataFrame) -> Dat
     had_headers = changes.may_hold(RAW_BATCHES, load.dates)
     stored = _stored(changes, load, RAW_BATCHES)
     deliveries = merge.reuse_batch_ids(stored, with_new_ids(changes, load, "batch_id").batches)
+    if had_headers:
+        # All three writes below read it, and would each repeat its join with the stored headers.
+        deliveries = checkpoint(deliveries)
 
     def write_headers() -> DataFrame:
         job_ids = store_jobs(changes, load).groupBy(*BATCH_KEY).agg(F.max("job_id").alias("job_id"))
