@@ -4,6 +4,7 @@ This is a segment-partition join (Li, Deng, Wang and Feng, 2011). Of `max_edits
 line, any line within `max_edits` holds at least one unchanged, and no further from its place than there are
 segments between it and the nearer end. So lines are indexed by their segments and probe with a few substrings.
 A segment's width follows the line's length in steps, so a probe visits one or two classes of length.
+A line too short to be cut is its own single segment, so it meets its exact copies.
 
 The first pass moves only hashes, and leaves the few lines that share a segment with any other. Among
 those, copies are merged. Each remaining line is compared with the earliest line of each segment it
@@ -25,14 +26,18 @@ from feedcheck.operators.joins import join_lookup
 TILE_LINES = 500
 
 _WIDTH_STEP = 4
+_WHITE_SPACE = " \t\v\f\r"
 
 
 @dataclass(frozen=True)
 class LineRule:
-    """Lines of at least `min_length` characters repeat each other if they are at most `max_edits` apart."""
+    """Lines of at least `min_length` characters are near each other if they are at most `max_edits` apart.
+
+    The default is the shortest line that has three segments. Equal lines repeat each other at any length.
+    """
 
     max_edits: int = 2
-    min_length: int = 40
+    min_length: int = 12
 
     def __post_init__(self):
         if self.max_edits < 0 or self.min_length < _WIDTH_STEP * (self.max_edits + 1):
@@ -44,7 +49,7 @@ def remove_repeated_lines(documents: DataFrame, rule: LineRule = LineRule(), til
 
     Lines end at line feeds, count from 0 and are compared as they are. A line is removed if an earlier one, in
     a document with a smaller doc_id or further up in its own, is equal to it or else near it under `rule`. That
-    earlier line may itself be removed. Shorter lines always stay and remove nothing.
+    earlier line may itself be removed. Blank lines, of ASCII white space at most, always stay and remove nothing.
 
     A null text has no lines and stays null; an empty one has one. Repeated rows count once and get the
     same result. Texts that share a doc_id are ordered by hash. Rows with a null doc_id take no part and stay.
@@ -53,7 +58,8 @@ def remove_repeated_lines(documents: DataFrame, rule: LineRule = LineRule(), til
     suspects = settle(_suspect_lines(texts.where(F.col("doc_id").isNotNull()), rule))
     firsts = settle(suspects.groupBy("line").agg(F.min("place").alias("place")))
     exact = suspects.select("place").distinct().join(firsts, "place", "left_anti").withColumn("near", F.lit(False))
-    near = _near_an_earlier_line(firsts, rule, tile_lines).withColumn("near", F.lit(True))
+    segmented = firsts.where(F.length("line") >= rule.min_length)
+    near = _near_an_earlier_line(segmented, rule, tile_lines).withColumn("near", F.lit(True))
 
     def numbers(wanted: Column) -> Column:
         return F.sort_array(F.collect_set(F.when(wanted, F.col("place.number"))))
@@ -86,11 +92,13 @@ def _probes(lines: DataFrame, rule: LineRule) -> DataFrame:
     reach = [min(segment, edits - segment) for segment in range(edits + 1)]
     probes = [probe(segment, shift) for segment, most in enumerate(reach) for shift in range(-most, most + 1)]
     shortest = F.greatest(length - edits, F.lit(rule.min_length))
+    widths = F.sequence(width_at(shortest), width_at(length + edits), F.lit(_WIDTH_STEP))
+    short = length < rule.min_length
+    whole = F.struct(F.xxhash64("line").alias("segment"), F.lit(True).alias("indexed"))
     return (
         lines.withColumn("length", F.length("line"))
-        .where(length >= rule.min_length)
-        .withColumn("width", F.explode(F.sequence(width_at(shortest), width_at(length + edits), F.lit(_WIDTH_STEP))))
-        .select(*lines.drop("line").columns, F.inline(F.array(*probes)))
+        .withColumn("width", F.explode(F.when(short, F.array(length)).otherwise(widths)))
+        .select(*lines.drop("line").columns, F.inline(F.when(short, F.array(whole)).otherwise(F.array(*probes))))
     )
 
 
@@ -107,7 +115,7 @@ def _suspect_lines(texts: DataFrame, rule: LineRule) -> DataFrame:
         return F.struct(number.alias("number"), F.get("lines", number).alias("line"))
 
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    probes = settle(_probes(lines, rule))
+    probes = settle(_probes(lines.where(F.ltrim("line", F.lit(_WHITE_SPACE)) != ""), rule))
     met = join_lookup(probes.drop("indexed"), settle(_shared_segments(probes).select("segment")), ["segment"])
     wanted = settle(met.groupBy("doc_id").agg(F.collect_set("number").alias("numbers")))
     return (
@@ -115,7 +123,6 @@ def _suspect_lines(texts: DataFrame, rule: LineRule) -> DataFrame:
         .select(document_key(), "numbers", evaluated_once(F.split("text", "\n")).alias("lines"))
         .select("key", F.inline(F.transform("numbers", pick)))
         .select(F.struct("key", "number").alias("place"), "line")
-        .where(F.length("line") >= rule.min_length)
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedcheck.llm import queries
 from feedcheck.llm.edit_distance import bigram_parity, parities_allow, within_edits
 from feedcheck.llm.line_dedup import LineRule, remove_repeated_lines
-from tests.llm.corpus import ODD_TEXTS, documents, plan_of
+from tests.llm.corpus import ODD_TEXTS, documents, plan_of, words_of
 from tests.support import assert_same_rows, table_rows, tuples_of
 
 LETTERS = "ab é\U0001f600"
@@ -29,14 +29,14 @@ def brute_force(texts: dict, rule: LineRule) -> list[tuple]:
     firsts = {}
     for doc_id, lines in split.items():
         for number, line in enumerate(lines):
-            if len(line) >= rule.min_length:
+            if words_of(line):
                 firsts.setdefault(line, (doc_id, number))
     # DuckDB counts edits in bytes, so each character is given a single one.
     narrow = {ord(character): code for code, character in enumerate(set("".join(firsts)), 1)}
     listed = pa.table({"line": [line.translate(narrow) for line in firsts], "place": range(len(firsts))})
     pairs = f"""select distinct a.place from listed a join listed b on b.place < a.place
         and len(b.line) between len(a.line) - {rule.max_edits} and len(a.line) + {rule.max_edits}
-        where levenshtein(a.line, b.line) <= {rule.max_edits}"""
+        where least(len(a.line), len(b.line)) >= {rule.min_length} and levenshtein(a.line, b.line) <= {rule.max_edits}"""
     places = list(firsts.values())
     all_near = {places[place] for (place,) in duckdb.connect().register("listed", listed).sql(pairs).fetchall()}
     results = []
@@ -63,7 +63,7 @@ def test_the_banded_distance_agrees_with_the_full_table(spark, max_edits):
     assert {(True, True, True)} < outcomes <= {(True, True, True), (False, False, True), (False, False, False)}
 
 
-@pytest.mark.parametrize("rule", [LineRule(), LineRule(1, 8), LineRule(3, 16)], ids=str)
+@pytest.mark.parametrize("rule", [LineRule(), LineRule(2, 40), LineRule(1, 8), LineRule(3, 16)], ids=str)
 def test_removed_lines_equal_brute_force_without_python(spark, written_plans, rule):
     chance = random.Random(5)
     bases = ["".join(chance.choices(LETTERS, k=length)) for length in range(rule.min_length - 3, rule.min_length + 30)]
@@ -95,6 +95,17 @@ def test_long_lines_many_lines_repeated_rows_and_null_ids(spark):
     ]
 
 
+def test_short_lines_are_removed_too_and_blank_ones_stay(spark):
+    blanks = ["", " \t\r", " " * 50]
+    first = ["All rights reserved.", "Back to top.", "Menu", "x", *blanks]
+    second = [*first, "All right reserved", "Back to tip!", "Home", "Home"]
+    found = remove_repeated_lines(documents(spark, [(1, "\n".join(first)), (2, "\n".join(second))]))
+    assert tuples_of(found) == [
+        (1, "\n".join(first), 7, [], []),
+        (2, "\n".join([*blanks, "Home"]), 11, [0, 1, 2, 3, 10], [7, 8]),
+    ]
+
+
 def test_no_documents_have_no_lines(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 
