@@ -63,10 +63,11 @@ class ToxicityModel:
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, max_documents: int = 250_000, max_terms: int = 200_000
 ) -> ToxicityModel:
-    """Learn from the documents that `labels` (doc_id, toxic 0 or 1) covers. The `max_terms` commonest terms stay.
+    """Learn from the documents that `labels` (doc_id, toxic 0 or 1) covers.
 
     Of more than `max_documents` labels, that many are chosen by hash. This bound is what allows them to be
-    broadcast, so that the corpus is never shuffled.
+    broadcast, so that the corpus is never shuffled. The lexicon is broadcast too, and always whole: if it needs
+    more than `max_terms` terms, `ValueError` is raised.
 
     Null ids and labels teach nothing, a document with conflicting labels is toxic, and repeated documents
     all count. Without examples of both labels, every text gets the same score.
@@ -161,13 +162,20 @@ def _fit_lexicon(labelled: DataFrame, max_terms: int) -> pa.Table:
 
     scored = counts.withColumns({name: log_odds(left_out) for name, left_out in _LEFT_OUT.items()})
     telling = F.greatest(*_LEFT_OUT) > 0
-    # Besides the telling terms, the lexicon needs the familiar ones that a telling stem would wrongly condemn.
-    root = F.left("term", F.lit(min(STEM_LENGTHS)))
-    judged = scored.where(F.greatest(*_LEFT_OUT).isNotNull()).withColumn("root", root)
-    roots = judged.where(telling & F.col("term").endswith("*")).select("root", F.lit(True).alias("suspect")).distinct()
-    needed = join_lookup(judged, roots, ["root"], "left").where(telling | F.col("suspect"))
-    best = needed.orderBy(F.desc(F.col("toxic") + F.col("clean")), "term").limit(max_terms)
-    return best.select("term", *_LEFT_OUT).toArrow().combine_chunks()
+    # Besides the telling terms, the lexicon needs the familiar ones that their longest stem would wrongly condemn.
+    # That stem is at least as familiar, so it has a score of its own and no shorter one is asked.
+    judged = scored.where(F.greatest(*_LEFT_OUT).isNotNull()).withColumn("stem", _longest_stem(F.col("term")))
+    stems = judged.where(telling & F.col("term").endswith("*")).selectExpr("term as stem", "true as suspect")
+    needed = settle(join_lookup(judged, stems, ["stem"], "left").where(telling | F.col("suspect")))
+    if (size := needed.count()) > max_terms:
+        raise ValueError(f"the lexicon needs {size} terms, but max_terms allows only {max_terms} to be broadcast")
+    return needed.select("term", *_LEFT_OUT).toArrow().sort_by("term").combine_chunks()
+
+
+def _longest_stem(term: Column) -> Column:
+    """The stem that a word, or a longer stem, falls back on first. Null if it has none."""
+    room = F.length(term) - F.when(term.endswith("*"), 2).otherwise(0)
+    return F.concat(F.left(term, F.coalesce(*(F.when(room >= length, length) for length in STEM_LENGTHS))), F.lit("*"))
 
 
 def _find_segments(spark: SparkSession, lexicon: pa.Table, counted_as: Column) -> Column:

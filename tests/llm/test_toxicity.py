@@ -79,6 +79,16 @@ def test_new_words_are_judged_by_their_stem_and_familiar_ones_by_themselves(spar
     assert {row.doc_id: row.score > 0.5 for row in score_toxicity(docs, model).collect()} == {1: True, 2: False}
 
 
+def test_a_harmless_term_is_listed_only_where_its_longest_stem_is_toxic(model):
+    assert [term for term in model.lexicon["term"].to_pylist() if term.startswith("zorkl")] == ["zorkl*"]
+
+
+def test_a_lexicon_too_large_to_broadcast_is_refused_and_not_cut(spark):
+    docs = documents(spark, [(seed, " ".join(ordinary(seed) + INSULTS * (seed < 20))) for seed in range(200)])
+    with pytest.raises(ValueError, match="max_terms"):
+        fit_toxicity(docs, label_table(spark, [(seed, int(seed < 20)) for seed in range(200)]), max_terms=2)
+
+
 def test_copies_of_a_toxic_document_do_not_taint_its_other_words(spark, model):
     assert score_toxicity(documents(spark, [(1, " ".join(BYSTANDERS))]), model).first().passages == []
 
