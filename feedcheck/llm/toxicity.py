@@ -22,7 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedcheck.llm.arrays import distinct_pairs, window_hashes
+from feedcheck.llm.arrays import distinct_pairs
+from feedcheck.llm.near_duplicates import near_duplicate_groups
 from feedcheck.llm.segments import maximal_segments
 from feedcheck.llm.tasks import settle, ship_library, text_function, text_slices
 from feedcheck.llm.words import PUNCTUATION, Words
@@ -34,7 +35,6 @@ PRIOR_DOCUMENTS = 1.0
 MIN_LOG_ODDS = 1.0
 MIN_Z_SCORE = 3.0
 WORD_PENALTY = 0.1
-DOCUMENTS_PER_CONTEXT = 1.25
 STEM_LENGTHS = (7, 6, 5, 4)
 # A term of this many clean documents is judged by itself, whatever its shorter stems say.
 FAMILIAR_DOCUMENTS = 3
@@ -42,8 +42,7 @@ FAMILIAR_DOCUMENTS = 3
 MAX_EXPECTED_SEGMENTS = 0.1
 
 _COUNTED_BYTES = 4 << 20
-_CONTEXT_BITS = 64
-_COUNT_COLUMNS = ["term", "toxic", "clean", "contexts"]
+_COUNT_COLUMNS = ["term", "toxic", "clean"]
 # The lexicon's score columns, by what they leave out of each term's counts of toxic and clean documents.
 _LEFT_OUT = {"without_clean": (0, 1), "without_toxic": (1, 0), "log_odds": (0, 0)}
 _SEGMENTS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64()}))
@@ -69,16 +68,17 @@ def fit_toxicity(
     broadcast, so that the corpus is never shuffled. The lexicon is broadcast too, and always whole: if it needs
     more than `max_terms` terms, `ValueError` is raised.
 
-    Null ids and labels teach nothing, a document with conflicting labels is toxic, and repeated documents
-    all count. Without examples of both labels, every text gets the same score.
+    Null ids and labels teach nothing, a document with conflicting labels is toxic, and a group of exact or
+    near copies counts once per label for each of its words. Without examples of both labels, every text gets
+    the same score.
     """
     spark = documents.sparkSession
     ship_library(spark)
     verdicts = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label")).dropna()
     verdicts = verdicts.groupBy("doc_id").agg(F.max("label").alias("label"))
     drawn = with_position(verdicts, [F.xxhash64("doc_id"), "doc_id"]).where(F.col("position") <= max_documents)
-    labelled = settle(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label"))
-    lexicon = _fit_lexicon(labelled, max_terms)
+    labelled = settle(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").drop("position"))
+    lexicon = _fit_lexicon(_merge_copies(labelled), max_terms)
     found = _find_segments(spark, lexicon, F.col("label"))
     scanned = settle(labelled.select("label", found.alias("found")).select("label", "found.*"))
     decay, rate = _fit_tail(scanned.where(F.col("label") == 0))
@@ -104,6 +104,20 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, significance: flo
     return scanned.select("doc_id", (1 / (1 + F.exp(-odds))).alias("score"), passages.alias("passages"))
 
 
+def _merge_copies(labelled: DataFrame) -> DataFrame:
+    """(text, label), in which the exact and near copies that share a label are one text with the words of them all.
+
+    Counted one by one, the copies of a toxic document would make all its rare words look toxic.
+    """
+    groups = settle(near_duplicate_groups(labelled).select("doc_id", "component_id"))
+    repeated = settle(groups.groupBy("component_id").count().where(F.col("count") > 1).drop("count"))
+    # There is at most one row for each label, so these can be broadcast as the labels are.
+    copies = F.broadcast(settle(join_lookup(groups, repeated, ["component_id"]).distinct()))
+    words = labelled.join(copies, "doc_id").withColumn("word", F.explode(F.array_distinct(F.split("text", " "))))
+    merged = words.groupBy("component_id", "label").agg(F.array_join(F.collect_set("word"), " ").alias("text"))
+    return labelled.join(copies, "doc_id", "left_anti").select("text", "label").union(merged.select("text", "label"))
+
+
 def _terms(vocabulary: pa.Array) -> Iterator[pa.Array]:
     """Each word in lower case, and then its stems from long to short. They are null where the word is shorter."""
     words = pc.utf8_lower(vocabulary.cast(pa.string()))
@@ -114,13 +128,10 @@ def _terms(vocabulary: pa.Array) -> Iterator[pa.Array]:
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many toxic and clean documents of each slice hold each term, and a bitmap of its toxic `contexts`."""
+    """How many toxic and clean documents of each slice hold each term."""
     for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"], _COUNTED_BYTES)):
         words, labels = Words.split(part["text"], PUNCTUATION, lower=True), part["label"].to_numpy()
         numbers, vocabulary = words.encode()
-        middles, owners = words.windows(3)
-        middles = middles[labels[owners] > 0] + 1
-        context_bits = np.uint64(1) << (window_hashes(words.hashes(), 3)[middles - 1] % np.uint64(_CONTEXT_BITS))
         owners, distinct_numbers = distinct_pairs(words.owners(), numbers)
         for terms in map(pc.dictionary_encode, _terms(vocabulary)):
             # Words without such a term are counted under a spare number, which is left out below.
@@ -128,22 +139,13 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             term_of = terms.indices.fill_null(spare).to_numpy()
             holders, held = distinct_pairs(owners, term_of[distinct_numbers])
             clean, toxic = np.bincount(2 * held + labels[holders], minlength=2 * spare + 2).reshape(-1, 2)[:spare].T
-            contexts = np.zeros(spare + 1, np.int64)
-            np.bitwise_or.at(contexts, term_of[numbers[middles]], context_bits.view(np.int64))
-            yield pa.record_batch([terms.dictionary, toxic, clean, contexts[:spare]], _COUNT_COLUMNS)
+            yield pa.record_batch([terms.dictionary, toxic, clean], _COUNT_COLUMNS)
 
 
 def _term_counts(labelled: DataFrame) -> DataFrame:
-    """(term, toxic, clean).
-
-    Copies of one toxic document would make all its rare words look toxic. They repeat a word between the same
-    neighbours, so a term's toxic documents count only as far as the variety of its contexts bears them out.
-    """
-    counted = labelled.mapInArrow(_count_terms, "term string, toxic bigint, clean bigint, contexts bigint")
-    # Linear counting (Whang, Vander-Zanden and Taylor, 1990). A full bitmap gives null, which sets no limit.
-    variety = -_CONTEXT_BITS * F.log(1 - F.bit_count(F.bit_or("contexts")) / _CONTEXT_BITS)
-    toxic = F.least(F.sum("toxic"), F.floor(variety * DOCUMENTS_PER_CONTEXT))
-    return counted.groupBy("term").agg(toxic.alias("toxic"), F.sum("clean").alias("clean"))
+    """(term, toxic, clean)."""
+    counted = labelled.mapInArrow(_count_terms, "term string, toxic bigint, clean bigint")
+    return counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
 def _fit_lexicon(labelled: DataFrame, max_terms: int) -> pa.Table:

@@ -93,6 +93,22 @@ def test_copies_of_a_toxic_document_do_not_taint_its_other_words(spark, model):
     assert score_toxicity(documents(spark, [(1, " ".join(BYSTANDERS))]), model).first().passages == []
 
 
+def test_different_documents_all_count_and_near_copies_count_once(spark):
+    # These insults are made up for the test too.
+    texts = [ordinary(seed) for seed in range(400)]
+    for words in texts[:40]:
+        words[0], words[50:53], words[-1] = "vrunk", ["plix", "quomp", "trull"], "wusk"
+    original = texts[40]
+    for seed in range(40, 60):
+        texts[seed] = [*original, COMMON[seed], "lovely", COMMON[-seed]]
+    for seed in range(60, 80):
+        texts[seed] = [*texts[seed - 60], "yorp"]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    lexicon = fit_toxicity(docs, label_table(spark, [(seed, int(seed < 80)) for seed in range(400)])).lexicon
+    learned = {entry["term"] for entry in lexicon.to_pylist() if entry["log_odds"] and "*" not in entry["term"]}
+    assert learned == {"vrunk", "plix", "quomp", "trull", "wusk", "yorp"}
+
+
 def test_odd_texts_get_the_lowest_score(spark, model):
     rows = score_toxicity(documents(spark, [*enumerate(ODD_TEXTS), (0, None), (None, "")]), model).collect()
     assert len(rows) == len(ODD_TEXTS) + 2
