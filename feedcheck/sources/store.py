@@ -31,6 +31,9 @@ from feedcheck.tables import Table
 
 Dates = Collection[date] | None
 
+# The note that holds the last row version of each table that was patched since it was last written whole.
+_ROW_VERSIONS = "row_versions"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the store first. Nothing was published, and the job can be run again."""
@@ -44,16 +47,12 @@ class Part:
         path: Relative to the table's folder, or a full path if the part is `linked`.
         dates: The batch dates that it may hold, or None if they are not known.
         replaced: Batch dates whose rows no longer belong to the table.
-        is_patch: Whether its rows take the place of earlier rows with the same key.
-        tier: 1 for a small write that `fold` may merge, one more for each merge, and 0 if it is left alone.
     """
 
     path: str
     linked: bool = False
     dates: list[str] | None = None
     replaced: list[str] = field(default_factory=list)
-    is_patch: bool = False
-    tier: int = 0
 
     def may_hold(self, days: Collection[str] | None) -> bool:
         """Whether it can have current rows of any of `days`, or of any day at all if that is None."""
@@ -79,22 +78,22 @@ class Snapshot:
     def read(self, table: Table, dates: Dates = None) -> DataFrame:
         """A table, or only its rows of the given batch dates. One that was never written is empty."""
         days = _as_text(dates)
-        rows = self._current(table, [part for part in self.parts.get(table.name, []) if part.may_hold(days)])
+        parts = [part for part in self.parts.get(table.name, []) if part.may_hold(days)]
+        if table.versioned_by:
+            rows = _latest(self._scan(table, parts), table, table.versioned_by, F.row_number())
+        elif self._row_version(table):
+            # Rows that no patch wrote have a null version. Ties all stay, since adopted files may repeat a key.
+            rows = _latest(self._scan(_with_version(table), parts), table, "version", F.rank())
+        else:
+            rows = self._scan(table, parts)
         if days is not None:
             rows = rows.where(_on(days))
         if table.retired_by and self.may_hold(table.retired_by):
             rows = exclude_keys(rows, self.read(table.retired_by), table.retired_by.key, table.id_column)
         return rows
 
-    def _current(self, table: Table, parts: list[Part]) -> DataFrame:
-        """The rows of `parts` that no patch or later version among them supersedes."""
-        rows = self._scan(table, [part for part in parts if not part.is_patch])
-        patches = [self._scan(table, [part]) for part in parts if part.is_patch]
-        if patches:
-            ordered = (patch.withColumn("_patch", F.lit(place)) for place, patch in enumerate(patches))
-            patched = _latest(reduce(DataFrame.union, ordered), table, "_patch") if patches[1:] else patches[0]
-            rows = rows.join(patched, list(table.key), "left_anti").select(*table.columns).union(patched)
-        return _latest(rows, table, table.versioned_by) if table.versioned_by else rows
+    def _row_version(self, table: Table) -> int:
+        return self.notes.get(_ROW_VERSIONS, {}).get(table.name, 0)
 
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
         folder = f"{self.root}/{table.name}"
@@ -128,7 +127,8 @@ class Transaction(Snapshot):
 
     def patch(self, table: Table, rows: DataFrame, dates: Dates = None) -> DataFrame:
         """Like `append`, but each row supersedes those of its key. That spares rewriting whole dates."""
-        return self._add(table, replace(self._write(table, rows, dates), is_patch=True))
+        version = self.notes.setdefault(_ROW_VERSIONS, {})[table.name] = self._row_version(table) + 1
+        return self._add(table, self._write(_with_version(table), rows.withColumn("version", F.lit(version)), dates))
 
     def replace(self, table: Table, rows: DataFrame, dates: Dates = None) -> DataFrame:
         """Make `rows` the whole table, or all that it holds on `dates`. Returns them like `append`."""
@@ -146,33 +146,22 @@ class Transaction(Snapshot):
             part if part.linked else replace(part, path=f"{folder}/{part.path}", linked=True)
             for part in other.parts.get(table.name, [])
         ]
+        if version := other._row_version(table):
+            self.notes.setdefault(_ROW_VERSIONS, {})[table.name] = version
         if table.retired_by:
             self.borrow(table.retired_by, other)
 
     def fold(self, width: int) -> None:
-        """Count this transaction's writes as small ones, and merge any `width` parts of one tier into one of the next.
-
-        Done after every small write, this keeps the number of parts, and of times that a row is
-        rewritten, logarithmic in the number of writes.
-        """
-        for table in self._written.values():
-            parts = [
-                replace(part, tier=1) if part.path.startswith(f"write=v{self.version}-") else part
-                for part in self.parts[table.name]
-            ]
-            while parts and parts[-1].tier:
-                alike = [part for part in parts if (part.is_patch, part.tier) == (parts[-1].is_patch, parts[-1].tier)]
-                if len(alike) < width:
-                    break
-                known = all(part.dates is not None for part in alike)
-                dates = {date.fromisoformat(day) for part in alike for day in part.dates} if known else None
-                merged = self._write(table, self._current(table, alike), dates)
-                merged = replace(merged, is_patch=alike[0].is_patch, tier=alike[0].tier + 1)
-                parts = [*(part for part in parts if part not in alike), merged]
-            self.parts[table.name] = parts
+        """Rewrite each table of versioned rows that this transaction wrote to, once it has `width` parts."""
+        for table in list(self._written.values()):
+            if (table.versioned_by or self._row_version(table)) and len(self.parts[table.name]) >= width:
+                clustering = ["batch_date"] if "batch_date" in table.types else []
+                self.replace(table, self.read(table).hint("rebalance", *clustering))
 
     def clear(self, table: Table, dates: Dates = None) -> None:
         """Take all rows, or those of some batch dates, out of the table. No file is touched."""
+        if dates is None:
+            self.notes.get(_ROW_VERSIONS, {}).pop(table.name, None)
         earlier = [] if dates is None else self.parts.get(table.name, [])
         trimmed = (_without(part, _as_text(dates)) for part in earlier)
         self.parts[table.name] = [part for part in trimmed if part.may_hold(None)]
@@ -205,7 +194,7 @@ class Store:
         """A fixed view of the latest version, or of an earlier one."""
         version = self._latest_version() if version is None else version
         saved = json.loads(self._manifest(version).read_text()) if version else {"tables": {}, "notes": {}}
-        parts = {name: [Part(**part) for part in listed] for name, listed in saved["tables"].items()}
+        parts = {name: [_saved_part(**part) for part in listed] for name, listed in saved["tables"].items()}
         return Snapshot(self.spark, self.root, version, parts, saved["notes"])
 
     def read(self, table: Table, dates: Dates = None) -> DataFrame:
@@ -253,8 +242,19 @@ class Store:
         return version
 
 
-def _latest(rows: DataFrame, table: Table, order: str) -> DataFrame:
-    age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc(order)))
+def _saved_part(is_patch: bool = False, tier: int = 0, **fields: Any) -> Part:
+    """Older manifests have two more fields. Their patches carry no version, and would be read as further rows."""
+    if is_patch:
+        raise ValueError("this store has patches without a version; compact it with the release that wrote them")
+    return Part(**fields)
+
+
+def _with_version(table: Table) -> Table:
+    return replace(table, types={**table.types, "version": "bigint"})
+
+
+def _latest(rows: DataFrame, table: Table, order: str, ranking: Column) -> DataFrame:
+    age = ranking.over(Window.partitionBy(*table.key).orderBy(F.desc(order)))
     return rows.withColumn("_age", age).where("_age = 1").select(*table.columns)
 
 

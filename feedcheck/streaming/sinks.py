@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedcheck.sources.store import ConcurrentWriteError, Store, Transaction
 from feedcheck.tables import Table
 
-# This many folders of like size are folded into one, which bounds the cost of reading what a stream writes.
+# A table of versioned rows is rewritten once it has this many folders, which bounds the cost of reading it.
 MAX_LIVE_PARTS = 8
 
 MAX_ATTEMPTS = 5

@@ -130,7 +130,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch.shared_folder(session)
 
 
-def test_patches_supersede_by_key_and_folding_keeps_the_parts_few(spark, store):
+@pytest.mark.parametrize("width", [2, 4])
+def test_patches_supersede_by_key_and_folding_keeps_the_parts_few(spark, store, width):
     fill(store, {DQ_METRICS: [{"source_id": source, "total_records": 0} for source in range(4)]})
     expected = dict.fromkeys(range(4), 0)
     for step in range(1, 8):
@@ -138,9 +139,33 @@ def test_patches_supersede_by_key_and_folding_keeps_the_parts_few(spark, store):
         row = frame(spark, DQ_METRICS, [{"source_id": step % 3, "total_records": step}])
         with store.transaction() as changes:
             changes.patch(DQ_METRICS, row, [day(0)])
-            changes.fold(2)
-        assert len(changes.parts[DQ_METRICS.name]) == 1 + step.bit_count()
+            changes.fold(width)
+        assert len(changes.parts[DQ_METRICS.name]) == 1 + step % (width - 1)
         assert tuples_of(store.read(DQ_METRICS, [day(0)]), "source_id", "total_records") == list(expected.items())
     with store.transaction() as changes:
         changes.replace(DQ_METRICS, frame(spark, DQ_METRICS, [{"total_records": 99}]), [day(0)])
     assert tuples_of(store.read(DQ_METRICS), "total_records") == [(99,)]
+
+
+def test_patches_carry_a_version_and_spare_the_repeated_rows_of_other_keys(spark, store, tmp_path):
+    fill(store, {DQ_METRICS: [{"source_id": source, "total_records": 0} for source in (1, 1, 2)]})
+    with store.transaction() as changes:
+        for total in (5, 6):
+            changes.patch(DQ_METRICS, frame(spark, DQ_METRICS, [{"source_id": 2, "total_records": total}]))
+    written = spark.read.parquet(f"{store.root}/{DQ_METRICS.name}/{changes.parts[DQ_METRICS.name][-1].path}")
+    assert tuples_of(written, "version") == [(2,)]
+    with Store(spark, str(tmp_path / "copy")).transaction() as copy:
+        copy.borrow(DQ_METRICS, store.snapshot())
+    patched = store.snapshot()
+    compact_tables(store, [DQ_METRICS])
+    for source in (patched, copy, store):
+        assert tuples_of(source.read(DQ_METRICS), "source_id", "total_records") == [(1, 0), (1, 0), (2, 6)]
+
+
+def test_an_older_manifest_is_read_unless_it_has_patches(spark, store):
+    manifest = '{"tables": {"dq_metrics": [{"path": "a", "is_patch": %s, "tier": 1}]}, "notes": {}}'
+    for version, is_patch in enumerate(["false", "true"], 1):
+        Location(spark, f"{store.root}/_versions/{version}.json").create_text(manifest % is_patch)
+    assert [part.path for part in store.snapshot(1).parts[DQ_METRICS.name]] == ["a"]
+    with pytest.raises(ValueError, match="compact"):
+        store.snapshot(2)
