@@ -8,9 +8,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Spark sizes tasks by compressed bytes, and records take some twenty times as much once a task sorts them.
+SPLIT_BYTES = 16 << 20
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 RUNTIME_DEFAULTS = {
+    # A task holds its whole split when it sorts records into date folders or counts their ids.
+    "spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES),
     # Split a hot join key even when the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Records compress so well that Spark's smallest split, 4 MB, leaves most cores idle on a day's input.
