@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedcheck.functions.times import utc_clock
 from feedcheck.plans.ids import LAST_IDS
-from feedcheck.session import run_together
+from feedcheck.session import file_sized_partitions, run_together
 from feedcheck.sources.folder import Folder
 from feedcheck.sources.jdbc import Database
 from feedcheck.sources.store import Snapshot, Store, Transaction
@@ -99,7 +99,8 @@ def compact_tables(store: Store, tables: Sequence[Table] = STORED_TABLES) -> Non
         for table in tables:
             clustering = ["batch_date"] if "batch_date" in table.types else []
             rewrites.append(partial(changes.replace, table, changes.read(table).hint("rebalance", *clustering)))
-        run_together(store.spark, *rewrites)
+        with file_sized_partitions(store.spark):
+            run_together(store.spark, *rewrites)
         for table in tables:
             if table.retired_by:
                 changes.clear(table.retired_by)

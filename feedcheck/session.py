@@ -1,21 +1,30 @@
 """Spark settings that the jobs count on, and running independent actions side by side."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark sizes tasks by compressed bytes, and records take some twenty times as much once a task sorts them.
 SPLIT_BYTES = 16 << 20
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# What `fit_shuffles` set last, to tell it from a number that the session's owner has set.
+_FITTED_PARTITIONS = "feedcheck.fittedPartitions"
+_FITTING = Lock()
 
 RUNTIME_DEFAULTS = {
     # A task holds its whole split when it sorts records into date folders or counts their ids.
     "spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES),
+    # A shuffled id takes under ten bytes, so this is about a million entries in a task's hash table.
+    _PARTITION_SIZE: "8m",
     # Split a hot join key even when the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Records compress so well that Spark's smallest split, 4 MB, leaves most cores idle on a day's input.
@@ -58,6 +67,33 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def fit_shuffles(scan: DataFrame) -> DataFrame:
+    """Let the session's shuffles start with at least a partition for each split of this scan of files, and return it.
+
+    Adaptive execution merges small partitions but never splits those of an aggregate, so with a fixed number
+    each task's share would grow with the table. An initial number that the session's owner has set holds.
+    """
+    conf = scan.sparkSession.conf
+    splits = math.ceil(scan._jdf.queryExecution().analyzed().stats().sizeInBytes() / SPLIT_BYTES)
+    with _FITTING:
+        initial = conf.get(_INITIAL_PARTITIONS, None)
+        if initial and initial != conf.get(_FITTED_PARTITIONS, None):
+            return scan
+        needed = max(splits, int(initial or 0))
+        if needed > int(conf.get("spark.sql.shuffle.partitions")):
+            conf.set(_FITTED_PARTITIONS, needed)
+            conf.set(_INITIAL_PARTITIONS, needed)
+        elif initial:
+            conf.unset(_INITIAL_PARTITIONS)
+    return scan
+
+
+def file_sized_partitions(spark: SparkSession) -> AbstractContextManager[None]:
+    """Spark's larger shuffle partitions in place of those of `RUNTIME_DEFAULTS`, where each is to become a file."""
+    is_default = spark.conf.get(_PARTITION_SIZE, None) == RUNTIME_DEFAULTS[_PARTITION_SIZE]
+    return temporary_settings(spark, {_PARTITION_SIZE: "64m"} if is_default else {})
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
     """Apply session settings for the length of a `with` block."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedcheck.session import apply_defaults
+from feedcheck.session import apply_defaults, fit_shuffles
 from feedcheck.sources.store import Snapshot, Store
 from feedcheck.tables import INPUT_TABLES, Table
 
@@ -29,7 +29,7 @@ class Folder:
         """
         if table in INPUT_TABLES:
             self.check(table)
-        return self.spark.read.schema(table.ddl).parquet(self.path(table)).selectExpr(*table.columns)
+        return fit_shuffles(self.spark.read.schema(table.ddl).parquet(self.path(table))).selectExpr(*table.columns)
 
 
 def open_tables(spark: SparkSession, root: str) -> Snapshot | Folder:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedcheck.operators.joins import exclude_keys
-from feedcheck.session import apply_defaults
+from feedcheck.session import apply_defaults, fit_shuffles
 from feedcheck.sources.files import Location
 from feedcheck.tables import Table
 
@@ -107,7 +107,7 @@ class Snapshot:
             reader = self.spark.read.schema(table.ddl)
             if base:
                 reader = reader.option("basePath", base)
-            scan = reader.parquet(*paths).selectExpr(*table.columns)
+            scan = fit_shuffles(reader.parquet(*paths)).selectExpr(*table.columns)
             scans.append(scan.where(~_on(replaced) | F.isnull("batch_date")) if replaced else scan)
         return reduce(DataFrame.union, scans) if scans else table.empty(self.spark)
 

@@ -1,15 +1,19 @@
 """A task's share of the records is bounded, however few cores there are for them."""
 
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from feedcheck.plans import loading
-from feedcheck.queries import runs
+from feedcheck.plans.maintenance import compact_tables
+from feedcheck.queries import measures, runs
+from feedcheck.queries.inputs import read, scratch_store
 from feedcheck.tables import DATA_SOURCES, DELIVERED_RECORDS, DELIVERIES, STORED_TABLES
 from tests.builders import arrow_table, write_table
+from tests.test_scaling import executed_plan_of, plan_of
 
 RECORDS = 40_000
 REPEATS = 400
@@ -55,3 +59,30 @@ def test_no_task_sorts_and_writes_more_than_a_split_of_records(one_core, bulky_d
     monkeypatch.setattr(loading, "append_records", append_and_count)
     query(one_core, bulky_dir)
     assert sum(per_task) == RECORDS and max(per_task) < RECORDS / 2
+
+
+@pytest.mark.parametrize("query", [measures.duplicate_rate])
+def test_ids_are_counted_by_more_tasks_as_the_records_grow(one_core, bulky_dir, query):
+    measured = query(one_core, bulky_dir)
+    plan = executed_plan_of(measured)
+    shuffle = r"ShuffleQueryStage.*\n.*Exchange hashpartitioning\(delivery_id\S+ external_record_id\S+ (\d+)\)"
+    assert re.findall(shuffle, plan) == ["3"]
+    assert not re.search(rf"AQEShuffleRead coalesced\n.*{shuffle}", plan)
+    assert [row.duplicate_rate for row in measured.collect()] == [REPEATS / RECORDS]
+
+
+@pytest.mark.parametrize(
+    "name, count",
+    [("spark.sql.shuffle.partitions", 7), ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", 2)],
+)
+def test_the_sessions_owner_can_ask_for_more_partitions_or_fix_their_number(one_core, bulky_dir, name, count):
+    read(one_core, bulky_dir, DELIVERED_RECORDS)
+    one_core.conf.set(name, count)
+    (records,) = read(one_core, bulky_dir, DELIVERED_RECORDS)
+    assert re.search(rf"hashpartitioning\(status\S+ {count}\)", plan_of(records.groupBy("status").count()))
+
+
+def test_compaction_does_not_cut_its_files_as_small_as_tasks(one_core, bulky_dir):
+    store = scratch_store(one_core, bulky_dir, DELIVERED_RECORDS)
+    compact_tables(store, [DELIVERED_RECORDS])
+    assert len(store.read(DELIVERED_RECORDS).select(F.input_file_name()).distinct().collect()) == 1
