@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedcheck.plans import loading
 from feedcheck.plans.maintenance import compact_tables
-from feedcheck.queries import measures, runs
+from feedcheck.queries import measures, merges, runs
 from feedcheck.queries.inputs import read, scratch_store
 from feedcheck.tables import DATA_SOURCES, DELIVERED_RECORDS, DELIVERIES, STORED_TABLES
 from tests.builders import arrow_table, write_table
@@ -45,6 +45,7 @@ def one_core(spark):
 @pytest.mark.parametrize(
     "query",
     [
+        merges.append_records,
         runs.backfill_run,
     ],
 )
