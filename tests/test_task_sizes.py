@@ -47,6 +47,7 @@ def one_core(spark):
     [
         merges.append_records,
         runs.backfill_run,
+        merges.replace_batches,
     ],
 )
 def test_no_task_sorts_and_writes_more_than_a_split_of_records(one_core, bulky_dir, monkeypatch, query):
