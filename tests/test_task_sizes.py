@@ -63,7 +63,7 @@ def test_no_task_sorts_and_writes_more_than_a_split_of_records(one_core, bulky_d
     assert sum(per_task) == RECORDS and max(per_task) < RECORDS / 2
 
 
-@pytest.mark.parametrize("query", [measures.duplicate_rate])
+@pytest.mark.parametrize("query", [measures.duplicate_rate, measures.quality_metrics])
 def test_ids_are_counted_by_more_tasks_as_the_records_grow(one_core, bulky_dir, query):
     measured = query(one_core, bulky_dir)
     plan = executed_plan_of(measured)
