@@ -47,6 +47,7 @@ def one_core(spark):
     [
         merges.append_records,
         runs.backfill_run,
+        runs.constrained_backfill,
         merges.replace_batches,
     ],
 )
