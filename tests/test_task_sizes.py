@@ -49,6 +49,7 @@ def one_core(spark):
         runs.backfill_run,
         runs.constrained_backfill,
         merges.replace_batches,
+        runs.reset_and_backfill,
     ],
 )
 def test_no_task_sorts_and_writes_more_than_a_split_of_records(one_core, bulky_dir, monkeypatch, query):
