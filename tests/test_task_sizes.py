@@ -2,21 +2,25 @@
 
 import random
 import re
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from feedcheck.operators import task_sizes
 from feedcheck.plans import loading
 from feedcheck.plans.maintenance import compact_tables
 from feedcheck.queries import measures, merges, runs
 from feedcheck.queries.inputs import read, scratch_store
 from feedcheck.tables import DATA_SOURCES, DELIVERED_RECORDS, DELIVERIES, STORED_TABLES
 from tests.builders import arrow_table, write_table
+from tests.support import tuples_of
 from tests.test_scaling import executed_plan_of, plan_of
 
 RECORDS = 40_000
 REPEATS = 400
+TASK_ROWS = 10_000
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +36,38 @@ def bulky_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def one_row_group_dir(bulky_dir, tmp_path_factory) -> str:
+    """The same delivery in a single row group, which no split can cut."""
+    folder = shutil.copytree(bulky_dir, tmp_path_factory.mktemp("one_row_group"), dirs_exist_ok=True)
+    path = folder / "delivered_records.parquet"
+    pq.write_table(pq.read_table(path), path, row_group_size=RECORDS, compression="none")
+    return str(folder)
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(task_sizes, "MAX_TASK_ROWS", TASK_ROWS)
+
+
+@pytest.fixture
+def written_per_task(monkeypatch) -> list[int]:
+    """Gains the number of records in each file that a load appends."""
+    append, sizes = loading.append_records, []
+
+    def append_and_count(*arguments):
+        written = append(*arguments)
+        sizes.extend(size for _, size in written.groupBy(F.input_file_name()).count().collect())
+        return written
+
+    monkeypatch.setattr(loading, "append_records", append_and_count)
+    return sizes
+
+
+def rows_per_task(rows) -> list[int]:
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 @pytest.fixture
 def one_core(spark):
     """A session that has no reason but their size to cut tables into several tasks."""
@@ -91,3 +127,24 @@ def test_compaction_does_not_cut_its_files_as_small_as_tasks(one_core, bulky_dir
     store = scratch_store(one_core, bulky_dir, DELIVERED_RECORDS)
     compact_tables(store, [DELIVERED_RECORDS])
     assert len(store.read(DELIVERED_RECORDS).select(F.input_file_name()).distinct().collect()) == 1
+
+
+def test_a_large_row_group_is_appended_by_several_tasks(one_core, one_row_group_dir, small_tasks, written_per_task):
+    appended = merges.append_records(one_core, one_row_group_dir)
+    (delivered,) = read(one_core, one_row_group_dir, DELIVERED_RECORDS)
+    assert tuples_of(appended, "external_record_id") == tuples_of(delivered, "external_record_id")
+    assert sum(written_per_task) == RECORDS and max(written_per_task) <= TASK_ROWS
+
+
+def test_rows_are_not_shuffled_while_every_task_can_hold_its_own(spark):
+    for rows in (spark.range(0), spark.range(0, 3 * task_sizes.MAX_TASK_ROWS, numPartitions=3)):
+        assert "Exchange" not in plan_of(task_sizes.cut_large_tasks(rows))
+
+
+def test_only_large_tasks_are_cut_and_copies_and_nulls_all_stay(spark, small_tasks):
+    uneven = spark.range(0, 90_000, numPartitions=3).where("id < 100 or id >= 60000")
+    rows = uneven.selectExpr("if(id % 50 = 0, null, id div 2) as value")
+    cut = task_sizes.cut_large_tasks(rows)
+    small, *pieces = sorted(rows_per_task(cut))
+    assert small == 100 and len(pieces) == 6 and max(pieces) <= TASK_ROWS
+    assert tuples_of(cut) == tuples_of(rows)
