@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedcheck.functions.cells import missing_cells
 from feedcheck.functions.numbers import ratio, round_exactly
 from feedcheck.functions.times import minutes_between
+from feedcheck.operators.task_sizes import cut_large_tasks
 from feedcheck.tables import BATCH_KEY, METRICS
 
 # The lag of a batch without any event time. It is a marker, not a cap: real lags can be larger.
@@ -65,9 +66,13 @@ def cell_counts(rows: DataFrame, columns: MeasuredColumns = RECORD_COLUMNS) -> l
 
 
 def count_repeats(rows: DataFrame, by: str, columns: MeasuredColumns = RECORD_COLUMNS) -> DataFrame:
-    """`repeats`, the rows whose id another row of the group had before, for each group that has any."""
+    """`repeats`, the rows whose id another row of the group had before, for each group that has any.
+
+    A task keeps all its distinct ids in a hash table, so a job first looks for tasks that have to be cut.
+    """
     return (
-        rows.where(missing_cells(rows, columns.identity) == 0)
+        cut_large_tasks(rows.select(by, *columns.identity))
+        .where(missing_cells(rows, columns.identity) == 0)
         .groupBy(by, *columns.identity)
         .agg((F.count("*") - 1).alias("repeats"))
         .where(F.col("repeats") > 0)

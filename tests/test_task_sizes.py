@@ -148,3 +148,19 @@ def test_only_large_tasks_are_cut_and_copies_and_nulls_all_stay(spark, small_tas
     small, *pieces = sorted(rows_per_task(cut))
     assert small == 100 and len(pieces) == 6 and max(pieces) <= TASK_ROWS
     assert tuples_of(cut) == tuples_of(rows)
+
+
+def test_the_ids_of_a_large_row_group_are_dealt_out_before_they_are_counted(one_core, one_row_group_dir, small_tasks):
+    measured = measures.quality_metrics(one_core, one_row_group_dir)
+    first_count = r"HashAggregate\(keys=\[delivery_id\S+ external_record_id\S+ functions=\[partial_count"
+    dealing = re.search(rf"{first_count}.*?Exchange ([^\n]*)", executed_plan_of(measured), re.DOTALL)
+    assert dealing and re.search(r"external_record_id.*, 8\), REPARTITION_BY_NUM", dealing[1])
+    assert tuples_of(measured, "total_records", "duplicate_rate") == [(RECORDS, REPEATS / RECORDS)]
+
+
+@pytest.mark.parametrize("query", [measures.quality_metrics])
+def test_results_are_the_same_when_tasks_are_cut(spark, awkward_dir, monkeypatch, query):
+    usual = tuples_of(query(spark, awkward_dir))
+    (records,) = read(spark, awkward_dir, DELIVERED_RECORDS)
+    monkeypatch.setattr(task_sizes, "MAX_TASK_ROWS", max(rows_per_task(records)) // 4)
+    assert tuples_of(query(spark, awkward_dir)) == usual != []
