@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from feedcheck.functions.cells import total
+from feedcheck.session import shuffle_width
 
 # A row of a lookup stands for a delivery or a block of ids, so broadcasting this much spares the
 # shuffle of some hundred million records.
@@ -98,6 +99,6 @@ def _hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     probe = rows.select(F.xxhash64(*key).alias("key_hash")).sample(PROBED_SHARE, seed=0)
     # The rollup adds the total, under the hash None.
     sightings = dict(probe.rollup("key_hash").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_width(rows.sparkSession)
     piece = max(sightings.pop(None, 0) / (tasks * _PIECES_PER_TASK), _LEAST_SIGHTINGS)
     return {key_hash: math.ceil(count / piece) for key_hash, count in sightings.items() if count > piece}

@@ -88,6 +88,11 @@ def fit_shuffles(scan: DataFrame) -> DataFrame:
     return scan
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions with which a shuffle starts, which `fit_shuffles` may have raised."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
 def file_sized_partitions(spark: SparkSession) -> AbstractContextManager[None]:
     """Spark's larger shuffle partitions in place of those of `RUNTIME_DEFAULTS`, where each is to become a file."""
     is_default = spark.conf.get(_PARTITION_SIZE, None) == RUNTIME_DEFAULTS[_PARTITION_SIZE]

@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from feedcheck.operators import task_sizes
+from feedcheck.operators import joins, task_sizes
 from feedcheck.plans import loading
 from feedcheck.plans.maintenance import compact_tables
 from feedcheck.queries import measures, merges, runs
 from feedcheck.queries.inputs import read, scratch_store
+from feedcheck.session import temporary_settings
 from feedcheck.tables import DATA_SOURCES, DELIVERED_RECORDS, DELIVERIES, STORED_TABLES
 from tests.builders import arrow_table, write_table
 from tests.support import tuples_of
@@ -158,9 +159,29 @@ def test_the_ids_of_a_large_row_group_are_dealt_out_before_they_are_counted(one_
     assert tuples_of(measured, "total_records", "duplicate_rate") == [(RECORDS, REPEATS / RECORDS)]
 
 
-@pytest.mark.parametrize("query", [measures.quality_metrics])
+@pytest.mark.parametrize("query", [measures.quality_metrics, merges.replace_batches])
 def test_results_are_the_same_when_tasks_are_cut(spark, awkward_dir, monkeypatch, query):
     usual = tuples_of(query(spark, awkward_dir))
     (records,) = read(spark, awkward_dir, DELIVERED_RECORDS)
     monkeypatch.setattr(task_sizes, "MAX_TASK_ROWS", max(rows_per_task(records)) // 4)
     assert tuples_of(query(spark, awkward_dir)) == usual != []
+
+
+@pytest.mark.parametrize("query", [merges.replace_batches])
+def test_no_task_of_a_load_holds_a_large_row_group(one_core, one_row_group_dir, small_tasks, written_per_task, query):
+    query(one_core, one_row_group_dir)
+    assert sum(written_per_task) == RECORDS and max(written_per_task) <= TASK_ROWS
+
+
+def test_a_hot_delivery_is_cut_finer_as_the_shuffle_widens(one_core, monkeypatch):
+    monkeypatch.setattr(joins, "PROBED_SHARE", 1.0)
+    records = one_core.range(0, RECORDS, numPartitions=16).selectExpr("if(id % 5 = 0, 0, id % 1000) as delivery_id")
+    widened = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1b",
+    }
+    with temporary_settings(one_core, widened):
+        sizes = rows_per_task(joins.join_lookup(records, one_core.range(1000).toDF("delivery_id"), ["delivery_id"]))
+    assert sum(sizes) == RECORDS and max(sizes) < RECORDS / 10
