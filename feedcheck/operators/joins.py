@@ -3,11 +3,12 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from feedcheck.functions.cells import total
+from feedcheck.operators.task_sizes import cut_large_tasks, fits_one_task, pieces_for
 from feedcheck.session import shuffle_width
 
 # A row of a lookup stands for a delivery or a block of ids, so broadcasting this much spares the
@@ -36,19 +37,35 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     """
     if _may_broadcast(rows.sparkSession, _size_in_bytes(lookup)):
         return rows.join(F.broadcast(lookup), list(key), how)
-    hot = _hot_keys(rows, key)
+    hot = _hot_keys(rows, key, shuffle_width(rows.sparkSession))
     if not hot:
         return rows.join(lookup, list(key), how)
-    listed = ", ".join(f"{key_hash}L, {count}" for key_hash, count in hot.items())
-    pieces = F.coalesce(F.expr(f"map({listed})")[F.xxhash64(*key)], F.lit(1))
     # A row's input partition is of bounded size, and is the same when its task is retried.
-    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % pieces)
-    # Equal keys hash alike only if they have the same type.
-    lookup = lookup.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType) for name in key})
-    salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    salted_rows, salted_lookup = _salted(rows, lookup, key, hot, F.spark_partition_id())
     return salted_rows.join(salted_lookup, [*key, "_salt"], how).drop("_salt")
 
 
+def join_in_pieces(rows: DataFrame, lookup: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
+    """An inner `join_lookup` that leaves its `row_count` results in tasks small enough to sort them.
+
+    Cutting the tasks beforehand only serves a broadcast, since a shuffle would put the pieces together again.
+    Both sides should be cut down to the columns needed.
+    """
+    if fits_one_task(row_count):
+        return join_lookup(rows, lookup, key)
+    if _may_broadcast(rows.sparkSession, _size_in_bytes(lookup)):
+        return cut_large_tasks(rows).join(F.broadcast(lookup), list(key))
+    tasks = max(pieces_for(row_count), shuffle_width(rows.sparkSession))
+    # All rows of a hot key may lie in one row group, so their input partition alone would not part them.
+    spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    sides = _salted(rows, lookup, key, _hot_keys(rows, key, tasks), spread)
+    # The pieces of a key go to consecutive tasks. If they were hashed, many could meet in one.
+    task = F.pmod(F.hash(*key).cast("bigint") + F.col("_salt"), F.lit(tasks)).cast("int")
+    dealt_rows, dealt_lookup = (side.withColumn("_task", task).repartitionById(tasks, "_task") for side in sides)
+    # A task holds only its share of the lookup. A merge join would hold a sorted copy of the rows as well.
+    return dealt_rows.join(dealt_lookup.hint("shuffle_hash"), [*key, "_salt", "_task"]).drop("_salt", "_task")
+
+
 def exclude_keys(rows: DataFrame, excluded: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
     """An anti join that runs no job beforehand, and through which later filters still reach the scan of `rows`.
 
@@ -94,11 +111,24 @@ def _size_in_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_size)).first()[0] or 0
 
 
-def _hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+def _salted(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], hot: dict[int, int], spread: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a `_salt`: a row is in the piece of its key that `spread` picks, the lookup in all of them."""
+    listed = ", ".join(f"{key_hash}L, {count}" for key_hash, count in hot.items())
+    pieces = F.coalesce(F.expr(f"map({listed})")[F.xxhash64(*key)], F.lit(1)) if hot else F.lit(1)
+    # Equal keys hash alike only if they have the same type.
+    lookup = lookup.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType) for name in key})
+    return (
+        rows.withColumn("_salt", F.pmod(spread, pieces).cast("int")),
+        lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1))),
+    )
+
+
+def _hot_keys(rows: DataFrame, key: Sequence[str], tasks: int) -> dict[int, int]:
     """By hash, into how many pieces a key must be cut for each to be a fraction of one task's fair share."""
     probe = rows.select(F.xxhash64(*key).alias("key_hash")).sample(PROBED_SHARE, seed=0)
     # The rollup adds the total, under the hash None.
     sightings = dict(probe.rollup("key_hash").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    tasks = shuffle_width(rows.sparkSession)
     piece = max(sightings.pop(None, 0) / (tasks * _PIECES_PER_TASK), _LEAST_SIGHTINGS)
     return {key_hash: math.ceil(count / piece) for key_hash, count in sightings.items() if count > piece}

@@ -15,6 +15,11 @@ def fits_one_task(row_count: int) -> bool:
     return row_count <= MAX_TASK_ROWS
 
 
+def pieces_for(row_count: int) -> int:
+    """How many pieces of about half of `MAX_TASK_ROWS` that many rows make."""
+    return math.ceil(2 * row_count / MAX_TASK_ROWS)
+
+
 def cut_large_tasks(rows: DataFrame) -> DataFrame:
     """The same rows, in pieces of about half of `MAX_TASK_ROWS` if any task would hold more than that limit.
 
@@ -25,7 +30,7 @@ def cut_large_tasks(rows: DataFrame) -> DataFrame:
     sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect())
     if all(map(fits_one_task, sizes.values())):
         return rows
-    pieces = [math.ceil(2 * sizes.get(task, 0) / MAX_TASK_ROWS) for task in range(max(sizes) + 1)]
+    pieces = [pieces_for(sizes.get(task, 0)) for task in range(max(sizes) + 1)]
     # Rows that come out of a shuffle may lie in other tasks at the second reading.
     task = F.spark_partition_id() % len(pieces)
     first, count = (

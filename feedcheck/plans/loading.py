@@ -21,7 +21,6 @@ from feedcheck.operators.joins import join_lookup, prefilter
 from feedcheck.operators.metrics import with_metrics
 from feedcheck.operators.ranking import with_position
 from feedcheck.operators.rules import find_breaches, word_breaches
-from feedcheck.operators.task_sizes import cut_large_tasks, fits_one_task
 from feedcheck.plans.ids import last_id, reserve_ids
 from feedcheck.session import run_together
 from feedcheck.sources.scratch import checkpoint
@@ -218,10 +217,8 @@ def append_records(changes: Transaction, load: Load, records: DataFrame) -> Data
 
     Their keys are unique but have gaps, because numbering them densely would take a shuffle.
     """
-    if not fits_one_task(load.record_count):
-        # Each task sorts all its records into their date folders.
-        records = cut_large_tasks(records.select("delivery_id", *RECORD_TYPES))
-    stamped = merge.stamp_records(records, load.batches)
+    # Each task sorts all its records into their date folders.
+    stamped = merge.stamp_records(records, load.batches, load.record_count)
     before = last_id(changes, "record_pk")
     keyed = {"record_pk": F.monotonically_increasing_id() + (before + 1), "created_at": F.lit(load.now)}
     written = changes.append(RAW_RECORDS, stamped.withColumns(keyed), load.dates)

@@ -185,3 +185,30 @@ def test_a_hot_delivery_is_cut_finer_as_the_shuffle_widens(one_core, monkeypatch
     with temporary_settings(one_core, widened):
         sizes = rows_per_task(joins.join_lookup(records, one_core.range(1000).toDF("delivery_id"), ["delivery_id"]))
     assert sum(sizes) == RECORDS and max(sizes) < RECORDS / 10
+
+
+@pytest.fixture
+def no_broadcasts(one_core, small_tasks, monkeypatch):
+    """A session whose lookups are all too large to broadcast. Tables this small have to be probed whole."""
+    monkeypatch.setattr(joins, "PROBED_SHARE", 1.0)
+    one_core.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return one_core
+
+
+@pytest.mark.parametrize("query, column, value", [(runs.constrained_backfill, "stored_records", RECORDS)])
+def test_writing_tasks_stay_small_when_the_deliveries_cannot_be_broadcast(
+    no_broadcasts, one_row_group_dir, written_per_task, query, column, value
+):
+    assert tuples_of(query(no_broadcasts, one_row_group_dir), column) == [(value,)]
+    assert sum(written_per_task) == RECORDS and max(written_per_task) <= TASK_ROWS
+
+
+@pytest.mark.parametrize("key", ["id % 1000", "case id % 4 when 0 then id % 1000 when 1 then null else 7 end"])
+def test_a_join_in_pieces_shuffles_each_side_once_sorts_nothing_and_keeps_every_match(no_broadcasts, key):
+    rows = no_broadcasts.range(0, RECORDS, numPartitions=2).selectExpr(f"{key} as key", "id div 8 as value")
+    lookup = no_broadcasts.range(1000).selectExpr("int(nullif(id % 900, 3)) as key", "id as label")
+    joined = joins.join_in_pieces(rows, lookup, ["key"], RECORDS)
+    plan = plan_of(joined)
+    assert plan.count("Exchange") == 2 and "Sort" not in plan
+    assert tuples_of(joined) == tuples_of(rows.join(lookup, "key"))
+    assert max(rows_per_task(joined)) <= TASK_ROWS
