@@ -3,6 +3,7 @@
 import random
 import re
 import shutil
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -195,7 +196,13 @@ def no_broadcasts(one_core, small_tasks, monkeypatch):
     return one_core
 
 
-@pytest.mark.parametrize("query, column, value", [(runs.constrained_backfill, "stored_records", RECORDS)])
+@pytest.mark.parametrize(
+    "query, column, value",
+    [
+        (runs.constrained_backfill, "stored_records", RECORDS),
+        (runs.reset_and_backfill, "duplicate_rate", Decimal(REPEATS) / RECORDS),
+    ],
+)
 def test_writing_tasks_stay_small_when_the_deliveries_cannot_be_broadcast(
     no_broadcasts, one_row_group_dir, written_per_task, query, column, value
 ):
