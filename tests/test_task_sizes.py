@@ -201,6 +201,7 @@ def no_broadcasts(one_core, small_tasks, monkeypatch):
     [
         (runs.constrained_backfill, "stored_records", RECORDS),
         (runs.reset_and_backfill, "duplicate_rate", Decimal(REPEATS) / RECORDS),
+        (runs.resume_stopped_run, "records", RECORDS),
     ],
 )
 def test_writing_tasks_stay_small_when_the_deliveries_cannot_be_broadcast(
