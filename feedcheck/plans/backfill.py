resume_stopped_run: count repeated ids only where they are stored

Symptom: A run that stopped after its raw layer had already counted repeated ids, lost the result, and counted them again on restart.
Evidence: On 5.5 million records the id count ran twice, each time with a scan of the records and 53 MB of shuffle. Before the raw layer it only fed the overflow check, which a duplicate rate cannot fail.
Fix: Check for overflow from the totals of the inspection, still before anything is published, and count ids in the transaction that stores the metrics.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1653 -> 1050 s, shuffle 4.01 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 4.00 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5254 -> 3884 s, shuffle 26.63 -> 22.17 GB, spill 0.00 -> 0.00 GB, read 24.15 -> 21.97 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1400 -> 1150 s, shuffle 3.79 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 4.14 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -197,7 +197,7 @@ def _publish(
             reset_tables(changes)
         measured, *_ = run_together(
             store.spark,
-            lambda: loading.measure_storable(load, records),
+            lambda: loading.measure_storable(load, records, eager=False),
             lambda: loading.store_raw_layer(changes, load, records),
             lambda: loading.quarantine(changes, invalid, records, load.now),
         )
@@ -205,6 +205,7 @@ def _publish(
             loading.report_violations(changes, invalid)
     on_published(RAW_LAYER)
     with store.transaction() as changes:
-        breaches = loading.store_quality_layer(changes, measured, thresholds)
+        # Repeated ids are counted in the transaction that stores them, or a stop before it would waste that work.
+        breaches = loading.store_quality_layer(changes, loading.computed(measured), thresholds)
     on_published(QUALITY_LAYER)
     return RunCounts(jobs=load.size, records=load.record_count, metrics=load.size, incidents=breaches)

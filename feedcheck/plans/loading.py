@@ -83,6 +83,7 @@ class Load:
         record_count: The sum of their `total_records`.
         now: The time at which they count as stored.
         is_patch: Whether only their own rows are written, as suits a load that is small beside its dates.
+        is_lazy: Whether `batches` is still a plan on top of that checkpoint, which each reader would run again.
     """
 
     batches: DataFrame
@@ -91,6 +92,7 @@ class Load:
     record_count: int
     now: datetime
     is_patch: bool = False
+    is_lazy: bool = False
 
 
 def take_in(deliveries: DataFrame, records: DataFrame, sources: DataFrame) -> Intake:
@@ -141,20 +143,32 @@ def with_new_ids(changes: Transaction, load: Load, column: str) -> Load:
     return replace(load, batches=load.batches.withColumn(column, F.col("serial") + before))
 
 
-def measure(load: Load, records: DataFrame) -> Load:
-    """The same load with the seven metrics of each of its deliveries, unless it has them already."""
+def computed(load: Load) -> Load:
+    """The same load, ready for several steps to read it."""
+    return replace(load, batches=checkpoint(load.batches), is_lazy=False) if load.is_lazy else load
+
+
+def measure(load: Load, records: DataFrame, eager: bool = True) -> Load:
+    """The same load with the seven metrics of each of its deliveries, unless it has them already.
+
+    If not `eager`, repeated ids are counted only once the load is `computed`.
+    """
     if set(METRICS) <= set(load.batches.columns):
         return load
     relevant = prefilter(records, load.batches, "delivery_id", load.size)
     measured = with_metrics(load.batches, relevant, "delivery_id")
-    batches = checkpoint(measured.select("serial", *BATCH_KEY, "source_name", *METRICS, "total_records"))
-    return replace(load, batches=batches)
-
-
-def measure_storable(load: Load, records: DataFrame, tables: Sequence[Table] = QUALITY_TABLES) -> Load:
-    """Like `measure`, but raises `ValueOverflowError` if one of `tables` could not hold a value."""
-    measured = measure(load, records)
-    require_storable(measured.batches, tables)
+    batches = measured.select("serial", *BATCH_KEY, "source_name", *METRICS, "total_records")
+    planned = replace(load, batches=batches, is_lazy=True)
+    return computed(planned) if eager else planned
+
+
+def measure_storable(
+    load: Load, records: DataFrame, tables: Sequence[Table] = QUALITY_TABLES, eager: bool = True
+) -> Load:
+    """Like `measure`, but raises `ValueOverflowError` at once if one of `tables` could not hold a value."""
+    measured = measure(load, records, eager)
+    # The duplicate rate is below 1, so it always fits. Without it, the check does not have to read any record.
+    require_storable(measured.batches.withColumn("duplicate_rate", F.lit(0.0)), tables)
     return measured
 
 
