@@ -7,7 +7,7 @@ unbroken run would have left, and records that were published already are not wr
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from typing import Any
 
@@ -99,7 +99,7 @@ def run_backfill(
     intake = _take_in(store, deliveries, records, _period(start, days, now))
     if enforce_constraints:
         intake = loading.constrain(intake)
-    load = loading.plan_load(admission.accepted_deliveries(intake.screened), now)
+    load = replace(loading.plan_load(admission.accepted_deliveries(intake.screened), now), sizes=intake.sizes)
     return _publish(store, load, intake.invalid, intake.records, reset, thresholds, on_published)
 
 
@@ -143,7 +143,7 @@ def run_strict_backfill(
         outcome = F.when(turn < stop, "stored").when(turn > stop, "not_reached").otherwise("refused")
     batches = batches.withColumn("outcome", outcome)
 
-    load = loading.plan_load(batches.where("outcome = 'stored'"), now)
+    load = replace(loading.plan_load(batches.where("outcome = 'stored'"), now), sizes=intake.sizes)
     held = batches.where("outcome = 'refused'")
     counts = _publish(store, load, held, intake.records, reset, thresholds, _log_layer)
     return StrictResult(counts, batches.select(*BATCH_KEY, "delivery_id", "outcome"), refused)
@@ -199,7 +199,7 @@ def _publish(
             store.spark,
             lambda: loading.measure_storable(load, records, eager=False),
             lambda: loading.store_raw_layer(changes, load, records),
-            lambda: loading.quarantine(changes, invalid, records, load.now),
+            lambda: loading.quarantine(changes, invalid, records, load.now, load.sizes),
         )
         if "violations" in invalid.columns:
             loading.report_violations(changes, invalid)

@@ -4,10 +4,13 @@ from decimal import Decimal
 
 import pytest
 
-from feedcheck.plans import backfill
-from feedcheck.tables import DATA_SOURCES, DELIVERED_RECORDS, DELIVERIES, DQ_METRICS, RAW_RECORDS
+from feedcheck.operators import admission, joins, task_sizes
+from feedcheck.plans import backfill, loading
+from feedcheck.session import temporary_settings
+from feedcheck.tables import DATA_SOURCES, DELIVERED_RECORDS, DELIVERIES, DQ_METRICS, QUARANTINED_RECORDS, RAW_RECORDS
 from tests.builders import DAY, NOW, day, fill, frame
 from tests.support import tuples_of
+from tests.test_task_sizes import rows_per_task
 
 # Delivery 1 has a repeated id and two missing ones, and 2 is empty. The last two records belong to no header.
 HEADERS = [{}, {"batch_date": day(1)}]
@@ -42,6 +45,12 @@ def records(spark) -> Watched:
     return Watched(frame(spark, DELIVERED_RECORDS, RECORDS))
 
 
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast", "shuffled"])
+def either_join(spark, request):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield
+
+
 def run(store, records, headers=HEADERS, **options):
     deliveries = frame(store.spark, DELIVERIES, headers)
     return backfill.run_backfill(store, deliveries, records, start=DAY, now=NOW, **options)
@@ -60,3 +69,36 @@ def test_ids_are_counted_once_between_a_stopped_run_and_its_restart(store, recor
     run(store, records.rows, on_published=lambda layer: passes.update({layer: records.passes}))
     assert passes[backfill.QUALITY_LAYER] - passes[backfill.RAW_LAYER] == 1
     assert tuples_of(store.read(DQ_METRICS), "total_records", "duplicate_rate") == [(0, 0), (4, Decimal("0.25"))]
+
+
+def test_records_are_not_read_just_to_size_tasks_or_find_hot_keys(spark, store, monkeypatch):
+    monkeypatch.setattr(loading, "MAX_LISTED_IDS", 0)
+    records = Watched(frame(spark, DELIVERED_RECORDS, [*RECORDS, {"delivery_id": 3, "payload": None}]))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        run(fill(store, {DATA_SOURCES: [{}]}), records.rows, [*HEADERS, {}], enforce_constraints=True)
+    # To inspect them, count their ids, store the good ones and quarantine the bad.
+    assert records.passes == 4
+    assert (store.read(RAW_RECORDS).count(), store.read(QUARANTINED_RECORDS).count()) == (4, 1)
+
+
+def test_noting_sizes_neither_adds_nor_loses_a_delivery(spark, either_join, monkeypatch):
+    monkeypatch.setattr(task_sizes, "MAX_TASK_ROWS", 1)
+    odd = [{"delivery_id": 1}, {"delivery_id": 10, "source_id": None}, dict.fromkeys(DELIVERIES.columns)]
+    records, sources = frame(spark, DELIVERED_RECORDS, RECORDS).coalesce(1), frame(spark, DATA_SOURCES, [{}])
+    for headers in ([*HEADERS, *odd], []):
+        inputs = frame(spark, DELIVERIES, headers), records, sources
+        assert tuples_of(loading.take_in(*inputs).screened) == tuples_of(admission.screen_deliveries(*inputs))
+
+
+@pytest.mark.parametrize("hot_id", [1, 2], ids=["with_header", "without_header"])
+def test_the_inspection_finds_a_hot_delivery_and_an_overfull_task(spark, monkeypatch, hot_id):
+    monkeypatch.setattr(task_sizes, "MAX_TASK_ROWS", 1000)
+    monkeypatch.setattr(joins, "PROBED_SHARE", 1.0)
+    records = frame(spark, DELIVERED_RECORDS, [{"delivery_id": 3}, *[{"delivery_id": hot_id}] * 1000]).coalesce(1)
+    deliveries = frame(spark, DELIVERIES, [{}, {"delivery_id": 3}])
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sizes = loading.take_in(deliveries, records, frame(spark, DATA_SOURCES, [{}])).sizes
+        joined = joins.join_in_pieces(records, spark.range(4).toDF("delivery_id"), ["delivery_id"], 1001, sizes)
+        per_task = rows_per_task(joined)
+    assert not sizes.tasks_fit
+    assert sum(per_task) == 1001 and max(per_task) < 250
