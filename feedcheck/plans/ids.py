@@ -1,8 +1,9 @@
 """Row ids without a database sequence: the store notes the last id, and a job takes a block after it."""
 
+from collections import defaultdict
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedcheck.sources.store import Snapshot, Transaction
@@ -16,12 +17,13 @@ def highest_stored(store: Snapshot, column: str) -> int:
 
     Child tables count too, or a new row could inherit the orphans of a deleted one.
     """
-    holders = (FEED_RECORDS, QUARANTINED_LINES) if column == FEED_RECORDS.id_column else STORED_TABLES
-    tables = [table for table in holders if column in table.types and store.may_hold(table)]
-    if not tables:
-        return 0
-    ids = reduce(DataFrame.union, (store.read(table).select(column) for table in tables))
-    return max(ids.agg(F.max(column)).first()[0] or 0, 0)
+    return _highest_ids(store, [column])[column]
+
+
+def note_last_ids(changes: Transaction, columns: Sequence[str]) -> None:
+    """Find the `last_id` of several columns together, so that a table that holds two of them is read only once."""
+    noted = changes.notes.setdefault(LAST_IDS, {})
+    noted.update(_highest_ids(changes, [column for column in columns if column not in noted]))
 
 
 def last_id(changes: Transaction, column: str) -> int:
@@ -37,3 +39,18 @@ def reserve_ids(changes: Transaction, column: str, count: int) -> int:
     before = last_id(changes, column)
     changes.notes[LAST_IDS][column] = before + count
     return before
+
+
+def _highest_ids(store: Snapshot, columns: Sequence[str]) -> dict[str, int]:
+    held = defaultdict(list)
+    for column in columns:
+        holders = (FEED_RECORDS, QUARANTINED_LINES) if column == FEED_RECORDS.id_column else STORED_TABLES
+        for table in holders:
+            if column in table.types and store.may_hold(table):
+                held[table].append(column)
+    if not held:
+        return dict.fromkeys(columns, 0)
+    scans = (store.read(table).select(*names) for table, names in held.items())
+    ids = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
+    highest = ids.agg(*(F.max(name).alias(name) for name in ids.columns)).first().asDict()
+    return {column: max(highest.get(column) or 0, 0) for column in columns}

@@ -8,7 +8,6 @@ are appended and replaced ones retired.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from feedcheck.operators.metrics import with_metrics
 from feedcheck.operators.ranking import with_position
 from feedcheck.operators.rules import find_breaches, word_breaches
 from feedcheck.operators.task_sizes import UNKNOWN_SIZES, KnownSizes, overfills_task
-from feedcheck.plans.ids import last_id, reserve_ids
+from feedcheck.plans.ids import last_id, note_last_ids, reserve_ids
 from feedcheck.session import run_together
 from feedcheck.sources.scratch import checkpoint
 from feedcheck.sources.store import Snapshot, Transaction
@@ -206,7 +205,7 @@ def store_raw_layer(changes: Transaction, load: Load, records: DataFrame) -> Dat
 
     Records that an earlier run stored for the very same delivery are not written again.
     """
-    run_together(changes.spark, *(partial(last_id, changes, name) for name in ("job_id", "batch_id", "record_pk")))
+    note_last_ids(changes, ["job_id", "batch_id", "record_pk"])
     had_headers = changes.may_hold(RAW_BATCHES, load.dates)
     stored = _stored(changes, load, RAW_BATCHES)
     deliveries = merge.reuse_batch_ids(stored, with_new_ids(changes, load, "batch_id").batches)
@@ -242,8 +241,11 @@ def append_records(changes: Transaction, load: Load, records: DataFrame) -> Data
     stamped = merge.stamp_records(records, load.batches, load.record_count, load.sizes)
     before = last_id(changes, "record_pk")
     keyed = {"record_pk": F.monotonically_increasing_id() + (before + 1), "created_at": F.lit(load.now)}
-    written = changes.append(RAW_RECORDS, stamped.withColumns(keyed), load.dates)
-    count, last = written.agg(F.count("*"), F.max("record_pk")).first()
+    # No shuffle lies between this tally and the write, so a task that is retried still counts only once.
+    tally, totals = Observation(), (F.count("*").alias("count"), F.max("record_pk").alias("last"))
+    rows = RAW_RECORDS.project(stamped.withColumns(keyed)).observe(tally, *totals)
+    written = changes.append(RAW_RECORDS, rows, load.dates)
+    count, last = tally.get["count"], tally.get["last"]
     if count != load.record_count:
         raise InputChangedError(f"inspected {load.record_count} records but wrote {count}")
     reserve_ids(changes, "record_pk", (last or before) - before)

@@ -6,8 +6,19 @@ import pytest
 
 from feedcheck.operators import admission, joins, task_sizes
 from feedcheck.plans import backfill, loading
+from feedcheck.plans.ids import LAST_IDS
 from feedcheck.session import temporary_settings
-from feedcheck.tables import DATA_SOURCES, DELIVERED_RECORDS, DELIVERIES, DQ_METRICS, QUARANTINED_RECORDS, RAW_RECORDS
+from feedcheck.sources.store import Transaction
+from feedcheck.tables import (
+    DATA_SOURCES,
+    DELIVERED_RECORDS,
+    DELIVERIES,
+    DQ_METRICS,
+    INGESTION_JOBS,
+    QUARANTINED_RECORDS,
+    RAW_BATCHES,
+    RAW_RECORDS,
+)
 from tests.builders import DAY, NOW, day, fill, frame
 from tests.support import tuples_of
 from tests.test_task_sizes import rows_per_task
@@ -102,3 +113,40 @@ def test_the_inspection_finds_a_hot_delivery_and_an_overfull_task(spark, monkeyp
         per_task = rows_per_task(joined)
     assert not sizes.tasks_fit
     assert sum(per_task) == 1001 and max(per_task) < 250
+
+
+def test_ids_take_one_pass_over_stored_records_and_none_over_new_ones(spark, store, monkeypatch):
+    fill(store, {DATA_SOURCES: [{}], RAW_RECORDS: [{}]})
+    scan, scans = Transaction._scan, []
+
+    def watched_scan(changes, table, parts):
+        rows = scan(changes, table, parts)
+        if table is not RAW_RECORDS:
+            return rows
+        scans.append(Watched(rows))
+        return scans[-1].rows
+
+    monkeypatch.setattr(Transaction, "_scan", watched_scan)
+    run(store, frame(spark, DELIVERED_RECORDS, RECORDS))
+    assert [(watched.size, watched.passes) for watched in scans] == [(1, 1), (4, 0)]
+
+
+def test_new_ids_follow_those_of_orphans_and_ignore_null_and_negative_ones(spark, store):
+    other = {"source_id": 2}
+    orphan = {**other, "record_pk": 50, "batch_id": 20}
+    stored = {
+        INGESTION_JOBS: [{**other, "job_id": -4}],
+        RAW_BATCHES: [{**other, "batch_id": 7, "job_id": None}],
+        RAW_RECORDS: [orphan, orphan, {**other, "record_pk": None, "batch_id": None}],
+    }
+    run(fill(store, {DATA_SOURCES: [{}], **stored}), frame(spark, DELIVERED_RECORDS, RECORDS))
+    assert tuples_of(store.read(RAW_BATCHES).where("source_id = 1"), "job_id", "batch_id") == [(1, 21), (2, 22)]
+    keys = {key for (key,) in tuples_of(store.read(RAW_RECORDS).where("source_id = 1"), "record_pk")}
+    assert len(keys) == 4 and min(keys) > 50 and max(keys) == store.snapshot().notes[LAST_IDS]["record_pk"]
+
+
+def test_a_write_notices_that_all_its_records_are_gone(spark, store, either_join):
+    load = loading.plan_load(frame(spark, DELIVERIES, [{}]).selectExpr("*", "2 as total_records", "1 as batch_id"), NOW)
+    for records in (DELIVERED_RECORDS.empty(spark), frame(spark, DELIVERED_RECORDS, [{"delivery_id": 9}])):
+        with pytest.raises(loading.InputChangedError, match="wrote 0"), store.transaction() as changes:
+            loading.append_records(changes, load, records)
